@@ -9,6 +9,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtflow.algorithms.joins import attach_summary
 from courtflow.sources.scratch import Iteration
 
 
@@ -34,7 +35,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to its least neighbour, if that is less than the node."""
     below = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(below, "low", "left").select(
+    return attach_summary(edges, below, "low", "left").select(
         "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
     )
 
@@ -42,7 +43,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's lesser neighbours to the least of them."""
     moved = F.col("low") != F.col("least")
-    return edges.join(_least_neighbours(edges), "high").select(
+    return attach_summary(edges, _least_neighbours(edges), "high").select(
         F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("least").alias("low"),
         moved.alias("moved"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtflow.algorithms.joins import attach_summary
 from courtflow.functions.numeric import flag
 from courtflow.sources.scratch import materialize
 
@@ -41,7 +42,7 @@ def with_count_rank(rows: DataFrame, group: str, count: str, name: str) -> DataF
         .agg(F.count("*").alias("_ties"))
         .select(group, count, (F.zeroifnull(F.sum("_ties").over(greater)) + 1).cast("int").alias(name))
     )
-    return rows.join(ranks, [group, count]).select(*rows.columns, name)
+    return attach_summary(rows, ranks, [group, count]).select(*rows.columns, name)
 
 
 def consecutive_values(rows: DataFrame, group: str, value: str, chunk: Column, name: str) -> DataFrame:

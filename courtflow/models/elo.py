@@ -56,9 +56,10 @@ def _sweep(meetings: DataFrame, estimates: DataFrame, k_factor: float) -> DataFr
     opposing = own.toDF("opponent", "date", "opposing")
     expected = 1 / (1 + F.pow(10, (F.col("opposing") - F.col("estimate")) / RATING_SCALE))
     feedback = k_factor * math.log(10) / RATING_SCALE * F.sum(F.col("games") * expected * (1 - expected))
+    # No step reuses the partitioning of the one before, which leaves Spark free to split a hot team's joins.
     team_days = (
-        meetings.join(opposing, ["opponent", "date"])
-        .join(own, ["team", "date"])
+        meetings.join(own, ["team", "date"])
+        .join(opposing, ["opponent", "date"])
         .groupBy("team", "date", "estimate")
         .agg(
             F.sum("games").alias("games"),

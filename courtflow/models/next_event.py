@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtflow.algorithms.joins import attach_summary
 from courtflow.functions.sides import opponent_of
 from courtflow.functions.text import OUTCOMES
 from courtflow.operators.outcomes import event_order
@@ -55,10 +56,9 @@ def predict_outcomes(events: DataFrame, holdout_start: date) -> DataFrame:
         for name in OUTCOMES
     }
     total = sum(F.col(name) for name in OUTCOMES)
+    held_out = states.where(F.col("date") >= holdout_start).join(by_previous, "previous", "left")
     return (
-        states.where(F.col("date") >= holdout_start)
-        .join(by_previous, "previous", "left")
-        .join(by_team, "on_ball", "left")
+        attach_summary(held_out, by_team, "on_ball", "left")
         .withColumns(weights)
         .select("game_id", "play_id", "outcome", *((F.col(name) / total).alias(f"p_{name}") for name in OUTCOMES))
     )
@@ -111,15 +111,12 @@ def predict_elapsed(events: DataFrame, holdout_start: date) -> DataFrame:
     pace = (F.sum("elapsed") + _TEAM_PRIOR_SECONDS) / (F.sum("usual") + _TEAM_PRIOR_SECONDS)
     paces = _with_usual_time(training, times).groupBy("team").agg(pace.alias("pace"))
     team_pace = F.coalesce("pace", F.lit(1.0))
-    return (
-        _with_usual_time(states.where(F.col("date") >= holdout_start), times)
-        .join(paces, "team", "left")
-        .select(
-            *("game_id", "play_id", "outcome", "elapsed"),
-            (F.col("usual") * team_pace).alias("predicted_seconds"),
-            F.rint(F.col("range")[0] * team_pace).alias("low_seconds"),
-            F.rint(F.col("range")[1] * team_pace).alias("high_seconds"),
-        )
+    held_out = _with_usual_time(states.where(F.col("date") >= holdout_start), times)
+    return attach_summary(held_out, paces, "team", "left").select(
+        *("game_id", "play_id", "outcome", "elapsed"),
+        (F.col("usual") * team_pace).alias("predicted_seconds"),
+        F.rint(F.col("range")[0] * team_pace).alias("low_seconds"),
+        F.rint(F.col("range")[1] * team_pace).alias("high_seconds"),
     )
 
 

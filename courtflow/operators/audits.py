@@ -63,16 +63,18 @@ def revisions(plays: DataFrame) -> DataFrame:
     hour = floor_time(F.col("pulled_at"), 3600)
     steps = materialize(consecutive_values(plays, "game_id", "pulled_at", hour, "previous_pulled_at"))
     step_key = ["game_id", "pulled_at", "previous_pulled_at"]
-
-    def version(time_column: str, name: str) -> DataFrame:
-        pull = plays.withColumnRenamed("pulled_at", time_column).join(steps, ["game_id", time_column])
-        once = pull.select(*step_key, "play_id", *REVISED_COLUMNS).distinct()
-        return once.select(*step_key, "play_id", F.struct(*REVISED_COLUMNS).alias(name))
-
+    # A pull takes part in at most two steps: as the new version in one, and as the old one in the next.
+    parts = steps.withColumn("version", F.explode(F.array("pulled_at", "previous_pulled_at")))
+    is_new, content = F.col("version") == F.col("pulled_at"), F.struct(*REVISED_COLUMNS)
     old, new = F.col("old"), F.col("new")
     return (
-        version("pulled_at", "new")
-        .join(version("previous_pulled_at", "old"), [*step_key, "play_id"], "full")
+        plays.withColumnRenamed("pulled_at", "version")
+        .join(parts, ["game_id", "version"])
+        .groupBy(*step_key, "play_id")
+        .agg(
+            F.any_value(F.when(is_new, content), True).alias("new"),
+            F.any_value(F.when(~is_new, content), True).alias("old"),
+        )
         .groupBy(*step_key)
         .agg(
             F.count_if(old.isNull()).alias("added"),

@@ -70,7 +70,7 @@ def reconstruct(plays: DataFrame) -> DataFrame:
         "set_by": F.coalesce(latest(F.when(F.col("new_clock").isNotNull(), action)), F.lit("period_start")),
     }
     running = left - F.least("deadline", "foul_deadline")
-    shot_clock = F.greatest(running, F.lit(0))
+    shot_clock = F.least(F.greatest(running, F.lit(0)), F.lit(FULL_CLOCK))
     last_reset = F.when(F.col("foul_deadline") < F.col("deadline"), "foul").otherwise(F.col("set_by"))
     return (
         current_plays(_read_actions(plays))

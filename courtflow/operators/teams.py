@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtflow.algorithms.components import connected_components
+from courtflow.algorithms.joins import attach_summary
 from courtflow.algorithms.ordering import longest_streak, with_global_index
 from courtflow.functions.numeric import QUANTILES, flag, named_quantiles, sum_where
 from courtflow.sources.scratch import materialize
@@ -168,7 +169,7 @@ def recent_form(lines: DataFrame, days: int = 30) -> DataFrame:
             (F.col("day") - F.lag("day").over(by_day)).alias("rest_days"),
         )
     )
-    return lines.join(form, ["team", "date"]).select("game_id", "team", "opponent", *form.columns[1:])
+    return attach_summary(lines, form, ["team", "date"]).select("game_id", "team", "opponent", *form.columns[1:])
 
 
 def appearances(finished: DataFrame) -> DataFrame:
@@ -228,4 +229,4 @@ def linked_groups(finished: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(F.count("*").alias("teams"), F.sum("games").alias("games"))
     )
-    return members.join(sizes, "component").select("team", "component", "teams", "games")
+    return attach_summary(members, sizes, "component").select("team", "component", "teams", "games")

@@ -12,7 +12,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default, this type carries statistics, so filters on pull times skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the call site of every column expression triples the time to build a plan.
+    # Recording the call site of every column expression doubles the JVM calls that build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

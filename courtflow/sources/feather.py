@@ -68,8 +68,8 @@ def inspect(play_schema: pa.Schema, required: Sequence[str], report_schema: pa.S
     """One verdict per file."""
     for batch in files:
         verdicts = [
-            _verdict(content.as_buffer(), play_schema, required) | {"file_name": name, "modified_at": modified_at}
-            for name, modified_at, content in zip(batch["file_name"], batch["modified_at"], batch["content"])
+            file | _verdict(content.as_buffer(), play_schema, required)
+            for file, content in zip(batch.select(["file_name", "modified_at"]).to_pylist(), batch["content"])
         ]
         yield pa.RecordBatch.from_pylist(verdicts, report_schema)
 

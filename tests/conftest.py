@@ -39,6 +39,12 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_season(seed=1))
 
 
+@pytest.fixture(scope="module", params=["season_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """The ordinary season and the odd one in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -7,9 +7,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.dataset as ds
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from courtflow.plans.catalog import QUERIES
 from courtflow.plans.definitions import sql_definition
 from courtflow.schemas import SOURCE_TABLES
 
@@ -58,3 +59,9 @@ def in_parallel(work: Callable, cases: Iterable[tuple[Hashable, ...]]) -> dict[t
     """Run all cases side by side. On small tables most of a query's time is planning, which uses one core."""
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {case: pool.submit(work, *case) for case in cases}
+
+
+def run_queries(spark: SparkSession, names: Iterable[str], data_dir: str) -> Callable[[str], list[dict]]:
+    """Run the ready-made queries side by side, and return a function that gives one's rows."""
+    results = in_parallel(lambda name: rows_of(QUERIES[name](spark, data_dir)), [(name,) for name in names])
+    return lambda name: results[(name,)].result()
