@@ -15,7 +15,7 @@ from courtflow.season import ScanRange
 from courtflow.sources import paths
 from courtflow.sources.id_lists import PULL_LIST, write_id_list
 from courtflow.sources.keyed_table import KeyedTable
-from courtflow.sources.landing import read_landing
+from courtflow.sources.landing import read_named_files
 
 _BACKLOG = "game_id bigint, plays_before bigint, pulled_at timestamp"
 
@@ -27,7 +27,6 @@ def run_day(scoreboards: DataFrame, feed: DataFrame, warehouse: Warehouse, scan:
     Every stage is either recorded or repeatable, so calling this again after a stop ends with the
     same tables and the same report.
     """
-    spark = warehouse.spark
     run_folder = paths.join(warehouse.root, "runs", scan.run_date.isoformat())
     landing_folder = paths.join(run_folder, "landing")
 
@@ -37,7 +36,8 @@ def run_day(scoreboards: DataFrame, feed: DataFrame, warehouse: Warehouse, scan:
     pulls = pull_games(feed, run_folder, landing_folder)
 
     pull_time = F.timestamp_micros(F.lit(_pull_micros(backlog, scan)))
-    merge_files(read_landing(spark, landing_folder).withColumn("modified_at", pull_time), warehouse)
+    landed = pulls.where(F.col("status") == "landed").withColumn("modified_at", pull_time)
+    merge_files(read_named_files(landed, landing_folder), warehouse)
     warehouse.refresh_possessions()
     return _report(backlog, pulls, warehouse)
 

@@ -26,6 +26,9 @@ _BUZZER_SECONDS = 10
 
 _REGULARISATION = 1e-5
 
+# All that a prediction knows of a play.
+_STATE = ("secs_remaining", "lead", "ball", "home_favored_by")
+
 
 def _features() -> dict[str, Column]:
     share_left = F.greatest("secs_remaining", F.lit(0)) / REGULATION_SECONDS
@@ -58,7 +61,7 @@ def predict_home_wins(plays: DataFrame, holdout_start: date) -> DataFrame:
     )
     states, seen = materialize_measured(
         current_plays(situations, keep=F.col("lead").isNotNull())
-        .select("game_id", "play_id", "secs_remaining", "lead", "ball", "home_favored_by")
+        .select("game_id", "play_id", *_STATE)
         .join(decided, "game_id"),
         wins=F.count_if(F.col("trains") & F.col("home_won")),
         losses=F.count_if(F.col("trains") & ~F.col("home_won")),
@@ -71,10 +74,12 @@ def predict_home_wins(plays: DataFrame, holdout_start: date) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> dict[str, float]:
+    """Fit on the distinct game states with their counts, which stop growing long before the plays do."""
     features = _features()
-    examples = training.select(
-        F.col("home_won").cast("double").alias("label"),
-        array_to_vector(F.array(*features.values())).alias("features"),
+    examples = (
+        training.groupBy(*_STATE, F.col("home_won").cast("double").alias("label"))
+        .count()
+        .withColumn("features", array_to_vector(F.array(*features.values())))
     )
-    model = LogisticRegression(fitIntercept=False, regParam=_REGULARISATION, tol=1e-4).fit(examples)
-    return dict(zip(features, model.coefficients.toArray().tolist()))
+    regression = LogisticRegression(weightCol="count", fitIntercept=False, regParam=_REGULARISATION, maxIter=15)
+    return dict(zip(features, regression.fit(examples).coefficients.toArray().tolist()))

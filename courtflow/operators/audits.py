@@ -58,7 +58,7 @@ def repeated_loads(plays: DataFrame) -> DataFrame:
 def revisions(plays: DataFrame) -> DataFrame:
     """The plays that each repeated pull added, removed, changed and kept against the pull before.
 
-    Work is keyed by pull and play, so the endless pulls of one game spread over the cluster.
+    Copies collapse first, and the rest is keyed by pull, so a game's endless pulls spread over the cluster.
     """
     hour = floor_time(F.col("pulled_at"), 3600)
     steps = materialize(consecutive_values(plays, "game_id", "pulled_at", hour, "previous_pulled_at"))
@@ -68,7 +68,8 @@ def revisions(plays: DataFrame) -> DataFrame:
     is_new, content = F.col("version") == F.col("pulled_at"), F.struct(*REVISED_COLUMNS)
     old, new = F.col("old"), F.col("new")
     return (
-        plays.withColumnRenamed("pulled_at", "version")
+        plays.select("game_id", F.col("pulled_at").alias("version"), "play_id", *REVISED_COLUMNS)
+        .distinct()
         .join(parts, ["game_id", "version"])
         .groupBy(*step_key, "play_id")
         .agg(

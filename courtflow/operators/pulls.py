@@ -33,14 +33,13 @@ def current_plays(plays: DataFrame, keep: Column | None = None) -> DataFrame:
     ``keep`` gives the same rows as filtering the result, but cheaper. The other plays only serve
     to tell which pull is the latest, so they share one slot and a single one per game is shuffled.
     """
-    slot = F.col("play_id") if keep is None else F.when(keep, F.col("play_id"))
-    newest_first = Window.partitionBy("game_id", "_slot").orderBy(F.desc("pulled_at"))
-    newest_copies = (
-        plays.withColumn("_slot", slot)
-        .withColumn("_copy_no", F.row_number().over(newest_first))
-        .where("_copy_no = 1")
-    )
-    current = latest_pull(newest_copies)
-    if keep is not None:
-        current = current.where(F.col("_slot").isNotNull())
-    return current.drop("_slot", "_copy_no")
+    if keep is None:
+        return latest_pull(_newest_copies(plays, "play_id"))
+    slotted = plays.withColumn("_slot", F.when(keep, F.col("play_id")))
+    return latest_pull(_newest_copies(slotted, "_slot")).where(F.col("_slot").isNotNull()).drop("_slot")
+
+
+def _newest_copies(plays: DataFrame, slot: str) -> DataFrame:
+    """One row per game and slot, from the latest pull that fills the slot."""
+    newest_first = Window.partitionBy("game_id", slot).orderBy(F.desc("pulled_at"))
+    return plays.withColumn("_copy_no", F.row_number().over(newest_first)).where("_copy_no = 1").drop("_copy_no")

@@ -18,18 +18,19 @@ FULL_CLOCK = 30
 SHORT_CLOCK = 20
 
 # What a play does to the ball, by the first pattern that its text matches. Unlike the event flags,
-# these match whole words in their place, so that a player named Blockley blocks nothing.
+# these match whole words in their place, so that a player named Blockley blocks nothing. A pattern
+# is only tried on texts that contain the plain word in front of it, which is much cheaper to seek.
 _ACTIONS = {
-    "offensive_rebound": r"\boffensive\s+rebound\b",
-    "defensive_rebound": r"\bdefensive\s+rebound\b",
-    "team_rebound": r"\bdeadball\b",
-    "foul": r"\bfoul\s+on\b",
-    "turnover": r"\bturn\s*over\b",
-    "miss": r"\smissed\s",
-    "free_throw": r"\smade\s+free\s+throw\b",
-    "basket": r"\smade\s",
-    "steal": r"\ssteal\W*\z",
-    "block": r"\sblock\W*\z",
+    "offensive_rebound": ("offensive", r"\boffensive\s+rebound\b"),
+    "defensive_rebound": ("defensive", r"\bdefensive\s+rebound\b"),
+    "team_rebound": ("deadball", r"\bdeadball\b"),
+    "foul": ("foul", r"\bfoul\s+on\b"),
+    "turnover": ("turn", r"\bturn\s*over\b"),
+    "miss": ("missed", r"\smissed\s"),
+    "free_throw": ("throw", r"\smade\s+free\s+throw\b"),
+    "basket": ("made", r"\smade\s"),
+    "steal": ("steal", r"\ssteal\W*\z"),
+    "block": ("block", r"\sblock\W*\z"),
 }
 _BY_OFFENCE = ("basket", "free_throw", "miss", "turnover", "offensive_rebound")
 _BY_DEFENCE = ("defensive_rebound", "steal", "block")
@@ -45,56 +46,72 @@ def reconstruct(plays: DataFrame) -> DataFrame:
     lesser of ``shot_clock`` and the time left in the period. ``overrun`` marks a clock that had
     already run out, a sign of missing plays. ``resets_to`` is the value that the play itself sets.
     """
-    in_period = Window.partitionBy("game_id", "half").orderBy(F.desc("secs_remaining"), "play_id")
-
-    def latest(value: Column) -> Column:
-        return F.last(value, ignorenulls=True).over(in_period.rowsBetween(Window.unboundedPreceding, -1))
-
-    action, actor, holder, left = F.col("action"), F.col("actor"), F.col("holder"), F.col("period_left")
-    opponent = F.when(actor.isNotNull(), opponent_of(actor))
-    ball_after = F.when(action.isin(*_ACTOR_HAS_BALL_AFTER), actor).when(
-        action.isin(*_OPPONENT_HAS_BALL_AFTER), opponent
-    )
-    offence = F.when(action.isin(*_BY_OFFENCE), actor).when(action.isin(*_BY_DEFENCE), opponent)
-    team_rebound = F.when(actor == holder, "offensive_rebound").otherwise("defensive_rebound")
-    new_clock = F.when(action.isin(*_FULL_RESETS), FULL_CLOCK).when(
-        (action == "offensive_rebound") & ~F.col("action_before").eqNullSafe("block"), SHORT_CLOCK
-    )
-    defensive_foul = (action == "foul") & (actor != holder)
+    left, new_clock = F.col("period_left"), F.col("new_clock")
     period_length = F.when(F.col("half") <= REGULATION_HALVES, HALF_SECONDS).otherwise(OVERTIME_SECONDS)
-
     # A clock is tracked by its deadline: the period's time left at which it runs out.
     deadlines = {
-        "deadline": F.coalesce(latest(left - F.col("new_clock")), period_length - FULL_CLOCK),
-        "foul_deadline": latest(F.when(defensive_foul, left - SHORT_CLOCK)),
-        "set_by": F.coalesce(latest(F.when(F.col("new_clock").isNotNull(), action)), F.lit("period_start")),
+        "deadline": F.coalesce(_latest(left - new_clock), period_length - FULL_CLOCK),
+        "foul_deadline": _latest(F.when(F.col("defensive_foul"), left - SHORT_CLOCK)),
+        "set_by": F.coalesce(_latest(F.when(new_clock.isNotNull(), F.col("action"))), F.lit("period_start")),
     }
     running = left - F.least("deadline", "foul_deadline")
     shot_clock = F.least(F.greatest(running, F.lit(0)), F.lit(FULL_CLOCK))
-    last_reset = F.when(F.col("foul_deadline") < F.col("deadline"), "foul").otherwise(F.col("set_by"))
+    raised_by_foul = F.when(F.col("defensive_foul") & (running < SHORT_CLOCK), SHORT_CLOCK)
     return (
-        current_plays(_read_actions(plays))
-        .withColumns({"holder": latest(ball_after), "action_before": latest(action)})
-        .withColumn("offence", F.coalesce(offence, holder))
-        .withColumn("action", F.when(action == "team_rebound", team_rebound).otherwise(action))
-        .withColumn("new_clock", new_clock)
+        _mark_resets(current_plays(_read_actions(plays)))
         .withColumns(deadlines)
         .select(
             *("game_id", "play_id", "half", "secs_remaining", "offence", "outcome"),
-            last_reset.alias("last_reset"),
+            F.when(F.col("foul_deadline") < F.col("deadline"), "foul").otherwise(F.col("set_by")).alias("last_reset"),
             shot_clock.alias("shot_clock"),
             F.greatest(F.least(shot_clock, left), F.lit(0)).alias("time_to_shoot"),
             (running < 0).alias("overrun"),
-            F.coalesce("new_clock", F.when(defensive_foul & (running < SHORT_CLOCK), SHORT_CLOCK)).alias(
-                "resets_to"
-            ),
+            F.coalesce(new_clock, raised_by_foul).alias("resets_to"),
+        )
+    )
+
+
+def _latest(value: Column) -> Column:
+    """The last non-null value among the period's earlier plays. Clock order puts late entries in place."""
+    in_period = Window.partitionBy("game_id", "half").orderBy(F.desc("secs_remaining"), "play_id")
+    return F.last(value, ignorenulls=True).over(in_period.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _mark_resets(plays: DataFrame) -> DataFrame:
+    """Follow the ball to add each play's ``offence``, its ``new_clock`` and whether it is a ``defensive_foul``."""
+    action, actor, holder = F.col("action"), F.col("actor"), F.col("holder")
+
+    def team(actor_if: tuple[str, ...], opponent_if: tuple[str, ...]) -> Column:
+        return F.when(action.isin(*actor_if), actor).when(
+            action.isin(*opponent_if) & actor.isNotNull(), opponent_of(actor)
         )
+
+    team_rebound = F.when(actor == holder, "offensive_rebound").otherwise("defensive_rebound")
+    off_the_rim = (action == "offensive_rebound") & ~F.col("action_before").eqNullSafe("block")
+    return (
+        plays.withColumns(
+            {
+                "holder": _latest(team(_ACTOR_HAS_BALL_AFTER, _OPPONENT_HAS_BALL_AFTER)),
+                "action_before": _latest(action),
+            }
+        )
+        .withColumns(
+            {
+                "offence": F.coalesce(team(_BY_OFFENCE, _BY_DEFENCE), holder),
+                "defensive_foul": (action == "foul") & (actor != holder),
+                "action": F.when(action == "team_rebound", team_rebound).otherwise(action),
+            }
+        )
+        .withColumn("new_clock", F.when(action.isin(*_FULL_RESETS), FULL_CLOCK).when(off_the_rim, SHORT_CLOCK))
     )
 
 
 def _read_actions(plays: DataFrame) -> DataFrame:
     text = F.col("text")
-    actions = (F.when(text.rlike(f"(?U){pattern}"), action) for action, pattern in _ACTIONS.items())
+    actions = (
+        F.when(text.contains(word) & text.rlike(f"(?U){pattern}"), action)
+        for action, (word, pattern) in _ACTIONS.items()
+    )
     second_half = F.when(F.col("half") < REGULATION_HALVES, HALF_SECONDS).otherwise(0)
     return (
         with_text(plays)

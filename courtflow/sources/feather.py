@@ -6,6 +6,7 @@ The module imports nothing else of this package and is shipped by value, so exec
 import sys
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,8 @@ def write_game(folder: str, play_schema: pa.Schema, plays: pa.Table) -> pa.Table
         file_system.move(unfinished, f"{root}/{plays['file_name'][0]}")
     except OSError as failure:
         error = str(failure)
+        with suppress(OSError):
+            file_system.delete_file(unfinished)
     last_play = plays.select(["game_id", "play_id", "file_name"]).slice(len(plays) - 1)
     return last_play.append_column("play_count", pa.array([len(plays)], pa.int64())).append_column(
         "error", pa.array([error], pa.string())

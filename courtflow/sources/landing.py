@@ -49,8 +49,13 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """Every landed file with its content, which the tasks read."""
     if is_table_path(path):
         return spark.read.schema(LANDING_FILES).parquet(path)
-    read_contents = partial(feather.read_contents, paths.qualified(spark, path))
-    return list_landing(spark, path).mapInArrow(read_contents, LANDING_FILES)
+    return read_named_files(list_landing(spark, path), path)
+
+
+def read_named_files(files: DataFrame, folder: str) -> DataFrame:
+    """Add the content to rows of ``file_name`` and ``modified_at``, without listing the folder."""
+    read_contents = partial(feather.read_contents, paths.qualified(files.sparkSession, folder))
+    return files.select("file_name", "modified_at").mapInArrow(read_contents, LANDING_FILES)
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from courtflow.operators.pulls import current_plays
 from courtflow.sources import paths
 from courtflow.sources.keyed_table import Changes, KeyedTable
-from courtflow.sources.scratch import new_folder
+from courtflow.sources.scratch import materialize, new_folder
 from courtflow.sources.tables import stream_table
 
 
@@ -24,9 +24,13 @@ class StreamJob(ABC):
     # The source tables whose streams ``prepare`` takes, in order.
     sources: tuple[str, ...] = ("plays",)
 
+    # Every batch adds a folder to each table; they are folded together after this many batches.
+    compact_every = 200
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder or new_folder(spark, "stream"))
+        self.tables: list[KeyedTable] = []
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -47,11 +51,8 @@ class StreamJob(ABC):
         """Start or resume. The query polls at ``every``, such as ``1 minute``, or ends once caught up."""
         writer = self.prepare(*streams).writeStream
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return (
-            writer.option("checkpointLocation", paths.join(self.folder, "checkpoint"))
-            .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
-            .start()
-        )
+        checkpoint = paths.join(self.folder, "checkpoint")
+        return writer.option("checkpointLocation", checkpoint).foreachBatch(self._on_batch).start()
 
     def catch_up(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Process everything that is waiting in the data folder's tables, and return the result."""
@@ -59,7 +60,16 @@ class StreamJob(ABC):
         return self.result()
 
     def table(self, name: str, schema: StructType | str, key: tuple[str, ...] = ("game_id",)) -> KeyedTable:
-        return KeyedTable(self.spark, paths.join(self.folder, name), schema, key)
+        """Declare one of this job's tables."""
+        self.tables.append(KeyedTable(self.spark, paths.join(self.folder, name), schema, key))
+        return self.tables[-1]
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        number = batch_id + 1
+        self.apply(batch, number)
+        if number % self.compact_every == 0:
+            for table in self.tables:
+                table.compact()
 
 
 def absorb_plays(stored: KeyedTable, batch: DataFrame, number: int) -> Changes:
@@ -75,12 +85,9 @@ def absorb_plays(stored: KeyedTable, batch: DataFrame, number: int) -> Changes:
 def adjust_totals(totals: KeyedTable, added: DataFrame, retracted: DataFrame, count: str, number: int) -> None:
     """Add some rows' measures to the stored sums and take back others'. A key goes when its ``count`` is 0."""
     measures = [name for name in totals.schema.names if name not in totals.key]
-    negated = retracted.select(*totals.key, *((-F.col(name)).alias(name) for name in measures))
-    deltas = added.select(*totals.key, *measures).unionByName(negated)
-    sums = (
-        totals.lookup(deltas)
-        .unionByName(deltas)
-        .groupBy(*totals.key)
-        .agg(*(F.sum(name).alias(name) for name in measures))
-    )
-    totals.replace(sums.where(F.col(count) > 0), sums.where(F.col(count) == 0), number)
+
+    def summed(some: DataFrame, others: DataFrame) -> DataFrame:
+        return some.unionByName(others).groupBy(*totals.key).agg(*(F.sum(name).alias(name) for name in measures))
+
+    deltas = materialize(summed(added, retracted.withColumns({name: -F.col(name) for name in measures})))
+    totals.replace(summed(totals.lookup(deltas), deltas).where(F.col(count) > 0), deltas, number)

@@ -29,6 +29,7 @@ class LandingStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.warehouse = Warehouse(spark, self.folder)
+        self.tables += [self.warehouse.plays, self.warehouse.quarantine]
 
     def prepare(self, files: DataFrame) -> DataFrame:
         return files

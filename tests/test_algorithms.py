@@ -10,14 +10,31 @@ from pyspark.sql import functions as F
 
 from courtflow.algorithms.components import connected_components
 from courtflow.algorithms.distributions import histogram, kernel_density
+from courtflow.algorithms.joins import attach_summary
 from courtflow.algorithms.ordering import consecutive_values, longest_streak, with_count_rank, with_global_index
 from courtflow.algorithms.ridge import solve_ridge
 from tests.support import brute_force
 from tests.support.compare import tuples
+from tests.support.plans import physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
+def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, settings):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    rows = spark.range(60_000).withColumn("team", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 997))
+    joined = attach_summary(rows, rows.groupBy("team").count(), "team")
+    assert len(joined.toArrow()) == 60_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_global_index_follows_code_points_across_partitions(spark):
     names = ["", "Z", "a", "é", "Ａ", "\U0001f3c0", *(f"team {number}" for number in range(200))]
     indexed = with_global_index(spark.createDataFrame([(name,) for name in names], "name string"), "name", "index")

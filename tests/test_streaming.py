@@ -39,7 +39,7 @@ def scattered_dir(season, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def restarted(spark, scattered_dir, tmp_path_factory):
-    """Every job after three batches, of which the second was stopped before its last write and replayed."""
+    """Every job after three batches. The second was stopped in its last write, replayed, and then compacted."""
     root = tmp_path_factory.mktemp("streams")
 
     def run(name):
@@ -48,8 +48,9 @@ def restarted(spark, scattered_dir, tmp_path_factory):
         with stopped_while_writing(last_table(job), version=2):
             job.catch_up(scattered_dir, files_per_batch=1)
         job = job_class(spark, root / name)
+        job.compact_every = 2
         job.catch_up(scattered_dir, files_per_batch=1)
-        assert last_table(job).version == 3
+        assert (last_table(job).version, len(last_table(job).superseded_folders())) == (3, 2)
         return job
 
     jobs = in_parallel(run, [(name,) for name in JOBS])
