@@ -15,7 +15,7 @@ from courtflow.sources.scratch import Iteration
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each ``node`` that is linked to another, with the least node of its ``component``."""
-    iteration = Iteration(links.sparkSession, "components")
+    iteration = Iteration()
     pairs = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges, _ = iteration.advance(pairs.where("high > low").distinct(), edges=F.count("*"))
     steps, quiet_steps = cycle((_large_star, _small_star)), 0

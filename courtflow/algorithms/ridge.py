@@ -39,7 +39,7 @@ def solve_ridge(
         *(F.lit(0.0).alias(name) for name in ("value", "direction", "direction_image")),
     )
     scaled = F.col("residual") / F.col("diagonal")
-    iteration = Iteration(observations.sparkSession, "ridge")
+    iteration = Iteration()
     norm = step = None
     for _ in range(max_steps):
         state, measured = iteration.advance(

@@ -17,7 +17,7 @@ from courtflow.plans.plays import game_drilldown
 from courtflow.plans.possession_view import read_possessions
 from courtflow.season import SEASON_START, ScanRange
 from courtflow.session import build_session
-from courtflow.sources.landing import list_landing, read_landing, stream_landing_folder
+from courtflow.sources.landing import read_landing, stream_landing_folder
 from courtflow.sources.tables import read_plays, read_table
 from courtflow.streaming.games import BacklogStream, PossessionStream, ScoreStream, TeamEfficiencyStream
 from courtflow.streaming.loads import LandingStream, LoadMonitorStream, RetryBurstStream
@@ -72,17 +72,17 @@ def _game(spark: SparkSession, options: Options) -> DataFrame:
 def _backlog(spark: SparkSession, options: Options) -> DataFrame:
     """Write the id list of the scheduled games that are not completed."""
     if options.stored_in:
-        possessions = Warehouse(spark, options.stored_in).possessions.read()
+        completed = Warehouse(spark, options.stored_in).possessions.summarize(completed_games)
     else:
-        possessions = read_possessions(spark, options.data)
+        completed = completed_games(read_possessions(spark, options.data))
     scoreboards = read_table(spark, options.data, "scoreboards")
-    return write_backlog(scoreboards, completed_games(possessions), _scan(options), options.lists)
+    return write_backlog(scoreboards, completed, _scan(options), options.lists)
 
 
 def _snapshot(spark: SparkSession, options: Options) -> DataFrame:
     """Write the dated id list of the scheduled games that have no landed file."""
     scoreboards = read_table(spark, options.data, "scoreboards")
-    return write_snapshot(scoreboards, list_landing(spark, options.landing), _scan(options), options.lists)
+    return write_snapshot(scoreboards, read_landing(spark, options.landing), _scan(options), options.lists)
 
 
 def _pull(spark: SparkSession, options: Options) -> DataFrame:
@@ -101,7 +101,7 @@ def _import(spark: SparkSession, options: Options) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse)
     warehouse.import_log(read_plays(spark, options.data))
     warehouse.refresh_possessions()
-    return load.stored_copies(warehouse.plays.read())
+    return warehouse.plays.summarize(load.stored_copies)
 
 
 def _merge(spark: SparkSession, options: Options) -> DataFrame:

@@ -64,7 +64,7 @@ def find_phrases(text: Column) -> Column:
 
 def mentions(*phrases: str) -> Column:
     """Whether the play's text has any of the phrases."""
-    return F.col("phrases").bitwiseAND(sum(_BIT[phrase] for phrase in phrases)) != 0
+    return F.expr(f"(phrases & {sum(_BIT[phrase] for phrase in phrases)}) != 0")
 
 
 def event_flag(event: str) -> Column:

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtflow.jobs.load import merge_files
+from courtflow.jobs.load import merge_files, stored_copies
 from courtflow.jobs.pull import pull_games
 from courtflow.jobs.warehouse import Warehouse
 from courtflow.operators.possessions import all_possessions, completed_games, game_states, game_totals
@@ -15,7 +15,7 @@ from courtflow.season import ScanRange
 from courtflow.sources import paths
 from courtflow.sources.id_lists import PULL_LIST, write_id_list
 from courtflow.sources.keyed_table import KeyedTable
-from courtflow.sources.landing import read_named_files
+from courtflow.sources.landing import in_folder
 
 _BACKLOG = "game_id bigint, plays_before bigint, pulled_at timestamp"
 
@@ -37,7 +37,7 @@ def run_day(scoreboards: DataFrame, feed: DataFrame, warehouse: Warehouse, scan:
 
     pull_time = F.timestamp_micros(F.lit(_pull_micros(backlog, scan)))
     landed = pulls.where(F.col("status") == "landed").withColumn("modified_at", pull_time)
-    merge_files(read_named_files(landed, landing_folder), warehouse)
+    merge_files(in_folder(landed, landing_folder), warehouse)
     warehouse.refresh_possessions()
     return _report(backlog, pulls, warehouse)
 
@@ -45,8 +45,8 @@ def run_day(scoreboards: DataFrame, feed: DataFrame, warehouse: Warehouse, scan:
 def _record_backlog(scoreboards: DataFrame, warehouse: Warehouse, scan: ScanRange, run_folder: str) -> DataFrame:
     """The backlog as the day's first attempt found it, before the load began to shrink it."""
     record = KeyedTable(warehouse.spark, paths.join(run_folder, "backlog"), _BACKLOG)
-    backlog = missing_games(scoreboards, completed_games(warehouse.possessions.read()), scan)
-    stored = warehouse.plays.read().groupBy("game_id", "pulled_at").agg(F.count("*").alias("plays_before"))
+    backlog = missing_games(scoreboards, warehouse.possessions.summarize(completed_games), scan)
+    stored = warehouse.plays.summarize(stored_copies).withColumnRenamed("play_count", "plays_before")
     record.overwrite(backlog.join(stored, "game_id", "left").fillna({"plays_before": 0}), version=1)
     return record.read()
 

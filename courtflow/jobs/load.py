@@ -101,7 +101,7 @@ def stored_copies(plays: DataFrame) -> DataFrame:
 def merge_report(decisions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Every stored game after :func:`merge_files`; those without a landed copy are ``untouched``."""
     return (
-        stored_copies(warehouse.plays.read())
+        warehouse.plays.summarize(stored_copies)
         .join(decisions, "game_id", "left")
         .select(
             "game_id",

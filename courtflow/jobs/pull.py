@@ -15,7 +15,7 @@ def pull_games(feed: DataFrame, lists: str, landing_folder: str, list_name: str
     it lands nothing and stops no other.
     """
     listed = read_id_list(feed.sparkSession, lists, list_name)
-    served = feed.join(listed, "game_id", "left_semi").distinct()
+    served = feed.distinct().join(listed, "game_id", "left_semi")
     landed = F.col("play_count").isNotNull() & F.col("error").isNull()
     report = listed.join(land_games(served, landing_folder), "game_id", "left").select(
         "game_id",

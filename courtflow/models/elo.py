@@ -35,7 +35,7 @@ def elo_history(finished: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
         .groupBy("team", "opponent", "date")
         .agg(F.count("*").alias("games"), F.sum((F.signum("margin") + 1) / 2).alias("result"))
     )
-    iteration = Iteration(finished.sparkSession, "elo")
+    iteration = Iteration()
 
     def store(ratings: DataFrame) -> tuple[DataFrame, date | None]:
         stored, measured = iteration.advance(ratings, first_open=F.min(F.when(F.col("moved"), F.col("date"))))

@@ -7,15 +7,10 @@ from courtflow.operators import possessions, schedule
 from courtflow.plans.possession_view import possessions_all, read_possessions
 from courtflow.season import SEASON, SEASON_SCAN, ScanRange
 from courtflow.sources.id_lists import read_list_lines
-from courtflow.sources.landing import list_landing
 from courtflow.sources.scratch import new_folder
 from courtflow.sources.tables import read_plays, read_table, table_path
 
 
-def _landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return list_landing(spark, table_path(data_dir, "landing_files"))
-
-
 def master_game_ids(spark: SparkSession, data_dir: str, scan: ScanRange = SEASON_SCAN) -> DataFrame:
     """Every game that the scanned days list, with its first and last listed day."""
     return schedule.scheduled_games(read_table(spark, data_dir, "scoreboards"), scan)
@@ -28,7 +23,7 @@ def completed_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that have a file in the landing area, judged by file names alone."""
-    return schedule.landed_games(_landed_files(spark, data_dir))
+    return schedule.landed_games(read_table(spark, data_dir, "landing_files"))
 
 
 def unloaded_games(
@@ -43,8 +38,8 @@ def unlanded_games(
     spark: SparkSession, data_dir: str, scan: ScanRange = SEASON_SCAN, folder: str | None = None
 ) -> DataFrame:
     """Scheduled games without a landed file, written to ``folder`` as the day's snapshot."""
-    scoreboards = read_table(spark, data_dir, "scoreboards")
-    return write_snapshot(scoreboards, _landed_files(spark, data_dir), scan, folder or new_folder(spark, "lists"))
+    scoreboards, files = read_table(spark, data_dir, "scoreboards"), read_table(spark, data_dir, "landing_files")
+    return write_snapshot(scoreboards, files, scan, folder or new_folder(spark, "lists"))
 
 
 def daily_load_coverage(spark: SparkSession, data_dir: str, scan: ScanRange = SEASON_SCAN) -> DataFrame:
@@ -60,7 +55,7 @@ def backlog_reasons(spark: SparkSession, data_dir: str, scan: ScanRange = SEASON
         read_table(spark, data_dir, "scoreboards"),
         read_plays(spark, data_dir),
         possessions.game_states(possessions_all(spark, data_dir)),
-        _landed_files(spark, data_dir),
+        read_table(spark, data_dir, "landing_files"),
         scan,
     )
 

@@ -12,15 +12,11 @@ from courtflow.jobs.pull import pull_games
 from courtflow.jobs.warehouse import Warehouse
 from courtflow.schemas import PLAYS
 from courtflow.season import SEASON_SCAN, ScanRange
-from courtflow.sources.landing import VERDICT_COLUMNS, read_landing
+from courtflow.sources.landing import VERDICT_COLUMNS
 from courtflow.sources.scratch import new_folder
 from courtflow.sources.tables import read_plays, read_table, table_path
 
 
-def _landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landing(spark, table_path(data_dir, "landing_files"))
-
-
 def pull_listed_games(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Land each game of the pull's id list as a Feather file, and report which ones failed."""
     feed, lists = read_table(spark, data_dir, "feed_plays"), table_path(data_dir, "id_list_lines")
@@ -30,7 +26,7 @@ def pull_listed_games(spark: SparkSession, data_dir: str, folder: str | None = N
 def check_landed_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Validate every landed file against the play schema, and quarantine those that fail."""
     quarantine = Warehouse(spark, folder).quarantine
-    return load.check_files(_landed_files(spark, data_dir), quarantine).select(*VERDICT_COLUMNS)
+    return load.check_files(read_table(spark, data_dir, "landing_files"), quarantine).select(*VERDICT_COLUMNS)
 
 
 def load_landed_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -50,13 +46,13 @@ def current_plays(spark: SparkSession, data_dir: str, folder: str | None = None)
 def merge_landed_games(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the landed games into the stored plays, and report what became of every game."""
     warehouse = Warehouse(spark, folder).seeded_from(read_plays(spark, data_dir))
-    return load.merge_report(load.merge_files(_landed_files(spark, data_dir), warehouse), warehouse)
+    return load.merge_report(load.merge_files(read_table(spark, data_dir, "landing_files"), warehouse), warehouse)
 
 
 def refresh_possessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the landed games, and rebuild the stored possessions of only those that changed."""
     warehouse = Warehouse(spark, folder).seeded_from(read_plays(spark, data_dir))
-    return load.merge_and_refresh(_landed_files(spark, data_dir), warehouse)
+    return load.merge_and_refresh(read_table(spark, data_dir, "landing_files"), warehouse)
 
 
 def daily_refresh(

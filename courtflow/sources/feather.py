@@ -7,6 +7,7 @@ import sys
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,19 +32,6 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def read_contents(folder: str, listings: Batches) -> Batches:
-    """Add ``content`` to each listed file; it is null for a file that has vanished since."""
-    file_system, root = locate(folder)
-    for listing in listings:
-        for place, name in enumerate(listing["file_name"].to_pylist()):
-            try:
-                with file_system.open_input_file(f"{root}/{name}") as source:
-                    content = source.read()
-            except FileNotFoundError:
-                content = None
-            yield listing.slice(place, 1).append_column("content", pa.array([content], pa.binary()))
-
-
 def write_game(folder: str, play_schema: pa.Schema, plays: pa.Table) -> pa.Table:
     """Land one game under its ``file_name`` and report on it. A failure is reported, not raised."""
     file_system, root = locate(folder)
@@ -70,39 +58,47 @@ def write_game(folder: str, play_schema: pa.Schema, plays: pa.Table) -> pa.Table
 def inspect(play_schema: pa.Schema, required: Sequence[str], report_schema: pa.Schema, files: Batches) -> Batches:
     """One verdict per file."""
     for batch in files:
-        verdicts = [
-            file | _verdict(content.as_buffer(), play_schema, required)
-            for file, content in zip(batch.select(["file_name", "modified_at"]).to_pylist(), batch["content"])
-        ]
+        verdicts = [file | _verdict(content, play_schema, required) for file, content in _contents(batch)]
         yield pa.RecordBatch.from_pylist(verdicts, report_schema)
 
 
 def decode(landed_schema: pa.Schema, files: Batches) -> Batches:
     """The plays of each accepted file's ``game_ids``, repeats once, under the play schema."""
     for batch in files:
-        for place in range(len(batch)):
-            plays = _open(batch["content"][place].as_buffer())
+        for file, content in _contents(batch):
+            plays = _open(content)
             order, repeats = _key_order(plays)
             once = order[~repeats]
-            wanted = np.isin(plays["game_id"].to_numpy()[once], batch["game_ids"][place].as_py())
-            plays = plays.take(once[wanted])
-            origin = {"pulled_at": batch["modified_at"][place], "file_name": batch["file_name"][place]}
+            plays = plays.take(once[np.isin(plays["game_id"].to_numpy()[once], file["game_ids"])])
+            origin = {"pulled_at": file["modified_at"], "file_name": file["file_name"]}
             columns = [_column(plays, field, origin) for field in landed_schema]
             yield from pa.table(columns, schema=landed_schema).to_batches()
 
 
-def _column(plays: pa.Table, field: pa.Field, origin: dict[str, pa.Scalar]) -> pa.Array | pa.ChunkedArray:
+def _contents(files: pa.RecordBatch) -> Iterator[tuple[dict, bytes]]:
+    """Each file's row and bytes, which the row carries or its ``folder`` holds. A vanished file has none."""
+    connect = cache(locate)
+    for file in files.to_pylist():
+        content = file.pop("content", None)
+        if "folder" in file:
+            file_system, root = connect(file["folder"])
+            with suppress(FileNotFoundError), file_system.open_input_file(f"{root}/{file['file_name']}") as source:
+                content = source.read()
+        yield file, content or b""
+
+
+def _column(plays: pa.Table, field: pa.Field, origin: dict) -> pa.Array | pa.ChunkedArray:
     if field.name in origin:
-        return pa.repeat(origin[field.name].cast(field.type), len(plays))
+        return pa.repeat(pa.scalar(origin[field.name], field.type), len(plays))
     place = plays.schema.get_field_index(field.name)
     return plays.column(place) if place >= 0 else pa.nulls(len(plays), field.type)
 
 
-def _open(content: pa.Buffer | None) -> pa.Table:
-    return pa.ipc.open_file(content or b"", options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+def _open(content: bytes) -> pa.Table:
+    return pa.ipc.open_file(content, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
-def _verdict(content: pa.Buffer | None, play_schema: pa.Schema, required: Sequence[str]) -> dict:
+def _verdict(content: bytes, play_schema: pa.Schema, required: Sequence[str]) -> dict:
     try:
         plays = _open(content)
         plays.validate(full=True)

@@ -8,6 +8,7 @@ untouched or wholly replaced. A table takes one writer at a time.
 
 import operator
 import uuid
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -20,9 +21,9 @@ from courtflow.sources.scratch import materialize_measured
 
 _FULL, _CHANGE = "full", "change"
 
-# A lookup tells the Parquet reader which runs of ids to read, if they are few enough to list.
-_ID_BLOCK_BITS = 16
-_MAX_LISTED_BLOCKS = 64
+# A lookup of ids that span more than this is narrowed to about 2^6 ranges within the span.
+_NARROW_SPAN = 2**16
+_RANGE_BITS = 6
 
 
 class _Folder(NamedTuple):
@@ -54,13 +55,22 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows now, or after the write numbered ``as_of``. Later writes do not alter them."""
+        return self.summarize(lambda rows: rows, as_of).select(*self.schema.names)
+
+    def summarize(self, per_key: Callable[[DataFrame], DataFrame], as_of: int | None = None) -> DataFrame:
+        """The same as ``per_key(read())`` for a step that treats each key on its own and keeps its columns.
+
+        A key's rows lie in one folder, so the step can run first, and only its results are joined.
+        """
         live = self._live_folders(as_of)
         full = [folder.path for folder in live if folder.kind == _FULL]
         changed = self._resolve([folder for folder in live if folder.kind == _CHANGE])
         if not full:
-            return changed.rows
-        base = self.spark.read.schema(self.schema).parquet(*full)
-        return base.join(changed.keys, self.key, "left_anti").unionByName(changed.rows).select(*self.schema.names)
+            return per_key(changed.rows)
+        base = per_key(self.spark.read.schema(self.schema).parquet(*full))
+        if len(live) == 1:
+            return base
+        return base.join(changed.keys, self.key, "left_anti").unionByName(per_key(changed.rows))
 
     def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
         """The stored rows of the given keys. Few keys are broadcast, and the scan skips distant ids."""
@@ -149,9 +159,7 @@ def _covering_ranges(ids: DataFrame, name: str, low: int | None, high: int | Non
     if low is None:
         return F.lit(False)
     ranges = [(low, high)]
-    if (high - low) >> _ID_BLOCK_BITS:
-        blocks = ids.groupBy(F.shiftright(name, _ID_BLOCK_BITS)).agg(F.min(name), F.max(name))
-        listed = blocks.take(_MAX_LISTED_BLOCKS + 1)
-        if len(listed) <= _MAX_LISTED_BLOCKS:
-            ranges = [(first, last) for _, first, last in listed]
+    if high - low > _NARROW_SPAN:
+        block = F.shiftright(name, (high - low).bit_length() - _RANGE_BITS)
+        ranges = [row[1:] for row in ids.groupBy(block).agg(F.min(name), F.max(name)).collect()]
     return reduce(operator.or_, (F.col(name).between(first, last) for first, last in ranges))

@@ -1,8 +1,8 @@
 """The landing area: one Feather file per pulled game.
 
 A landing path is either a folder of such files or a Parquet table that packs them, one row per
-file. Both read as ``file_name``, ``modified_at`` and ``content``. Packing is the form for volumes
-at which listing a folder becomes the bottleneck.
+file. Both read as ``file_name`` and ``modified_at``, with either the ``content`` or the ``folder`` that
+holds it. Packing is the form for volumes at which listing a folder becomes the bottleneck.
 """
 
 from functools import partial
@@ -27,16 +27,25 @@ _VERDICTS = (
 )
 _WRITE_REPORT = "game_id bigint, play_id int, file_name string, play_count bigint, error string"
 
+_FILES_PER_TASK = 1000
 
-def list_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Name and time of every landed file; no content is read.
 
-    A folder is listed directly, because Spark's file sources pass over empty and hidden files,
-    and those have to be reported too.
-    """
+def read_landing(spark: SparkSession, path: str) -> DataFrame:
+    """Every landed file, ready for :func:`inspect_files` and :func:`decode_copies`."""
     if is_table_path(path):
-        return spark.read.schema(LANDING_FILES).parquet(path).drop("content")
-    file_system, root = feather.locate(paths.qualified(spark, path))
+        return spark.read.schema(LANDING_FILES).parquet(path)
+    return in_folder(_list_folder(spark, path), path)
+
+
+def in_folder(files: DataFrame, folder: str) -> DataFrame:
+    """Rows of ``file_name`` and ``modified_at`` as landed files, which tasks will open in that folder."""
+    location = paths.qualified(files.sparkSession, folder)
+    return files.select("file_name", "modified_at", F.lit(location).alias("folder"))
+
+
+def _list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed directly, because Spark's file sources pass over empty and hidden files, which count here."""
+    file_system, root = feather.locate(paths.qualified(spark, folder))
     files = [entry for entry in file_system.get_file_info(fs.FileSelector(root)) if entry.is_file]
     # Milliseconds, as a file stream sees them, so that a file has one time however it is read.
     millis = pa.array([entry.mtime_ns // 1_000_000 for entry in files], pa.int64())
@@ -45,19 +54,6 @@ def list_landing(spark: SparkSession, path: str) -> DataFrame:
     return listing.select("file_name", F.timestamp_millis("millis").alias("modified_at"))
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Every landed file with its content, which the tasks read."""
-    if is_table_path(path):
-        return spark.read.schema(LANDING_FILES).parquet(path)
-    return read_named_files(list_landing(spark, path), path)
-
-
-def read_named_files(files: DataFrame, folder: str) -> DataFrame:
-    """Add the content to rows of ``file_name`` and ``modified_at``, without listing the folder."""
-    read_contents = partial(feather.read_contents, paths.qualified(files.sparkSession, folder))
-    return files.select("file_name", "modified_at").mapInArrow(read_contents, LANDING_FILES)
-
-
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of a folder as they appear. Spark takes each name once, and no empty or hidden file."""
     reader = spark.readStream.format("binaryFile").schema(
@@ -82,7 +78,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     inspect = partial(
         feather.inspect, to_arrow_schema(FEED_PLAYS), REQUIRED_PLAY_COLUMNS, to_arrow_schema(schema)
     )
-    return files.mapInArrow(inspect, schema)
+    return _spread(files).mapInArrow(inspect, schema)
 
 
 def decode_copies(files: DataFrame, copies: DataFrame) -> DataFrame:
@@ -92,7 +88,15 @@ def decode_copies(files: DataFrame, copies: DataFrame) -> DataFrame:
     """
     games_by_file = copies.groupBy("file_name").agg(F.collect_list("game_id").alias("game_ids"))
     decode = partial(feather.decode, to_arrow_schema(LANDED_PLAYS))
-    return files.join(games_by_file, "file_name").mapInArrow(decode, LANDED_PLAYS)
+    return _spread(files.join(games_by_file, "file_name")).mapInArrow(decode, LANDED_PLAYS)
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    """Spark sizes tasks by bytes, and would give one task all the files that it knows only by name."""
+    if "content" in files.columns:
+        return files
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(cores, files.count() // _FILES_PER_TASK))
 
 
 def land_games(plays: DataFrame, folder: str) -> DataFrame:

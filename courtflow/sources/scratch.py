@@ -6,11 +6,16 @@ broadcasts it in a join only after seeing that it is small.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from courtflow.sources import paths
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived_tables")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without it."""
@@ -31,37 +36,51 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for a plan that reads them several times."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
+    return _store(rows)[0]
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, and the values of whole-table aggregates, measured during the write."""
-    return Iteration(rows.sparkSession, "table").advance(rows, **aggregates)
+    return Iteration().advance(rows, **aggregates)
 
 
 class Iteration:
     """The state of an iterative job, rewritten at every step. Only the newest step is kept."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        self._spark = spark
-        self._folder = new_folder(spark, purpose)
-        self._steps = 0
+    def __init__(self):
+        self._last_step: str | None = None
 
     def advance(self, state: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
         """Store the next state and measure it. The state of the step before can no longer be read."""
         observation = Observation()
-        observed = state.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-        stored = _write_and_read(observed, self._step_path(self._steps + 1))
-        if self._steps:
-            file_system, own_previous_step = paths.resolve(self._spark, self._step_path(self._steps))
-            file_system.delete(own_previous_step, True)
-        self._steps += 1
+        stored, path = _store(state.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+        if self._last_step:
+            _remove_own(state.sparkSession, self._last_step)
+        self._last_step = path
         return stored, observation.get
 
-    def _step_path(self, step: int) -> str:
-        return paths.join(self._folder, f"step-{step}")
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that the enclosed code writes, once it is done with them."""
+    written = []
+    outer = _short_lived.set(written)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in written:
+            _remove_own(spark, path)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _store(rows: DataFrame) -> tuple[DataFrame, str]:
+    path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _short_lived.get([]).append(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), path
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a table that :func:`_store` wrote in this run."""
+    file_system, hadoop_path = paths.resolve(spark, path)
+    file_system.delete(hadoop_path, True)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from courtflow.operators.pulls import current_plays
 from courtflow.sources import paths
 from courtflow.sources.keyed_table import Changes, KeyedTable
-from courtflow.sources.scratch import materialize, new_folder
+from courtflow.sources.scratch import materialize, new_folder, short_lived_tables
 from courtflow.sources.tables import stream_table
 
 
@@ -66,7 +66,8 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
-        self.apply(batch, number)
+        with short_lived_tables(self.spark):
+            self.apply(batch, number)
         if number % self.compact_every == 0:
             for table in self.tables:
                 table.compact()

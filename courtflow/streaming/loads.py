@@ -38,7 +38,7 @@ class LandingStream(StreamJob):
         merge_files(batch, self.warehouse)
 
     def result(self) -> DataFrame:
-        return stored_copies(self.warehouse.plays.read())
+        return self.warehouse.plays.summarize(stored_copies)
 
 
 class LoadMonitorStream(StreamJob):

@@ -44,6 +44,8 @@ def tuples(table: DataFrame | pa.Table | list[dict], *columns: str) -> list[tupl
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """The same rows in any order, with doubles equal up to the relative tolerance."""
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table) and _sorted(actual) == _sorted(expected):
+        return
     actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if not expected:
@@ -55,6 +57,11 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert found == wanted or found == tuple(close), f"{exact_first}: {found} instead of {wanted}"
 
 
+def _sorted(table: pa.Table) -> dict[str, pa.ChunkedArray]:
+    ordered = table.sort_by([(name, "ascending") for name in table.column_names])
+    return dict(zip(ordered.column_names, ordered.columns))
+
+
 def in_parallel(work: Callable, cases: Iterable[tuple[Hashable, ...]]) -> dict[tuple, Future]:
     """Run all cases side by side. On small tables most of a query's time is planning, which uses one core."""
     with ThreadPoolExecutor(max_workers=6) as pool:

@@ -39,6 +39,11 @@ def test_newest_write_of_a_key_wins_whole(table, rows):
     assert table.changes_since(0) is None
 
 
+def test_a_summary_per_key_sees_only_standing_rows(table, rows):
+    table.replace(rows((2, "d"), (2, "e"), (2, "f")), clear=rows((3, None)))
+    assert tuples(table.summarize(lambda stored: stored.groupBy("game_id").count())) == [(1, 2), (2, 3)]
+
+
 def test_a_version_is_written_once(table, rows):
     table.replace(rows((1, "first")), version=5)
     table.replace(rows((1, "replayed")), version=5)

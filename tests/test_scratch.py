@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from courtflow.sources.scratch import Iteration, checkpoint_root, materialize
+from courtflow.sources.scratch import Iteration, checkpoint_root, materialize, short_lived_tables
 
 
 def folder_of(table) -> Path:
@@ -38,8 +38,17 @@ def test_a_local_session_gets_one_temporary_folder():
 
 
 def test_an_iteration_keeps_only_its_newest_step(spark):
-    iteration, state = Iteration(spark, "doubling"), spark.range(4)
+    iteration, state, steps = Iteration(), spark.range(4), []
     for _ in range(3):
         state, measured = iteration.advance(state.withColumn("id", F.col("id") * 2), total=F.sum("id"))
+        steps.append(folder_of(state))
     assert measured == {"total": 48}
-    assert [step.name for step in folder_of(state).parent.iterdir()] == ["step-3"]
+    assert [step.exists() for step in steps] == [False, False, True]
+
+
+def test_only_the_tables_of_the_enclosed_code_are_short_lived(spark):
+    before = folder_of(materialize(spark.range(1)))
+    with short_lived_tables(spark):
+        inside = folder_of(materialize(spark.range(1)))
+    after = folder_of(materialize(spark.range(1)))
+    assert [folder.exists() for folder in (before, inside, after)] == [True, False, True]
