@@ -1,6 +1,6 @@
 """Load landed files: append them to the play log, or merge them into the stored current plays.
 
-Both look at every file once to judge it and to learn its games, choose among the copies on those
+Both look at every file once to validate it and to learn its games, choose among the copies on those
 few columns, and only then decode the files that won.
 """
 
@@ -13,11 +13,11 @@ from courtflow.schemas import PLAYS
 from courtflow.sources import paths
 from courtflow.sources.keyed_table import KeyedTable
 from courtflow.sources.landing import decode_copies, inspect_files, read_landing
-from courtflow.sources.scratch import materialize, materialize_measured
+from courtflow.sources.scratch import materialize_measured
 
 
 def check_files(files: DataFrame, quarantine: KeyedTable) -> DataFrame:
-    """Judge every file, record the refused ones in the quarantine, once each, and return the verdicts."""
+    """Validate every file, record the refused ones in the quarantine, once each, and return the verdicts."""
     refused = F.col("status") != "ok"
     verdicts, counted = materialize_measured(inspect_files(files), refused=F.count_if(refused))
     if counted["refused"]:

@@ -45,7 +45,7 @@ def predict_outcomes(events: DataFrame, holdout_start: date) -> DataFrame:
     earlier = event_order().rowsBetween(Window.unboundedPreceding, -1)
     states = materialize(
         events.select(
-            *("game_id", "play_id", "date", "outcome"),
+            "game_id", "play_id", "date", "outcome",
             _previous_outcome().alias("previous"),
             F.last(gets_ball, ignorenulls=True).over(earlier).alias("on_ball"),
         )
@@ -101,7 +101,7 @@ def predict_elapsed(events: DataFrame, holdout_start: date) -> DataFrame:
     same_team = F.coalesce(F.lag("team").over(event_order()) == F.col("team"), F.lit(False))
     states = materialize(
         events.select(
-            *("game_id", "play_id", "date", "team", "outcome", "elapsed"),
+            "game_id", "play_id", "date", "team", "outcome", "elapsed",
             _previous_outcome().alias("previous"),
             same_team.alias("same_team"),
         ).where(F.col("elapsed").isNotNull())
@@ -113,7 +113,7 @@ def predict_elapsed(events: DataFrame, holdout_start: date) -> DataFrame:
     team_pace = F.coalesce("pace", F.lit(1.0))
     held_out = _with_usual_time(states.where(F.col("date") >= holdout_start), times)
     return attach_summary(held_out, paces, "team", "left").select(
-        *("game_id", "play_id", "outcome", "elapsed"),
+        "game_id", "play_id", "outcome", "elapsed",
         (F.col("usual") * team_pace).alias("predicted_seconds"),
         F.rint(F.col("range")[0] * team_pace).alias("low_seconds"),
         F.rint(F.col("range")[1] * team_pace).alias("high_seconds"),

@@ -56,7 +56,7 @@ def finished_games(plays: DataFrame) -> DataFrame:
         .where(F.col("at_buzzer") & F.col("home_margin").isNotNull() & (F.col("home") != F.col("away")))
         .select(
             *GAME_HEADER,
-            *("home_score", "away_score", "home_margin"),
+            "home_score", "away_score", "home_margin",
             F.greatest(F.col("half") - REGULATION_HALVES, F.lit(0)).alias("overtimes"),
             *_LINES_AND_VENUE,
         )

@@ -32,11 +32,11 @@ def listing(plays: DataFrame) -> DataFrame:
             "date",
             F.col("home").alias("home_team"),
             F.col("away").alias("away_team"),
-            *("home_favored_by", "total_line", "referees", "arena_location", "arena"),
+            "home_favored_by", "total_line", "referees", "arena_location", "arena",
             acting_team().alias("action_team"),
-            *("description", "secs_remaining", "play_length", "away_score", "home_score", "foul"),
+            "description", "secs_remaining", "play_length", "away_score", "home_score", "foul",
             F.when(F.col("shot_team").isNotNull(), acting_team()).alias("shot_team"),
-            *("shot_outcome", "shooter", "assist", "three_pt", "free_throw"),
+            "shot_outcome", "shooter", "assist", "three_pt", "free_throw",
         )
         .orderBy("date", "game_id", F.desc("secs_remaining"), "play_id")
     )
@@ -56,7 +56,7 @@ def preview(plays: DataFrame, rows: int = 5) -> DataFrame:
         .select(
             F.row_number().over(Window.orderBy(*order)).alias("row_no"),
             *GAME_HEADER,
-            *("play_id", "secs_remaining", "description", "home_score", "away_score"),
+            "play_id", "secs_remaining", "description", "home_score", "away_score",
         )
     )
 
@@ -71,8 +71,8 @@ def drill_down(plays: DataFrame, game_id: int | None) -> DataFrame:
             "game_id",
             "play_id",
             F.row_number().over(by_start).alias("row_no"),
-            *("half", "play_start_time", "secs_remaining", "description", "action_team"),
-            *("home_score", "away_score"),
+            "half", "play_start_time", "secs_remaining", "description", "action_team",
+            "home_score", "away_score",
         )
     )
 
@@ -123,7 +123,7 @@ def annotate(plays: DataFrame) -> DataFrame:
     kinds = ("offensive_rebound", "defensive_rebound")
     return current_plays(with_rebounds(plays)).select(
         *GAME_HEADER,
-        *("play_id", "secs_remaining_absolute", "possession_before", "possession_after"),
+        "play_id", "secs_remaining_absolute", "possession_before", "possession_after",
         provider_possession_change().alias("possession_change"),
         F.sum(provider_possession_change()).over(so_far).alias("possession_id"),
         *kinds,

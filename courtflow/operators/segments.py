@@ -27,9 +27,9 @@ def _in_flow() -> Column:
 def segment(plays: DataFrame) -> DataFrame:
     """The log's current plays that take time, without interruptions, marked where the team changes."""
     return _mark_changes(current_plays(with_text(plays), keep=_in_flow())).select(
-        *("game_id", "play_id", "date", "description", "secs_remaining"),
-        *("play_id2", "play_start_time", "play_length_2"),
-        *("possession_team", "next_possession_team", "end_of_possession", "possession_start"),
+        "game_id", "play_id", "date", "description", "secs_remaining",
+        "play_id2", "play_start_time", "play_length_2",
+        "possession_team", "next_possession_team", "end_of_possession", "possession_start",
     )
 
 

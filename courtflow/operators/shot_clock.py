@@ -61,7 +61,7 @@ def reconstruct(plays: DataFrame) -> DataFrame:
         _mark_resets(current_plays(_read_actions(plays)))
         .withColumns(deadlines)
         .select(
-            *("game_id", "play_id", "half", "secs_remaining", "offence", "outcome"),
+            "game_id", "play_id", "half", "secs_remaining", "offence", "outcome",
             F.when(F.col("foul_deadline") < F.col("deadline"), "foul").otherwise(F.col("set_by")).alias("last_reset"),
             shot_clock.alias("shot_clock"),
             F.greatest(F.least(shot_clock, left), F.lit(0)).alias("time_to_shoot"),

@@ -28,8 +28,8 @@ def play_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def play_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play's place in its game, its repaired scores and its points."""
     return scoring.score_plays(read_parsed(spark, data_dir)).select(
-        *("game_id", "play_id", "seq", "play_length"),
-        *("home_score", "away_score", "home_points_play", "away_points_play"),
+        "game_id", "play_id", "seq", "play_length",
+        "home_score", "away_score", "home_points_play", "away_points_play",
     )
 
 
@@ -47,8 +47,8 @@ def lost_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def possession_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counted play's possessing and defending team, starting clock and possession number."""
     return stages.assign_possessions(read_parsed(spark, data_dir)).select(
-        *("game_id", "play_id", "side", "seq", "points"),
-        *("poss_team", "def_team", "change_in_possession", "starting_secs", "possession_id"),
+        "game_id", "play_id", "side", "seq", "points",
+        "poss_team", "def_team", "change_in_possession", "starting_secs", "possession_id",
     )
 
 

@@ -1,7 +1,8 @@
 -- uses: worded_plays
 WITH numbered AS (
     SELECT *,
-        (row_number() OVER (PARTITION BY game_id ORDER BY half, home_score + away_score NULLS LAST, play_id))::INT AS seq
+        (row_number() OVER (PARTITION BY game_id ORDER BY half, home_score + away_score NULLS LAST, play_id))::INT
+            AS seq
     FROM worded_plays
 ),
 by_side AS (

@@ -1,6 +1,6 @@
 -- uses: worded_plays
 SELECT game_id, play_id,
-    CASE WHEN regexp_matches(words, 'turn ?over') THEN 'Turnover' WHEN contains(words, 'foul') THEN 'Foul' END AS play_type,
+    if(regexp_matches(words, 'turn ?over'), 'Turnover', if(contains(words, 'foul'), 'Foul', NULL)) AS play_type,
     contains(words, 'layup')::INT AS paint_attempt,
     regexp_matches(words, 'layup|dunk')::INT AS paint_or_dunk
 FROM worded_plays

@@ -32,9 +32,8 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def write_game(folder: str, play_schema: pa.Schema, plays: pa.Table) -> pa.Table:
+def write_game(file_system: fs.FileSystem, root: str, play_schema: pa.Schema, plays: pa.Table) -> pa.Table:
     """Land one game under its ``file_name`` and report on it. A failure is reported, not raised."""
-    file_system, root = locate(folder)
     plays = plays.take(np.argsort(plays["play_id"].to_numpy()))
     unfinished = f"{root}/{INCOMING}/{uuid.uuid4().hex}"
     error = None
@@ -50,9 +49,8 @@ def write_game(folder: str, play_schema: pa.Schema, plays: pa.Table) -> pa.Table
         with suppress(OSError):
             file_system.delete_file(unfinished)
     last_play = plays.select(["game_id", "play_id", "file_name"]).slice(len(plays) - 1)
-    return last_play.append_column("play_count", pa.array([len(plays)], pa.int64())).append_column(
-        "error", pa.array([error], pa.string())
-    )
+    report = last_play.append_column("play_count", pa.array([len(plays)], pa.int64()))
+    return report.append_column("error", pa.array([error], pa.string()))
 
 
 def inspect(play_schema: pa.Schema, required: Sequence[str], report_schema: pa.Schema, files: Batches) -> Batches:

@@ -104,18 +104,12 @@ def land_games(plays: DataFrame, folder: str) -> DataFrame:
 
     A file's name and content depend only on its game, so a repeated task or run is harmless.
     """
-    uri = paths.qualified(plays.sparkSession, folder)
-    file_system, root = feather.locate(uri)
+    file_system, root = feather.locate(paths.qualified(plays.sparkSession, folder))
     file_system.create_dir(paths.join(root, feather.INCOMING))
-    play_schema = to_arrow_schema(FEED_PLAYS)
-    write_game = feather.write_game
-
-    def land(game: pa.Table) -> pa.Table:
-        return write_game(uri, play_schema, game)
-
+    write_game = partial(feather.write_game, file_system, root, to_arrow_schema(FEED_PLAYS))
     return (
         plays.withColumn("file_name", landed_file_name(F.col("game_id")))
         .groupBy("game_id")
-        .applyInArrow(land, _WRITE_REPORT)
+        .applyInArrow(lambda game: write_game(game), _WRITE_REPORT)
         .withColumnRenamed("play_id", "last_play_id")
     )

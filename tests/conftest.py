@@ -30,7 +30,7 @@ def season_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_season_dir() -> str:
-    """A season of about a thousand games, enough to judge models on."""
+    """A season of about a thousand games, enough to evaluate models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

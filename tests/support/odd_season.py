@@ -145,8 +145,8 @@ def _files(draw: Random) -> list[dict]:
             [table, table, table.drop_columns(["referees", "home_score"]), table.select(table.column_names[::-1])]
         )
         name = draw.choice(["pbp_{}.{}.arrow", ".{}_{}", "pbp__{}-{}.arrow", "copy of {} ({})"])
-        content = feather_bytes(table, draw.choice([None, "lz4"]))
-        files.append(landed_file(name.format(game_ids[0], number), content, later(minutes=draw.choice([0, 3000, 4000]))))
+        content, minutes = feather_bytes(table, draw.choice([None, "lz4"])), draw.choice([0, 3000, 4000])
+        files.append(landed_file(name.format(game_ids[0], number), content, later(minutes=minutes)))
     sound = to_arrow("feed_plays", [play(1, game_id=55), play(2, game_id=55)])
     flawed = [
         None,

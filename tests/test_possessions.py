@@ -138,5 +138,5 @@ def test_view_is_stored_and_open_to_sql(spark, odd_dir, tmp_path):
     view = possession_view.possessions(spark, odd_dir, str(tmp_path))
     assert view.schema == POSSESSIONS
     assert all(str(tmp_path) in path for path in view.inputFiles())
-    gaps = spark.sql("SELECT sum(home_poss_score) - max(home_score) FROM possessions GROUP BY game_id, date, home, away")
-    assert set(tuples(gaps)) - {(None,)} == {(0,)}
+    gaps = "SELECT sum(home_poss_score) - max(home_score) FROM possessions GROUP BY game_id, date, home, away"
+    assert set(tuples(spark.sql(gaps))) - {(None,)} == {(0,)}

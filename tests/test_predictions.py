@@ -115,8 +115,8 @@ def newcomers(spark, odd_dir, tmp_path_factory):
         play(3, "Bo missed Jumper.", "away", home_score=2, secs_remaining=900, play_length=1480, **header),
         play(4, "Bo Turnover.", "away", home_score=2, away_score=40, half=3, **buzzer),
     ]
-    season = read_rows(odd_dir, "plays")
-    won_dir, lost_dir = (write_tables(tmp_path_factory.mktemp("new"), plays=season + start + end) for end in (won, lost))
+    shared = read_rows(odd_dir, "plays") + start
+    won_dir, lost_dir = (write_tables(tmp_path_factory.mktemp("new"), plays=shared + end) for end in (won, lost))
     stories = {
         "won": (won_dir, HOLDOUT_START),
         "lost": (lost_dir, HOLDOUT_START),
