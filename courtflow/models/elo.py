@@ -24,6 +24,10 @@ RATING_SCALE = 400.0
 # A rating that a sweep moves by less than this is settled.
 _TOLERANCE = 1e-7
 
+# The share of a correction that carries over to a team's next day turns negative when the team plays
+# dozens of games a day. Bounding it keeps early estimates finite, and does not move the fixed point.
+_LEAST_CARRY = -0.5
+
 
 def elo_history(finished: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
     """Each team's rating before and after every day on which it plays.
@@ -64,7 +68,7 @@ def _sweep(meetings: DataFrame, estimates: DataFrame, k_factor: float) -> DataFr
         .agg(
             F.sum("games").alias("games"),
             (k_factor * F.sum(F.col("result") - F.col("games") * expected)).alias("gain"),
-            F.greatest(1 - feedback, F.lit(0.0)).alias("carry"),
+            F.greatest(1 - feedback, F.lit(_LEAST_CARRY)).alias("carry"),
         )
     )
     return _replay(team_days)

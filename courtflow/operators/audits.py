@@ -60,8 +60,8 @@ def revisions(plays: DataFrame) -> DataFrame:
 
     Copies collapse first, and the rest is keyed by pull, so a game's endless pulls spread over the cluster.
     """
-    hour = floor_time(F.col("pulled_at"), 3600)
-    steps = materialize(consecutive_values(plays, "game_id", "pulled_at", hour, "previous_pulled_at"))
+    ten_seconds = floor_time(F.col("pulled_at"), 10)
+    steps = materialize(consecutive_values(plays, "game_id", "pulled_at", ten_seconds, "previous_pulled_at"))
     step_key = ["game_id", "pulled_at", "previous_pulled_at"]
     # A pull takes part in at most two steps: as the new version in one, and as the old one in the next.
     parts = steps.withColumn("version", F.explode(F.array("pulled_at", "previous_pulled_at")))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtflow.schemas import SOURCE_TABLES
-from courtflow.sources.paths import join
+from courtflow.sources import paths
 
 
 def table_path(data_dir: str, name: str) -> str:
-    return join(data_dir, f"{name}.parquet")
+    return paths.join(data_dir, f"{name}.parquet")
 
 
 def is_table_path(path: str) -> bool:
@@ -28,6 +28,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a source table as a stream of its files, present and future."""
+    if not paths.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(SOURCE_TABLES[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

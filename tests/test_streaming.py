@@ -69,6 +69,11 @@ def test_restarted_load_has_each_copy_and_each_refusal_once(restarted, season):
     assert tuples(warehouse.quarantine.read(), "file_name", "status") == tuples(refused, "file_name", "status")
 
 
+def test_a_missing_source_table_is_an_error_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="plays.parquet"):
+        ScoreStream(spark).catch_up(str(tmp_path))
+
+
 @pytest.fixture
 def arrivals(spark, tmp_path):
     """A function that adds rows to the source tables, resumes a job and returns its result."""
