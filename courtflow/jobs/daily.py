@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtflow.jobs.load import merge_files, stored_copies
 from courtflow.jobs.pull import pull_games
 from courtflow.jobs.warehouse import Warehouse
-from courtflow.operators.possessions import all_possessions, completed_games, game_states, game_totals
+from courtflow.operators.possessions import all_possessions, completed_games, game_states
 from courtflow.operators.schedule import missing_games
 from courtflow.operators.scoring import parse_plays
 from courtflow.season import ScanRange
@@ -17,8 +17,6 @@ from courtflow.sources.id_lists import PULL_LIST, write_id_list
 from courtflow.sources.keyed_table import KeyedTable
 from courtflow.sources.landing import in_folder
 
-_BACKLOG = "game_id bigint, plays_before bigint, pulled_at timestamp"
-
 
 def run_day(scoreboards: DataFrame, feed: DataFrame, warehouse: Warehouse, scan: ScanRange) -> DataFrame:
     """Run the day ``scan.run_date`` and return what became of each backlog game.
@@ -35,35 +33,34 @@ def run_day(scoreboards: DataFrame, feed: DataFrame, warehouse: Warehouse, scan:
     write_id_list(backlog, run_folder, PULL_LIST)
     pulls = pull_games(feed, run_folder, landing_folder)
 
-    pull_time = F.timestamp_micros(F.lit(_pull_micros(backlog, scan)))
-    landed = pulls.where(F.col("status") == "landed").withColumn("modified_at", pull_time)
-    merge_files(in_folder(landed, landing_folder), warehouse)
+    landed = pulls.where(F.col("status") == "landed").join(backlog, "game_id")
+    merge_files(in_folder(landed.withColumnRenamed("pulled_at", "modified_at"), landing_folder), warehouse)
     warehouse.refresh_possessions()
     return _report(backlog, pulls, warehouse)
 
 
 def _record_backlog(scoreboards: DataFrame, warehouse: Warehouse, scan: ScanRange, run_folder: str) -> DataFrame:
-    """The backlog as the day's first attempt found it, before the load began to shrink it."""
-    record = KeyedTable(warehouse.spark, paths.join(run_folder, "backlog"), _BACKLOG)
+    """The backlog as the day's first attempt found it, before the load began to shrink it.
+
+    It also fixes each game's new ``pulled_at``, which must be the same in every attempt and later
+    than the copy that it replaces.
+    """
     backlog = missing_games(scoreboards, warehouse.possessions.summarize(completed_games), scan)
-    stored = warehouse.plays.summarize(stored_copies).withColumnRenamed("play_count", "plays_before")
-    record.overwrite(backlog.join(stored, "game_id", "left").fillna({"plays_before": 0}), version=1)
+    just_after_stored = F.col("pulled_at") + F.expr("INTERVAL 1 MICROSECOND")
+    planned = backlog.join(warehouse.plays.summarize(stored_copies), "game_id", "left").select(
+        "game_id",
+        F.zeroifnull("play_count").alias("plays_before"),
+        F.greatest(just_after_stored, F.lit(datetime.combine(scan.run_date, time(), UTC))).alias("pulled_at"),
+    )
+    record = KeyedTable(warehouse.spark, paths.join(run_folder, "backlog"), planned.schema)
+    record.overwrite(planned, version=1)
     return record.read()
 
 
-def _pull_micros(backlog: DataFrame, scan: ScanRange) -> int:
-    """The day's ``pulled_at``: later than any copy that it replaces, and the same in every attempt."""
-    midnight = int(datetime.combine(scan.run_date, time(), UTC).timestamp()) * 1_000_000
-    after_stored = F.max(F.unix_micros("pulled_at")) + 1
-    return backlog.agg(F.greatest(after_stored, F.lit(midnight))).first()[0]
-
-
 def _report(backlog: DataFrame, pulls: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Taken from the stored plays, because the possession view keeps no trace of an invalid game."""
     landed = F.col("status") == "landed"
-    totals = game_totals(warehouse.possessions.lookup(backlog))
-    # The view has no rows of an invalid game, so only games without rows need a second look.
-    without_rows = pulls.where(landed).join(totals, "game_id", "left_anti")
-    states = game_states(all_possessions(parse_plays(warehouse.plays.lookup(without_rows))))
+    states = game_states(all_possessions(parse_plays(warehouse.plays.lookup(backlog))))
     outcome = (
         F.when(~landed, "no_data")
         .when(F.col("invalid"), "invalid")
@@ -72,13 +69,12 @@ def _report(backlog: DataFrame, pulls: DataFrame, warehouse: Warehouse) -> DataF
     )
     return (
         backlog.join(pulls, "game_id")
-        .join(totals, "game_id", "left")
-        .join(states.select("game_id", "invalid"), "game_id", "left")
+        .join(states, "game_id", "left")
         .select(
             "game_id",
             outcome.alias("outcome"),
             "plays_before",
             F.when(landed, F.col("play_count")).otherwise(F.col("plays_before")).alias("plays_after"),
-            F.zeroifnull("rows").alias("possession_rows"),
+            F.when(~F.col("invalid"), F.col("rows")).otherwise(0).alias("possession_rows"),
         )
     )

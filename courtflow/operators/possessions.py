@@ -127,7 +127,7 @@ def _reconcile(possessions: DataFrame) -> DataFrame:
         ]
     return (
         possessions.groupBy(*GAME_HEADER)
-        .agg(*totals, F.bool_or(_reaches_buzzer()).alias("reaches_buzzer"))
+        .agg(*totals, F.count("*").alias("rows"), F.bool_or(_reaches_buzzer()).alias("reaches_buzzer"))
         .withColumn("mismatch", flag(F.col("calc_home_score") != F.col("actual_home_score")))
     )
 
@@ -138,16 +138,20 @@ def _reaches_buzzer() -> Column:
 
 def invalid_games(possessions: DataFrame) -> DataFrame:
     """The games of :func:`all_possessions` whose home points differ from a known home score."""
-    return _reconcile(possessions).where("mismatch = 1").drop("mismatch", "reaches_buzzer")
+    return _reconcile(possessions).where("mismatch = 1").drop("mismatch", "rows", "reaches_buzzer")
 
 
 def game_states(possessions: DataFrame) -> DataFrame:
-    """Whether each game of :func:`all_possessions` is ``invalid``, and whether it is ``completed``."""
+    """Each game's ``rows`` in :func:`all_possessions`, and whether it is ``invalid`` or ``completed``."""
     invalid = F.max("mismatch") == 1
     return (
         _reconcile(possessions)
         .groupBy("game_id")
-        .agg(invalid.alias("invalid"), (F.bool_or("reaches_buzzer") & ~invalid).alias("completed"))
+        .agg(
+            F.sum("rows").alias("rows"),
+            invalid.alias("invalid"),
+            (F.bool_or("reaches_buzzer") & ~invalid).alias("completed"),
+        )
     )
 
 

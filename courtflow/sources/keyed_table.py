@@ -40,6 +40,11 @@ class Changes(NamedTuple):
 
 
 class KeyedTable:
+    """The table at ``path``. It reads as empty until its first write."""
+
+    # Up to this size, reading the whole table is quicker than working out which parts to skip.
+    large_above_bytes = 64 * 2**20
+
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, key: tuple[str, ...] = ("game_id",)
     ):
@@ -58,7 +63,7 @@ class KeyedTable:
         return self.summarize(lambda rows: rows, as_of).select(*self.schema.names)
 
     def summarize(self, per_key: Callable[[DataFrame], DataFrame], as_of: int | None = None) -> DataFrame:
-        """The same as ``per_key(read())`` for a step that treats each key on its own and keeps its columns.
+        """The same as ``per_key(read())`` for a step that treats each key on its own and keeps the key.
 
         A key's rows lie in one folder, so the step can run first, and only its results are joined.
         """
@@ -73,12 +78,14 @@ class KeyedTable:
         return base.join(changed.keys, self.key, "left_anti").unionByName(per_key(changed.rows))
 
     def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The stored rows of the given keys. Few keys are broadcast, and the scan skips distant ids."""
-        rows, leading = self.read(as_of), self.key[0]
-        if not self._live_folders(as_of):
+        """The stored rows of the given keys."""
+        rows, live, leading = self.read(as_of), self._live_folders(as_of), self.key[0]
+        if not live:
             return rows
         wanted = keys.select(*self.key).distinct()
-        if isinstance(self.schema[leading].dataType, IntegralType):
+        is_large = sum(paths.size(self.spark, folder.path) for folder in live) > self.large_above_bytes
+        if is_large and isinstance(self.schema[leading].dataType, IntegralType):
+            # Stored keys have a true size, so few are broadcast; their ranges let the scan skip distant ids.
             wanted, span = materialize_measured(wanted, low=F.min(leading), high=F.max(leading))
             rows = rows.where(_covering_ranges(wanted, leading, **span))
         return rows.join(wanted, self.key, "left_semi")

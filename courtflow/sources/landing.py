@@ -27,8 +27,6 @@ _VERDICTS = (
 )
 _WRITE_REPORT = "game_id bigint, play_id int, file_name string, play_count bigint, error string"
 
-_FILES_PER_TASK = 1000
-
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """Every landed file, ready for :func:`inspect_files` and :func:`decode_copies`."""
@@ -95,8 +93,7 @@ def _spread(files: DataFrame) -> DataFrame:
     """Spark sizes tasks by bytes, and would give one task all the files that it knows only by name."""
     if "content" in files.columns:
         return files
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(cores, files.count() // _FILES_PER_TASK))
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism)
 
 
 def land_games(plays: DataFrame, folder: str) -> DataFrame:

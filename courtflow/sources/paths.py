@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under the path."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders that hold a complete Spark write."""
     file_system, hadoop_path = resolve(spark, folder)

@@ -18,6 +18,7 @@ def rows(spark):
 @pytest.fixture
 def table(spark, tmp_path, rows):
     stored = KeyedTable(spark, tmp_path / "table", SCHEMA)
+    stored.large_above_bytes = 0
     stored.overwrite(rows((1, "a"), (1, "b"), (2, "c"), (3, None)))
     return stored
 

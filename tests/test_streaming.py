@@ -49,6 +49,8 @@ def restarted(spark, scattered_dir, tmp_path_factory):
             job.catch_up(scattered_dir, files_per_batch=1)
         job = job_class(spark, root / name)
         job.compact_every = 2
+        for table in job.tables:
+            table.large_above_bytes = 0
         job.catch_up(scattered_dir, files_per_batch=1)
         assert (last_table(job).version, len(last_table(job).superseded_folders())) == (3, 2)
         return job
