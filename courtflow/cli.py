@@ -188,13 +188,13 @@ def _print_queries() -> None:
             print(f"  {query.__name__:<36}{query.__doc__.replace('``', '')}")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or in a new one."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         _print_queries()
         return
-    spark = SparkSession.getActiveSession() or build_session(options.local_cores)
-    result = options.run(spark, options)
+    result = options.run(spark or build_session(options.local_cores), options)
     if options.out:
         result.write.parquet(options.out)
     else:

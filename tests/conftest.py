@@ -1,9 +1,11 @@
+import inspect
 import os
 from pathlib import Path
 
 import pytest
 
 from courtflow.session import build_session
+from tests.support.compare import in_parallel
 from tests.support.odd_season import odd_season
 from tests.support.tables import write_tables
 
@@ -50,22 +52,36 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def settings(spark):
-    """Change session settings for one test."""
-    before = {}
+@pytest.fixture(scope="session")
+def wide_spark(spark):
+    """A session that plans as for large tables: nothing is small enough to broadcast or to coalesce."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.fixture(scope="session")
+def side_by_side(request, tmp_path_factory):
+    """Runs all tests that use this fixture at once, since each waits mostly for Spark to plan small jobs.
+
+    Such a test may take ``tmp_path`` and session fixtures, and must not change a shared session's settings.
+    """
 
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
+    def arguments(test):
+        return [
+            tmp_path_factory.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
+            for name in inspect.signature(test).parameters
+        ]
 
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    tests = [item.function for item in request.session.items if "side_by_side" in item.fixturenames]
+    given = {test: arguments(test) for test in tests}
+    return in_parallel(lambda test: test(*given[test]), [(test,) for test in tests])
 
 
-@pytest.fixture
-def as_if_large(settings):
-    """Plan as for large tables: nothing is small enough to broadcast or to merge into one partition."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def pytest_pyfunc_call(pyfuncitem):
+    """Report the outcome of a test that has run side by side, instead of running it again."""
+    if "side_by_side" not in pyfuncitem.fixturenames:
+        return None
+    pyfuncitem.funcargs["side_by_side"][(pyfuncitem.function,)].result()
+    return True

@@ -17,75 +17,73 @@ from tests.support import brute_force
 from tests.support.compare import tuples
 from tests.support.plans import physical_plan
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
-
-
-def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, settings):
-    settings(
-        {
-            "spark.sql.shuffle.partitions": "16",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
-    rows = spark.range(60_000).withColumn("team", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 997))
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
+
+def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(60_000).withColumn("team", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 997))
     joined = attach_summary(rows, rows.groupBy("team").count(), "team")
     assert len(joined.toArrow()) == 60_000
     assert "skew=true" in physical_plan(joined)
 
 
-def test_global_index_follows_code_points_across_partitions(spark):
+def test_global_index_follows_code_points_across_partitions(wide_spark):
     names = ["", "Z", "a", "é", "Ａ", "\U0001f3c0", *(f"team {number}" for number in range(200))]
-    indexed = with_global_index(spark.createDataFrame([(name,) for name in names], "name string"), "name", "index")
+    indexed = with_global_index(wide_spark.createDataFrame([(name,) for name in names], "name string"), "name", "index")
     assert tuples(indexed) == [(name, index) for index, name in enumerate(sorted(names))]
 
 
-def test_equal_counts_share_a_rank(spark):
-    rows = spark.createDataFrame([("a", 5), ("a", 5), ("a", 1), ("a", 9), ("b", 1)], "team string, total bigint")
+def test_equal_counts_share_a_rank(wide_spark):
+    rows = wide_spark.createDataFrame([("a", 5), ("a", 5), ("a", 1), ("a", 9), ("b", 1)], "team string, total bigint")
     ranked = with_count_rank(rows, "team", "total", "rank")
     assert tuples(ranked) == [("a", 1, 4), ("a", 5, 2), ("a", 5, 2), ("a", 9, 1), ("b", 1, 1)]
 
 
-def test_neighbours_are_found_across_chunks(spark):
+def test_neighbours_are_found_across_chunks(wide_spark):
     values = [1, 2, 2, 9, 10, 35, 70, 71]
-    rows = spark.createDataFrame([("a", value) for value in values] + [("b", 5)], "key string, value int")
+    rows = wide_spark.createDataFrame([("a", value) for value in values] + [("b", 5)], "key string, value int")
     pairs = consecutive_values(rows, "key", "value", F.floor(F.col("value") / 10), "before")
     assert tuples(pairs, "before", "value") == list(pairwise(sorted(set(values))))
 
 
-def test_streaks_run_on_across_every_level(spark):
+def test_streaks_run_on_across_every_level(wide_spark):
     draw = Random(3)
     records = {rate: [draw.random() < rate for _ in range(150)] for rate in (0.0, 0.3, 0.6, 0.9, 0.97, 1.0)}
     rows = [(rate, n // 20, n // 3, n, won) for rate, record in records.items() for n, won in enumerate(record)]
-    games = spark.createDataFrame(rows, "rate double, day int, block int, game int, won boolean")
+    games = wide_spark.createDataFrame(rows, "rate double, day int, block int, game int, won boolean")
     streaks = longest_streak(games, "rate", ("day", "block", "game"), F.col("won"))
     assert dict(tuples(streaks)) == {
         rate: max(sum(run) for _, run in groupby(record)) for rate, record in records.items()
     }
 
 
-def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
+def test_components_of_a_long_chain_a_hub_and_a_pair(wide_spark):
     chain = Random(4).sample(range(100, 164), 64)
     links = [*pairwise(chain), *((50, spoke) for spoke in range(10, 40)), (2, 1), (1, 2), (1, 1)]
-    components = connected_components(spark.createDataFrame(links, "a int, b int"), "a", "b")
+    components = connected_components(wide_spark.createDataFrame(links, "a int, b int"), "a", "b")
     expected = dict.fromkeys(chain, 100) | dict.fromkeys([50, *range(10, 40)], 10) | {1: 1, 2: 1}
     assert dict(tuples(components)) == expected
 
 
-def test_ridge_with_a_hot_pair_separate_groups_and_a_self_meeting(spark):
+def test_ridge_with_a_hot_pair_separate_groups_and_a_self_meeting(wide_spark):
     draw = Random(5)
     meetings = [("hot", "rival")] * 3000 + [("hot", team) for team in "abcd"] + [("x", "y"), ("z", "z"), ("a", "b")]
     rows = [(one, other, draw.gauss(3, 10)) for one, other in meetings]
     terms = [(F.lit("base"), 1), (F.col("one"), 1), (F.col("other"), -1)]
-    observations = spark.createDataFrame(rows, "one string, other string, target double")
+    observations = wide_spark.createDataFrame(rows, "one string, other string, target double")
     solution = solve_ridge(observations, F.col("target"), terms, penalty=5.0, unpenalised=["base"])
     dense = [(target, [("base", 1), (one, 1), (other, -1)]) for one, other, target in rows]
     assert dict(tuples(solution)) == pytest.approx(dict(brute_force.ridge(dense, free=("base",))), abs=1e-6)
 
 
-def test_ridge_refuses_to_return_an_unfinished_answer(spark):
-    observations = spark.createDataFrame([("a", 1.0)], "team string, target double")
+def test_ridge_refuses_to_return_an_unfinished_answer(wide_spark):
+    observations = wide_spark.createDataFrame([("a", 1.0)], "team string, target double")
     with pytest.raises(RuntimeError, match="did not converge"):
         solve_ridge(observations, F.col("target"), [(F.col("team"), 1)], penalty=5.0, max_steps=1)
 
@@ -94,19 +92,19 @@ def sample(spark, values):
     return spark.createDataFrame([(value,) for value in values], "score double")
 
 
-def test_values_on_inner_edges_go_to_the_upper_bin(spark):
-    binned = histogram(sample(spark, [None, *map(float, range(31))]), "score", bins=10)
+def test_values_on_inner_edges_go_to_the_upper_bin(wide_spark):
+    binned = histogram(sample(wide_spark, [None, *map(float, range(31))]), "score", bins=10)
     assert tuples(binned, "bin", "bin_start", "count") == [(n, 3.0 * n, 3 + (n == 9)) for n in range(10)]
 
 
-def test_a_sample_without_spread_has_one_row_and_no_density(spark):
-    scores = sample(spark, [70.0, 70.0, None])
+def test_a_sample_without_spread_has_one_row_and_no_density(wide_spark):
+    scores = sample(wide_spark, [70.0, 70.0, None])
     assert tuples(histogram(scores, "score", bins=10)) == [(0, 70.0, 70.0, 2, None)]
     assert tuples(kernel_density(scores, "score")) == [(0, 70.0, None)]
 
 
-def test_density_of_normal_draws_is_bell_shaped_with_area_one(spark):
+def test_density_of_normal_draws_is_bell_shaped_with_area_one(wide_spark):
     draws = np.random.default_rng(6).normal(size=1000).tolist()
-    x, density = np.array(tuples(kernel_density(sample(spark, draws), "score"), "x", "density")).T
+    x, density = np.array(tuples(kernel_density(sample(wide_spark, draws), "score"), "x", "density")).T
     assert np.sum(density) * (x[1] - x[0]) == pytest.approx(1, abs=0.01)
     assert np.abs(density - np.exp(-x * x / 2) / math.sqrt(2 * math.pi)).max() < 0.05

@@ -1,22 +1,36 @@
 """The command line, through one day's steps."""
 
+import uuid
+
 import pyarrow.parquet as pq
 import pytest
 
 from courtflow.cli import main
 from courtflow.plans.catalog import QUERIES
 from tests.support.compare import tuples
-from tests.support.tables import finished_game, page, write_tables
+from tests.support.tables import finished_game, landed_file, page, write_tables
+
 
+def runner(spark, folder):
+    """A function that runs a command and returns the result that it wrote."""
 
-@pytest.fixture
-def run(spark, tmp_path_factory):
-    def run_command(*arguments):
-        out = tmp_path_factory.mktemp("result") / "rows"
-        main([*map(str, arguments), "--out", str(out)])
+    def run(*arguments):
+        out = folder / uuid.uuid4().hex
+        main([*map(str, arguments), "--out", str(out)], spark)
         return pq.read_table(out)
 
-    return run_command
+    return run
+
+
+def three_games(folder):
+    """A data folder that schedules a stored game, one that the feed serves, and one that is landed."""
+    return write_tables(
+        folder / "data",
+        scoreboards=[page(1, 2, 3)],
+        plays=finished_game(1),
+        feed_plays=finished_game(2),
+        landing_files=[landed_file("pbp_3.arrow", finished_game(3))],
+    )
 
 
 def test_list_describes_every_query(capsys):
@@ -25,10 +39,9 @@ def test_list_describes_every_query(capsys):
     assert described == list(QUERIES)
 
 
-def test_backlog_pull_load_and_query(run, tmp_path):
-    data = write_tables(
-        tmp_path / "data", plays=finished_game(1), feed_plays=finished_game(2), scoreboards=[page(1, 2, 3)]
-    )
+@pytest.mark.usefixtures("side_by_side")
+def test_backlog_pull_load_and_query(spark, tmp_path):
+    run, data = runner(spark.newSession(), tmp_path), three_games(tmp_path)
     lists, landing = ("--lists", tmp_path / "lists"), ("--landing", tmp_path / "landing")
     warehouse = ("--warehouse", tmp_path / "warehouse")
 
@@ -40,3 +53,16 @@ def test_backlog_pull_load_and_query(run, tmp_path):
     assert tuples(run("backlog", "--data", data, *lists, "--stored-in", warehouse[1])) == [(3,)]
     assert tuples(run("sql", "SELECT sum(possession_points) AS points FROM possessions", *warehouse)) == [(10,)]
     assert tuples(run("game", 2, "--data", data), "row_no", "play_id") == [(1, 1), (2, 2), (3, 3)]
+
+
+@pytest.mark.usefixtures("side_by_side")
+def test_snapshot_merge_compact_and_stream(spark, tmp_path):
+    run, data = runner(spark, tmp_path), three_games(tmp_path)
+    landing, warehouse = ("--landing", f"{data}/landing_files.parquet"), ("--warehouse", tmp_path / "warehouse")
+
+    snapshot = run("snapshot", "--data", data, *landing, "--lists", tmp_path / "lists", "--run-date", "2024-02-01")
+    assert tuples(snapshot) == [(game_id, "game_ids_2024-01-31.csv", 2) for game_id in (1, 2)]
+    assert tuples(run("merge", *landing, *warehouse), "game_id", "completed") == [(3, True)]
+    assert len(run("compact", *warehouse)) == 2
+    scores = run("stream", "game-scores", "--data", data, "--state", tmp_path / "state")
+    assert tuples(scores, "game_id", "finished") == [(1, True)]

@@ -121,15 +121,19 @@ def test_only_a_known_home_mismatch_drops_a_game(built, case, stays):
     assert bool(built(case, "view", "possession_id")) == stays
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_a_shorter_later_pull_supersedes_the_earlier_one_even_under_a_filter(spark):
     plays = frame(spark, finished_game(1) * 3 + [play(1, "Tip", pulled_at=later(days=20))] * 2)
     assert tuples(current_plays(plays), "play_id", "description") == [(1, "Tip")]
     assert current_plays(plays, keep=F.col("description").contains("made")).isEmpty()
 
 
-def test_view_ignores_row_order_partitioning_copies_and_case(spark, odd_dir, as_if_large, settings):
-    settings({"spark.sql.shuffle.partitions": "37"})
-    plays = read_plays(spark, odd_dir).withColumn("description", F.upper("description"))
+@pytest.mark.usefixtures("side_by_side")
+def test_view_ignores_row_order_partitioning_copies_and_case(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "37")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    plays = read_plays(session, odd_dir).withColumn("description", F.upper("description"))
     scrambled = plays.unionByName(plays).repartition(5)
     assert_same_rows(possessions.build_possessions(scrambled), defined_rows(odd_dir, "possessions"))
 

@@ -92,6 +92,7 @@ def test_elo_ratings(result, games):
     assert_same_rows(result("elo_ratings"), brute_force.elo(games))
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_elo_of_a_catch_all_team_whose_rating_overshoots_every_day(spark):
     draw = Random(7)
     plays = [

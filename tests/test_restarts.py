@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from courtflow.jobs.daily import run_day
 from courtflow.jobs.load import merge_and_refresh, merge_files
 from courtflow.jobs.warehouse import Warehouse
@@ -10,6 +12,8 @@ from tests.support.compare import tuples
 from tests.support.stops import stopped_while_writing
 from tests.support.tables import finished_game, frame, invalid_game, landed_file, later, page
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def games_in(table):
     return sorted({game_id for (game_id,) in tuples(table.read(), "game_id")})

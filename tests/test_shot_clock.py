@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from courtflow.operators.shot_clock import outcomes_by_time_left, reconstruct
 from courtflow.plans.outcomes import shot_clock_reconstruction
 from tests.support.brute_force import grouped
@@ -39,6 +41,7 @@ def scripted_game(spark):
     )
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_every_kind_of_reset(spark):
     clocked = rows_of(reconstruct(scripted_game(spark)))
     found = tuples(clocked, "play_id", "shot_clock", "time_to_shoot", "last_reset")
@@ -46,6 +49,7 @@ def test_every_kind_of_reset(spark):
     assert [row["play_id"] for row in clocked if row["overrun"]] == [13]
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_outcomes_by_time_left_skip_overrun_clocks(spark):
     assert tuples(outcomes_by_time_left(reconstruct(scripted_game(spark)))) == [
         (4, 1, 0, 0.0, 1.0, 2.0),
@@ -97,6 +101,7 @@ def test_windows_agree_with_a_running_clock(spark, data_dir):
     assert tuples(shot_clock_reconstruction(spark, data_dir), "game_id", "play_id", "shot_clock") == expected
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_the_clock_rarely_runs_out_in_an_ordinary_season(spark, season_dir):
     overruns = [overrun for (overrun,) in tuples(shot_clock_reconstruction(spark, season_dir), "overrun")]
     assert sum(overruns) < 0.02 * len(overruns)

@@ -76,39 +76,45 @@ def test_a_missing_source_table_is_an_error_not_an_empty_stream(spark, tmp_path)
         ScoreStream(spark).catch_up(str(tmp_path))
 
 
-@pytest.fixture
-def arrivals(spark, tmp_path):
-    """A function that adds rows to the source tables, resumes a job and returns its result."""
-    data_dir = write_tables(tmp_path / "data")
+def feeder(job_class, spark, folder):
+    """A function that adds rows to the source tables, resumes the job and returns its result."""
+    data_dir = write_tables(folder / "data")
 
-    def arrive(job_class, **tables):
+    def arrive(**tables):
         for name, rows in tables.items():
             append_rows(data_dir, name, rows)
-        return job_class(spark, tmp_path / "state").catch_up(data_dir)
+        return job_class(spark, folder / "state").catch_up(data_dir)
 
     return arrive
 
 
-def test_completed_game_returns_to_the_backlog_when_a_later_pull_is_cut_off(arrivals):
-    assert tuples(arrivals(BacklogStream, plays=finished_game(1))) == []
-    assert tuples(arrivals(BacklogStream, scoreboards=[page(1, 2)]), "game_id") == [(2,)]
+@pytest.mark.usefixtures("side_by_side")
+def test_completed_game_returns_to_the_backlog_when_a_later_pull_is_cut_off(spark, tmp_path):
+    arrive = feeder(BacklogStream, spark, tmp_path)
+    assert tuples(arrive(plays=finished_game(1))) == []
+    assert tuples(arrive(scoreboards=[page(1, 2)]), "game_id") == [(2,)]
     only_the_tip = finished_game(1, pulled_at=later(days=30))[:1]
-    assert tuples(arrivals(BacklogStream, plays=only_the_tip), "game_id") == [(1,), (2,)]
+    assert tuples(arrive(plays=only_the_tip), "game_id") == [(1,), (2,)]
 
 
-def test_team_leaves_the_table_when_its_only_game_turns_invalid(arrivals):
+@pytest.mark.usefixtures("side_by_side")
+def test_team_leaves_the_table_when_its_only_game_turns_invalid(spark, tmp_path):
+    arrive = feeder(TeamEfficiencyStream, spark, tmp_path)
     games = finished_game(1) + finished_game(2, away="Hares")
-    before = arrivals(TeamEfficiencyStream, plays=games)
+    before = arrive(plays=games)
     assert tuples(before, "team", "games") == [("Foxes", 1), ("Hares", 1), ("Owls", 2)]
-    after = arrivals(TeamEfficiencyStream, plays=invalid_game(2, away="Hares", pulled_at=later(days=30)))
+    after = arrive(plays=invalid_game(2, away="Hares", pulled_at=later(days=30)))
     assert tuples(after, "team", "games", "off_points_per_possession") == [("Foxes", 1, 3.0), ("Owls", 1, 2.0)]
 
 
-def test_late_pull_joins_two_bursts(arrivals):
+@pytest.mark.usefixtures("side_by_side")
+def test_late_pull_joins_two_bursts(spark, tmp_path):
+    arrive = feeder(RetryBurstStream, spark, tmp_path)
+
     def pulls(*minutes):
         return [play(1, pulled_at=later(minutes=minute)) for minute in minutes]
 
-    apart = arrivals(RetryBurstStream, plays=pulls(0, 29, 59, 61, 200))
+    apart = arrive(plays=pulls(0, 29, 59, 61, 200))
     assert tuples(apart, "first_pull", "pulls") == [(later(minutes=0), 2), (later(minutes=59), 2)]
-    joined = arrivals(RetryBurstStream, plays=pulls(40, 29))
+    joined = arrive(plays=pulls(40, 29))
     assert tuples(joined) == [(1, later(minutes=0), later(minutes=61), 5)]
