@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtflow.functions.numeric import flag
 from courtflow.functions.text import SHOTS
-from courtflow.sources.scratch import materialize_measured
+from courtflow.sources.scratch import materialize
 
 # Each share of a team's profile, and how the outcomes that count for it begin.
 SHARES = {"three_share": "three", "paint_share": "paint", "two_share": "two", "turnover_share": "turnover"}
@@ -15,15 +15,17 @@ SHARES = {"three_share": "three", "paint_share": "paint", "two_share": "two", "t
 
 def cluster_styles(events: DataFrame, styles: int = 4, seed: int = 7) -> DataFrame:
     """Each team's profile, its k-means ``cluster``, and its ``distance`` from that cluster's mean."""
-    profiles, counted = materialize_measured(
+    profiles = materialize(
         events.where(F.col("team").isNotNull() & F.col("outcome").isin(*SHOTS, "turnover"))
         .groupBy("team")
-        .agg(*(F.avg(flag(F.col("outcome").startswith(kind))).alias(share) for share, kind in SHARES.items())),
-        teams=F.count("*"),
+        .agg(*(F.avg(flag(F.col("outcome").startswith(kind))).alias(share) for share, kind in SHARES.items()))
     )
-    if counted["teams"]:
+    # Spark's k-means fails if it finds fewer than k starting points. So k is at most the number of
+    # distinct profiles, and the search for them gets one step per cluster.
+    k = profiles.select(*SHARES).distinct().limit(styles).count()
+    if k > 1:
         points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-        model = KMeans(k=styles, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster").fit(points)
+        model = KMeans(k=k, initSteps=k, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster").fit(points)
         assigned = model.transform(points)
     else:
         assigned = profiles.withColumn("cluster", F.lit(0))

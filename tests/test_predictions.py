@@ -7,11 +7,12 @@ import pandas as pd
 import pytest
 
 from courtflow.functions.text import OUTCOMES, SHOTS
-from courtflow.models.styles import SHARES
+from courtflow.models.styles import SHARES, cluster_styles
+from courtflow.operators.outcomes import label_events
 from courtflow.plans.catalog import QUERIES
 from courtflow.season import HOLDOUT_START
 from tests.support.compare import assert_same_rows, defined_rows, in_parallel, rows_of, run_queries
-from tests.support.tables import finished_game, play, read_rows, write_tables
+from tests.support.tables import finished_game, frame, play, read_rows, write_tables
 
 PROBABILITIES = [f"p_{name}" for name in OUTCOMES]
 PREDICTIONS = {
@@ -98,6 +99,14 @@ def test_styles_are_tight_clusters_of_the_true_shares(predicted, events):
     assert (rows.distance**2).sum() <= 0.5 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize(("away_shot", "clusters"), [("Bo made Dunk.", {0}), ("Bo made Jumper.", {0, 1})])
+def test_fewer_profiles_than_styles_are_each_their_own_cluster(spark, away_shot, clusters):
+    plays = frame(spark, [play(1, "Ann made Layup."), play(2, away_shot, "away")])
+    teams = rows_of(cluster_styles(label_events(plays)))
+    assert {team["cluster"] for team in teams} == clusters
+    assert [team["distance"] for team in teams] == [0, 0]
+
+
 @pytest.fixture(scope="module")
 def newcomers(spark, odd_dir, tmp_path_factory):
     """Predictions for the odd season plus one held-out game, number 999, of two teams without a past.
