@@ -7,6 +7,7 @@ untouched or wholly replaced. A table takes one writer at a time.
 """
 
 import operator
+import re
 import uuid
 from collections.abc import Callable
 from functools import reduce
@@ -19,7 +20,9 @@ from pyspark.sql.types import IntegralType, StructType
 from courtflow.sources import paths
 from courtflow.sources.scratch import materialize_measured
 
+# A folder is named by its version, by whether it holds the whole table or a change, and by a token of the attempt.
 _FULL, _CHANGE = "full", "change"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_CHANGE})-\w+")
 
 # A lookup of ids that span more than this is narrowed to about 2^6 ranges within the span.
 _NARROW_SPAN = 2**16
@@ -136,10 +139,8 @@ class KeyedTable:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 
     def _folders(self) -> list[_Folder]:
-        folders = []
-        for name in paths.finished_writes(self.spark, self.path):
-            version, kind, _ = name.split("-")
-            folders.append(_Folder(int(version), kind, paths.join(self.path, name)))
+        names = (_FOLDER_NAME.fullmatch(name) for name in paths.finished_writes(self.spark, self.path))
+        folders = [_Folder(int(name[1]), name[2], paths.join(self.path, name[0])) for name in names if name]
         return sorted(folders, key=lambda folder: (folder.version, folder.kind == _FULL))
 
     def _live_folders(self, as_of: int | None = None) -> list[_Folder]:
@@ -149,6 +150,7 @@ class KeyedTable:
         return folders[start:]
 
     def _resolve(self, changes: list[_Folder]) -> Changes:
+        """The net effect of some change folders: for each key, what the newest of them says."""
         if not changes:
             nothing = self.spark.createDataFrame([], self.schema).limit(0)
             return Changes(nothing.select(*self.key), nothing)
