@@ -5,7 +5,6 @@ substitutions there. Seeds of the benchmark and of the corpus are joined, and th
 are compared. Tokens are lower-cased runs of letters and digits, so layout and punctuation do not matter.
 """
 
-import operator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtflow.algorithms.joins import attach_summary
+from courtflow.functions.numeric import flag
 from courtflow.llm.corpus import row_key, without
 from courtflow.sources.scratch import materialize
 
@@ -129,8 +129,10 @@ def _seed(number: int, mask: str) -> Column:
 
 
 def _context(rule: OverlapRule) -> Column:
-    """The tokens of every window that holds the seed's first token."""
-    return F.array(*map(_token, range(1 - rule.window, rule.window)))
+    """The tokens of every window that holds the seed's first token, with nulls for those before the text."""
+    before = F.least("place", F.lit(rule.window - 1))
+    padding = F.array_repeat(F.lit(None).cast("bigint"), rule.window - 1 - before)
+    return F.concat(padding, F.slice("tokens", F.col("place") - before + 1, before + rule.window))
 
 
 def _pass_filter(seeds: DataFrame, items: DataFrame) -> DataFrame:
@@ -145,10 +147,12 @@ def _pass_filter(seeds: DataFrame, items: DataFrame) -> DataFrame:
 
 def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """A row for each window around a hit in which enough tokens agree."""
-    ours, theirs, item_length = F.col("context"), F.col("item_context"), F.col("item_length")
-    bits = (F.when(ours[at] == theirs[at], F.lit(1 << at)).otherwise(0) for at in range(2 * rule.window - 1))
+    item_length = F.col("item_length")
+    # Spelled out position by position, this would join the seed loop's generated code and make it too long to compile.
+    agree = F.zip_with("context", "item_context", lambda ours, theirs: flag(ours == theirs))
+    bits = F.aggregate(F.reverse(agree), F.lit(0).cast("bigint"), lambda higher, bit: 2 * higher + bit)
     compared = hits.where((item_length >= rule.min_tokens) | (item_length == F.col("length"))).select(
-        "row_key", "item_id", "item_length", "place", reduce(operator.add, bits).alias("agreeing")
+        "row_key", "item_id", "item_length", "place", bits.alias("agreeing")
     )
     windows = (F.shiftright("agreeing", start).bitwiseAND(2**rule.window - 1) for start in range(rule.window))
     window, first = F.col("window"), F.col("place") + 1 - rule.window + F.col("start")
