@@ -62,7 +62,7 @@ class MaxEntModel:
         return corpus.join_back(counts, score, _SCORES)
 
 
-def train_maxent(docs: DataFrame, table_bits: int = 17, rounds: int = 2, rate: float = 0.25) -> MaxEntModel:
+def train_maxent(docs: DataFrame, table_bits: int = 17, rounds: int = 2, rate: float = 0.5) -> MaxEntModel:
     """Learn from every whole ``text``, once, with 2 to the ``table_bits`` rows of weights.
 
     The corpus is dealt into ``rounds``. In each, every task descends from the same weights, and the
@@ -123,7 +123,9 @@ def _descend(
 ) -> Batches:
     """Learn from a task's texts. Send each row's change times its uses, and its uses."""
     task = TaskContext.get().partitionId()
-    softmaxes, counted, random = Softmaxes(mass, weights.copy()), updates.copy(), np.random.default_rng([round_number, task])
+    # A plain copy would keep the unpickled dtype object, with which ``np.add.at`` is several times slower.
+    softmaxes, counted = Softmaxes(mass, weights.astype(np.float32)), updates.astype(np.float32)
+    random = np.random.default_rng([round_number, task])
     for block in blocks(batches, _TRAINING_BYTES):
         softmaxes.learn(tokens_of(*words_and_ends(block["text"]), common), counted, rate, random)
     uses = (counted - updates)[:, None]
