@@ -126,12 +126,20 @@ def with_site_priors(rows: DataFrame, rate: str) -> DataFrame:
         )
     )
     mean, host_weight, path_weight = _hyperparameters(hosts)
-    host_prior = (host_weight * mean + F.col("host_good") - good) / (host_weight + F.col("host_size") - size)
-    sites = attach_summary(paths.drop("squares"), hosts, "host").select(
-        "host", "path", "size", "good", host_prior.alias("host_prior")
+    # Paths differ, so however large one is, it tells no more about its host than ``path_weight`` documents.
+    told = 1 / (1 / size + 1 / path_weight)
+    by_host = paths.groupBy("host").agg(F.sum(told).alias("told"), F.sum(told * good / size).alias("told_good"))
+    host_evidence = host_weight + F.col("told") - told
+    sites = attach_summary(paths, by_host, "host").withColumns(
+        {
+            "host_prior": (host_weight * mean + F.col("told_good") - told * good / size) / host_evidence,
+            "weight": 1 / (1 / host_evidence + 1 / path_weight),
+        }
+    )
+    path_prior = (F.col("weight") * F.col("host_prior") + good - own) / (F.col("weight") + size - 1)
+    return attach_summary(rows, sites, ["host", "path"]).select(
+        *rows.columns, "host_prior", path_prior.alias("path_prior")
     )
-    path_prior = (path_weight * F.col("host_prior") + good - own) / (path_weight + size - 1)
-    return attach_summary(rows, sites, ["host", "path"]).select(*rows.columns, "host_prior", path_prior.alias("path_prior"))
 
 
 def _hyperparameters(hosts: DataFrame) -> tuple[float, float, float]:
