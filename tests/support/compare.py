@@ -19,9 +19,12 @@ def run_sql(data_dir: str, statement: str, **replaced: pa.Table) -> pa.Table:
     """Run a statement over a data folder's tables, or over the ``replaced`` ones in their place."""
     with duckdb.connect(config={"threads": 2}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name, schema in SOURCE_TABLES.items():
-            stored = ds.dataset(f"{data_dir}/{name}.parquet", schema=to_arrow_schema(schema))
-            connection.register(name, replaced.get(name, stored))
+        stored = {
+            name: ds.dataset(f"{data_dir}/{name}.parquet", schema=to_arrow_schema(schema))
+            for name, schema in SOURCE_TABLES.items()
+        }
+        for name, table in (stored | replaced).items():
+            connection.register(name, table)
         return connection.sql(statement).to_arrow_table()
 
 
