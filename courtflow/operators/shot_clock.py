@@ -3,7 +3,8 @@
 The college rules: 30 seconds at the start of a period and whenever the ball changes hands; 20 after
 the offence gets its own miss back; at least 20 after a foul by the defence. A blocked shot that the
 offence recovers never touched the rim, and resets nothing. The texts do not tell where on the floor
-a foul happened, so all are taken to be in the front court.
+a foul happened, so all are taken to be in the front court. Where a text is missing or hides a change of
+hands, the provider's possession columns show it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,7 +37,7 @@ _BY_OFFENCE = ("basket", "free_throw", "miss", "turnover", "offensive_rebound")
 _BY_DEFENCE = ("defensive_rebound", "steal", "block")
 _ACTOR_HAS_BALL_AFTER = ("miss", "offensive_rebound", "defensive_rebound", "team_rebound", "steal")
 _OPPONENT_HAS_BALL_AFTER = ("basket", "free_throw", "turnover", "block")
-_FULL_RESETS = ("basket", "free_throw", "turnover", "steal", "defensive_rebound")
+_FULL_RESETS = ("basket", "free_throw", "turnover", "steal", "defensive_rebound", "change_of_possession")
 
 
 def reconstruct(plays: DataFrame) -> DataFrame:
@@ -88,10 +89,12 @@ def _mark_resets(plays: DataFrame) -> DataFrame:
 
     team_rebound = F.when(actor == holder, "offensive_rebound").otherwise("defensive_rebound")
     off_the_rim = (action == "offensive_rebound") & ~F.col("action_before").eqNullSafe("block")
+    gets_ball = F.coalesce("handed_to", team(_ACTOR_HAS_BALL_AFTER, _OPPONENT_HAS_BALL_AFTER))
+    unexplained = F.col("handed_to").isNotNull() & ~action.isin(*_FULL_RESETS).eqNullSafe(True)
     return (
         plays.withColumns(
             {
-                "holder": _latest(team(_ACTOR_HAS_BALL_AFTER, _OPPONENT_HAS_BALL_AFTER)),
+                "holder": _latest(gets_ball),
                 "action_before": _latest(action),
             }
         )
@@ -102,6 +105,7 @@ def _mark_resets(plays: DataFrame) -> DataFrame:
                 "action": F.when(action == "team_rebound", team_rebound).otherwise(action),
             }
         )
+        .withColumn("action", F.when(unexplained, "change_of_possession").otherwise(action))
         .withColumn("new_clock", F.when(action.isin(*_FULL_RESETS), FULL_CLOCK).when(off_the_rim, SHORT_CLOCK))
     )
 
@@ -121,6 +125,7 @@ def _read_actions(plays: DataFrame) -> DataFrame:
                 "action": F.coalesce(*actions),
                 "outcome": outcome(text),
                 "actor": stated_team(),
+                "handed_to": F.when(F.col("possession_before") != F.col("possession_after"), F.col("possession_after")),
                 "period_left": F.col("secs_remaining") - second_half,
             }
         )
