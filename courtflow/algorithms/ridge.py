@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtflow.sources.scratch import Iteration, materialize
+from courtflow.sources.scratch import Iteration
 
 # What the solver keeps per unknown, besides the product of the matrix and the scaled residual.
 _STATE = ("diagonal", "value", "residual", "direction", "direction_image")
@@ -31,7 +31,16 @@ def solve_ridge(
     error is its target minus the weighted sum of its unknowns. The search ends when no residual
     of the normal equations exceeds ``tolerance * penalty``, which leaves errors of about ``tolerance``.
     """
-    matrix = materialize(_normal_equations(observations, target, terms, penalty, unpenalised))
+    equations = _normal_equations(observations, target, terms, penalty, unpenalised)
+    # Every step joins the matrix on its unknown, so it is shuffled and sorted for that once.
+    matrix = equations.repartition("unknown").sortWithinPartitions("unknown").persist()
+    try:
+        return _conjugate_gradients(matrix, tolerance * penalty, max_steps)
+    finally:
+        matrix.unpersist()
+
+
+def _conjugate_gradients(matrix: DataFrame, largest_residual: float, max_steps: int) -> DataFrame:
     state = matrix.where(F.col("row") == F.col("unknown")).select(
         "unknown",
         F.col("entry").alias("diagonal"),
@@ -48,7 +57,7 @@ def solve_ridge(
             curvature=F.sum(F.col("image") * scaled),
             worst=F.zeroifnull(F.max(F.abs("residual"))),
         )
-        if measured["worst"] <= tolerance * penalty:
+        if measured["worst"] <= largest_residual:
             return state.select("unknown", "value")
         carry = measured["norm"] / norm if norm else 0.0
         norm = measured["norm"]

@@ -16,9 +16,6 @@ from courtflow.sources.scratch import materialize, materialize_measured
 PENALTY = 5.0
 AVERAGE_RATING = 100
 
-# A forecast's own error is about ten points, so its ratings need not be solved to the last digit.
-_FORECAST_TOLERANCE = 0.01
-
 _HOME_COURT = "home court"
 
 
@@ -76,10 +73,10 @@ def adjust_tempo(finished: DataFrame, possessions: DataFrame, penalty: float = P
     )
 
 
-def _fit_margins(games: DataFrame, penalty: float, **solver_options: float) -> tuple[DataFrame, float]:
+def _fit_margins(games: DataFrame, penalty: float) -> tuple[DataFrame, float]:
     """Each team's ``strength`` in points, and the league's home advantage."""
     terms = [(F.lit(_HOME_COURT), 1), (_unknown("strength", "home"), 1), (_unknown("strength", "away"), -1)]
-    solution = solve_ridge(games, F.col("home_margin"), terms, penalty, [_HOME_COURT], **solver_options)
+    solution = solve_ridge(games, F.col("home_margin"), terms, penalty, [_HOME_COURT])
     home_court = solution.where(F.col("unknown") == _HOME_COURT).first()
     return _effects(solution, "strength"), home_court["value"] if home_court else 0.0
 
@@ -99,9 +96,7 @@ def rate_by_margin(finished: DataFrame, penalty: float = PENALTY) -> DataFrame:
 def forecast_margins(finished: DataFrame, holdout_start: date, penalty: float = PENALTY) -> DataFrame:
     """Predict the games from ``holdout_start`` on by ratings of the earlier ones. A new team is average."""
     games = materialize(finished.select("game_id", "date", "home", "away", "home_margin", "home_favored_by"))
-    strengths, home_advantage = _fit_margins(
-        games.where(F.col("date") < holdout_start), penalty, tolerance=_FORECAST_TOLERANCE
-    )
+    strengths, home_advantage = _fit_margins(games.where(F.col("date") < holdout_start), penalty)
     predicted = F.zeroifnull("home_strength") - F.zeroifnull("away_strength") + home_advantage
     return (
         games.where(F.col("date") >= holdout_start)

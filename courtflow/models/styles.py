@@ -12,6 +12,8 @@ from courtflow.sources.scratch import materialize
 # Each share of a team's profile, and how the outcomes that count for it begin.
 SHARES = {"three_share": "three", "paint_share": "paint", "two_share": "two", "turnover_share": "turnover"}
 
+_MAX_STEPS = 1000
+
 
 def cluster_styles(events: DataFrame, styles: int = 4, seed: int = 7) -> DataFrame:
     """Each team's profile, its k-means ``cluster``, and its ``distance`` from that cluster's mean."""
@@ -25,7 +27,9 @@ def cluster_styles(events: DataFrame, styles: int = 4, seed: int = 7) -> DataFra
     k = profiles.select(*SHARES).distinct().limit(styles).count()
     if k > 1:
         points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-        model = KMeans(k=k, initSteps=k, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster").fit(points)
+        model = KMeans(k=k, initSteps=k, seed=seed, maxIter=_MAX_STEPS, tol=1e-5, predictionCol="cluster").fit(points)
+        if model.summary.numIter >= _MAX_STEPS:
+            raise RuntimeError(f"The styles did not settle in {_MAX_STEPS} steps.")
         assigned = model.transform(points)
     else:
         assigned = profiles.withColumn("cluster", F.lit(0))

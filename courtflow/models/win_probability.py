@@ -25,6 +25,7 @@ _PRIOR_WEIGHTS = {"lead": 0.15, "line": 0.15, "ball": 0.08, "home_court": 0.0, "
 _BUZZER_SECONDS = 10
 
 _REGULARISATION = 1e-5
+_MAX_STEPS = 1000
 
 # All that a prediction knows of a play.
 _STATE = ("secs_remaining", "lead", "ball", "home_favored_by")
@@ -81,5 +82,8 @@ def _fit(training: DataFrame) -> dict[str, float]:
         .count()
         .withColumn("features", array_to_vector(F.array(*features.values())))
     )
-    regression = LogisticRegression(weightCol="count", fitIntercept=False, regParam=_REGULARISATION, maxIter=15)
-    return dict(zip(features, regression.fit(examples).coefficients.toArray().tolist()))
+    regression = LogisticRegression(weightCol="count", fitIntercept=False, regParam=_REGULARISATION, maxIter=_MAX_STEPS)
+    model = regression.fit(examples)
+    if model.summary.totalIterations >= _MAX_STEPS:
+        raise RuntimeError(f"The win probabilities did not converge in {_MAX_STEPS} steps.")
+    return dict(zip(features, model.coefficients.toArray().tolist()))
