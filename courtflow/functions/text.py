@@ -1,4 +1,4 @@
-"""Labels and names parsed from a play's text. Every function takes the lower-cased description."""
+"""Labels and names parsed from a play's text. Parsing functions take the lower-cased description."""
 
 import operator
 from functools import reduce
@@ -20,6 +20,11 @@ OUTCOME_POINTS = dict.fromkeys(OUTCOMES, 0) | dict(zip(MADE_SHOTS, ZONE_POINTS.v
 _OUTER_WHITE_SPACE = r"(?U)\A\s+|(?<!\s)\s+\z"
 
 
+def normalised(text: Column) -> Column:
+    """The text in lower case, with single spaces for all runs of Unicode white space, and none at its ends."""
+    return F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
+
+
 def contains_any(text: Column, *phrases: str) -> Column:
     """Whether the text has one of the phrases; unknown for null text."""
     return reduce(operator.or_, (text.contains(phrase) for phrase in phrases))

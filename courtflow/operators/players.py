@@ -1,15 +1,29 @@
-"""Player tables: rebounds from the texts, shooting and assists from the provider's shot columns."""
+"""Player tables: box scores and rebounds from the texts, shooting and assists from the provider's shot columns."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtflow.algorithms.ordering import with_count_rank
-from courtflow.functions.sides import acting_team
+from courtflow.functions.sides import acting_team, stated_team
+from courtflow.functions.text import normalised
 from courtflow.operators.plays import with_rebounds
 from courtflow.operators.pulls import current_plays
 
 SHOT_VALUES = {"two": 2, "three": 3, "free_throw": 1}
 
+# What a normalised text credits to the player that it names. The first form that fits the whole text counts.
+_FORMS = {
+    "fouls": r"foul on (.+)\.",
+    "shot": r"(.+?) (?:made|missed) .+",
+    "rebounds": r"(.+) (?:offensive|defensive) rebound\.",
+    "turnovers": r"(.+) turn ?over\.",
+    "steals": r"(.+) steal\.",
+    "blocks": r"(.+) block\.",
+}
+_BOX_SCORE_COUNTS = (
+    "field_goal_attempts", "free_throw_attempts", "rebounds", "assists", "steals", "blocks", "turnovers", "fouls",
+)
+
 
 def _season_totals(plays: DataFrame, player: str, **counts: Column) -> DataFrame:
     """Count per game, where the plays lie together, then add the games up per team and player."""
@@ -65,3 +79,38 @@ def best_assist_pairs(plays: DataFrame, top: int = 3) -> DataFrame:
         .where(F.col("pair_rank") <= top)
         .select("team", "pair_rank", "assist", "shooter", "baskets", "points")
     )
+
+
+def box_scores(plays: DataFrame) -> DataFrame:
+    """Every player's line in every game, by the names in the texts. What a text credits to the team is left out."""
+    text, player, form = F.col("text"), F.col("credit.player"), F.col("credit.form")
+    credits = (
+        F.when(text.rlike(whole), F.struct(F.regexp_extract(text, whole, 1).alias("player"), F.lit(name).alias("form")))
+        for name, whole in ((name, rf"\A{pattern}\z") for name, pattern in _FORMS.items())
+    )
+    shot = F.when(form == "shot", F.substr(text, F.length(player) + 1))
+    made, free_throw = shot.startswith(" made "), shot.contains("free throw")
+    read = (
+        plays.withColumns({"team": stated_team(), "text": normalised(F.col("description"))})
+        .withColumn("credit", F.coalesce(*credits))
+        .withColumns(
+            {
+                "player": player,
+                "counts_as": F.when(free_throw, "free_throw_attempts").when(~free_throw, "field_goal_attempts").otherwise(form),
+                "points": F.when(made, F.when(free_throw, 1).when(shot.contains("three point"), 3).otherwise(2)),
+                "passer": F.when(made, F.regexp_extract(text, r"\A.* assisted by (.+)\.\z", 1)),
+            }
+        )
+    )
+    assist = F.struct(F.col("passer").alias("player"), F.lit("assists").alias("counts_as"), F.lit(0).alias("points"))
+    return (
+        current_plays(read, keep=F.col("team").isNotNull() & F.col("player").isNotNull())
+        .select("game_id", "team", F.inline(F.array(F.struct("player", "counts_as", "points"), assist)))
+        .where(F.col("player") != "")
+        .groupBy("game_id", "team", "player")
+        .agg(
+            F.zeroifnull(F.sum("points")).alias("points"),
+            *(F.count_if(F.col("counts_as") == name).alias(name) for name in _BOX_SCORE_COUNTS),
+        )
+        .where(F.col("player") != normalised(F.col("team")))
+    )
