@@ -1,6 +1,7 @@
 """Basketball play-by-play loading and possession analytics. Run a command with --help for its options."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -9,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from courtflow.jobs import load
 from courtflow.jobs.backlog import write_backlog, write_snapshot
 from courtflow.jobs.pull import pull_games
-from courtflow.jobs.warehouse import Warehouse
-from courtflow.operators.possessions import completed_games
+from courtflow.jobs.reports import publish_reports
+from courtflow.jobs.warehouse import Warehouse, describe_copies
+from courtflow.plans.backlog import backlog_history, completed_games, season_load_report
 from courtflow.plans.catalog import QUERIES, SUBJECTS
-from courtflow.plans.loading import daily_refresh
+from courtflow.plans.inputs import WarehousedData
+from courtflow.plans.loading import run_day_in
 from courtflow.plans.plays import game_drilldown
-from courtflow.plans.possession_view import read_possessions
-from courtflow.season import SEASON_START, ScanRange
+from courtflow.season import SEASON, SEASON_START, ScanRange
 from courtflow.session import build_session
-from courtflow.sources.landing import read_landing, stream_landing_folder
-from courtflow.sources.tables import read_plays, read_table
+from courtflow.sources.landing import read_landing, record_unannounced_files, stream_landing_folder
+from courtflow.sources.tables import read_table, table_path
 from courtflow.streaming.games import BacklogStream, PossessionStream, ScoreStream, TeamEfficiencyStream
 from courtflow.streaming.loads import LandingStream, LoadMonitorStream, RetryBurstStream
 
@@ -38,14 +40,18 @@ _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "a query that the command 'list' shows"},
     "job": {"choices": STREAMS},
     "game_id": {"type": int},
-    "statement": {"help": "Spark SQL over current_plays, possessions and quarantine"},
+    "statement": {"help": "Spark SQL over current_plays, possessions, game_copies, game_states and quarantine"},
     "--data": {"required": True, "help": "folder of the source tables"},
     "--warehouse": {"required": True, "help": "working folder of the stored tables"},
     "--landing": {"required": True, "help": "landing folder of Feather files"},
     "--lists": {"required": True, "help": "folder of the id lists"},
     "--play-log": {"required": True, "help": "the append-only Parquet play table"},
     "--state": {"required": True, "help": "folder of this stream's tables and checkpoint"},
-    "--stored-in": {"help": "warehouse whose stored possessions to use, instead of rebuilding them from the log"},
+    "--stored-in": {"help": "warehouse whose plays and possessions to read, instead of the play log"},
+    "--reports": {"required": True, "help": "folder of the stored load reports"},
+    "--season": {"default": SEASON, "help": "as the teams' schedules name it"},
+    "--first-run": {"type": date.fromisoformat, "help": "first run date to backfill; default the day after --start"},
+    "--list-every": {"type": int, "default": 600, "help": "seconds between looks for files that no pull announced"},
     "--start": {"type": date.fromisoformat, "default": SEASON_START, "help": "first day to scan"},
     "--run-date": {"type": date.fromisoformat, "help": "the day after the last one to scan; default today"},
     "--every": {"help": "keep polling at this interval, such as '1 minute', instead of ending when caught up"},
@@ -59,24 +65,36 @@ def _scan(options: Options) -> ScanRange:
     return ScanRange(options.start, options.run_date or date.today())
 
 
+def _data(spark: SparkSession, options: Options) -> str:
+    return WarehousedData(options.data, Warehouse(spark, options.stored_in)) if options.stored_in else options.data
+
+
 def _query(spark: SparkSession, options: Options) -> DataFrame:
-    """Run a ready-made query with its defaults."""
-    return QUERIES[options.name](spark, options.data)
+    """Run a ready-made query, with the dates and the season if it takes any."""
+    query, offered = QUERIES[options.name], {"scan": _scan(options), "season": options.season}
+    taken = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
+    return query(spark, _data(spark, options), **taken)
 
 
 def _game(spark: SparkSession, options: Options) -> DataFrame:
     """List one game's plays in clock order."""
-    return game_drilldown(spark, options.data, options.game_id).orderBy("row_no")
+    return game_drilldown(spark, _data(spark, options), options.game_id).orderBy("row_no")
 
 
 def _backlog(spark: SparkSession, options: Options) -> DataFrame:
     """Write the id list of the scheduled games that are not completed."""
-    if options.stored_in:
-        completed = Warehouse(spark, options.stored_in).possessions.summarize(completed_games)
-    else:
-        completed = completed_games(read_possessions(spark, options.data))
     scoreboards = read_table(spark, options.data, "scoreboards")
-    return write_backlog(scoreboards, completed, _scan(options), options.lists)
+    return write_backlog(scoreboards, completed_games(spark, _data(spark, options)), _scan(options), options.lists)
+
+
+def _backfill(spark: SparkSession, options: Options) -> DataFrame:
+    """Write the dated backlog of every past run date, from what was known on that day."""
+    return backlog_history(spark, options.data, _scan(options), options.first_run, options.lists)
+
+
+def _load_report(spark: SparkSession, options: Options) -> DataFrame:
+    """Store a season's load reports, and show what each team's schedule still lacks."""
+    return season_load_report(spark, _data(spark, options), [(options.season, _scan(options))], options.reports)
 
 
 def _snapshot(spark: SparkSession, options: Options) -> DataFrame:
@@ -93,15 +111,12 @@ def _pull(spark: SparkSession, options: Options) -> DataFrame:
 def _load(spark: SparkSession, options: Options) -> DataFrame:
     """Append the landed games to the play log, and quarantine refused files."""
     quarantine = Warehouse(spark, options.warehouse).quarantine
-    return load.stored_copies(load.append_landing(spark, options.landing, options.play_log, quarantine))
+    return describe_copies(load.append_landing(spark, options.landing, options.play_log, quarantine))
 
 
 def _import(spark: SparkSession, options: Options) -> DataFrame:
-    """Rebuild a warehouse's plays and possessions from the play log."""
-    warehouse = Warehouse(spark, options.warehouse)
-    warehouse.import_log(read_plays(spark, options.data))
-    warehouse.refresh_possessions()
-    return warehouse.plays.summarize(load.stored_copies)
+    """Take the play log's new files into a warehouse, and refresh their games' possessions."""
+    return Warehouse(spark, options.warehouse).import_log(table_path(options.data, "plays")).read_games()
 
 
 def _merge(spark: SparkSession, options: Options) -> DataFrame:
@@ -110,8 +125,13 @@ def _merge(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _daily(spark: SparkSession, options: Options) -> DataFrame:
-    """Run a whole day: backlog, pull, load and possessions."""
-    return daily_refresh(spark, options.data, _scan(options), options.warehouse)
+    """Run a whole day: import, backlog, pull, load and possessions."""
+    return run_day_in(Warehouse(spark, options.warehouse), options.data, _scan(options))
+
+
+def _reports(spark: SparkSession, options: Options) -> DataFrame:
+    """Store the standing game and team reports of a warehouse, and show the teams' efficiency."""
+    return publish_reports(Warehouse(spark, options.warehouse))["team_efficiency"]
 
 
 def _stream(spark: SparkSession, options: Options) -> DataFrame:
@@ -124,10 +144,12 @@ def _stream(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _watch(spark: SparkSession, options: Options) -> DataFrame:
-    """Load the new files of a landing folder into a warehouse as they appear."""
+    """Load the new and rewritten files of a landing folder into a warehouse as they arrive."""
     job = LandingStream(spark, options.warehouse)
     files = stream_landing_folder(spark, options.landing, options.files_per_batch)
-    job.start(files, every=options.every).awaitTermination()
+    running = job.start(files, every=options.every)
+    while not running.awaitTermination(options.list_every):
+        record_unannounced_files(spark, options.landing)
     return job.result()
 
 
@@ -140,6 +162,7 @@ def _sql(spark: SparkSession, options: Options) -> DataFrame:
 def _compact(spark: SparkSession, options: Options) -> DataFrame:
     """Compact a warehouse's tables, and list the folders that they no longer need."""
     warehouse = Warehouse(spark, options.warehouse)
+    warehouse.refresh_copies()
     warehouse.refresh_possessions()
     superseded = []
     for table in warehouse.tables().values():
@@ -152,15 +175,18 @@ _DATES = ("--start", "--run-date")
 _PACE = ("--every", "--files-per-batch")
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame], tuple[str, ...]]] = {
-    "query": (_query, ("name", "--data")),
-    "game": (_game, ("game_id", "--data")),
+    "query": (_query, ("name", "--data", "--stored-in", "--season", *_DATES)),
+    "game": (_game, ("game_id", "--data", "--stored-in")),
     "backlog": (_backlog, ("--data", "--lists", "--stored-in", *_DATES)),
+    "backfill": (_backfill, ("--data", "--lists", "--first-run", *_DATES)),
+    "load-report": (_load_report, ("--data", "--reports", "--stored-in", "--season", *_DATES)),
     "snapshot": (_snapshot, ("--data", "--landing", "--lists", *_DATES)),
     "pull": (_pull, ("--data", "--lists", "--landing")),
     "load": (_load, ("--landing", "--play-log", "--warehouse")),
     "import": (_import, ("--data", "--warehouse")),
     "merge": (_merge, ("--landing", "--warehouse")),
     "daily": (_daily, ("--data", "--warehouse", *_DATES)),
+    "reports": (_reports, ("--warehouse",)),
     "stream": (_stream, ("job", "--data", "--state", *_PACE, *_DATES)),
     "watch": (_watch, ("--landing", "--warehouse", *_PACE)),
     "sql": (_sql, ("statement", "--warehouse")),

@@ -1,11 +1,15 @@
 """Write the lists of games that still have to be pulled."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from courtflow.operators.history import backlog_stays
 from courtflow.operators.schedule import landed_games, missing_games
 from courtflow.season import ScanRange
-from courtflow.sources.id_lists import PULL_LIST, read_id_list, snapshot_name, write_id_list
+from courtflow.sources.id_lists import PULL_LIST, read_id_list, snapshot_name, write_id_list, write_id_lists
+from courtflow.sources.scratch import materialize
 
 
 def write_backlog(scoreboards: DataFrame, completed: DataFrame, scan: ScanRange, folder: str) -> DataFrame:
@@ -25,3 +29,18 @@ def write_snapshot(scoreboards: DataFrame, files: DataFrame, scan: ScanRange, fo
     return read_id_list(scoreboards.sparkSession, folder, name).withColumns(
         {"snapshot_name": F.lit(name), "backlog_size": F.lit(written.get["games"]).cast("bigint")}
     )
+
+
+def backfill_snapshots(
+    scoreboards: DataFrame, plays: DataFrame, first_run: date, last_scan: ScanRange, folder: str
+) -> DataFrame:
+    """Write the backlog of each past run date as the snapshot of the day before, and return the games' stays.
+
+    Earlier snapshots of these days are replaced, and those of other days stay as they are.
+    """
+    stays = materialize(backlog_stays(scoreboards, plays, first_run, last_scan))
+    runs = (last_scan.run_date - first_run).days + 1
+    names = [snapshot_name(first_run + timedelta(days=run - 1)) for run in range(runs)]
+    of_stay = F.slice(F.lit(names).cast("array<string>"), F.datediff("entered_on", F.lit(first_run)) + 1, F.col("days"))
+    write_id_lists(stays.select("game_id", F.explode(of_stay).alias("name")), folder, names)
+    return stays

@@ -5,76 +5,69 @@ from datetime import UTC, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtflow.jobs.load import merge_files, stored_copies
-from courtflow.jobs.pull import pull_games
+from courtflow.jobs.load import merge_files
+from courtflow.jobs.pull import NOT_SERVED, pull_games
 from courtflow.jobs.warehouse import Warehouse
-from courtflow.operators.possessions import all_possessions, completed_games, game_states
 from courtflow.operators.schedule import missing_games
-from courtflow.operators.scoring import parse_plays
+from courtflow.schemas import FROM_FEED
 from courtflow.season import ScanRange
 from courtflow.sources import paths
 from courtflow.sources.id_lists import PULL_LIST, write_id_list
 from courtflow.sources.keyed_table import KeyedTable
 from courtflow.sources.landing import in_folder
+from courtflow.sources.scratch import short_lived_tables
+
+_BACKLOG = "game_id bigint, plays_before bigint, pulled_at timestamp"
+_REPORT = "game_id bigint, outcome string, plays_before bigint, plays_after bigint, possession_rows bigint, error string"
 
 
 def run_day(scoreboards: DataFrame, feed: DataFrame, warehouse: Warehouse, scan: ScanRange) -> DataFrame:
     """Run the day ``scan.run_date`` and return what became of each backlog game.
 
-    The day's backlog, id list and landed files stay in the warehouse under ``runs/<run date>``.
-    Every stage is either recorded or repeatable, so calling this again after a stop ends with the
-    same tables and the same report.
+    ``error`` says why a game was not pulled. The day's backlogs, id list, landed files and reports stay in
+    the warehouse under ``runs/<run date>``. A run is finished once its report is stored. Until then, another
+    call resumes it and ends with the same tables; afterwards, another call is a new run of the same day.
     """
     run_folder = paths.join(warehouse.root, "runs", scan.run_date.isoformat())
     landing_folder = paths.join(run_folder, "landing")
+    backlogs = KeyedTable(warehouse.spark, paths.join(run_folder, "backlog"), _BACKLOG)
+    reports = KeyedTable(warehouse.spark, paths.join(run_folder, "report"), _REPORT)
+    run = reports.version + 1
 
-    warehouse.refresh_possessions()
-    backlog = _record_backlog(scoreboards, warehouse, scan, run_folder)
+    # A resumed run keeps the backlog that it found before its own load began to shrink it.
+    backlogs.overwrite(_plan_pulls(scoreboards, warehouse, scan), run)
+    backlog = backlogs.read()
     write_id_list(backlog, run_folder, PULL_LIST)
-    pulls = pull_games(feed, run_folder, landing_folder)
-
-    landed = pulls.where(F.col("status") == "landed").join(backlog, "game_id")
-    merge_files(in_folder(landed.withColumnRenamed("pulled_at", "modified_at"), landing_folder), warehouse)
-    warehouse.refresh_possessions()
-    return _report(backlog, pulls, warehouse)
+    with short_lived_tables(warehouse.spark):
+        pulls = pull_games(feed, run_folder, landing_folder).join(backlog, "game_id")
+        landed = pulls.where(F.col("status") == "landed").withColumnRenamed("pulled_at", "modified_at")
+        merge_files(in_folder(landed, landing_folder), warehouse, FROM_FEED)
+        reports.overwrite(_report(pulls, warehouse), run)
+    return reports.read()
 
 
-def _record_backlog(scoreboards: DataFrame, warehouse: Warehouse, scan: ScanRange, run_folder: str) -> DataFrame:
-    """The backlog as the day's first attempt found it, before the load began to shrink it.
-
-    It also fixes each game's new ``pulled_at``, which must be the same in every attempt and later
-    than the copy that it replaces.
-    """
-    backlog = missing_games(scoreboards, warehouse.possessions.summarize(completed_games), scan)
+def _plan_pulls(scoreboards: DataFrame, warehouse: Warehouse, scan: ScanRange) -> DataFrame:
+    """The backlog, with each game's new ``pulled_at``, which must be later than the copy that it replaces."""
+    backlog = missing_games(scoreboards, warehouse.read_states().where("completed"), scan)
     just_after_stored = F.col("pulled_at") + F.expr("INTERVAL 1 MICROSECOND")
-    planned = backlog.join(warehouse.plays.summarize(stored_copies), "game_id", "left").select(
+    return backlog.join(warehouse.read_copies(), "game_id", "left").select(
         "game_id",
         F.zeroifnull("play_count").alias("plays_before"),
         F.greatest(just_after_stored, F.lit(datetime.combine(scan.run_date, time(), UTC))).alias("pulled_at"),
     )
-    record = KeyedTable(warehouse.spark, paths.join(run_folder, "backlog"), planned.schema)
-    record.overwrite(planned, version=1)
-    return record.read()
 
 
-def _report(backlog: DataFrame, pulls: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Taken from the stored plays, because the possession view keeps no trace of an invalid game."""
-    landed = F.col("status") == "landed"
-    states = game_states(all_possessions(parse_plays(warehouse.plays.lookup(backlog))))
+def _report(pulls: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Says how each game stands in the stored tables, also one that the feed served but that could not land."""
     outcome = (
-        F.when(~landed, "no_data")
+        F.when(F.col("error") == NOT_SERVED, "no_data")
         .when(F.col("invalid"), "invalid")
         .when(F.col("completed"), "completed")
         .otherwise("unfinished")
     )
+    stored = {"plays_after": F.zeroifnull("play_count"), "possession_rows": F.zeroifnull("rows")}
     return (
-        backlog.join(pulls, "game_id")
-        .join(states, "game_id", "left")
-        .select(
-            "game_id",
-            outcome.alias("outcome"),
-            "plays_before",
-            F.when(landed, F.col("play_count")).otherwise(F.col("plays_before")).alias("plays_after"),
-            F.when(~F.col("invalid"), F.col("rows")).otherwise(0).alias("possession_rows"),
-        )
+        pulls.select("game_id", "plays_before", "error")
+        .join(warehouse.read_games(), "game_id", "left")
+        .withColumns({"outcome": outcome} | stored)
     )

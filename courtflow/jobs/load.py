@@ -1,35 +1,38 @@
 """Load landed files: append them to the play log, or merge them into the stored current plays.
 
-Both look at every file once to validate it and to learn its games, choose among the copies on those
-few columns, and only then decode the files that won.
+Both read every file once, to validate and decode it, and then choose among the copies by their keys.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.jobs.warehouse import Warehouse
-from courtflow.operators.possessions import game_totals
-from courtflow.schemas import PLAYS
+from courtflow.schemas import FROM_FILE, PLAYS
+from courtflow.session import temporary_setting
 from courtflow.sources import paths
 from courtflow.sources.keyed_table import KeyedTable
-from courtflow.sources.landing import decode_copies, inspect_files, read_landing
+from courtflow.sources.landing import inspect_files, plays_of, read_landing
 from courtflow.sources.scratch import materialize_measured
 
+# In a packed landing table a row is a whole file, so a reader's usual 4096 rows would fill a task's memory.
+_FILES_PER_READ = "256"
 
-def check_files(files: DataFrame, quarantine: KeyedTable) -> DataFrame:
-    """Validate every file, record the refused ones in the quarantine, once each, and return the verdicts."""
+
+def check_files(files: DataFrame, quarantine: KeyedTable, with_plays: bool = False) -> DataFrame:
+    """Store and return what ``inspect_files`` finds, and record each refused file once in the quarantine."""
     refused = F.col("status") != "ok"
-    verdicts, counted = materialize_measured(inspect_files(files), refused=F.count_if(refused))
+    with temporary_setting(files.sparkSession, "spark.sql.parquet.columnarReaderBatchSize", _FILES_PER_READ):
+        inspected, counted = materialize_measured(inspect_files(files, with_plays), refused=F.count_if(refused))
     if counted["refused"]:
-        quarantine.replace(verdicts.where(refused))
-    return verdicts
+        quarantine.replace(inspected.where(refused))
+    return inspected
 
 
-def newest_copies(verdicts: DataFrame) -> DataFrame:
+def newest_copies(inspected: DataFrame) -> DataFrame:
     """For each game, the accepted file to take it from: the latest, then the greatest name."""
     copy = F.struct(F.col("modified_at").alias("pulled_at"), "file_name")
     return (
-        verdicts.select(F.explode("game_ids").alias("game_id"), copy.alias("copy"))
+        inspected.select(F.explode("game_ids").alias("game_id"), copy.alias("copy"))
         .groupBy("game_id")
         .agg(F.max("copy").alias("copy"))
         .select("game_id", "copy.*")
@@ -37,71 +40,52 @@ def newest_copies(verdicts: DataFrame) -> DataFrame:
 
 
 def append_landing(spark: SparkSession, landing: str, play_log: str, quarantine: KeyedTable) -> DataFrame:
-    """Append each landed game's newest copy to the play log, and return these plays as stored.
+    """Append each landed game's newest copy to the play log, and return these plays, each once.
 
     Plays that the log has are left out one by one, so a rerun completes a half-written append
     and adds nothing twice.
     """
-    files = read_landing(spark, landing)
-    copies, span = materialize_measured(
-        newest_copies(check_files(files, quarantine)), oldest=F.min(F.unix_micros("pulled_at"))
-    )
-
-    def logged() -> DataFrame:
-        since_oldest = F.col("pulled_at") >= F.timestamp_micros(F.lit(span["oldest"]).cast("bigint"))
-        return spark.read.schema(PLAYS).parquet(play_log).where(since_oldest).join(copies, ["game_id", "pulled_at"])
-
-    plays = decode_copies(files, copies)
+    inspected = check_files(read_landing(spark, landing), quarantine, with_plays=True)
+    copies, span = materialize_measured(newest_copies(inspected), oldest=F.min(F.unix_micros("pulled_at")))
+    plays = unlogged = plays_of(inspected, copies)
     if paths.exists(spark, play_log):
-        plays = plays.join(logged(), ["game_id", "pulled_at", "play_id"], "left_anti")
-    plays.select(*PLAYS.names).write.mode("append").parquet(play_log)
-    return logged().select(*PLAYS.names, "file_name")
+        key = ["game_id", "pulled_at", "play_id"]
+        since_oldest = F.col("pulled_at") >= F.timestamp_micros(F.lit(span["oldest"]).cast("bigint"))
+        logged = spark.read.schema(PLAYS).parquet(play_log).where(since_oldest).select(*key).distinct()
+        unlogged = plays.join(logged, key, "left_anti")
+    unlogged.select(*PLAYS.names).write.mode("append").parquet(play_log)
+    return plays
 
 
-def merge_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Upsert landed games into the stored plays, and return what became of each.
+def merge_files(files: DataFrame, warehouse: Warehouse, source: str = FROM_FILE, names_break_ties: bool = False) -> DataFrame:
+    """Upsert landed games into the stored plays, without reading those, and return what became of each.
 
-    ``action`` is ``inserted``, ``replaced`` or ``skipped``. A later copy replaces the stored game
-    whole, in one atomic write. At equal times the greater file name wins, but no file beats a game
-    imported from the log. So neither the order of files nor a repeated merge matters.
+    ``action`` is ``inserted``, ``replaced`` or ``skipped``. A strictly later copy replaces the stored game
+    whole, in one atomic write. With ``names_break_ties``, so does a copy of the same time from a file with a
+    greater name than the stored one's, which makes it immaterial how files are divided among merges.
     """
-    copies = newest_copies(check_files(files, warehouse.quarantine))
-    stored = (
-        warehouse.plays.lookup(copies)
-        .groupBy("game_id", F.col("pulled_at").alias("stored_at"), F.col("file_name").alias("stored_name"))
-        .agg(F.count("*").alias("plays_before"))
-    )
-    wins_tie = (F.col("pulled_at") == F.col("stored_at")) & (F.col("file_name") > F.col("stored_name"))
-    action = (
-        F.when(F.col("stored_at").isNull(), "inserted")
-        .when((F.col("pulled_at") > F.col("stored_at")) | wins_tie, "replaced")
-        .otherwise("skipped")
-    )
+    inspected = check_files(files, warehouse.quarantine, with_plays=True)
+    stored = warehouse.read_copies().withColumnsRenamed({"pulled_at": "stored_at", "file_name": "stored_name"})
+    is_later = F.col("pulled_at") > F.col("stored_at")
+    if names_break_ties:
+        is_later |= (F.col("pulled_at") == F.col("stored_at")) & (F.col("file_name") > F.col("stored_name"))
+    action = F.when(F.col("stored_at").isNull(), "inserted").when(is_later, "replaced").otherwise("skipped")
     taken = F.col("action") != "skipped"
     decisions, counted = materialize_measured(
-        copies.join(stored, "game_id", "left").select(
-            "game_id", "file_name", action.alias("action"), F.zeroifnull("plays_before").alias("plays_before")
-        ),
+        newest_copies(inspected)
+        .join(stored, "game_id", "left")
+        .select("game_id", "file_name", action.alias("action"), F.zeroifnull("play_count").alias("plays_before")),
         taken=F.count_if(taken),
     )
     if counted["taken"]:
-        warehouse.plays.replace(decode_copies(files, decisions.where(taken)))
+        warehouse.plays.replace(plays_of(inspected, decisions.where(taken)).withColumn("source", F.lit(source)))
     return decisions.drop("file_name")
 
 
-def stored_copies(plays: DataFrame) -> DataFrame:
-    """One row per game of the stored plays: where its copy is from, its size and its score."""
-    return plays.groupBy("game_id", "file_name", "pulled_at").agg(
-        F.count("*").alias("play_count"),
-        F.max("home_score").alias("home_score"),
-        F.max("away_score").alias("away_score"),
-    )
-
-
 def merge_report(decisions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Every stored game after :func:`merge_files`; those without a landed copy are ``untouched``."""
     return (
-        warehouse.plays.summarize(stored_copies)
+        warehouse.read_copies()
         .join(decisions, "game_id", "left")
         .select(
             "game_id",
@@ -117,14 +101,11 @@ def merge_report(decisions: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def merge_and_refresh(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge the files, redo the touched games' possessions, and compare them before and after."""
-    warehouse.refresh_possessions()
+    before = warehouse.read_states().alias("before")
     touched = merge_files(files, warehouse).where(F.col("action") != "skipped").select("game_id")
-    before = game_totals(warehouse.possessions.lookup(touched)).alias("before")
-    warehouse.refresh_possessions()
-    after = game_totals(warehouse.possessions.lookup(touched)).alias("after")
     return (
         touched.join(before, "game_id", "left")
-        .join(after, "game_id", "left")
+        .join(warehouse.read_states().alias("after"), "game_id", "left")
         .select(
             "game_id",
             *(

@@ -1,12 +1,14 @@
 """Fetch the listed games from the provider's feed and land them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtflow.sources.id_lists import PULL_LIST, read_id_list
-from courtflow.sources.landing import land_games
+from courtflow.sources.landing import land_games, record_arrivals
 from courtflow.sources.scratch import materialize
 
+NOT_SERVED = "the feed has no plays of this game"
+
 
 def pull_games(feed: DataFrame, lists: str, landing_folder: str, list_name: str = PULL_LIST) -> DataFrame:
     """Land every game of the id list, replacing earlier copies, and return one row per listed id.
@@ -15,14 +17,25 @@ def pull_games(feed: DataFrame, lists: str, landing_folder: str, list_name: str
     it lands nothing and stops no other.
     """
     listed = read_id_list(feed.sparkSession, lists, list_name)
-    served = feed.distinct().join(listed, "game_id", "left_semi")
     landed = F.col("play_count").isNotNull() & F.col("error").isNull()
-    report = listed.join(land_games(served, landing_folder), "game_id", "left").select(
+    report = listed.join(land_games(listed_plays(feed, listed), landing_folder), "game_id", "left").select(
         "game_id",
         F.when(landed, "landed").otherwise("failed").alias("status"),
         F.when(landed, F.col("play_count")).otherwise(0).alias("play_count"),
         F.when(landed, F.col("last_play_id")).alias("last_play_id"),
         F.when(landed, F.col("file_name")).alias("file_name"),
-        F.when(~landed, F.coalesce("error", F.lit("the feed has no plays of this game"))).alias("error"),
+        F.when(~landed, F.coalesce("error", F.lit(NOT_SERVED))).alias("error"),
+        "modified_at",
     )
-    return materialize(report)
+    report = materialize(report)
+    record_arrivals(report.where("status = 'landed'"), landing_folder)
+    return report.drop("modified_at")
+
+
+def listed_plays(feed: DataFrame, listed: DataFrame) -> DataFrame:
+    """The feed's plays of the listed games, repeats once.
+
+    If the list is too long to broadcast, the feed is shuffled once, by game, which serves every later step.
+    """
+    copy_no = F.row_number().over(Window.partitionBy("game_id", "play_id").orderBy("play_id"))
+    return feed.join(listed, "game_id", "left_semi").withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")

@@ -1,33 +1,44 @@
 """The working folder that the jobs keep up to date."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtflow.operators.possessions import valid_possessions
-from courtflow.operators.pulls import current_plays
+from courtflow.operators.possessions import all_possessions, game_totals, mark_invalid_games
+from courtflow.operators.pulls import clustered_current_plays, current_plays
 from courtflow.operators.scoring import parse_plays
-from courtflow.schemas import LANDED_PLAYS, POSSESSIONS, QUARANTINE
+from courtflow.schemas import FROM_FEED, FROM_LOG, GAME_COPIES, GAME_STATES, PLAYS, POSSESSIONS, QUARANTINE, STORED_PLAYS
 from courtflow.sources import paths
 from courtflow.sources.keyed_table import KeyedTable
-from courtflow.sources.scratch import new_folder
+from courtflow.sources.scratch import materialize_measured, new_folder, short_lived_tables
+
+_LOG_FILES = "path string, length bigint, modificationTime timestamp"
 
 
 class Warehouse:
-    """Stored tables under one root: the current plays, their possessions and the refused files.
+    """Stored tables under one root; without a root, a new and empty one in the shared checkpoint folder.
 
-    Without a root, the warehouse is a new, empty one in the shared checkpoint folder.
+    All loaders write ``plays``, which has each game's standing copy. ``possessions`` follow from it, and so
+    do two tables with one row per game, from which jobs take their decisions: ``copies`` and ``states``.
+    Each of the three carries the version of the plays that it was built from. So a refresh finds its own
+    work, also what a stopped run left undone, and redoes only the games that changed.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or new_folder(spark, "warehouse"))
-        self.plays = KeyedTable(spark, paths.join(self.root, "current_plays"), LANDED_PLAYS)
+        self.plays = KeyedTable(spark, paths.join(self.root, "current_plays"), STORED_PLAYS)
         self.possessions = KeyedTable(spark, paths.join(self.root, "possessions"), POSSESSIONS)
+        self.copies = KeyedTable(spark, paths.join(self.root, "game_copies"), GAME_COPIES)
+        self.states = KeyedTable(spark, paths.join(self.root, "game_states"), GAME_STATES)
         self.quarantine = KeyedTable(spark, paths.join(self.root, "quarantine"), QUARANTINE, ("file_name",))
+        self.log_files = KeyedTable(spark, paths.join(self.root, "log_files"), _LOG_FILES, ("path",))
 
     def tables(self) -> dict[str, KeyedTable]:
         """The stored tables under the names that SQL knows them by."""
-        return {"current_plays": self.plays, "possessions": self.possessions, "quarantine": self.quarantine}
+        stored = self.plays, self.possessions, self.copies, self.states, self.quarantine, self.log_files
+        return {table.path.rpartition("/")[2]: table for table in stored}
 
     def publish(self, *names: str) -> None:
         """Make the named tables, or all, queryable by SQL in this session as they stand now."""
@@ -35,28 +46,100 @@ class Warehouse:
         for name in names or tables:
             tables[name].read().createOrReplaceTempView(name)
 
-    def import_log(self, plays: DataFrame) -> None:
-        """Replace the stored plays by the compacted play log."""
-        self.plays.overwrite(current_plays(plays).withColumn("file_name", F.lit(None).cast("string")))
+    def rebuild_from(self, plays: DataFrame) -> None:
+        """Replace all stored plays, from whatever loader, by the compacted play log."""
+        self.plays.overwrite(_from_log(clustered_current_plays(plays)))
 
-    def seeded_from(self, plays: DataFrame) -> "Warehouse":
-        """This warehouse, after importing the play log if it has never held plays."""
+    def import_plays(self, plays: DataFrame) -> "Warehouse":
+        """Take in any rows of the play log, and lose nothing that another loader brought.
+
+        A later pull displaces the stored copy, and so does one of the same time as a landed file. More rows
+        of the stored pull complete it. Rows that change nothing are not written.
+        """
         if self.plays.version == 0:
-            self.import_log(plays)
+            self.rebuild_from(plays)
+            return self
+        pulled_at, stored_at, is_logged = F.col("pulled_at"), F.col("stored_at"), F.col("source") == FROM_LOG
+        stands = stored_at.isNull() | (pulled_at > stored_at) | (pulled_at == stored_at) & (F.col("source") != FROM_FEED)
+        new_plays = (
+            current_plays(plays)
+            .join(self.read_copies().select("game_id", "source", pulled_at.alias("stored_at")), "game_id", "left")
+            .where(stands)
+            .join(self.plays.lookup(plays).where(is_logged), ["game_id", "pulled_at", "play_id"], "left_anti")
+        )
+        with short_lived_tables(self.spark):
+            new_plays, counted = materialize_measured(_from_log(new_plays), plays=F.count("*"))
+            if counted["plays"]:
+                stored = self.plays.lookup(new_plays).where(is_logged)
+                self.plays.replace(clustered_current_plays(new_plays.unionByName(stored)))
         return self
 
+    def import_log(self, play_log: str) -> "Warehouse":
+        """Take in the files of the play log at that path which no earlier import has read."""
+        columns = self.log_files.schema.names
+        files = self.spark.read.format("binaryFile").load(play_log).select(*columns)
+        new_files = files.join(self.log_files.read(), columns, "left_anti").toArrow()
+        if len(new_files):
+            self.import_plays(self.spark.read.schema(PLAYS).parquet(*new_files["path"].to_pylist()))
+            self.log_files.replace(self.spark.createDataFrame(new_files))
+        return self
+
+    def read_copies(self) -> DataFrame:
+        """Each stored game's origin, size and score, after :meth:`refresh_copies`."""
+        self.refresh_copies()
+        return self.copies.read()
+
+    def read_states(self) -> DataFrame:
+        """The state of each stored game that has any possession, after :meth:`refresh_possessions`."""
+        self.refresh_possessions()
+        return self.states.read()
+
+    def read_games(self) -> DataFrame:
+        """Every stored game with its copy and its state."""
+        games = self.read_copies().join(self.read_states(), "game_id", "left")
+        return games.fillna({"rows": 0, "points": 0.0, "invalid": False, "completed": False})
+
+    def refresh_copies(self) -> None:
+        """Bring the description of each game's copy up to the stored plays."""
+        self._follow_plays(describe_copies, {self.copies: lambda copies: copies})
+
     def refresh_possessions(self) -> None:
-        """Bring the possessions up to the stored plays, redoing only the games that changed.
+        """Bring possessions and states up to the stored plays. The result equals a full rebuild."""
+        self._follow_plays(
+            lambda plays: mark_invalid_games(all_possessions(parse_plays(plays))),
+            {self.possessions: lambda marked: marked.where(~F.col("invalid")), self.states: game_totals},
+        )
 
-        The possessions carry the version of the plays that they were built from, so a refresh
-        finds its own work, also what a stopped run left undone. A game's possessions depend on no
-        other game, which makes the result equal to a full rebuild.
-        """
-        version, built_from = self.plays.version, self.possessions.version
+    def _follow_plays(
+        self, per_game: Callable[[DataFrame], DataFrame], views: dict[KeyedTable, Callable[[DataFrame], DataFrame]]
+    ) -> None:
+        """Work out ``per_game`` once for the games that changed, and give each table its view of that."""
+        version, built_from = self.plays.version, min(table.version for table in views)
         if built_from >= version:
             return
         changes = self.plays.changes_since(built_from)
-        if changes is None:
-            self.possessions.overwrite(valid_possessions(parse_plays(self.plays.read())), version)
-        else:
-            self.possessions.replace(valid_possessions(parse_plays(changes.rows)), changes.keys, version)
+        rows = self.plays.summarize(per_game) if changes is None else per_game(changes.rows)
+        if len(views) > 1:
+            rows.persist()
+        try:
+            for table, view in views.items():
+                if changes is None:
+                    table.overwrite(view(rows), version)
+                else:
+                    table.replace(view(rows), changes.keys, version)
+        finally:
+            rows.unpersist()
+
+
+def describe_copies(plays: DataFrame) -> DataFrame:
+    """One row per game of landed or stored plays: where its copy is from, its size and its score."""
+    origin = [name for name in ("source", "file_name", "pulled_at") if name in plays.columns]
+    return plays.groupBy("game_id", *origin).agg(
+        F.count("*").alias("play_count"),
+        F.max("home_score").alias("home_score"),
+        F.max("away_score").alias("away_score"),
+    )
+
+
+def _from_log(plays: DataFrame) -> DataFrame:
+    return plays.select(*PLAYS.names, F.lit(None).cast("string").alias("file_name"), F.lit(FROM_LOG).alias("source"))

@@ -103,18 +103,21 @@ def _box_score_counts() -> dict[str, Column]:
     }
 
 
-def drop_invalid_games(possessions: DataFrame) -> DataFrame:
-    """Drop every game that :func:`invalid_games` reports, without computing the possessions twice."""
+def mark_invalid_games(possessions: DataFrame) -> DataFrame:
+    """Add ``invalid`` for every game that :func:`invalid_games` reports, without computing the possessions twice."""
     header = Window.partitionBy(*GAME_HEADER)
     mismatch = F.sum("home_poss_score").over(header) != F.max("home_score").over(header)
     return (
         possessions.withColumn("mismatch", flag(mismatch))
-        .withColumn("invalid", F.max("mismatch").over(Window.partitionBy("game_id")))
-        .where("invalid = 0")
-        .drop("mismatch", "invalid")
+        .withColumn("invalid", F.max("mismatch").over(Window.partitionBy("game_id")) == 1)
+        .drop("mismatch")
     )
 
 
+def drop_invalid_games(possessions: DataFrame) -> DataFrame:
+    return mark_invalid_games(possessions).where(~F.col("invalid")).drop("invalid")
+
+
 def _reconcile(possessions: DataFrame) -> DataFrame:
     """Possession points against the scoreboard, per game header. Only the home side is tested."""
     totals = []
@@ -155,17 +158,13 @@ def game_states(possessions: DataFrame) -> DataFrame:
     )
 
 
-def completed_games(possessions: DataFrame) -> DataFrame:
-    """Ids of the games that the possession view holds up to the final buzzer."""
-    return possessions.where(_reaches_buzzer()).select("game_id").distinct()
-
-
-def game_totals(possessions: DataFrame) -> DataFrame:
-    """Each game's ``rows`` and ``points`` in the possession view, and whether it is ``completed``."""
-    return possessions.groupBy("game_id").agg(
-        F.count("*").alias("rows"),
-        F.sum("possession_points").alias("points"),
-        F.bool_or(_reaches_buzzer()).alias("completed"),
+def game_totals(marked: DataFrame) -> DataFrame:
+    """From :func:`mark_invalid_games`, each game's ``rows`` and ``points`` in the view, and its state."""
+    valid = ~F.col("invalid")
+    return marked.groupBy("game_id", "invalid").agg(
+        F.count_if(valid).alias("rows"),
+        sum_where(valid, F.col("possession_points")).alias("points"),
+        F.bool_or(valid & _reaches_buzzer()).alias("completed"),
     )
 
 

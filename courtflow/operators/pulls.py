@@ -39,6 +39,11 @@ def current_plays(plays: DataFrame, keep: Column | None = None) -> DataFrame:
     return latest_pull(_newest_copies(slotted, "_slot")).where(F.col("_slot").isNotNull()).drop("_slot")
 
 
+def clustered_current_plays(plays: DataFrame) -> DataFrame:
+    """:func:`current_plays` in sorted ranges of games, at no further shuffle: the form in which to store them."""
+    return latest_pull(_newest_copies(plays, "play_id").repartitionByRange("game_id"))
+
+
 def _newest_copies(plays: DataFrame, slot: str) -> DataFrame:
     """One row per game and slot, from the latest pull that fills the slot."""
     newest_first = Window.partitionBy("game_id", slot).orderBy(F.desc("pulled_at"))

@@ -34,7 +34,7 @@ def scheduled_games(scoreboards: DataFrame, scan: ScanRange) -> DataFrame:
 
 def missing_games(scoreboards: DataFrame, present: DataFrame, scan: ScanRange) -> DataFrame:
     """Ids of the scheduled games that ``present`` lacks."""
-    return scheduled_games(scoreboards, scan).select("game_id").join(present, "game_id", "left_anti")
+    return listings(scoreboards, scan).select("game_id").distinct().join(present, "game_id", "left_anti")
 
 
 def landed_games(files: DataFrame) -> DataFrame:
@@ -154,3 +154,17 @@ def season_games(teams: DataFrame, team_schedules: DataFrame, season: str) -> Da
     entries = team_schedules.where((F.col("season") == season) & F.col("game_id").isNotNull())
     distinct_entries = entries.select("team_id", "game_id").distinct()
     return distinct_entries.join(teams, "team_id").select("team_id", "team", "game_id")
+
+
+def team_backlogs(teams: DataFrame, team_games: DataFrame, scheduled: DataFrame, reasons: DataFrame) -> DataFrame:
+    """How many of each team's :func:`season_games` are due, and why those in :func:`explain_backlog` wait."""
+    reason, is_due = F.col("reason"), F.col("last_date").isNotNull()
+    counts = {"listed": F.count("*"), "due": F.count_if(is_due), "completed": F.count_if(is_due & reason.isNull())}
+    counts |= {name: F.count_if(reason == name) for name in ("invalid", "unfinished", "landed", "never_pulled")}
+    per_team = (
+        team_games.join(scheduled, "game_id", "left")
+        .join(reasons, "game_id", "left")
+        .groupBy("team_id")
+        .agg(*(count.alias(name) for name, count in counts.items()), F.max("days_waiting").alias("longest_wait"))
+    )
+    return teams.join(per_team, "team_id", "left").fillna(0, list(counts))

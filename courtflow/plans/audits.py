@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtflow.operators import audits
-from courtflow.plans.possession_view import read_parsed
-from courtflow.sources.tables import read_plays
+from courtflow.plans.inputs import read_parsed, read_plays
+from courtflow.sources.tables import read_play_log
 
 
 def profile_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled rows, null rows and games for every column of the log."""
-    return audits.profile(read_plays(spark, data_dir))
+    return audits.profile(read_play_log(spark, data_dir))
 
 
 def repeated_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each game's stored rows is current, superseded or repeated."""
-    return audits.repeated_loads(read_plays(spark, data_dir))
+    return audits.repeated_loads(read_play_log(spark, data_dir))
 
 
 def pull_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each repeated pull of a game changed against the pull before it."""
-    return audits.revisions(read_plays(spark, data_dir))
+    return audits.revisions(read_play_log(spark, data_dir))
 
 
 def play_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +34,9 @@ def text_score_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_game_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct games, teams and shooters per month and overall."""
-    return audits.distinct_counts(read_plays(spark, data_dir))
+    return audits.distinct_counts(read_play_log(spark, data_dir))
 
 
 def approx_heavy_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that flood the log through endless pulls: those with 1.5% of its rows or more."""
-    return audits.heavy_games(read_plays(spark, data_dir))
+    return audits.heavy_games(read_play_log(spark, data_dir))

@@ -1,14 +1,21 @@
 """Which games are scheduled, and which are still missing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date, timedelta
+from functools import reduce
 
-from courtflow.jobs.backlog import write_backlog, write_snapshot
-from courtflow.operators import possessions, schedule
-from courtflow.plans.possession_view import possessions_all, read_possessions
-from courtflow.season import SEASON, SEASON_SCAN, ScanRange
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from courtflow.jobs.backlog import backfill_snapshots, write_backlog, write_snapshot
+from courtflow.jobs.reports import store_reports
+from courtflow.operators import schedule
+from courtflow.plans.inputs import read_game_states, read_plays
+from courtflow.season import REPORTED_RUNS, SEASON, SEASON_SCAN, ScanRange
+from courtflow.sources import paths
 from courtflow.sources.id_lists import read_list_lines
-from courtflow.sources.scratch import new_folder
-from courtflow.sources.tables import read_plays, read_table, table_path
+from courtflow.sources.scratch import materialize, new_folder
+from courtflow.sources.tables import read_play_log, read_table, table_path
 
 
 def master_game_ids(spark: SparkSession, data_dir: str, scan: ScanRange = SEASON_SCAN) -> DataFrame:
@@ -18,7 +25,7 @@ def master_game_ids(spark: SparkSession, data_dir: str, scan: ScanRange = SEASON
 
 def completed_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that need no further pull: valid, and with a possession that ends at the buzzer."""
-    return possessions.completed_games(read_possessions(spark, data_dir))
+    return read_game_states(spark, data_dir).where("completed").select("game_id")
 
 
 def landed_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +52,7 @@ def unlanded_games(
 def daily_load_coverage(spark: SparkSession, data_dir: str, scan: ScanRange = SEASON_SCAN) -> DataFrame:
     """Scheduled, stored, completed and missing games for every scanned day."""
     scoreboards = read_table(spark, data_dir, "scoreboards")
-    states = possessions.game_states(possessions_all(spark, data_dir))
+    states = read_game_states(spark, data_dir)
     return schedule.load_coverage(scoreboards, read_plays(spark, data_dir), states, scan)
 
 
@@ -54,7 +61,7 @@ def backlog_reasons(spark: SparkSession, data_dir: str, scan: ScanRange = SEASON
     return schedule.explain_backlog(
         read_table(spark, data_dir, "scoreboards"),
         read_plays(spark, data_dir),
-        possessions.game_states(possessions_all(spark, data_dir)),
+        read_game_states(spark, data_dir),
         read_table(spark, data_dir, "landing_files"),
         scan,
     )
@@ -78,3 +85,41 @@ def team_season_games(spark: SparkSession, data_dir: str, season: str = SEASON)
     """The game ids of every listed team in one season."""
     teams = read_table(spark, data_dir, "teams")
     return schedule.season_games(teams, read_table(spark, data_dir, "team_schedules"), season)
+
+
+def backlog_history(
+    spark: SparkSession,
+    data_dir: str,
+    scan: ScanRange = SEASON_SCAN,
+    first_run: date | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """When each game entered and left the backlog; every run date's snapshot is written to ``folder``."""
+    scoreboards, plays = read_table(spark, data_dir, "scoreboards"), read_play_log(spark, data_dir)
+    first_run = first_run or scan.start + timedelta(days=1)
+    return backfill_snapshots(scoreboards, plays, first_run, scan, folder or new_folder(spark, "lists"))
+
+
+def season_load_report(
+    spark: SparkSession, data_dir: str, runs: Sequence[tuple[str, ScanRange]] = REPORTED_RUNS, folder: str | None = None
+) -> DataFrame:
+    """What each team's schedule still lacks for each season and its dates; load reports are stored in ``folder``."""
+    folder = folder or new_folder(spark, "load-reports")
+    scoreboards, files, teams, team_schedules = (
+        read_table(spark, data_dir, name) for name in ("scoreboards", "landing_files", "teams", "team_schedules")
+    )
+    states = materialize(read_game_states(spark, data_dir))
+    pulls = materialize(read_plays(spark, data_dir).select("game_id", "pulled_at").distinct())
+
+    def report(season: str, scan: ScanRange) -> DataFrame:
+        stored = store_reports(
+            paths.join(folder, season, f"{scan.start}_{scan.run_date}"),
+            master_game_ids=schedule.scheduled_games(scoreboards, scan),
+            daily_load_coverage=schedule.load_coverage(scoreboards, pulls, states, scan),
+            backlog_reasons=schedule.explain_backlog(scoreboards, pulls, states, files, scan),
+        )
+        team_games = schedule.season_games(teams, team_schedules, season)
+        lines = schedule.team_backlogs(teams, team_games, stored["master_game_ids"], stored["backlog_reasons"])
+        return lines.select(F.lit(season).alias("season"), F.lit(scan.run_date).alias("run_date"), "*")
+
+    return reduce(DataFrame.unionByName, (report(*run) for run in runs))

@@ -25,6 +25,8 @@ SUBJECTS = {
         backlog.id_list_changes,
         backlog.schedule_reconciliation,
         backlog.team_season_games,
+        backlog.backlog_history,
+        backlog.season_load_report,
     ),
     "loading": (
         loading.pull_listed_games,
@@ -34,6 +36,8 @@ SUBJECTS = {
         loading.merge_landed_games,
         loading.refresh_possessions,
         loading.daily_refresh,
+        loading.daily_reports,
+        loading.shared_play_table,
     ),
     "possession view": (
         possession_view.play_events,
@@ -96,6 +100,7 @@ SUBJECTS = {
         teams.schedule_components,
         teams.player_rebounds,
         teams.player_shooting,
+        teams.player_box_scores,
         teams.assist_pairs,
     ),
     "outcomes": (
@@ -118,6 +123,7 @@ SUBJECTS = {
         models.elapsed_time_model,
         models.win_probability_model,
         models.game_margin_forecast,
+        models.game_score_odds,
     ),
     "streams": (
         streams.stream_landed_files,

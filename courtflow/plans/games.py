@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtflow.algorithms.distributions import histogram, kernel_density
 from courtflow.operators import games, scoring
-from courtflow.plans.possession_view import read_parsed
-from courtflow.sources.tables import read_plays
+from courtflow.plans.inputs import read_parsed, read_plays
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:

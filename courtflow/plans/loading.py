@@ -4,17 +4,23 @@ Each of these writes under ``folder``. Without one it takes a new place in the s
 folder; given the same one again, it carries on from what is there.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtflow.jobs import load
 from courtflow.jobs.daily import run_day
 from courtflow.jobs.pull import pull_games
+from courtflow.jobs.reports import publish_reports, team_digest
 from courtflow.jobs.warehouse import Warehouse
 from courtflow.schemas import PLAYS
 from courtflow.season import SEASON_SCAN, ScanRange
 from courtflow.sources.landing import VERDICT_COLUMNS
 from courtflow.sources.scratch import new_folder
-from courtflow.sources.tables import read_plays, read_table, table_path
+from courtflow.sources.tables import read_play_log, read_table, table_path
+
+FIRST_IMPORT_BEFORE = datetime(2024, 2, 1, tzinfo=UTC)
 
 
 def pull_listed_games(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -39,19 +45,19 @@ def load_landed_files(spark: SparkSession, data_dir: str, folder: str | None = N
 def current_plays(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Compact the play log to each game's latest pull, and store that in place of the earlier plays."""
     warehouse = Warehouse(spark, folder)
-    warehouse.import_log(read_plays(spark, data_dir))
+    warehouse.rebuild_from(read_play_log(spark, data_dir))
     return warehouse.plays.read().select(*PLAYS.names)
 
 
 def merge_landed_games(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the landed games into the stored plays, and report what became of every game."""
-    warehouse = Warehouse(spark, folder).seeded_from(read_plays(spark, data_dir))
+    warehouse = Warehouse(spark, folder).import_log(table_path(data_dir, "plays"))
     return load.merge_report(load.merge_files(read_table(spark, data_dir, "landing_files"), warehouse), warehouse)
 
 
 def refresh_possessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the landed games, and rebuild the stored possessions of only those that changed."""
-    warehouse = Warehouse(spark, folder).seeded_from(read_plays(spark, data_dir))
+    warehouse = Warehouse(spark, folder).import_log(table_path(data_dir, "plays"))
     return load.merge_and_refresh(read_table(spark, data_dir, "landing_files"), warehouse)
 
 
@@ -59,6 +65,35 @@ def daily_refresh(
     spark: SparkSession, data_dir: str, scan: ScanRange = SEASON_SCAN, folder: str | None = None
 ) -> DataFrame:
     """The whole daily run, from backlog to possessions, with the outcome for each backlog game."""
-    warehouse = Warehouse(spark, folder).seeded_from(read_plays(spark, data_dir))
-    scoreboards, feed = read_table(spark, data_dir, "scoreboards"), read_table(spark, data_dir, "feed_plays")
-    return run_day(scoreboards, feed, warehouse, scan)
+    return run_day_in(Warehouse(spark, folder), data_dir, scan).drop("error")
+
+
+def daily_reports(
+    spark: SparkSession, data_dir: str, scan: ScanRange = SEASON_SCAN, folder: str | None = None
+) -> DataFrame:
+    """The daily run, then the standing reports from its tables, summed up in one line per team."""
+    warehouse = Warehouse(spark, folder)
+    pulled = run_day_in(warehouse, data_dir, scan).where(F.col("error").isNull())
+    return team_digest(publish_reports(warehouse), warehouse.possessions.lookup(pulled))
+
+
+def shared_play_table(
+    spark: SparkSession,
+    data_dir: str,
+    scan: ScanRange = SEASON_SCAN,
+    first_import_before: datetime = FIRST_IMPORT_BEFORE,
+    folder: str | None = None,
+) -> DataFrame:
+    """Fill one play table by an import, a merge, a daily run and another import, and describe its games."""
+    warehouse, log = Warehouse(spark, folder), read_play_log(spark, data_dir)
+    warehouse.import_plays(log.where(F.col("pulled_at") < first_import_before))
+    load.merge_files(read_table(spark, data_dir, "landing_files"), warehouse)
+    run_day_in(warehouse, data_dir, scan)
+    games = warehouse.import_plays(log).read_games().withColumnRenamed("rows", "possession_rows")
+    return games.select("game_id", "source", "play_count", "home_score", "away_score", "possession_rows", "completed")
+
+
+def run_day_in(warehouse: Warehouse, data_dir: str, scan: ScanRange) -> DataFrame:
+    """Take in what the data folder's play log has gained, and run the day on its schedule and feed."""
+    scoreboards, feed = (read_table(warehouse.spark, data_dir, name) for name in ("scoreboards", "feed_plays"))
+    return run_day(scoreboards, feed, warehouse.import_log(table_path(data_dir, "plays")), scan)

@@ -4,14 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtflow.models import chain, elo, next_event, ratings, styles, win_probability
+from courtflow.models import chain, elo, next_event, ratings, score_odds, styles, win_probability
 from courtflow.operators.outcomes import label_events
 from courtflow.plans.games import final_scores
+from courtflow.plans.inputs import read_plays, read_possessions
 from courtflow.plans.outcomes import outcome_events
-from courtflow.plans.possession_view import read_possessions
 from courtflow.plans.teams import team_game_stats
 from courtflow.season import HOLDOUT_START
-from courtflow.sources.tables import read_plays
 
 
 def adjusted_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +61,8 @@ def win_probability_model(spark: SparkSession, data_dir: str, holdout_start: dat
 def game_margin_forecast(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """The predicted home margin of each held-out game, beside the true one and the betting line."""
     return ratings.forecast_margins(final_scores(spark, data_dir), holdout_start)
+
+
+def game_score_odds(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
+    """Each held-out game's expected score, and its chances of a home win, a cover and going over the line."""
+    return score_odds.predict_scores(final_scores(spark, data_dir), read_possessions(spark, data_dir), holdout_start)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtflow.algorithms.distributions import kernel_density
 from courtflow.operators import outcomes, shot_clock
-from courtflow.sources.tables import read_plays
+from courtflow.plans.inputs import read_plays
 
 
 def outcome_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.operators import plays, segments
-from courtflow.sources.tables import read_plays
+from courtflow.plans.inputs import read_plays
 
 
 def play_listing(spark: SparkSession, data_dir: str) -> DataFrame:

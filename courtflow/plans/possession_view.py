@@ -4,20 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtflow.operators import possessions as stages
 from courtflow.operators import scoring
+from courtflow.plans.inputs import read_parsed, read_possessions
 from courtflow.schemas import POSSESSIONS
 from courtflow.sources.keyed_table import KeyedTable
 from courtflow.sources.scratch import new_folder
-from courtflow.sources.tables import read_plays
-
-
-def read_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current plays of the data folder, with their texts read."""
-    return scoring.parse_log(read_plays(spark, data_dir))
-
-
-def read_possessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The possession view as a plan, for queries that go on from it in the same stage."""
-    return stages.build_possessions(read_plays(spark, data_dir))
 
 
 def play_events(spark: SparkSession, data_dir: str) -> DataFrame:

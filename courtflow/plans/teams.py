@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtflow.operators import players, situations, teams
 from courtflow.plans.games import final_scores
-from courtflow.plans.possession_view import read_possessions
-from courtflow.sources.tables import read_plays
+from courtflow.plans.inputs import read_plays, read_possessions
 
 
 def team_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +82,11 @@ def player_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.shooting_lines(read_plays(spark, data_dir))
 
 
+def player_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's box score in every game, from the texts alone."""
+    return players.box_scores(read_plays(spark, data_dir))
+
+
 def assist_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most productive passer and scorer pairs of every team."""
     return players.best_assist_pairs(read_plays(spark, data_dir))

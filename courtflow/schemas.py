@@ -59,9 +59,24 @@ REQUIRED_PLAY_COLUMNS = (*GAME_HEADER, "play_id", "half", "secs_remaining", "sec
 # The append-only play log: every pull of every game, possibly loaded more than once.
 PLAYS = _struct(*FEED_PLAYS, pulled_at=TimestampType())
 
-# Plays with the file that they came from; null for plays imported from the log.
+# Plays with the file that they came from.
 LANDED_PLAYS = _struct(*PLAYS, file_name=StringType())
 
+# Each game's standing copy, which came from the ``log`` (and has no file), a landed ``file`` or the ``feed``.
+STORED_PLAYS = _struct(*LANDED_PLAYS, source=StringType())
+FROM_LOG, FROM_FILE, FROM_FEED = "log", "file", "feed"
+
+# One row for each stored game: what its copy is, and what its possessions add up to.
+GAME_COPIES = _struct(
+    *(STORED_PLAYS[name] for name in ("game_id", "source", "file_name", "pulled_at")),
+    play_count=LongType(),
+    home_score=DoubleType(),
+    away_score=DoubleType(),
+)
+GAME_STATES = _struct(
+    game_id=LongType(), rows=LongType(), points=DoubleType(), invalid=BooleanType(), completed=BooleanType()
+)
+
 POSSESSIONS = _struct(
     *(FEED_PLAYS[name] for name in GAME_HEADER),
     possession_id=LongType(),

@@ -1,6 +1,6 @@
 """The season's calendar: defaults for every job that takes dates."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 SEASON = "2023-24"
@@ -18,10 +18,10 @@ REGULATION_SECONDS = 2400
 
 @dataclass(frozen=True)
 class ScanRange:
-    """The days whose schedule a run looks at: from ``start`` up to, not including, ``run_date``."""
+    """The days whose schedule a run looks at: from ``start`` up to, not including, ``run_date`` or today."""
 
     start: date
-    run_date: date
+    run_date: date = field(default_factory=date.today)
 
     @property
     def last_day(self) -> date:
@@ -33,3 +33,10 @@ class ScanRange:
 
 
 SEASON_SCAN = ScanRange(SEASON_START, RUN_DATE)
+
+# The seasons and dates of the load report: last season's, an earlier day of this one, and the run date.
+REPORTED_RUNS = (
+    ("2022-23", ScanRange(date(2022, 10, 1), date(2023, 3, 3))),
+    (SEASON, ScanRange(SEASON_START, date(2024, 3, 3))),
+    (SEASON, SEASON_SCAN),
+)

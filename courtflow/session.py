@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for. Results do not depend on them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -35,3 +38,15 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     """A session on ``local_cores`` of this machine or, without them, wherever ``spark-submit`` points."""
     local = local_settings(local_cores) if local_cores else {}
     return SparkSession.builder.appName("courtflow").config(map=SETTINGS | local | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Tune the session for the jobs that the enclosed code runs."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)

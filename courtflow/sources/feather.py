@@ -3,11 +3,14 @@
 The module imports nothing else of this package and is shipped by value, so executors need no copy.
 """
 
+import os
 import sys
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,11 @@ INCOMING = "_incoming"
 # What Arrow raises on bytes that are not a sound IPC file.
 _DECODE_ERRORS = (pa.ArrowException, OSError, UnicodeDecodeError)
 
+# Seconds to wait before each attempt to write a file.
+_WRITE_PAUSES = (0, 0.1, 1)
+_NAMES_PER_BATCH = 10_000
+_PLAYS_PER_BATCH = 20_000
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -32,45 +40,75 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def list_files(folder: str, _: Batches) -> Batches:
+    """``file_name`` and ``millis`` of modification of every file in the folder, empty and hidden ones too."""
+    files = _entries(*locate(folder))
+    while some := list(islice(files, _NAMES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist([{"file_name": file.base_name, "millis": _millis(file)} for file in some])
+
+
 def write_game(file_system: fs.FileSystem, root: str, play_schema: pa.Schema, plays: pa.Table) -> pa.Table:
-    """Land one game under its ``file_name`` and report on it. A failure is reported, not raised."""
+    """Land one game under its ``file_name`` and report on it. A lasting failure is reported, not raised."""
     plays = plays.take(np.argsort(plays["play_id"].to_numpy()))
-    unfinished = f"{root}/{INCOMING}/{uuid.uuid4().hex}"
-    error = None
-    try:
-        with (
-            file_system.open_output_stream(unfinished) as sink,
-            pa.ipc.new_file(sink, play_schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer,
-        ):
-            writer.write_table(plays.select(play_schema.names).cast(play_schema))
-        file_system.move(unfinished, f"{root}/{plays['file_name'][0]}")
-    except OSError as failure:
-        error = str(failure)
-        with suppress(OSError):
-            file_system.delete_file(unfinished)
+    millis = error = None
+    for pause in _WRITE_PAUSES:
+        time.sleep(pause)
+        try:
+            millis = _write_file(file_system, root, plays["file_name"][0], plays.select(play_schema.names).cast(play_schema))
+            break
+        except OSError as failure:
+            error = str(failure)
     last_play = plays.select(["game_id", "play_id", "file_name"]).slice(len(plays) - 1)
-    report = last_play.append_column("play_count", pa.array([len(plays)], pa.int64()))
-    return report.append_column("error", pa.array([error], pa.string()))
+    return (
+        last_play.append_column("play_count", pa.array([len(plays)], pa.int64()))
+        .append_column("millis", pa.array([millis], pa.int64()))
+        .append_column("error", pa.array([error if millis is None else None], pa.string()))
+    )
 
 
 def inspect(play_schema: pa.Schema, required: Sequence[str], report_schema: pa.Schema, files: Batches) -> Batches:
-    """One verdict per file."""
+    """One verdict per file and, if the report has columns for them, a row for each play of an accepted file."""
     for batch in files:
-        verdicts = [file | _verdict(content, play_schema, required) for file, content in _contents(batch)]
-        yield pa.RecordBatch.from_pylist(verdicts, report_schema)
+        verdicts, held = [], []
+        for file, content in _contents(batch):
+            verdict, plays = _judge(content, play_schema, required)
+            verdicts.append(file | verdict)
+            if plays is not None and "play_id" in report_schema.names:
+                held.append(_distinct_plays(plays, play_schema, report_schema, file))
+            if sum(map(len, held)) >= _PLAYS_PER_BATCH:
+                yield from pa.concat_tables(held).combine_chunks().to_batches()
+                held = []
+        yield from pa.concat_tables([*held, pa.Table.from_pylist(verdicts, report_schema)]).combine_chunks().to_batches()
 
 
-def decode(landed_schema: pa.Schema, files: Batches) -> Batches:
-    """The plays of each accepted file's ``game_ids``, repeats once, under the play schema."""
-    for batch in files:
-        for file, content in _contents(batch):
-            plays = _open(content)
-            order, repeats = _key_order(plays)
-            once = order[~repeats]
-            plays = plays.take(once[np.isin(plays["game_id"].to_numpy()[once], file["game_ids"])])
-            origin = {"pulled_at": file["modified_at"], "file_name": file["file_name"]}
-            columns = [_column(plays, field, origin) for field in landed_schema]
-            yield from pa.table(columns, schema=landed_schema).to_batches()
+def _entries(file_system: fs.FileSystem, root: str) -> Iterator[fs.FileInfo]:
+    """Arrow lists a folder all at once, so a mounted one is walked entry by entry instead."""
+    if isinstance(file_system, fs.LocalFileSystem):
+        entries = (file_system.get_file_info(entry.path) for entry in os.scandir(root))
+    else:
+        entries = file_system.get_file_info(fs.FileSelector(root))
+    return (entry for entry in entries if entry.is_file)
+
+
+def _millis(file: fs.FileInfo) -> int:
+    return file.mtime_ns // 1_000_000
+
+
+def _write_file(file_system: fs.FileSystem, root: str, name: str, plays: pa.Table) -> int:
+    """Write a file whole or not at all, and return its time of modification."""
+    unfinished = f"{root}/{INCOMING}/{uuid.uuid4().hex}"
+    try:
+        with (
+            file_system.open_output_stream(unfinished) as sink,
+            pa.ipc.new_file(sink, plays.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer,
+        ):
+            writer.write_table(plays)
+        file_system.move(unfinished, f"{root}/{name}")
+    except OSError:
+        with suppress(OSError):
+            file_system.delete_file(unfinished)
+        raise
+    return _millis(file_system.get_file_info(f"{root}/{name}"))
 
 
 def _contents(files: pa.RecordBatch) -> Iterator[tuple[dict, bytes]]:
@@ -85,27 +123,33 @@ def _contents(files: pa.RecordBatch) -> Iterator[tuple[dict, bytes]]:
         yield file, content or b""
 
 
-def _column(plays: pa.Table, field: pa.Field, origin: dict) -> pa.Array | pa.ChunkedArray:
-    if field.name in origin:
-        return pa.repeat(pa.scalar(origin[field.name], field.type), len(plays))
-    place = plays.schema.get_field_index(field.name)
-    return plays.column(place) if place >= 0 else pa.nulls(len(plays), field.type)
+def _distinct_plays(plays: pa.Table, play_schema: pa.Schema, report_schema: pa.Schema, file: dict) -> pa.Table:
+    """An accepted file's plays, repeats once, as rows of the report."""
+    order, repeats = _key_order(plays)
+    plays = plays.select([name for name in play_schema.names if name in plays.schema.names]).take(order[~repeats])
+    known = dict(zip(plays.column_names, plays.columns))
+    columns = [
+        known[field.name] if field.name in known else pa.repeat(pa.scalar(file.get(field.name), field.type), len(plays))
+        for field in report_schema
+    ]
+    return pa.table(columns, schema=report_schema)
 
 
 def _open(content: bytes) -> pa.Table:
     return pa.ipc.open_file(content, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
-def _verdict(content: bytes, play_schema: pa.Schema, required: Sequence[str]) -> dict:
+def _judge(content: bytes, play_schema: pa.Schema, required: Sequence[str]) -> tuple[dict, pa.Table | None]:
+    """A file's verdict, and its rows if it is accepted."""
     try:
         plays = _open(content)
         plays.validate(full=True)
         names = plays.schema.names
     except _DECODE_ERRORS as failure:
-        return {"status": "unreadable", "error": f"not a readable Arrow IPC file: {failure}"}
+        return {"status": "unreadable", "error": f"not a readable Arrow IPC file: {failure}"}, None
     status, error = _first_flaw(plays, play_schema, required)
     known = set(play_schema.names)
-    return {
+    verdict = {
         "status": status,
         "error": error,
         "row_count": len(plays),
@@ -113,6 +157,7 @@ def _verdict(content: bytes, play_schema: pa.Schema, required: Sequence[str]) ->
         "extra_columns": sum(name not in known for name in names),
         "game_ids": np.unique(plays["game_id"].to_numpy()) if status == "ok" else None,
     }
+    return verdict, plays if status == "ok" else None
 
 
 def _first_flaw(plays: pa.Table, play_schema: pa.Schema, required: Sequence[str]) -> tuple[str, str | None]:

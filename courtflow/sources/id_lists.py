@@ -1,5 +1,7 @@
 """Game id lists: headerless one-column CSVs that tell the pull what to fetch."""
 
+import uuid
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,23 @@ def write_id_list(games: DataFrame, folder: str, name: str) -> None:
     games.select("game_id").write.mode("overwrite").csv(paths.join(folder, name), header=False)
 
 
+def write_id_lists(games: DataFrame, folder: str, names: Iterable[str]) -> None:
+    """Write many lists in one pass, each of the ``game_id`` values of the rows with its ``name``.
+
+    A name without rows gets no new list, but an earlier list of that name is emptied.
+    """
+    spark, staging = games.sparkSession, paths.join(folder, f"unfinished-{uuid.uuid4().hex}")
+    games.select("game_id", "name").hint("rebalance", "name").write.partitionBy("name").csv(staging, header=False)
+    earlier, written = set(paths.names_in(spark, folder)), set(paths.names_in(spark, staging))
+    for name in names:
+        parts = [paths.join(staging, part) for part in written & {f"name={name}"}]
+        if name in earlier:
+            write_id_list(spark.read.schema("game_id bigint").csv(parts), folder, name)
+        elif parts:
+            paths.move(spark, parts[0], paths.join(folder, name))
+    paths.remove_own(spark, staging)
+
+
 def read_id_list(spark: SparkSession, lists: str, name: str) -> DataFrame:
     """The distinct ids of one list. Lists are edited by hand, so other lines are skipped."""
     lines = read_list_lines(spark, lists, name)

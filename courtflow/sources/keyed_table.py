@@ -6,11 +6,10 @@ there. So a write costs only the rows that changed, and a stop at any moment lea
 untouched or wholly replaced. A table takes one writer at a time.
 """
 
-import operator
 import re
 import uuid
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,15 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from courtflow.sources import paths
-from courtflow.sources.scratch import materialize_measured
 
 # A folder is named by its version, by whether it holds the whole table or a change, and by a token of the attempt.
 _FULL, _CHANGE = "full", "change"
 _FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_CHANGE})-\w+")
 
-# A lookup of ids that span more than this is narrowed to about 2^6 ranges within the span.
-_NARROW_SPAN = 2**16
-_RANGE_BITS = 6
+# A lookup tells the scan at most this many ranges, each within a block of 2^10 ids.
+_LOOKUP_RANGES = 256
+_BLOCK_BITS = 10
 
 
 class _Folder(NamedTuple):
@@ -45,9 +43,6 @@ class Changes(NamedTuple):
 class KeyedTable:
     """The table at ``path``. It reads as empty until its first write."""
 
-    # Up to this size, reading the whole table is quicker than working out which parts to skip.
-    large_above_bytes = 64 * 2**20
-
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, key: tuple[str, ...] = ("game_id",)
     ):
@@ -55,6 +50,9 @@ class KeyedTable:
         self.path = str(path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        self._held_listing: set[_Folder] | None = None
+        self._finished: set[_Folder] = set()
+        self._written: set[_Folder] = set()
 
     @property
     def version(self) -> int:
@@ -72,30 +70,26 @@ class KeyedTable:
         """
         live = self._live_folders(as_of)
         full = [folder.path for folder in live if folder.kind == _FULL]
-        changed = self._resolve([folder for folder in live if folder.kind == _CHANGE])
         if not full:
-            return per_key(changed.rows)
+            return per_key(self._resolve(live).rows)
         base = per_key(self.spark.read.schema(self.schema).parquet(*full))
         if len(live) == 1:
             return base
+        changed = self._resolve(live[1:])
         return base.join(changed.keys, self.key, "left_anti").unionByName(per_key(changed.rows))
 
     def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The stored rows of the given keys."""
-        rows, live, leading = self.read(as_of), self._live_folders(as_of), self.key[0]
-        if not live:
+        """The stored rows of the given keys. Where rows are clustered by id, the scan skips those far from them."""
+        rows, leading = self.read(as_of), self.key[0]
+        if not self._live_folders(as_of):
             return rows
-        wanted = keys.select(*self.key).distinct()
-        is_large = sum(paths.size(self.spark, folder.path) for folder in live) > self.large_above_bytes
-        if is_large and isinstance(self.schema[leading].dataType, IntegralType):
-            # Stored keys have a true size, so few are broadcast; their ranges let the scan skip distant ids.
-            wanted, span = materialize_measured(wanted, low=F.min(leading), high=F.max(leading))
-            rows = rows.where(_covering_ranges(wanted, leading, **span))
-        return rows.join(wanted, self.key, "left_semi")
+        if isinstance(self.schema[leading].dataType, IntegralType):
+            rows = rows.where(_covering_ranges(keys, leading))
+        return rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
 
     def changes_since(self, version: int) -> Changes | None:
-        """What changed after that version; ``None`` if the table was overwritten since."""
-        later = [folder for folder in self._folders() if folder.version > version]
+        """What changed after that version; ``None`` if the table was overwritten since, or changes have expired."""
+        later = [folder for folder in self._folders(back_to=version) if folder.version > version]
         changes = [folder for folder in later if folder.kind == _CHANGE]
         all_known = {folder.version for folder in later} == {folder.version for folder in changes}
         return self._resolve(changes) if all_known else None
@@ -124,9 +118,26 @@ class KeyedTable:
             self._write(clustered, self.version, _FULL)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that :meth:`read` no longer needs. Removing them is left to the table's owner."""
+        """Folders that :meth:`read` no longer needs."""
         live = self._live_folders()
-        return [folder.path for folder in self._folders() if folder not in live]
+        return [folder.path for folder in self._folders(back_to=0) if folder not in live]
+
+    def expire(self) -> None:
+        """Remove the superseded folders that this object wrote. Those of other runs are left to the owner."""
+        # The newest first: once the last change of a series is gone, nobody relies on the others.
+        for folder in sorted(self._written.difference(self._live_folders()), reverse=True):
+            paths.remove_own(self.spark, folder.path)
+            for known in (self._written, self._finished, self._held_listing or set()):
+                known.discard(folder)
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """Spare the enclosed code, which is the table's one writer, any further listing of the folder."""
+        self._held_listing = self._listing()
+        try:
+            yield
+        finally:
+            self._held_listing = None
 
     def _version_to_write(self, wanted: int | None) -> int | None:
         last = self.version
@@ -135,19 +146,32 @@ class KeyedTable:
         return wanted if wanted > last else None
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = paths.join(self.path, f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-
-    def _folders(self) -> list[_Folder]:
-        names = (_FOLDER_NAME.fullmatch(name) for name in paths.finished_writes(self.spark, self.path))
-        folders = [_Folder(int(name[1]), name[2], paths.join(self.path, name[0])) for name in names if name]
-        return sorted(folders, key=lambda folder: (folder.version, folder.kind == _FULL))
+        folder = _Folder(version, kind, paths.join(self.path, f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"))
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder.path)
+        for known in (self._written, self._finished, self._held_listing):
+            if known is not None:
+                known.add(folder)
+
+    def _listing(self) -> set[_Folder]:
+        if self._held_listing is not None:
+            return self._held_listing
+        names = map(_FOLDER_NAME.fullmatch, paths.names_in(self.spark, self.path))
+        return {_Folder(int(name[1]), name[2], paths.join(self.path, name[0])) for name in names if name}
+
+    def _folders(self, back_to: int | None = None) -> list[_Folder]:
+        """The finished folders, from the last full one, or the last up to a version. Each is checked only once."""
+        newest_first = []
+        for folder in sorted(self._listing(), reverse=True):
+            if folder in self._finished or paths.exists(self.spark, paths.join(folder.path, paths.SUCCESS_MARKER)):
+                self._finished.add(folder)
+                newest_first.append(folder)
+                if folder.kind == _FULL and (back_to is None or folder.version <= back_to):
+                    break
+        return newest_first[::-1]
 
     def _live_folders(self, as_of: int | None = None) -> list[_Folder]:
         """The last full folder and the changes after it."""
-        folders = [folder for folder in self._folders() if as_of is None or folder.version <= as_of]
-        start = max((place for place, folder in enumerate(folders) if folder.kind == _FULL), default=0)
-        return folders[start:]
+        return [folder for folder in self._folders(as_of) if as_of is None or folder.version <= as_of]
 
     def _resolve(self, changes: list[_Folder]) -> Changes:
         """The net effect of some change folders: for each key, what the newest of them says."""
@@ -163,12 +187,13 @@ class KeyedTable:
         return Changes(newest.select(*self.key), rows.select(*self.schema.names))
 
 
-def _covering_ranges(ids: DataFrame, name: str, low: int | None, high: int | None) -> Column:
-    """A few ranges that hold all the ids, as a filter that Parquet statistics can answer."""
-    if low is None:
-        return F.lit(False)
-    ranges = [(low, high)]
-    if high - low > _NARROW_SPAN:
-        block = F.shiftright(name, (high - low).bit_length() - _RANGE_BITS)
-        ranges = [row[1:] for row in ids.groupBy(block).agg(F.min(name), F.max(name)).collect()]
-    return reduce(operator.or_, (F.col(name).between(first, last) for first, last in ranges))
+def _covering_ranges(ids: DataFrame, name: str) -> Column:
+    """Ranges that hold all the ids, as a filter that Parquet statistics can answer.
+
+    Recent games are touched most, so the highest ids get the tight ranges and the last range takes the rest.
+    """
+    blocks = ids.groupBy(F.shiftright(name, _BLOCK_BITS)).agg(F.min(name).alias("low"), F.max(name).alias("high"))
+    highest = blocks.dropna().orderBy(F.desc("low")).limit(_LOOKUP_RANGES).collect()
+    ranges = [f"{name} >= {block.low} AND {name} <= {block.high}" for block in highest[: _LOOKUP_RANGES - 1]]
+    rest = [f"{name} <= {block.high}" for block in highest[_LOOKUP_RANGES - 1 :]]
+    return F.expr(" OR ".join([*ranges, *rest, "false"]))

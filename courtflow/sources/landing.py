@@ -7,8 +7,6 @@ holds it. Packing is the form for volumes at which listing a folder becomes the
 
 from functools import partial
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,19 +15,24 @@ from pyspark.sql.types import StructType
 from courtflow.functions.ids import landed_file_name
 from courtflow.schemas import FEED_PLAYS, LANDED_PLAYS, LANDING_FILES, REQUIRED_PLAY_COLUMNS
 from courtflow.sources import feather, paths
-from courtflow.sources.tables import is_table_path
+from courtflow.sources.scratch import materialize_measured, short_lived_tables
+from courtflow.sources.tables import is_table_path, paced_reader
 
 VERDICT_COLUMNS = ("file_name", "status", "row_count", "missing_columns", "extra_columns", "error")
 
+# A subfolder of a landing folder, with a record of the name and time of every file that has arrived.
+ARRIVALS = "arrivals"
+
+_ARRIVAL = "file_name string, modified_at timestamp"
 _VERDICTS = (
     "file_name string, modified_at timestamp, status string, row_count bigint, "
     "missing_columns int, extra_columns int, error string, game_ids array<bigint>"
 )
-_WRITE_REPORT = "game_id bigint, play_id int, file_name string, play_count bigint, error string"
+_WRITE_REPORT = "game_id bigint, play_id int, file_name string, play_count bigint, millis bigint, error string"
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Every landed file, ready for :func:`inspect_files` and :func:`decode_copies`."""
+    """Every landed file, ready for :func:`inspect_files`."""
     if is_table_path(path):
         return spark.read.schema(LANDING_FILES).parquet(path)
     return in_folder(_list_folder(spark, path), path)
@@ -42,51 +45,55 @@ def in_folder(files: DataFrame, folder: str) -> DataFrame:
 
 
 def _list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Listed directly, because Spark's file sources pass over empty and hidden files, which count here."""
-    file_system, root = feather.locate(paths.qualified(spark, folder))
-    files = [entry for entry in file_system.get_file_info(fs.FileSelector(root)) if entry.is_file]
-    # Milliseconds, as a file stream sees them, so that a file has one time however it is read.
-    millis = pa.array([entry.mtime_ns // 1_000_000 for entry in files], pa.int64())
-    names = pa.array([entry.base_name for entry in files], pa.string())
-    listing = spark.createDataFrame(pa.table({"file_name": names, "millis": millis}))
+    """Listed by a task, because Spark's file sources hold all names and pass over empty and hidden files."""
+    listing = spark.range(1, numPartitions=1).mapInArrow(
+        partial(feather.list_files, paths.qualified(spark, folder)), "file_name string, millis bigint"
+    )
     return listing.select("file_name", F.timestamp_millis("millis").alias("modified_at"))
 
 
+def record_arrivals(files: DataFrame, folder: str) -> None:
+    """Tell the folder's watchers of files that have landed in it."""
+    files.select("file_name", "modified_at").write.mode("append").parquet(paths.join(folder, ARRIVALS))
+
+
+def record_unannounced_files(spark: SparkSession, folder: str) -> None:
+    """Record the files that something other than a pull has put or rewritten in the folder."""
+    files, records = _list_folder(spark, folder), paths.join(folder, ARRIVALS)
+    if not paths.exists(spark, records):
+        return record_arrivals(files, folder)
+    with short_lived_tables(spark):
+        unrecorded = files.join(spark.read.schema(_ARRIVAL).parquet(records), files.columns, "left_anti")
+        unrecorded, counted = materialize_measured(unrecorded, files=F.count("*"))
+        if counted["files"]:
+            record_arrivals(unrecorded, folder)
+
+
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of a folder as they appear. Spark takes each name once, and no empty or hidden file."""
-    reader = spark.readStream.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length bigint, content binary"
-    )
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder).select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+    """The files that are in a folder now, and those whose arrival is recorded later.
+
+    A file stream would take each name only once, but a game that is pulled again lands under the same name.
+    """
+    record_unannounced_files(spark, folder)
+    return in_folder(paced_reader(spark, files_per_batch).schema(_ARRIVAL).parquet(paths.join(folder, ARRIVALS)), folder)
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
+def inspect_files(files: DataFrame, with_plays: bool = False) -> DataFrame:
     """Validate each file against the play schema, and list the ``game_ids`` of those that pass.
 
     ``status`` is the first that applies of ``unreadable``, ``bad_schema``, ``no_rows``, ``bad_rows``
     and ``ok``. Unknown columns and missing optional ones are counted, but refuse no file.
+    ``with_plays`` adds the plays of the files that pass, as rows without a ``status``.
     """
-    schema = StructType.fromDDL(_VERDICTS)
-    inspect = partial(
-        feather.inspect, to_arrow_schema(FEED_PLAYS), REQUIRED_PLAY_COLUMNS, to_arrow_schema(schema)
-    )
+    schema = StructType([*StructType.fromDDL(_VERDICTS), *(FEED_PLAYS if with_plays else ())])
+    inspect = partial(feather.inspect, to_arrow_schema(FEED_PLAYS), REQUIRED_PLAY_COLUMNS, to_arrow_schema(schema))
     return _spread(files).mapInArrow(inspect, schema)
 
 
-def decode_copies(files: DataFrame, copies: DataFrame) -> DataFrame:
-    """The plays of the chosen ``copies`` (``game_id``, ``file_name``) of files that passed inspection.
-
-    Other files are not decoded, and plays are never shuffled: a copy lies whole in one file.
-    """
-    games_by_file = copies.groupBy("file_name").agg(F.collect_list("game_id").alias("game_ids"))
-    decode = partial(feather.decode, to_arrow_schema(LANDED_PLAYS))
-    return _spread(files.join(games_by_file, "file_name")).mapInArrow(decode, LANDED_PLAYS)
+def plays_of(inspected: DataFrame, copies: DataFrame) -> DataFrame:
+    """The plays of the chosen ``copies`` (``game_id``, ``file_name``) among those of :func:`inspect_files`."""
+    chosen = inspected.join(copies, ["game_id", "file_name"], "left_semi")
+    return chosen.withColumnRenamed("modified_at", "pulled_at").select(*LANDED_PLAYS.names)
 
 
 def _spread(files: DataFrame) -> DataFrame:
@@ -105,8 +112,10 @@ def land_games(plays: DataFrame, folder: str) -> DataFrame:
     file_system.create_dir(paths.join(root, feather.INCOMING))
     write_game = partial(feather.write_game, file_system, root, to_arrow_schema(FEED_PLAYS))
     return (
-        plays.withColumn("file_name", landed_file_name(F.col("game_id")))
+        plays.select(*FEED_PLAYS.names)
+        .withColumn("file_name", landed_file_name(F.col("game_id")))
         .groupBy("game_id")
         .applyInArrow(lambda game: write_game(game), _WRITE_REPORT)
-        .withColumnRenamed("play_id", "last_play_id")
+        .withColumns({"last_play_id": F.col("play_id"), "modified_at": F.timestamp_millis("millis")})
+        .drop("play_id", "millis")
     )

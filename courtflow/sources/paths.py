@@ -27,16 +27,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """Bytes of all files under the path."""
-    file_system, hadoop_path = resolve(spark, path)
-    return file_system.getContentSummary(hadoop_path).getLength()
-
-
-def finished_writes(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the subfolders that hold a complete Spark write."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries, from one listing; none if there is no such folder."""
     file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    children = (status.getPath() for status in file_system.listStatus(hadoop_path))
-    return [child.getName() for child in children if file_system.exists(child.suffix("/" + SUCCESS_MARKER))]
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    if not entries:
+        return []
+    # One string, "{path,path}", crosses from the JVM instead of one call for each entry.
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(entries)
+    return f",{listed[1:-1]}".split("," + join(entries[0].getParent().toString(), ""))[1:]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give something that this run wrote a name that is not taken."""
+    file_system, hadoop_path = resolve(spark, source)
+    if not file_system.rename(hadoop_path, resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made under a name of its own choosing."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.delete(hadoop_path, True)

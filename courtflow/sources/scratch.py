@@ -4,6 +4,8 @@ A written table cuts lineage and outlives any executor. It also has a true size,
 broadcasts it in a join only after seeing that it is small.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -18,14 +20,16 @@ _short_lived: ContextVar[list[str]] = ContextVar("short_lived_tables")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may do without it."""
+    """The folder named in ``spark.checkpoint.dir``. A local session without one gets its own until exit."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="courtflow-"))
+    own_folder = tempfile.mkdtemp(prefix="courtflow-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -55,7 +59,7 @@ class Iteration:
         observation = Observation()
         stored, path = _store(state.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
         if self._last_step:
-            _remove_own(state.sparkSession, self._last_step)
+            paths.remove_own(state.sparkSession, self._last_step)
         self._last_step = path
         return stored, observation.get
 
@@ -70,7 +74,7 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _short_lived.reset(outer)
         for path in written:
-            _remove_own(spark, path)
+            paths.remove_own(spark, path)
 
 
 def _store(rows: DataFrame) -> tuple[DataFrame, str]:
@@ -78,9 +82,3 @@ def _store(rows: DataFrame) -> tuple[DataFrame, str]:
     rows.write.parquet(path)
     _short_lived.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), path
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a table that :func:`_store` wrote in this run."""
-    file_system, hadoop_path = paths.resolve(spark, path)
-    file_system.delete(hadoop_path, True)

@@ -1,10 +1,13 @@
 """The source tables of a data folder. Each is ``<name>.parquet``, a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from courtflow.schemas import SOURCE_TABLES
 from courtflow.sources import paths
 
+BYTES_PER_BATCH = 64 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return paths.join(data_dir, f"{name}.parquet")
@@ -19,19 +22,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only play log, as stored."""
     return read_table(spark, data_dir, "plays")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def paced_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of bounded batches, so that a first run over a long history has points to restart from."""
+    if files_per_batch is None:
+        return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a source table as a stream of its files, present and future."""
     if not paths.exists(spark, table_path(data_dir, name)):
         raise FileNotFoundError(table_path(data_dir, name))
-    reader = spark.readStream.schema(SOURCE_TABLES[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = paced_reader(spark, files_per_batch).schema(SOURCE_TABLES[name])
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtflow.operators.possessions import all_possessions, game_states, valid_possessions
+from courtflow.operators.pulls import latest_pull
 from courtflow.operators.schedule import listings
 from courtflow.operators.scoring import PLAY_FACTS, parse_plays
 from courtflow.operators.teams import efficiency_rates, efficiency_sums
 from courtflow.schemas import PLAYS, POSSESSIONS
 from courtflow.season import SEASON_SCAN, ScanRange
-from courtflow.streaming.job import StreamJob, absorb_plays, adjust_totals
+from courtflow.streaming.job import StreamJob, absorb_plays, adjust_totals, play_bit, play_word
 
 _PARSED_PLAYS = StructType([PLAYS[name] for name in PLAY_FACTS]).add("phrases", "integer").add("has_text", "boolean")
 
@@ -20,16 +21,9 @@ _EFFICIENCY_SUMS = (
     "def_possessions bigint, def_points double, def_timed bigint, def_seconds bigint"
 )
 
-_SCORE_FACTS = (
-    "game_id",
-    "play_id",
-    "pulled_at",
-    "home",
-    "away",
-    "half",
-    "secs_remaining",
-    "home_score",
-    "away_score",
+_STRETCHES = (
+    "game_id bigint, pulled_at timestamp, word int, home string, away string, plays bigint, "
+    "play_id int, half int, secs_remaining int, home_score double, away_score double, finished boolean"
 )
 _SCORES = (
     "game_id bigint, pulled_at timestamp, home string, away string, play_count bigint, "
@@ -80,24 +74,40 @@ class TeamEfficiencyStream(StreamJob):
 
 
 class ScoreStream(StreamJob):
-    """The live scoreboard: score, clock and state of every game according to its latest pull."""
+    """The live scoreboard: score, clock and state of every game according to its latest pull.
+
+    The job keeps no plays, only a summary of each stretch of 64 play ids.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.plays = self.table("plays", StructType([PLAYS[name] for name in _SCORE_FACTS]))
+        self.stretches = self.table("stretches", _STRETCHES)
         self.scores = self.table("scores", _SCORES)
 
     def prepare(self, plays: DataFrame) -> DataFrame:
-        return plays.select(*_SCORE_FACTS)
+        single = {"word": play_word(), "plays": play_bit(), "finished": F.col("secs_remaining") == 0}
+        return plays.withColumns(single).select(*self.stretches.schema.names)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        plays = absorb_plays(self.plays, batch, number).rows
-        scores = plays.groupBy("game_id", "pulled_at").agg(
-            *(F.max_by(name, "play_id").alias(name) for name in ("home", "away", "half", "secs_remaining")),
-            F.count("*").alias("play_count"),
-            F.max("home_score").alias("home_score"),
-            F.max("away_score").alias("away_score"),
-            F.bool_or(F.col("secs_remaining") == 0).alias("finished"),
+        standing = [
+            *(F.max_by(name, "play_id").alias(name) for name in ("half", "secs_remaining")),
+            *(F.max(name).alias(name) for name in ("play_id", "home_score", "away_score", "finished")),
+        ]
+        stretches = (
+            self.stretches.lookup(batch)
+            .unionByName(batch)
+            .groupBy("game_id", "pulled_at", "word", "home", "away")
+            .agg(F.bit_or("plays").alias("plays"), *standing)
+        )
+        self.stretches.replace(latest_pull(stretches), version=number)
+        scores = (
+            self.stretches.changes_since(number - 1)
+            .rows.groupBy("game_id", "pulled_at")
+            .agg(
+                *(F.max_by(side, "play_id").alias(side) for side in ("home", "away")),
+                F.sum(F.bit_count("plays")).alias("play_count"),
+                *standing,
+            )
         )
         self.scores.replace(scores, version=number)
 

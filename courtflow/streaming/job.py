@@ -1,13 +1,14 @@
 """What all streaming jobs share: a folder, a checkpoint, and batches that count exactly once."""
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from courtflow.operators.pulls import current_plays
+from courtflow.operators.pulls import clustered_current_plays
 from courtflow.sources import paths
 from courtflow.sources.keyed_table import Changes, KeyedTable
 from courtflow.sources.scratch import materialize, new_folder, short_lived_tables
@@ -24,9 +25,13 @@ class StreamJob(ABC):
     # The source tables whose streams ``prepare`` takes, in order.
     sources: tuple[str, ...] = ("plays",)
 
-    # Every batch adds a folder to each table; they are folded together after this many batches.
+    # Every batch adds a folder to each table. They are folded together after this many batches, and
+    # removed after as many more, when no reader should need them any longer.
     compact_every = 200
 
+    # Whether :meth:`apply` reads its batch more than once.
+    rereads_batch = True
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder or new_folder(spark, "stream"))
@@ -66,11 +71,25 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
-        with short_lived_tables(self.spark):
-            self.apply(batch, number)
-        if number % self.compact_every == 0:
+        with short_lived_tables(self.spark), ExitStack() as held:
             for table in self.tables:
-                table.compact()
+                held.enter_context(table.listed_once())
+            if self.rereads_batch:
+                held.callback(batch.persist().unpersist)
+            self.apply(batch, number)
+            if number % self.compact_every == 0:
+                for table in self.tables:
+                    table.expire()
+                    table.compact()
+
+
+def play_word() -> Column:
+    """To know a repeated play in a later batch, a job can keep one bit for it, in this word of 64."""
+    return F.shiftright("play_id", 6)
+
+
+def play_bit() -> Column:
+    return F.expr("shiftleft(1L, play_id & 63)")
 
 
 def absorb_plays(stored: KeyedTable, batch: DataFrame, number: int) -> Changes:
@@ -79,7 +98,7 @@ def absorb_plays(stored: KeyedTable, batch: DataFrame, number: int) -> Changes:
     The batch may hold any part of any pull: a later pull displaces the stored one, the same pull
     completes it, and an earlier one changes nothing.
     """
-    stored.replace(current_plays(stored.lookup(batch).unionByName(batch)), version=number)
+    stored.replace(clustered_current_plays(stored.lookup(batch).unionByName(batch)), version=number)
     return stored.changes_since(number - 1)
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtflow.functions.numeric import flag, floor_time
-from courtflow.jobs.load import merge_files, stored_copies
+from courtflow.jobs.load import merge_files
 from courtflow.jobs.warehouse import Warehouse
-from courtflow.streaming.job import StreamJob, adjust_totals
+from courtflow.streaming.job import StreamJob, adjust_totals, play_bit, play_word
 
 # Pulls of one game that are less than this apart belong to one burst.
 BURST_GAP_SECONDS = 30 * 60
@@ -25,20 +25,22 @@ class LandingStream(StreamJob):
     """The continuous load into the warehouse at ``folder``. Merging is repeatable, so replays are safe."""
 
     sources = ("landing_files",)
+    rereads_batch = False
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.warehouse = Warehouse(spark, self.folder)
-        self.tables += [self.warehouse.plays, self.warehouse.quarantine]
+        self.tables += [self.warehouse.plays, self.warehouse.copies, self.warehouse.quarantine]
 
     def prepare(self, files: DataFrame) -> DataFrame:
         return files
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        merge_files(batch, self.warehouse)
+        merge_files(batch, self.warehouse, names_break_ties=True)
+        self.warehouse.refresh_copies()
 
     def result(self) -> DataFrame:
-        return self.warehouse.plays.summarize(stored_copies)
+        return self.warehouse.copies.read().drop("source")
 
 
 class LoadMonitorStream(StreamJob):
@@ -53,12 +55,12 @@ class LoadMonitorStream(StreamJob):
         self.hours = self.table("hours", _HOURS, key=("window_start",))
 
     def prepare(self, plays: DataFrame) -> DataFrame:
-        bit = F.expr("shiftleft(1L, play_id & 63)")
+        bit = play_bit()
         return plays.select(
             "game_id",
             floor_time(F.col("pulled_at"), 3600).alias("window_start"),
             "pulled_at",
-            F.shiftright("play_id", 6).alias("word"),
+            play_word().alias("word"),
             bit.alias("plays"),
             F.when(F.col("description").isNull(), bit).otherwise(0).alias("null_texts"),
             F.lit(1).cast("bigint").alias("stored_rows"),

@@ -63,6 +63,19 @@ def test_snapshot_merge_compact_and_stream(spark, tmp_path):
     snapshot = run("snapshot", "--data", data, *landing, "--lists", tmp_path / "lists", "--run-date", "2024-02-01")
     assert tuples(snapshot) == [(game_id, "game_ids_2024-01-31.csv", 2) for game_id in (1, 2)]
     assert tuples(run("merge", *landing, *warehouse), "game_id", "completed") == [(3, True)]
-    assert len(run("compact", *warehouse)) == 2
+    assert len(run("compact", *warehouse)) == 4
+    assert tuples(run("reports", *warehouse), "team", "games") == [("Foxes", 1), ("Owls", 1)]
+    assert tuples(run("query", "game_summary", "--data", data, "--stored-in", warehouse[1]), "game_id") == [(3,)]
     scores = run("stream", "game-scores", "--data", data, "--state", tmp_path / "state")
     assert tuples(scores, "game_id", "finished") == [(1, True)]
+
+
+@pytest.mark.usefixtures("side_by_side")
+def test_reports_take_dates(spark, tmp_path):
+    run, data = runner(spark, tmp_path), ("--data", three_games(tmp_path))
+    listed = (len(run("query", "master_game_ids", *data, "--run-date", day)) for day in ("2024-01-10", "2024-01-11"))
+    assert list(listed) == [0, 3]
+    stays = run("backfill", *data, "--lists", tmp_path / "lists", "--run-date", "2024-01-12")
+    assert tuples(stays, "game_id", "days") == [(2, 2), (3, 2)]
+    run("load-report", *data, "--reports", tmp_path / "reports", "--season", "2030-31", "--run-date", "2024-01-12")
+    assert (tmp_path / "reports" / "2030-31" / "2023-10-01_2024-01-12" / "backlog_reasons").is_dir()

@@ -18,7 +18,6 @@ def rows(spark):
 @pytest.fixture
 def table(spark, tmp_path, rows):
     stored = KeyedTable(spark, tmp_path / "table", SCHEMA)
-    stored.large_above_bytes = 0
     stored.overwrite(rows((1, "a"), (1, "b"), (2, "c"), (3, None)))
     return stored
 
@@ -68,7 +67,18 @@ def test_compaction_keeps_rows_version_and_changes(table, rows):
     assert tuples(table.changes_since(1).keys) == [(1,), (2,)]
 
 
-@pytest.mark.parametrize("wanted", [[], [2], [2, 2**40], [n * 2**20 + 2 for n in range(100)]])
+def test_only_superseded_folders_of_the_same_run_expire(spark, table, rows):
+    next_run = KeyedTable(spark, table.path, SCHEMA)
+    next_run.replace(rows((1, "d")))
+    next_run.compact()
+    next_run.replace(rows((2, "e")))
+    next_run.expire()
+    assert [folder.split("/")[-1][:15] for folder in table.superseded_folders()] == ["0000000001-full"]
+    assert tuples(table.read()) == [(1, "d"), (2, "e"), (3, None)]
+    assert table.changes_since(1) is None and tuples(table.changes_since(2).keys) == [(2,)]
+
+
+@pytest.mark.parametrize("wanted", [[], [2], [2, 2**40], [n * 2**20 + 2 for n in range(300)]])
 def test_lookup_finds_keys_however_far_apart(table, rows, wanted):
     table.replace(rows((2**40, "far"), (2**20 + 2, "near")))
     expected = [row for row in [(2, "c"), (2**20 + 2, "near"), (2**40, "far")] if row[0] in wanted]

@@ -73,7 +73,7 @@ def test_load_returns_each_games_newest_sound_copy(ran, landed):
 
 def test_streamed_load_ends_with_the_same_plays(ran, landed):
     copies, warehouse = ran("stream_landed_files")
-    assert_same_rows(warehouse.plays.read(), all_plays(landed))
+    assert_same_rows(warehouse.plays.read().drop("source"), all_plays(landed))
     expected = [
         {name: plays[0][name] for name in ("game_id", "file_name", "pulled_at")}
         | {"play_count": len(plays), **scores(plays)}
@@ -102,7 +102,7 @@ def test_merge_replaces_only_older_games_and_these_whole(ran, stored, landed, ta
     ]
     assert len({row["action"] for row in expected}) == 4
     assert_same_rows(report, expected)
-    assert_same_rows(warehouse.plays.read(), all_plays(stored | taken))
+    assert_same_rows(warehouse.plays.read().drop("source"), all_plays(stored | taken))
 
 
 def test_refresh_equals_a_full_rebuild(ran, data_dir, stored, taken):

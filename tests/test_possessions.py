@@ -9,7 +9,7 @@ from courtflow.operators import possessions, scoring
 from courtflow.operators.pulls import current_plays
 from courtflow.plans import possession_view
 from courtflow.schemas import POSSESSIONS
-from courtflow.sources.tables import read_plays
+from courtflow.sources.tables import read_play_log
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_same_rows, defined_rows, in_parallel, rows_of, tuples
 from tests.support.tables import finished_game, frame, game, invalid_game, later, play
@@ -133,7 +133,7 @@ def test_view_ignores_row_order_partitioning_copies_and_case(spark, odd_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "37")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    plays = read_plays(session, odd_dir).withColumn("description", F.upper("description"))
+    plays = read_play_log(session, odd_dir).withColumn("description", F.upper("description"))
     scrambled = plays.unionByName(plays).repartition(5)
     assert_same_rows(possessions.build_possessions(scrambled), defined_rows(odd_dir, "possessions"))
 

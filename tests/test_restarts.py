@@ -19,15 +19,15 @@ def games_in(table):
     return sorted({game_id for (game_id,) in tuples(table.read(), "game_id")})
 
 
-def test_importing_again_replaces_the_plays(spark, tmp_path):
+def test_rebuilding_replaces_the_plays(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
-    warehouse.import_log(frame(spark, finished_game(1) + finished_game(2)))
-    warehouse.import_log(frame(spark, finished_game(2) * 2))
+    warehouse.rebuild_from(frame(spark, finished_game(1) + finished_game(2)))
+    warehouse.rebuild_from(frame(spark, finished_game(2) * 2))
     assert tuples(warehouse.plays.read(), "game_id", "play_id") == [(2, 1), (2, 2), (2, 3)]
 
 
 def test_merge_and_refresh_survive_a_stop_in_either_write(spark, tmp_path):
-    warehouse = Warehouse(spark, tmp_path).seeded_from(frame(spark, finished_game(1) + finished_game(2)))
+    warehouse = Warehouse(spark, tmp_path).import_plays(frame(spark, finished_game(1) + finished_game(2)))
     landed = [landed_file("a", invalid_game(1), later(hours=1)), landed_file("b", finished_game(3))]
     files = frame(spark, landed, "landing_files")
 
@@ -47,15 +47,15 @@ def test_merge_and_refresh_survive_a_stop_in_either_write(spark, tmp_path):
 def test_daily_run_resumes_after_stops_and_carries_over_to_the_next_day(spark, tmp_path):
     # Game 2 is cut off, in a pull that is dated after the run.
     log = finished_game(1) + finished_game(2, pulled_at=later(days=400))[:2]
-    warehouse = Warehouse(spark, tmp_path).seeded_from(frame(spark, log))
+    warehouse = Warehouse(spark, tmp_path).import_plays(frame(spark, log))
     scoreboards = frame(spark, [page(1, 2, 3, 4, 5)], "scoreboards")
     served = invalid_game(1) + finished_game(2) + invalid_game(3) + finished_game(4)[:1]
     feed = frame(spark, served, "feed_plays")
 
-    for table in (warehouse.plays, warehouse.possessions):
+    for table in (warehouse.plays, warehouse.copies, warehouse.possessions, warehouse.states):
         with stopped_while_writing(table, version=2):
             run_day(scoreboards, feed, warehouse, SEASON_SCAN)
-    assert tuples(run_day(scoreboards, feed, warehouse, SEASON_SCAN)) == [
+    assert tuples(run_day(scoreboards, feed, warehouse, SEASON_SCAN).drop("error")) == [
         (2, "completed", 2, 3, 2),
         (3, "invalid", 0, 3, 0),
         (4, "unfinished", 0, 1, 0),

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from courtflow.operators.pulls import current_plays
 from courtflow.operators.shot_clock import outcomes_by_time_left, reconstruct
 from courtflow.plans.outcomes import shot_clock_reconstruction
+from courtflow.sources.tables import read_play_log
 from tests.support.brute_force import grouped
 from tests.support.compare import defined_rows, rows_of, tuples
 from tests.support.tables import frame, play
@@ -28,14 +31,19 @@ SCRIPT = [
     (1, 1204, "Bo made Dunk.", "away", 24, 4, "turnover"),
     (2, 1195, "Bo Turnover.", "away", 25, 25, "period_start"),
     (3, 291, "Amadeo Timeout", "home", 21, 21, "period_start"),
+    (3, 280, None, None, 10, 10, "period_start"),
+    (3, 265, "Foul on Ann.", "home", 15, 15, "change_of_possession"),
+    (3, 264, "Timeout", None, 19, 19, "foul"),
 ]
+# On the play without a text at this clock, only the provider's columns show that the ball changes hands.
+SILENT_CHANGES = {280: {"possession_before": "Owls", "possession_after": "Foxes"}}
 
 
 def scripted_game(spark):
     return frame(
         spark,
         [
-            play(number, text, side, half=half, secs_remaining=clock)
+            play(number, text, side, half=half, secs_remaining=clock, **SILENT_CHANGES.get(clock, {}))
             for number, (half, clock, text, side, *_) in enumerate(SCRIPT, start=1)
         ],
     )
@@ -60,6 +68,10 @@ def test_outcomes_by_time_left_skip_overrun_clocks(spark):
     ]
 
 
+def changes_hands(row):
+    return len({row["possession_before"], row["possession_after"]} - {None}) == 2
+
+
 def follow_period(plays):
     """Yield each play's id and shot clock, by running one clock down and resetting it."""
     now = {1: 2400, 2: 1200}.get(plays[0]["half"], 300)
@@ -88,6 +100,8 @@ def follow_period(plays):
             blocked, gets_ball = True, other
         else:
             blocked = was_blocked
+        if changes_hands(row):
+            clock, gets_ball = 30, row["possession_after"]
         holder = holder if gets_ball is None else gets_ball
 
 
@@ -105,3 +119,10 @@ def test_windows_agree_with_a_running_clock(spark, data_dir):
 def test_the_clock_rarely_runs_out_in_an_ordinary_season(spark, season_dir):
     overruns = [overrun for (overrun,) in tuples(shot_clock_reconstruction(spark, season_dir), "overrun")]
     assert sum(overruns) < 0.02 * len(overruns)
+
+
+@pytest.mark.usefixtures("side_by_side")
+def test_every_change_of_possession_gives_a_fresh_clock(spark, large_season_dir):
+    changes = current_plays(read_play_log(spark, large_season_dir), keep=F.expr("possession_before != possession_after"))
+    clocked = shot_clock_reconstruction(spark, large_season_dir).join(changes, ["game_id", "play_id"], "left_semi")
+    assert tuples(clocked.select("resets_to").distinct()) == [(30,)]

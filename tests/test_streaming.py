@@ -1,14 +1,17 @@
 """Streams end with the batch result, whatever the batches and wherever they are stopped."""
 
+from pathlib import Path
+
 import pytest
 
+from courtflow.sources import paths
 from courtflow.streaming.games import BacklogStream, PossessionStream, ScoreStream, TeamEfficiencyStream
 from courtflow.streaming.loads import LandingStream, LoadMonitorStream, RetryBurstStream
 from tests.support.brute_force import all_plays, judge_file, landed_copies
 from tests.support.compare import assert_same_rows, defined_rows, in_parallel, tuples
 from tests.support.odd_season import odd_season
 from tests.support.stops import stopped_while_writing
-from tests.support.tables import append_rows, finished_game, invalid_game, later, page, play, write_tables
+from tests.support.tables import append_rows, finished_game, frame, invalid_game, later, page, play, write_tables
 
 # Each job, and the table that its batches write last.
 JOBS = {
@@ -49,8 +52,6 @@ def restarted(spark, scattered_dir, tmp_path_factory):
             job.catch_up(scattered_dir, files_per_batch=1)
         job = job_class(spark, root / name)
         job.compact_every = 2
-        for table in job.tables:
-            table.large_above_bytes = 0
         job.catch_up(scattered_dir, files_per_batch=1)
         assert (last_table(job).version, len(last_table(job).superseded_folders())) == (3, 2)
         return job
@@ -66,7 +67,7 @@ def test_restarted_stream_matches_its_definition(restarted, scattered_dir, name)
 
 def test_restarted_load_has_each_copy_and_each_refusal_once(restarted, season):
     warehouse, files = restarted("stream_landed_files").warehouse, season["landing_files"]
-    assert_same_rows(warehouse.plays.read(), all_plays(landed_copies(files)))
+    assert_same_rows(warehouse.plays.read().drop("source"), all_plays(landed_copies(files)))
     refused = [verdict for verdict, plays in map(judge_file, files) if not plays]
     assert tuples(warehouse.quarantine.read(), "file_name", "status") == tuples(refused, "file_name", "status")
 
@@ -76,6 +77,23 @@ def test_a_missing_source_table_is_an_error_not_an_empty_stream(spark, tmp_path)
         ScoreStream(spark).catch_up(str(tmp_path))
 
 
+def test_file_system_calls_of_a_batch_do_not_grow_with_history(spark, tmp_path, monkeypatch):
+    calls, resolve = [], paths.resolve
+    monkeypatch.setattr(paths, "resolve", lambda *arguments: calls.append(arguments) or resolve(*arguments))
+
+    def calls_after(batches):
+        job = ScoreStream(spark, tmp_path / str(batches))
+        names = [*(f"{version:010d}-change-old" for version in range(1, batches + 1)), f"{batches:010d}-full-old"]
+        for folder in (Path(table.path, name) for table in job.tables for name in names):
+            folder.mkdir(parents=True)
+            (folder / paths.SUCCESS_MARKER).touch()
+        calls.clear()
+        job._on_batch(job.prepare(frame(spark, finished_game(1))), batches)
+        return len(calls)
+
+    assert calls_after(500) == calls_after(3)
+
+
 def feeder(job_class, spark, folder):
     """A function that adds rows to the source tables, resumes the job and returns its result."""
     data_dir = write_tables(folder / "data")
