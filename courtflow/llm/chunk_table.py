@@ -42,7 +42,8 @@ class ChunkedCorpus:
     """Documents, cut by ``split`` and stored in blocks of about ``block_bytes`` in the shared folder."""
 
     def __init__(self, docs: DataFrame, split: Callable[[pa.Array], Parts], block_bytes: int = BLOCK_BYTES):
-        coded = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(partial(_code, split, block_bytes), _BLOCKS)
+        texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+        coded = texts.mapInArrow(partial(_code, split, block_bytes), _BLOCKS)
         self._blocks = materialize_bucketed(coded.withColumn("block", F.monotonically_increasing_id()), "block")
         chunk_bytes = self._blocks.agg(F.zeroifnull(F.sum("chunk_bytes"))).first()[0]
         self._shards = max(2 * chunk_bytes // block_bytes, docs.sparkSession.sparkContext.defaultParallelism)

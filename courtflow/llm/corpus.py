@@ -42,12 +42,17 @@ def row_key() -> Column:
 
 
 def keep_once(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ``row_key`` is among the kept. Of rows that share a key, the greatest stays."""
-    once = docs.groupBy(row_key().alias("row_key")).agg(F.max(F.struct("*")).alias("row"))
+    """The documents whose ``row_key`` is among the kept. Of rows that share a key, one stays, always the same."""
+    other_columns = F.col("row").dropFields("text").cast("string")
+    once = _keyed(docs).groupBy("row_key").agg(F.max_by("row", other_columns).alias("row"))
     return once.join(kept, "row_key", "left_semi").select("row.*")
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is not among the dropped."""
-    keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
-    return keyed.join(dropped, "row_key", "left_anti").select("row.*")
+    return _keyed(docs).join(dropped, "row_key", "left_anti").select("row.*")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Inside a struct, no column of the documents can clash with another."""
+    return docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))

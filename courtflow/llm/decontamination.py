@@ -142,7 +142,8 @@ def _pass_filter(seeds: DataFrame, items: DataFrame) -> DataFrame:
     places = (F.shiftright(seed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in places))
     words = items.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    return seeds.join(F.broadcast(words), (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits), "left_semi")
+    has_all_bits = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return seeds.join(F.broadcast(words), has_all_bits, "left_semi")
 
 
 def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:

@@ -158,7 +158,7 @@ def _open_groups(candidates: DataFrame, matrix: TokenGroups, similarity: Similar
 
     # No member is smaller than the group's smallest, and no similar set is below the threshold's share.
     least_partner = F.greatest("smallest", F.floor(similarity.percent * F.col("size") / 100))
-    qualifies = (100 + similarity.percent) * overlap_with("union") >= similarity.percent * (F.col("size") + least_partner)
+    qualifies = similarity.reached(overlap_with("union"), F.col("size"), least_partner)
     links = F.aggregate("members", F.create_map().cast("map<bigint, bigint>"), add_if_similar)
     opened = attach_summary(queries, groups, "candidate").where(qualifies)
     return (

@@ -52,9 +52,9 @@ def _safe_cuts(definition: dict) -> np.ndarray:
     """
     between = np.zeros((256, 256), bool)
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+    by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     sees_neighbours = any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
-    if not is_plain or sees_neighbours or definition.get("normalizer"):
+    if not by_pattern or splitter["add_prefix_space"] or sees_neighbours or definition.get("normalizer"):
         return between
     between[:, list(b" \n")] = True
     between[[chr(code).encode()[-1] for code in range(_LAST_WHITE_SPACE + 1) if chr(code).isspace()]] = False

@@ -8,7 +8,6 @@ distinct chunk of its batch once.
 
 import base64
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 import numpy as np

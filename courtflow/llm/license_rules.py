@@ -96,7 +96,7 @@ SENTENCES = {
     "mit_notice": "copyright notice and this permission notice (?:.+ )?shall be included in all copies",
     "boost_grant": "permission is hereby granted free of charge to any person or organization obtaining a copy",
     "boost_notice": "the copyright notices in the software and this entire statement",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the (?:above )?copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the (?:above )?copyright notice",
@@ -108,7 +108,7 @@ SENTENCES = {
     "unlicense_grant": "free and unencumbered software released into the public domain",
     "as_is": r"provided (?:by .+ )?as is (?:and|without) .*warrant",
     "no_liability": "in no event (?:shall|will) .+ be (?:held )?liable",
-    "public_domain": r"\bthis (?:\w+ )?is (?:hereby )?(?:(?:released|placed) in(?:to)?|dedicated to|in) the public domain",
+    "public_domain": r"\bthis (?:\w+ )?is (?:hereby )?(?:released |placed |dedicated )?(?:in|into|to) the public domain",
     "rights_reserved": r"\ball rights reserved\b",
     **{f"grants_{license}": rf"\b{_GRANT} {name}" for license, _, name in _NAMED},
 }

@@ -38,9 +38,10 @@ def scan_licenses(
     kinds = F.create_map(*(F.lit(value) for kind, name in by_restriction for value in (name, KINDS[kind])))
     lowered, ids = F.col("lowered"), F.col("sentence_ids")
     nothing = F.array().cast("array<string>")
+    identified = F.when(_is_legal(lowered, stems), _identify(lowered, sentences, stems))
     return (
         docs.select("doc_id", F.lower("text").alias("lowered"))
-        .withColumn("sentence_ids", F.when(_is_legal(lowered, stems), _identify(lowered, sentences, stems)).otherwise(nothing))
+        .withColumn("sentence_ids", identified.otherwise(nothing))
         .withColumn("licenses", F.when(F.size(ids) > 0, _apply_rules(ids, rules)).otherwise(nothing))
         .withColumn("license", F.get(F.array_intersect(F.lit([name for _, name in by_restriction]), "licenses"), 0))
         .select("doc_id", "licenses", "license", kinds[F.col("license")].alias("kind"), "sentence_ids")

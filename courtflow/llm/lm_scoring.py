@@ -56,7 +56,8 @@ class MaxEntModel:
         """
         corpus = ChunkedCorpus(docs, words_and_ends)
         big_endian = F.unhex(F.lpad(F.hex("count"), 16, "0"))
-        counts = corpus.look_up(self.vocabulary.select(F.col("word").alias("chunk"), big_endian.alias("value")), bytes(8))
+        table = self.vocabulary.select(F.col("word").alias("chunk"), big_endian.alias("value"))
+        counts = corpus.look_up(table, default=bytes(8))
         base_mass = self.train_tokens + self.distinct_tokens + 1
         score = partial(_score_block, self.common_words, self.leaf_mass, self.weights, base_mass)
         return corpus.join_back(counts, score, _SCORES)
@@ -147,7 +148,9 @@ def _add_up(changes: DataFrame, senders: int) -> np.ndarray:
     return byte_view(changes.toArrow().sort_by("band")["change"])[0].view(np.float32).reshape(-1, WIDTH + 1)
 
 
-def _score_block(common: pa.BinaryArray, mass: np.ndarray, weights: np.ndarray, base_mass: int, block: Block) -> pa.Table:
+def _score_block(
+    common: pa.BinaryArray, mass: np.ndarray, weights: np.ndarray, base_mass: int, block: Block
+) -> pa.Table:
     counts = byte_view(block.values)[0].view(">i8")
     hashes, leaves, softmaxes = hash_values(block.chunks), leaves_of(block.chunks, common), Softmaxes(mass, weights)
     by_word = {

@@ -62,7 +62,8 @@ def train_quality_classifier(docs: DataFrame, labels: DataFrame, max_examples: i
     )
     quality = table["quality"].to_numpy()
     design = _design(table["shares"].combine_chunks().flatten().to_numpy().reshape(-1, len(SHARES)))
-    return QualityClassifier(_fit_logistic(design, quality), float(np.log((quality.sum() + 1) / ((1 - quality).sum() + 1))))
+    prior_odds = (quality.sum() + 1) / ((1 - quality).sum() + 1)
+    return QualityClassifier(_fit_logistic(design, quality), float(np.log(prior_odds)))
 
 
 def url_host(url: Column) -> Column:

@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtflow.llm.kernels.arrays import Batches, binary_array, blocks, list_array, offsets_of
+from courtflow.llm.kernels.arrays import Batches, binary_array, blocks, list_array, offsets_of, with_columns
 from courtflow.llm.kernels.key_index import PLACE, KeyIndex
 from courtflow.llm.kernels.token_ids import Encoder
 from courtflow.sources import paths
@@ -59,11 +59,8 @@ class _Folder(NamedTuple):
         return self.file_system.open_input_file(f"{self.root}/{name}")
 
     def index(self, part: int) -> KeyIndex:
-        try:
-            with self.open(_index_name(part)) as source:
-                return KeyIndex.from_bytes(source.read())
-        except FileNotFoundError as missing:
-            raise FileNotFoundError(f"The token store {self.root} has lost {_index_name(part)}.") from missing
+        with self.open(_index_name(part)) as source:
+            return KeyIndex.from_bytes(source.read())
 
 
 class TokenStore:
@@ -118,6 +115,7 @@ class TokenStore:
             )
 
         wanted = keys.select(F.col("doc_id").cast("bigint")).distinct().withColumn("part", _part(len(part_keys)))
+        schema = "doc_id bigint, start bigint, n_tokens bigint, ids " + ("binary" if raw else "array<int>")
         return (
             wanted.groupBy("part")
             .applyInArrow(locate_keys, _PLACES)
@@ -125,7 +123,7 @@ class TokenStore:
             # Places are small for the ids that they stand for, so their tasks must not be merged by size.
             .repartition(len(part_keys), "shard", "stretch")
             .groupBy("shard", "stretch")
-            .applyInArrow(fetch, f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if raw else 'array<int>'}")
+            .applyInArrow(fetch, schema)
         )
 
 
@@ -144,7 +142,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     id_type = np.dtype("<u2" if max(Encoder(definition).largest_id, end_id) < 2**16 else "<u4")
 
     order = ("doc_id", F.xxhash64("text"))
-    ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     written = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(
         partial(_write_shard, folder, definition, id_type, end_id), _PLACES
     )
@@ -199,7 +198,7 @@ def _write_shard(folder: _Folder, definition: str, id_type: np.dtype, end_id: in
                 lengths.append(np.diff(offsets) + 1)
             offsets = written + offsets_of(np.concatenate(lengths))
             written = offsets[-1]
-            yield pa.record_batch([block["doc_id"], block["shard"], offsets[:-1], np.diff(offsets)], ["doc_id", *PLACE.names])
+            yield with_columns(block.select(["doc_id", "shard"]), offset=offsets[:-1], n_tokens=np.diff(offsets))
 
 
 def _write_index(listing: DataFrame, folder: _Folder, parts: int) -> dict[int, int]:

@@ -1,11 +1,12 @@
 """Corpus-sized intermediate tables in the shared checkpoint folder."""
 
 import uuid
-from contextlib import AbstractContextManager
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from courtflow.session import temporary_setting
 from courtflow.sources import paths
 from courtflow.sources.scratch import new_folder
 
@@ -27,7 +28,7 @@ class Staged(NamedTuple):
     measured: dict
 
 
-class Workspace(AbstractContextManager):
+class Workspace(ExitStack):
     """A new folder for one operator's tables, removed when the operator is done.
 
     Each step ends in a written table, which survives any executor. Its shuffle files are then of no
@@ -35,18 +36,14 @@ class Workspace(AbstractContextManager):
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__()
         self._spark, self._root = spark, new_folder(spark, purpose)
 
     def __enter__(self) -> "Workspace":
-        self._released_before = self._spark.conf.get(_RELEASE_SHUFFLES)
-        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
+        self.callback(paths.remove_own, self._spark, self._root)
+        self.enter_context(temporary_setting(self._spark, _RELEASE_SHUFFLES, "true"))
         return self
 
-    def __exit__(self, *_) -> None:
-        self._spark.conf.set(_RELEASE_SHUFFLES, self._released_before)
-        file_system, root = paths.resolve(self._spark, self._root)
-        file_system.delete(root, True)
-
     def stage(self, rows: DataFrame, **aggregates: Column) -> Staged:
         """Write the rows, and measure whole-table aggregates on the way."""
         path, observation = paths.join(self._root, uuid.uuid4().hex), Observation()

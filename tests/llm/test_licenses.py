@@ -80,5 +80,6 @@ def test_most_restrictive_licence_and_odd_rows(spark):
 def test_query_finds_every_notice_in_one_native_pass(spark, season_dir):
     found = license_scan(spark, season_dir)
     assert not re.search("Exchange|Python|Arrow", physical_plan(found))
-    noticed = [row for row in read_rows(season_dir, "documents") if re.search(r"sed under \w+ \w+|rights reserved\b", row["text"])]
+    notice = re.compile(r"sed under \w+ \w+|rights reserved\b")
+    noticed = [row for row in read_rows(season_dir, "documents") if notice.search(row["text"])]
     assert tuples(found.dropna(subset="license"), "doc_id") == tuples(noticed, "doc_id")

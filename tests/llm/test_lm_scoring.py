@@ -68,7 +68,8 @@ def test_tasks_together_learn_what_only_a_skip_feature_shows(spark, monkeypatch)
         kinds = chance.choices(range(4), k=50)
         return " ".join(f"open{kind} filler{chance.randrange(10**6)} close{(kind + shift) % 4}" for kind in kinds)
 
-    model = train_maxent(documents(spark, [(doc_id, brackets(0)) for doc_id in range(600)], partitions=4), table_bits=14)
+    training = documents(spark, [(doc_id, brackets(0)) for doc_id in range(600)], partitions=4)
+    model = train_maxent(training, table_bits=14)
     matched, crossed = tuples(model.score(documents(spark, [(1, brackets(0)), (2, brackets(1))])))
     assert matched[-1] > matched[-2] + 50 and matched[-1] > crossed[-1] + 50
 

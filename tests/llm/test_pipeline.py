@@ -49,9 +49,10 @@ def on_null_rows(spark, tmp_path_factory):
     folders = {count: write_corpus(tmp_path_factory.mktemp("nulls"), [()] * count) for count in (0, 2)}
 
     def run(step, count):
+        folder = folders[count]
         if step in STAGES:
-            return rows_of(STAGES[step](spark, spark.read.parquet(f"{folders[count]}/documents.parquet"), folders[count]))
-        return rows_of(step(spark, folders[count]))
+            return rows_of(STAGES[step](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder))
+        return rows_of(step(spark, folder))
 
     return in_parallel(run, [(step, count) for step in (*QUERIES, *STAGES) for count in folders])
 
