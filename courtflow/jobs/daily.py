@@ -18,7 +18,9 @@ from courtflow.sources.landing import in_folder
 from courtflow.sources.scratch import short_lived_tables
 
 _BACKLOG = "game_id bigint, plays_before bigint, pulled_at timestamp"
-_REPORT = "game_id bigint, outcome string, plays_before bigint, plays_after bigint, possession_rows bigint, error string"
+_REPORT = (
+    "game_id bigint, outcome string, plays_before bigint, plays_after bigint, possession_rows bigint, error string"
+)
 
 
 def run_day(scoreboards: DataFrame, feed: DataFrame, warehouse: Warehouse, scan: ScanRange) -> DataFrame:

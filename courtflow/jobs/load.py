@@ -57,7 +57,9 @@ def append_landing(spark: SparkSession, landing: str, play_log: str, quarantine:
     return plays
 
 
-def merge_files(files: DataFrame, warehouse: Warehouse, source: str = FROM_FILE, names_break_ties: bool = False) -> DataFrame:
+def merge_files(
+    files: DataFrame, warehouse: Warehouse, source: str = FROM_FILE, names_break_ties: bool = False
+) -> DataFrame:
     """Upsert landed games into the stored plays, without reading those, and return what became of each.
 
     ``action`` is ``inserted``, ``replaced`` or ``skipped``. A strictly later copy replaces the stored game

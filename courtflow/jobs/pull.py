@@ -38,4 +38,5 @@ def listed_plays(feed: DataFrame, listed: DataFrame) -> DataFrame:
     If the list is too long to broadcast, the feed is shuffled once, by game, which serves every later step.
     """
     copy_no = F.row_number().over(Window.partitionBy("game_id", "play_id").orderBy("play_id"))
-    return feed.join(listed, "game_id", "left_semi").withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
+    served = feed.join(listed, "game_id", "left_semi")
+    return served.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")

@@ -38,8 +38,10 @@ def team_digest(reports: dict[str, DataFrame], pulled_possessions: DataFrame) ->
     efficiency = reports["team_efficiency"]
     pulled = teams.efficiency_sums(pulled_possessions).groupBy("team").agg(F.count("*").alias("pulled_games"))
     sides = (F.struct(F.col(side).alias("team"), F.col(name).alias("points")) for side, name in SIDE_POINTS.items())
-    points = reports["game_summary"].select(F.inline(F.array(*sides))).groupBy("team").agg(F.sum("points").alias("points_for"))
-    margins = reports["game_results"].groupBy(F.col("home").alias("team")).agg(F.avg("home_margin").alias("mean_home_margin"))
+    scored = reports["game_summary"].select(F.inline(F.array(*sides)))
+    points = scored.groupBy("team").agg(F.sum("points").alias("points_for"))
+    hosted = reports["game_results"].withColumnRenamed("home", "team")
+    margins = hosted.groupBy("team").agg(F.avg("home_margin").alias("mean_home_margin"))
     lines = efficiency
     for part in (reports["team_dim"], pulled, points, margins):
         lines = lines.join(part, "team", "left")

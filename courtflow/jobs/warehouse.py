@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from courtflow.operators.possessions import all_possessions, game_totals, mark_invalid_games
 from courtflow.operators.pulls import clustered_current_plays, current_plays
 from courtflow.operators.scoring import parse_plays
-from courtflow.schemas import FROM_FEED, FROM_LOG, GAME_COPIES, GAME_STATES, PLAYS, POSSESSIONS, QUARANTINE, STORED_PLAYS
+from courtflow.schemas import (
+    FROM_FEED,
+    FROM_LOG,
+    GAME_COPIES,
+    GAME_STATES,
+    PLAYS,
+    POSSESSIONS,
+    QUARANTINE,
+    STORED_PLAYS,
+)
 from courtflow.sources import paths
 from courtflow.sources.keyed_table import KeyedTable
 from courtflow.sources.scratch import materialize_measured, new_folder, short_lived_tables
@@ -60,11 +69,11 @@ class Warehouse:
             self.rebuild_from(plays)
             return self
         pulled_at, stored_at, is_logged = F.col("pulled_at"), F.col("stored_at"), F.col("source") == FROM_LOG
-        stands = stored_at.isNull() | (pulled_at > stored_at) | (pulled_at == stored_at) & (F.col("source") != FROM_FEED)
+        wins_tie = (pulled_at == stored_at) & (F.col("source") != FROM_FEED)
         new_plays = (
             current_plays(plays)
             .join(self.read_copies().select("game_id", "source", pulled_at.alias("stored_at")), "game_id", "left")
-            .where(stands)
+            .where(stored_at.isNull() | (pulled_at > stored_at) | wins_tie)
             .join(self.plays.lookup(plays).where(is_logged), ["game_id", "pulled_at", "play_id"], "left_anti")
         )
         with short_lived_tables(self.spark):

@@ -29,7 +29,8 @@ class ModelledGame:
         radius = _DAMPING ** (1 / size)
         z = radius * np.exp(-2j * np.pi * np.arange(size) / size)
         self._points = np.arange(len(home))
-        self._sides = [np.fft.fft(side / side.sum() * radius ** np.arange(side.shape[1]), size) for side in (home, away)]
+        damping = radius ** np.arange(home.shape[1])
+        self._sides = [np.fft.fft(side / side.sum() * damping, size) for side in (home, away)]
         # A product with this adds up a series' coefficients from 0 to ``seconds``.
         self._in_time = z**-seconds / (1 - z) / size
         lengths = self._lengths = [side.sum(axis=0) for side in self._sides]

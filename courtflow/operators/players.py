@@ -90,13 +90,14 @@ def box_scores(plays: DataFrame) -> DataFrame:
     )
     shot = F.when(form == "shot", F.substr(text, F.length(player) + 1))
     made, free_throw = shot.startswith(" made "), shot.contains("free throw")
+    attempt = F.when(free_throw, "free_throw_attempts").when(~free_throw, "field_goal_attempts")
     read = (
         plays.withColumns({"team": stated_team(), "text": normalised(F.col("description"))})
         .withColumn("credit", F.coalesce(*credits))
         .withColumns(
             {
                 "player": player,
-                "counts_as": F.when(free_throw, "free_throw_attempts").when(~free_throw, "field_goal_attempts").otherwise(form),
+                "counts_as": attempt.otherwise(form),
                 "points": F.when(made, F.when(free_throw, 1).when(shot.contains("three point"), 3).otherwise(2)),
                 "passer": F.when(made, F.regexp_extract(text, r"\A.* assisted by (.+)\.\z", 1)),
             }

@@ -48,4 +48,6 @@ def read_game_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _is_refreshed(data_dir: str) -> bool:
     """A report never writes to a warehouse, so it cannot use possessions that lag behind the plays."""
-    return isinstance(data_dir, WarehousedData) and data_dir.warehouse.states.version == data_dir.warehouse.plays.version
+    if not isinstance(data_dir, WarehousedData):
+        return False
+    return data_dir.warehouse.states.version == data_dir.warehouse.plays.version

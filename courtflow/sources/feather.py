@@ -50,11 +50,11 @@ def list_files(folder: str, _: Batches) -> Batches:
 def write_game(file_system: fs.FileSystem, root: str, play_schema: pa.Schema, plays: pa.Table) -> pa.Table:
     """Land one game under its ``file_name`` and report on it. A lasting failure is reported, not raised."""
     plays = plays.take(np.argsort(plays["play_id"].to_numpy()))
-    millis = error = None
+    content, millis, error = plays.select(play_schema.names).cast(play_schema), None, None
     for pause in _WRITE_PAUSES:
         time.sleep(pause)
         try:
-            millis = _write_file(file_system, root, plays["file_name"][0], plays.select(play_schema.names).cast(play_schema))
+            millis = _write_file(file_system, root, plays["file_name"][0].as_py(), content)
             break
         except OSError as failure:
             error = str(failure)
@@ -78,7 +78,8 @@ def inspect(play_schema: pa.Schema, required: Sequence[str], report_schema: pa.S
             if sum(map(len, held)) >= _PLAYS_PER_BATCH:
                 yield from pa.concat_tables(held).combine_chunks().to_batches()
                 held = []
-        yield from pa.concat_tables([*held, pa.Table.from_pylist(verdicts, report_schema)]).combine_chunks().to_batches()
+        held.append(pa.Table.from_pylist(verdicts, report_schema))
+        yield from pa.concat_tables(held).combine_chunks().to_batches()
 
 
 def _entries(file_system: fs.FileSystem, root: str) -> Iterator[fs.FileInfo]:

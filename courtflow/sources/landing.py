@@ -61,7 +61,8 @@ def record_unannounced_files(spark: SparkSession, folder: str) -> None:
     """Record the files that something other than a pull has put or rewritten in the folder."""
     files, records = _list_folder(spark, folder), paths.join(folder, ARRIVALS)
     if not paths.exists(spark, records):
-        return record_arrivals(files, folder)
+        record_arrivals(files, folder)
+        return
     with short_lived_tables(spark):
         unrecorded = files.join(spark.read.schema(_ARRIVAL).parquet(records), files.columns, "left_anti")
         unrecorded, counted = materialize_measured(unrecorded, files=F.count("*"))
@@ -75,7 +76,8 @@ def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int
     A file stream would take each name only once, but a game that is pulled again lands under the same name.
     """
     record_unannounced_files(spark, folder)
-    return in_folder(paced_reader(spark, files_per_batch).schema(_ARRIVAL).parquet(paths.join(folder, ARRIVALS)), folder)
+    arrivals = paced_reader(spark, files_per_batch).schema(_ARRIVAL).parquet(paths.join(folder, ARRIVALS))
+    return in_folder(arrivals, folder)
 
 
 def inspect_files(files: DataFrame, with_plays: bool = False) -> DataFrame:

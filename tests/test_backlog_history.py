@@ -37,7 +37,11 @@ def test_a_spoiled_game_returns_and_a_rerun_replaces_only_its_days(spark, tmp_pa
     for day in (1, 10, 11):
         (lists / snapshot_name(january(day))).write_text("99\n")
     stays = backlog_history(spark, data_dir, ScanRange(SEASON_START, january(16)), january(9), str(lists))
-    assert tuples(stays) == [(1, january(11), january(12), 1), (1, january(14), january(15), 1), (2, january(14), None, 3)]
+    assert tuples(stays) == [
+        (1, january(11), january(12), 1),
+        (1, january(14), january(15), 1),
+        (2, january(14), None, 3),
+    ]
     snapshots = {path.name: listed(path) for path in lists.iterdir() if path.is_dir()}
     expected = {10: [1], 11: [], 13: [1, 2], 14: [2], 15: [2]}
     assert snapshots == {snapshot_name(january(day)): ids for day, ids in expected.items()}
@@ -46,14 +50,11 @@ def test_a_spoiled_game_returns_and_a_rerun_replaces_only_its_days(spark, tmp_pa
 
 def test_each_day_has_the_backlog_of_what_was_known_then(spark, season_dir, tmp_path):
     stays = rows_of(backlog_history(spark, season_dir, folder=str(tmp_path)))
-    tables = {name: read_rows(season_dir, name) for name in ("plays", "scoreboards")}
+    plays, pages = read_rows(season_dir, "plays"), read_rows(season_dir, "scoreboards")
     for run_date in (date(2023, 12, 1), date(2024, 1, 20), date(2024, 3, 7)):
-        known = {
-            name: to_arrow(name, [row for row in tables[name] if row[time].date() <= run_date])
-            for name, time in (("plays", "pulled_at"), ("scoreboards", "fetched_at"))
-        }
-        pages = [row for row in known["scoreboards"].to_pylist() if row["game_date"] < run_date]
-        backlog = defined_rows(season_dir, "unloaded_games", plays=known["plays"], scoreboards=to_arrow("scoreboards", pages))
-        staying = [stay for stay in stays if 0 <= (run_date - stay["entered_on"]).days < stay["days"]]
-        assert tuples(staying, "game_id") == tuples(backlog)
-        assert [(game_id,) for game_id in listed(tmp_path / snapshot_name(run_date - timedelta(days=1)))] == tuples(backlog)
+        pulled = [row for row in plays if row["pulled_at"].date() <= run_date]
+        fetched = [row for row in pages if row["fetched_at"].date() <= run_date and row["game_date"] < run_date]
+        known = {"plays": to_arrow("plays", pulled), "scoreboards": to_arrow("scoreboards", fetched)}
+        backlog = sorted(row["game_id"] for row in defined_rows(season_dir, "unloaded_games", **known))
+        staying = [stay["game_id"] for stay in stays if 0 <= (run_date - stay["entered_on"]).days < stay["days"]]
+        assert sorted(staying) == listed(tmp_path / snapshot_name(run_date - timedelta(days=1))) == backlog

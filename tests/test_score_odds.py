@@ -60,10 +60,16 @@ def test_pools_lines_and_the_last_second(spark):
         (HOLDOUT, "away", "Foxes", "Owls", 1200, 6.0),
     ]
     possessions = spark.createDataFrame(
-        rows, "date date, poss_team_home_away string, poss_team string, def_team string, play_length long, possession_points double"
+        rows,
+        "date date, poss_team_home_away string, poss_team string, def_team string, "
+        "play_length long, possession_points double",
     )
     games = spark.createDataFrame(
-        [(1, HOLDOUT, "Owls", "Foxes", 1.5, 5.0), (2, HOLDOUT, "Moles", "Voles", None, None), (3, EARLIER, "Owls", "Foxes", 0.0, 0.0)],
+        [
+            (1, HOLDOUT, "Owls", "Foxes", 1.5, 5.0),
+            (2, HOLDOUT, "Moles", "Voles", None, None),
+            (3, EARLIER, "Owls", "Foxes", 0.0, 0.0),
+        ],
         "game_id long, date date, home string, away string, home_favored_by double, total_line double",
     )
     known, strangers = tuples(predict_scores(games, possessions, HOLDOUT))

@@ -123,6 +123,7 @@ def test_the_clock_rarely_runs_out_in_an_ordinary_season(spark, season_dir):
 
 @pytest.mark.usefixtures("side_by_side")
 def test_every_change_of_possession_gives_a_fresh_clock(spark, large_season_dir):
-    changes = current_plays(read_play_log(spark, large_season_dir), keep=F.expr("possession_before != possession_after"))
+    log = read_play_log(spark, large_season_dir)
+    changes = current_plays(log, keep=F.expr("possession_before != possession_after"))
     clocked = shot_clock_reconstruction(spark, large_season_dir).join(changes, ["game_id", "play_id"], "left_semi")
     assert tuples(clocked.select("resets_to").distinct()) == [(30,)]

@@ -23,8 +23,8 @@ def merge(warehouse, *files):
 
 
 def run(warehouse, scheduled, served):
-    scoreboards, feed = frame(warehouse.spark, [page(*scheduled)], "scoreboards"), frame(warehouse.spark, served, "feed_plays")
-    return run_day(scoreboards, feed, warehouse, SEASON_SCAN)
+    scoreboards = frame(warehouse.spark, [page(*scheduled)], "scoreboards")
+    return run_day(scoreboards, frame(warehouse.spark, served, "feed_plays"), warehouse, SEASON_SCAN)
 
 
 def test_a_copy_of_the_same_time_replaces_nothing(spark, tmp_path):

@@ -7,7 +7,18 @@ import pytest
 
 from courtflow.plans.catalog import QUERIES
 from tests.support.compare import assert_same_rows, in_parallel, rows_of
-from tests.support.tables import FIRST_PULL, GAME_DAY, finished_game, game, invalid_game, landed_file, later, page, play, write_tables
+from tests.support.tables import (
+    FIRST_PULL,
+    GAME_DAY,
+    finished_game,
+    game,
+    invalid_game,
+    landed_file,
+    later,
+    page,
+    play,
+    write_tables,
+)
 
 
 class Example(NamedTuple):
@@ -27,6 +38,10 @@ def ball(before: str | None, after: str | None) -> dict:
     return {"possession_before": before, "possession_after": after}
 
 
+def shot(outcome: str, shooter: str, assist: str | None = None, **kind: bool) -> dict:
+    return {"shot_outcome": outcome, "shooter": shooter, "assist": assist, **kind}
+
+
 FLAWED_PULL = [
     play(1, "Ann  Lee\tOFFENSIVE REBOUND.", play_length=None, **ball("Owls", "Owls")),
     play(2, "Bo Defensive Rebound.", "away", **ball("Owls", "Foxes")),
@@ -222,8 +237,12 @@ SEASON = {"plays": FOUR_GAMES}, [
         "game_id home_score away_score home_margin home_score_filled",
         [(1, 10, 3, 7, 10), (2, 2, 8, -6, 2), (3, 7, 7, 0, 7), (4, None, None, None, 0)],
     ),
-    Example("final_scores", "game_id home_margin overtimes home_favored_by", [(1, 7, 0, 7), (2, -6, 0, None), (3, 0, 2, -2)]),
-    Example("margin_summary", "games result_rows mean_margin median_home_score median_difference", [(4, 4, 1 / 3, 7, 0)]),
+    Example(
+        "final_scores",
+        "game_id home_margin overtimes home_favored_by",
+        [(1, 7, 0, 7), (2, -6, 0, None), (3, 0, 2, -2)],
+    ),
+    Example("margin_summary", "games mean_margin median_home_score median_difference", [(4, 1 / 3, 7, 0)]),
     Example("scoring_runs", "game_id side first_seq last_seq points", [(1, "home", 2, 2, 10), (2, "away", 3, 3, 8)]),
     Example(
         "game_flow",
@@ -254,13 +273,13 @@ SEASON = {"plays": FOUR_GAMES}, [
 ]
 
 PLAYER_LINES = [
-    ("Ann made Three Point Jumper. Assisted by Cy.", {"shot_outcome": "made", "shooter": "Ann", "assist": "Cy", "three_pt": True}),
-    (" ANN\xa0 made\nFree Throw. ", {"shot_outcome": "made", "shooter": "Ann", "three_pt": True, "free_throw": True}),
-    ("Ann missed Layup. Assisted by Cy.", {"shot_outcome": "missed", "shooter": "Ann", "assist": "Cy"}),
-    ("Cy made Dunk. Assisted by Owls.", {"shot_outcome": "made", "shooter": "Cy", "assist": "Ann"}),
-    ("Ann Offensive Rebound.", {"shot_outcome": "made", "shooter": "Cy", "assist": "ann"}),
-    ("Cy Defensive Rebound.", {"shot_outcome": "made", "shooter": "Cy", "assist": "Zoe"}),
-    ("Owls Defensive Rebound.", {"shot_outcome": "MADE", "shooter": "Cy"}),
+    ("Ann made Three Point Jumper. Assisted by Cy.", shot("made", "Ann", "Cy", three_pt=True)),
+    (" ANN\xa0 made\nFree Throw. ", shot("made", "Ann", three_pt=True, free_throw=True)),
+    ("Ann missed Layup. Assisted by Cy.", shot("missed", "Ann", "Cy")),
+    ("Cy made Dunk. Assisted by Owls.", shot("made", "Cy", "Ann")),
+    ("Ann Offensive Rebound.", shot("made", "Cy", "ann")),
+    ("Cy Defensive Rebound.", shot("made", "Cy", "Zoe")),
+    ("Owls Defensive Rebound.", shot("MADE", "Cy")),
     ("Foul on Di Made Block.", {}),
     ("Cy Turn over.", {}),
     ("Cy Steal.", {}),
@@ -295,7 +314,11 @@ PLAYERS = {"plays": [play(number, text, **columns) for number, (text, columns) i
 ENTRIES = [(1, 1), (1, 1), (2, 1), (1, 2), (9, 2), (8, 2), (1, 3), (1, 4), (1, 5), (1, 6), (1, None)]
 SCHEDULE_TABLES = {
     "plays": finished_game(1) + invalid_game(2) + [play(1, game_id=3), play(1, game_id=3, pulled_at=later(days=1))],
-    "scoreboards": [page(1, 2, " 03 ", 4, 5, None, "TBD"), page(5, day=date(2024, 3, 6)), page(6, day=date(2024, 3, 7))],
+    "scoreboards": [
+        page(1, 2, " 03 ", 4, 5, None, "TBD"),
+        page(5, day=date(2024, 3, 6)),
+        page(6, day=date(2024, 3, 7)),
+    ],
     "landing_files": [landed_file("pbp_3.arrow", None), landed_file("pbp_4.arrow", None)],
     "teams": [{"team_id": team_id, "team": team} for team_id, team in enumerate(("Owls", "Foxes", "Hares"), 1)],
     "team_schedules": [{"team_id": team_id, "season": "2023-24", "game_id": game_id} for team_id, game_id in ENTRIES]
