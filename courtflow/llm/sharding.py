@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 _MULTIPLIER = 2862933555777941757
 _LOW_HALF = 2**32 - 1
 _LOOP = 8
-# Slots are numbered within this many cells over all shards, or one cell for each shard if those are more.
+# Slots are numbered within this many cells over all shards, or two for each shard if those are more.
 _CELLS = 2**16
 MAX_SHARDS = 2**20
 
@@ -28,20 +28,23 @@ def shard_of(key: Column, shards: int) -> Column:
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """Every row with its ``shard``, and its ``slot`` there, gapless from 0. Columns so named are replaced.
 
-    Slots follow the hash of the key, which shuffles a shard reproducibly. Rows with the same key, or
-    with none, get consecutive slots in the order of their other columns' hash. No task sorts a whole
-    shard: rows are numbered in cells of the hash range, then shifted by the sizes of the cells before.
+    Slots follow a hash of the whole row, which shuffles a shard reproducibly; repeated rows get
+    consecutive ones. No task sorts a whole shard or a whole key: rows are numbered in cells of the hash
+    range, then shifted by the sizes of the cells before.
     """
-    rows = rows.drop("shard", "slot")
+    content = F.col("row").cast("string")
     cell_bits = max((_CELLS // shards).bit_length() - 1, 1)
-    placed = rows.select(
-        F.struct("*").alias("row"), F.xxhash64(key).alias("hash"), shard_of(F.col(key), shards).alias("shard")
-    ).withColumn("cell", F.shiftright("hash", 64 - cell_bits))
+    placed = (
+        rows.drop("shard", "slot")
+        .select(F.struct("*").alias("row"), shard_of(F.col(key), shards).alias("shard"))
+        .withColumn("hash", F.xxhash64(content))
+        .withColumn("cell", F.shiftright("hash", 64 - cell_bits))
+    )
 
     size = F.col("count")
     before = F.sum(size).over(Window.partitionBy("shard").orderBy("cell")) - size
     first_slots = placed.groupBy("shard", "cell").count().select("shard", "cell", before.alias("first_slot"))
-    in_cell = Window.partitionBy("shard", "cell").orderBy("hash", F.xxhash64(F.col("row").cast("string")))
+    in_cell = Window.partitionBy("shard", "cell").orderBy("hash", content)
     return (
         placed.withColumn("place", F.row_number().over(in_cell) - 1)
         .join(F.broadcast(first_slots), ["shard", "cell"])
