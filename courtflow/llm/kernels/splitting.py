@@ -36,13 +36,19 @@ def uncrossed_pairs(pieces: Iterable[bytes]) -> np.ndarray:
     return table
 
 
-def cut(texts: pa.Array, between: np.ndarray) -> Parts:
-    """Cut texts into chunks wherever ``between[byte, next byte]`` holds. No byte is lost."""
+def cut(texts: pa.Array, between: np.ndarray, longest: int | None = None) -> Parts:
+    """Cut texts wherever ``between[byte, next byte]`` holds, and after ``longest`` bytes. No byte is lost."""
     data, offsets = byte_view(texts)
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[1:-1] = between.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    for first in range(0, len(data), CACHED_BYTES):
+        part = data[first : first + CACHED_BYTES + 1]
+        is_start[first + 1 : first + len(part)] = between.take(part[:-1].astype(np.uint16) << 8 | part[1:])
     is_start[offsets] = True
     starts = np.flatnonzero(is_start)
+    if longest and len(overlong := np.flatnonzero(np.diff(starts) > longest)):
+        for chunk in overlong:
+            is_start[starts[chunk] : starts[chunk + 1] : longest] = True
+        starts = np.flatnonzero(is_start)
     return binary_array(data, starts), np.searchsorted(starts, offsets)
 
 

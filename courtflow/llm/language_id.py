@@ -3,10 +3,12 @@
 Each language is a probability for every piece of one fixed byte-level vocabulary. A text's likelihood
 under a language is the sum over all its segmentations, found by the forward algorithm. Texts are cut
 only between bytes that no piece joins, which leaves that sum unchanged and lets a task score each
-distinct chunk of its batch once.
+distinct chunk of its batch once. A run of over 4096 bytes without such a place, which is no word of any
+language, is scored in parts of that length, since a pass takes a step for each byte of the longest chunk.
 """
 
 import base64
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -27,7 +29,8 @@ MAX_LANGUAGES = 500
 
 _LETTER = r"\p{L}"
 _BLOCK_BYTES = 16 * 2**20
-_LATTICE_BYTES = 2**20
+_LATTICE_BYTES = 2**19
+_LONGEST_CHUNK = 4096
 # The share of each language's probability that is spread evenly over all pieces. It is the same for
 # all, so that a script which no language has seen favours none of them.
 _UNSEEN_SHARE = 0.01
@@ -115,17 +118,17 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], docs_per_language: int)
 
 def _chunks(texts: pa.Array, trie: PieceTrie) -> Parts:
     """A leading space lets the first word use the same pieces as any other."""
-    return cut(pc.binary_join_element_wise(b" ", as_binary(texts), b""), trie.uncrossed)
+    return cut(pc.binary_join_element_wise(b" ", as_binary(texts), b""), trie.uncrossed, _LONGEST_CHUNK)
 
 
 def _count_chunks(sample: DataFrame, trie: PieceTrie) -> DataFrame:
     def count(batches: Batches) -> Batches:
         for language, rows in _by_language(blocks(batches, _BLOCK_BYTES)):
             chunks, counts = pc.value_counts(_chunks(rows["text"], trie)[0]).flatten()
-            yield pa.record_batch({"language": np.full(len(chunks), language), "chunk": chunks, "count": counts})
+            yield pa.record_batch({"language": np.full(len(chunks), language), "text": chunks, "count": counts})
 
-    counts = sample.mapInArrow(count, "language bigint, chunk binary, count bigint")
-    return counts.groupBy("language", "chunk").agg(F.sum("count").alias("count"))
+    counts = sample.mapInArrow(count, "language bigint, text binary, count bigint")
+    return counts.groupBy("language", "text").agg(F.sum("count").alias("count"))
 
 
 def _improve(chunks: DataFrame, trie: PieceTrie, log_probs: np.ndarray) -> np.ndarray:
@@ -133,8 +136,8 @@ def _improve(chunks: DataFrame, trie: PieceTrie, log_probs: np.ndarray) -> np.nd
 
     def expect(batches: Batches) -> Batches:
         expected = np.zeros(log_probs.shape)
-        for language, rows in _by_language(batches):
-            lattice = Lattice(rows["chunk"], trie)
+        for language, rows in _by_language(blocks(batches, _LATTICE_BYTES)):
+            lattice = Lattice(rows["text"], trie)
             expected[language] += lattice.expected_counts(log_probs[language], rows["count"].to_numpy())
         cells = np.flatnonzero(expected)
         yield pa.record_batch({"cell": cells, "uses": expected.ravel()[cells]})
@@ -146,7 +149,7 @@ def _improve(chunks: DataFrame, trie: PieceTrie, log_probs: np.ndarray) -> np.nd
     return np.log((1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / trie.size).astype(np.float32)
 
 
-def _by_language(batches: Batches):
+def _by_language(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         for language in pc.unique(batch["language"]).to_pylist():
             yield language, batch.filter(pc.equal(batch["language"], language))

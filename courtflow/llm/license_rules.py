@@ -93,7 +93,7 @@ _NAMED = [
 # The sentences of licence texts and of standard notices, by their most telling words.
 SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
-    "mit_notice": "copyright notice and this permission notice (?:.+ )?shall be included in all copies",
+    "mit_notice": "copyright notice and this permission notice (?:.{1,80} )?shall be included in all copies",
     "boost_grant": "permission is hereby granted free of charge to any person or organization obtaining a copy",
     "boost_notice": "the copyright notices in the software and this entire statement",
     "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
@@ -106,8 +106,8 @@ SENTENCES = {
     "zlib_origin": "the origin of this software must not be misrepresented",
     "zlib_altered": "altered source versions must be plainly marked as such",
     "unlicense_grant": "free and unencumbered software released into the public domain",
-    "as_is": r"provided (?:by .+ )?as is (?:and|without) .*warrant",
-    "no_liability": "in no event (?:shall|will) .+ be (?:held )?liable",
+    "as_is": r"provided (?:by .{1,200} )?as is (?:and|without) .{0,80}warrant",
+    "no_liability": "in no event (?:shall|will) .{1,200} be (?:held )?liable",
     "public_domain": r"\bthis (?:\w+ )?is (?:hereby )?(?:released |placed |dedicated )?(?:in|into|to) the public domain",
     "rights_reserved": r"\ball rights reserved\b",
     **{f"grants_{license}": rf"\b{_GRANT} {name}" for license, _, name in _NAMED},

@@ -63,7 +63,7 @@ def split_words(text: str | None) -> list[str]:
 
 def odd_rows(first_id: int) -> list[tuple]:
     """Odd and very long texts, a repeated row, a repeated id and a null id."""
-    rows = list(enumerate([*ODD_TEXTS, prose(60_000, 1), "ab" * 5_000], first_id))
+    rows = list(enumerate([*ODD_TEXTS, prose(60_000, 1), "ab" * 100_000], first_id))
     return [*rows, rows[4], (first_id + 4, "another text under the same id"), (None, "a text without an id")]
 
 
