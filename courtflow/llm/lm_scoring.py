@@ -63,10 +63,10 @@ class MaxEntModel:
         return corpus.join_back(counts, score, _SCORES)
 
 
-def train_maxent(docs: DataFrame, table_bits: int = 17, rounds: int = 2, rate: float = 0.5) -> MaxEntModel:
+def train_maxent(docs: DataFrame, table_bits: int = 17, phases: int = 2, rate: float = 0.5) -> MaxEntModel:
     """Learn from every whole ``text``, once, with 2 to the ``table_bits`` rows of weights.
 
-    The corpus is dealt into ``rounds``. In each, every task descends from the same weights, and the
+    The corpus is dealt into ``phases``. In each, every task descends from the same weights, and the
     changes are averaged by how often each task used each row (iterative parameter mixing). The result
     is reproducible for the same partitioning. Without any row, all words are unseen.
     """
@@ -78,12 +78,12 @@ def train_maxent(docs: DataFrame, table_bits: int = 17, rounds: int = 2, rate: f
     weights = np.zeros((2**table_bits, WIDTH), np.float32)
     model = MaxEntModel(vocabulary, totals["tokens"], totals["words"], common, _leaf_mass(vocabulary, common), weights)
 
-    round_tokens, cores = totals["tokens"] // rounds, docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(round_tokens // _FEWEST_TASK_TOKENS + 1, cores), round_tokens // _MOST_TASK_TOKENS)
+    phase_tokens, cores = totals["tokens"] // phases, docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(phase_tokens // _FEWEST_TASK_TOKENS + 1, cores), phase_tokens // _MOST_TASK_TOKENS)
     updates = np.zeros(len(weights), np.float32)
-    for number in range(rounds):
-        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number).select("text").coalesce(tasks)
-        descend = partial(_descend, common, model.leaf_mass, weights, updates, rate, number)
+    for phase in range(phases):
+        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(phases)) == phase).select("text").coalesce(tasks)
+        descend = partial(_descend, common, model.leaf_mass, weights, updates, rate, phase)
         changes = _add_up(share.mapInArrow(descend, _CHANGES), tasks)
         if len(changes):
             uses = changes[:, -1]
@@ -119,14 +119,14 @@ def _descend(
     weights: np.ndarray,
     updates: np.ndarray,
     rate: float,
-    round_number: int,
+    phase: int,
     batches: Batches,
 ) -> Batches:
     """Learn from a task's texts. Send each row's change times its uses, and its uses."""
     task = TaskContext.get().partitionId()
     # A plain copy would keep the unpickled dtype object, with which ``np.add.at`` is several times slower.
     softmaxes, counted = Softmaxes(mass, weights.astype(np.float32)), updates.astype(np.float32)
-    random = np.random.default_rng([round_number, task])
+    random = np.random.default_rng([phase, task])
     for block in blocks(batches, _TRAINING_BYTES):
         softmaxes.learn(tokens_of(*words_and_ends(block["text"]), common), counted, rate, random)
     uses = (counted - updates)[:, None]
