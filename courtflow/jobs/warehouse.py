@@ -89,7 +89,8 @@ class Warehouse:
         files = self.spark.read.format("binaryFile").load(play_log).select(*columns)
         new_files = files.join(self.log_files.read(), columns, "left_anti").toArrow()
         if len(new_files):
-            self.import_plays(self.spark.read.schema(PLAYS).parquet(*new_files["path"].to_pylist()))
+            reader = self.spark.read.schema(PLAYS).option("basePath", play_log)
+            self.import_plays(reader.parquet(*new_files["path"].to_pylist()))
             self.log_files.replace(self.spark.createDataFrame(new_files))
         return self
 

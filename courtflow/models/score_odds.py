@@ -59,7 +59,9 @@ def predict_scores(finished: DataFrame, possessions: DataFrame, holdout_start: d
 
     games = _with_pools(finished.where(F.col("date") >= holdout_start).select(*_GAME, *SIDES), counts)
     schema = ", ".join(["game_id bigint", *(f"{name} double" for name in (*_GAME[1:], *_ODDS))])
-    return games.mapInArrow(predict, schema)
+    # A game is few bytes for its work, so tasks are not sized by bytes.
+    tasks = int(games.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return games.repartition(tasks, "game_id").mapInArrow(predict, schema)
 
 
 def _count_possessions(possessions: DataFrame) -> DataFrame:

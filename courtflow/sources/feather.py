@@ -40,9 +40,9 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def list_files(folder: str, _: Batches) -> Batches:
-    """``file_name`` and ``millis`` of modification of every file in the folder, empty and hidden ones too."""
-    files = _entries(*locate(folder))
+def list_files(folders: Batches) -> Batches:
+    """``file_name`` and ``millis`` of modification of every file in each ``folder``, empty and hidden ones too."""
+    files = (file for batch in folders for folder in batch["folder"].to_pylist() for file in _entries(*locate(folder)))
     while some := list(islice(files, _NAMES_PER_BATCH)):
         yield pa.RecordBatch.from_pylist([{"file_name": file.base_name, "millis": _millis(file)} for file in some])
 

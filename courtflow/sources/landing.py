@@ -5,6 +5,7 @@ file. Both read as ``file_name`` and ``modified_at``, with either the ``content`
 holds it. Packing is the form for volumes at which listing a folder becomes the bottleneck.
 """
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,15 +47,14 @@ def in_folder(files: DataFrame, folder: str) -> DataFrame:
 
 def _list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Listed by a task, because Spark's file sources hold all names and pass over empty and hidden files."""
-    listing = spark.range(1, numPartitions=1).mapInArrow(
-        partial(feather.list_files, paths.qualified(spark, folder)), "file_name string, millis bigint"
-    )
+    folders = spark.range(1, numPartitions=1).select(F.lit(paths.qualified(spark, folder)).alias("folder"))
+    listing = folders.mapInArrow(feather.list_files, "file_name string, millis bigint")
     return listing.select("file_name", F.timestamp_millis("millis").alias("modified_at"))
 
 
 def record_arrivals(files: DataFrame, folder: str) -> None:
-    """Tell the folder's watchers of files that have landed in it."""
-    files.select("file_name", "modified_at").write.mode("append").parquet(paths.join(folder, ARRIVALS))
+    """Tell the folder's watchers of files that have landed in it. Several jobs may do so at once."""
+    files.select("file_name", "modified_at").write.parquet(paths.join(folder, ARRIVALS, uuid.uuid4().hex))
 
 
 def record_unannounced_files(spark: SparkSession, folder: str) -> None:
@@ -64,8 +64,8 @@ def record_unannounced_files(spark: SparkSession, folder: str) -> None:
         record_arrivals(files, folder)
         return
     with short_lived_tables(spark):
-        unrecorded = files.join(spark.read.schema(_ARRIVAL).parquet(records), files.columns, "left_anti")
-        unrecorded, counted = materialize_measured(unrecorded, files=F.count("*"))
+        recorded = spark.read.schema(_ARRIVAL).parquet(records, recursiveFileLookup=True)
+        unrecorded, counted = materialize_measured(files.join(recorded, files.columns, "left_anti"), files=F.count("*"))
         if counted["files"]:
             record_arrivals(unrecorded, folder)
 
@@ -76,8 +76,8 @@ def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int
     A file stream would take each name only once, but a game that is pulled again lands under the same name.
     """
     record_unannounced_files(spark, folder)
-    arrivals = paced_reader(spark, files_per_batch).schema(_ARRIVAL).parquet(paths.join(folder, ARRIVALS))
-    return in_folder(arrivals, folder)
+    reader = paced_reader(spark, files_per_batch).schema(_ARRIVAL)
+    return in_folder(reader.parquet(paths.join(folder, ARRIVALS), recursiveFileLookup=True), folder)
 
 
 def inspect_files(files: DataFrame, with_plays: bool = False) -> DataFrame:
