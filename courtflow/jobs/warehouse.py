@@ -88,9 +88,10 @@ class Warehouse:
         columns = self.log_files.schema.names
         files = self.spark.read.format("binaryFile").load(play_log).select(*columns)
         new_files = files.join(self.log_files.read(), columns, "left_anti").toArrow()
-        if len(new_files):
-            reader = self.spark.read.schema(PLAYS).option("basePath", play_log)
-            self.import_plays(reader.parquet(*new_files["path"].to_pylist()))
+        if new_paths := new_files["path"].to_pylist():
+            # The files of a partitioned folder get their partition columns only from its root.
+            root = {} if new_paths == [paths.qualified(self.spark, play_log)] else {"basePath": play_log}
+            self.import_plays(self.spark.read.schema(PLAYS).options(**root).parquet(*new_paths))
             self.log_files.replace(self.spark.createDataFrame(new_files))
         return self
 
