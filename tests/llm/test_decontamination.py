@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 
 from courtflow.llm.decontamination import OverlapRule, benchmark_overlaps, drop_contaminated, flag_contaminated
+from courtflow.llm.queries import benchmark_contamination
 from tests.llm.texts import documents, odd_rows, prose, substituted, with_clashing_columns
 from tests.support.compare import rows_of, tuples
 from tests.support.plans import physical_plan, shuffles
+from tests.support.tables import read_rows
 
 
 def benchmark(spark, *texts):
@@ -76,3 +78,16 @@ def test_layout_short_items_and_odd_rows(spark):
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text") == tuples(documents(spark, clean), "doc_id", "text")
+
+
+@pytest.mark.usefixtures("side_by_side")
+def test_query_flags_every_quoted_item_and_nothing_unverified(spark, season_dir):
+    def tokenised(table, key):
+        rows = read_rows(season_dir, table)
+        return {row[key]: " ".join(re.findall(r"[^\W_]+", row["text"].lower())) for row in rows}
+
+    texts, items = tokenised("documents", "doc_id"), tokenised("benchmark", "item_id")
+    flagged = dict(tuples(benchmark_contamination(spark, season_dir).where("contaminated"), "doc_id", "item_id"))
+    quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items.values())}
+    assert quoting and quoting <= flagged.keys()
+    assert all(best_window(texts[doc_id], items[item_id]) >= 11 for doc_id, item_id in flagged.items())
