@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder.
 rows that they keep, unchanged. The docstring of each stage's operator says what becomes of odd rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from courtflow.llm.jaccard_join import drop_near_duplicates
 from courtflow.llm.language_id import keep_identified, read_pieces, train_language_model
 from courtflow.llm.queries import MULTILINGUAL_PIECES, PIECE_MODEL
 from courtflow.llm.sentence_pieces import encode_pieces
+from courtflow.session import build_session
 from courtflow.sources.scratch import Iteration
 
 
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs, _ = steps.advance(stage(spark, docs, sf_dir), rows=F.count("*"))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the tables documents and benchmark")
+    parser.add_argument("--out", required=True, help="new Parquet folder for the token ids")
+    parser.add_argument("--local-cores", type=int, help="run on this machine with that many cores")
+    options = parser.parse_args()
+    run(build_session(options.local_cores), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
