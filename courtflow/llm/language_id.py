@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtflow.llm.kernels.arrays import Batches, as_binary, blocks, stretch_sums, text_slices
+from courtflow.llm.kernels.arrays import Batches, blocks, stretch_sums, text_slices
 from courtflow.llm.kernels.lattice import Lattice, PieceTrie
-from courtflow.llm.kernels.splitting import Parts, cut, distinct_chunks
+from courtflow.llm.kernels.splitting import Parts, cut, distinct_chunks, lower_ascii
 from courtflow.llm.workspace import Workspace
 
 UNDETERMINED = "und"
@@ -117,8 +117,8 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], docs_per_language: int)
 
 
 def _chunks(texts: pa.Array, trie: PieceTrie) -> Parts:
-    """A leading space lets the first word use the same pieces as any other."""
-    return cut(pc.binary_join_element_wise(b" ", as_binary(texts), b""), trie.uncrossed, _LONGEST_CHUNK)
+    """Lower-casing A-Z and a leading space let shouted and first words use the same pieces as any other."""
+    return cut(pc.binary_join_element_wise(" ", lower_ascii(texts), ""), trie.uncrossed, _LONGEST_CHUNK)
 
 
 def _count_chunks(sample: DataFrame, trie: PieceTrie) -> DataFrame:
