@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from courtflow.jobs.warehouse import Warehouse
@@ -11,6 +12,8 @@ from tests.support.compare import assert_same_rows, defined_rows, in_parallel, r
 from tests.support.tables import read_rows, to_arrow
 
 JOBS = (
+    "shared_play_table",
+    "daily_reports",
     "daily_refresh",
     "refresh_possessions",
     "merge_landed_games",
@@ -124,12 +127,18 @@ def test_refresh_equals_a_full_rebuild(ran, data_dir, stored, taken):
     assert_same_rows(report, expected)
 
 
-def test_daily_run_pulls_the_backlog_and_shrinks_it(ran, data_dir, stored):
-    report, warehouse = ran("daily_refresh")
-    backlog = {row["game_id"] for row in defined_rows(data_dir, "unloaded_games")}
+def pulled_on_run_date(data_dir, standing):
+    """The backlog of these copies, and the copies of its games that the feed serves."""
+    plays = to_arrow("plays", all_plays(standing))
+    backlog = {row["game_id"] for row in defined_rows(data_dir, "unloaded_games", plays=plays)}
     served = {(row["game_id"], row["play_id"]): row for row in read_rows(data_dir, "feed_plays")}
     stamp = {"pulled_at": datetime(2024, 3, 7, tzinfo=UTC)}
-    pulled = dict(grouped(row | stamp for row in served.values() if row["game_id"] in backlog))
+    return backlog, dict(grouped(row | stamp for row in served.values() if row["game_id"] in backlog))
+
+
+def test_daily_run_pulls_the_backlog_and_shrinks_it(ran, data_dir, stored):
+    report, warehouse = ran("daily_refresh")
+    backlog, pulled = pulled_on_run_date(data_dir, stored)
     refreshed = to_arrow("plays", all_plays(stored | pulled))
     possessions = grouped(defined_rows(data_dir, "possessions", plays=refreshed))
     invalid = {row["game_id"] for row in defined_rows(data_dir, "invalid_games", plays=refreshed)}
@@ -155,3 +164,29 @@ def test_daily_run_pulls_the_backlog_and_shrinks_it(ran, data_dir, stored):
     assert_same_rows(warehouse.possessions.read(), all_plays(possessions))
     still_open = [row for row in report if row["outcome"] != "completed"]
     assert tuples(defined_rows(data_dir, "unloaded_games", plays=refreshed)) == tuples(still_open, "game_id")
+
+
+def test_shared_table_has_each_games_latest_copy_from_any_loader(ran, data_dir, stored, taken):
+    pulled = pulled_on_run_date(data_dir, stored | taken)[1]
+    standing = stored | taken | pulled
+    possessions = grouped(defined_rows(data_dir, "possessions", plays=to_arrow("plays", all_plays(standing))))
+    expected = [
+        {
+            "game_id": game_id,
+            "source": "feed" if game_id in pulled else "file" if game_id in taken else "log",
+            "play_count": len(plays),
+            **scores(plays),
+            "possession_rows": len(possessions[game_id]),
+            "completed": reaches_buzzer(possessions[game_id]),
+        }
+        for game_id, plays in standing.items()
+    ]
+    assert len({row["source"] for row in expected}) == 3
+    assert_same_rows(ran("shared_play_table")[0], expected)
+
+
+@pytest.mark.parametrize("name", ["game_results", "game_summary", "team_dim", "team_efficiency"])
+def test_published_report_is_that_of_the_refreshed_plays(ran, data_dir, stored, name):
+    refreshed = to_arrow("plays", all_plays(stored | pulled_on_run_date(data_dir, stored)[1]))
+    published = pq.read_table(f"{ran('daily_reports')[1].root}/reports/{name}")
+    assert_same_rows(published, defined_rows(data_dir, name, plays=refreshed))
