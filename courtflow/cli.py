@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtflow.jobs import load
 from courtflow.jobs.backlog import write_backlog, write_snapshot
 from courtflow.jobs.pull import pull_games
-from courtflow.jobs.reports import publish_reports
+from courtflow.jobs.reports import publish_reports, read_report
 from courtflow.jobs.warehouse import Warehouse, describe_copies
 from courtflow.plans.backlog import backlog_history, completed_games, season_load_report
 from courtflow.plans.catalog import QUERIES, SUBJECTS
@@ -39,6 +39,7 @@ STREAMS = {
 _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "a query that the command 'list' shows"},
     "job": {"choices": STREAMS},
+    "report": {"choices": ("game_results", "game_summary", "team_dim", "team_efficiency")},
     "game_id": {"type": int},
     "statement": {"help": "Spark SQL over current_plays, possessions, game_copies, game_states and quarantine"},
     "--data": {"required": True, "help": "folder of the source tables"},
@@ -129,11 +130,16 @@ def _daily(spark: SparkSession, options: Options) -> DataFrame:
     return run_day_in(Warehouse(spark, options.warehouse), options.data, _scan(options))
 
 
-def _reports(spark: SparkSession, options: Options) -> DataFrame:
+def _publish(spark: SparkSession, options: Options) -> DataFrame:
     """Store the standing game and team reports of a warehouse, and show the teams' efficiency."""
     return publish_reports(Warehouse(spark, options.warehouse))["team_efficiency"]
 
 
+def _report(spark: SparkSession, options: Options) -> DataFrame:
+    """Show one of a warehouse's standing reports as it was last stored."""
+    return read_report(Warehouse(spark, options.warehouse), options.report)
+
+
 def _stream(spark: SparkSession, options: Options) -> DataFrame:
     """Start or resume a streaming job over the source tables."""
     job_class = STREAMS[options.job]
@@ -186,7 +192,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame], tuple[s
     "import": (_import, ("--data", "--warehouse")),
     "merge": (_merge, ("--landing", "--warehouse")),
     "daily": (_daily, ("--data", "--warehouse", *_DATES)),
-    "reports": (_reports, ("--warehouse",)),
+    "publish": (_publish, ("--warehouse",)),
+    "report": (_report, ("report", "--warehouse")),
     "stream": (_stream, ("job", "--data", "--state", *_PACE, *_DATES)),
     "watch": (_watch, ("--landing", "--warehouse", *_PACE)),
     "sql": (_sql, ("statement", "--warehouse")),

@@ -33,6 +33,11 @@ def publish_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     )
 
 
+def read_report(warehouse: Warehouse, name: str) -> DataFrame:
+    """One of the standing reports, as it was last published."""
+    return KeyedTable.open(warehouse.spark, paths.join(warehouse.root, "reports", name)).read()
+
+
 def team_digest(reports: dict[str, DataFrame], pulled_possessions: DataFrame) -> DataFrame:
     """One line per team from all of :func:`publish_reports`, and how many of its games were just pulled."""
     efficiency = reports["team_efficiency"]

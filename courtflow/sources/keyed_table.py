@@ -54,6 +54,15 @@ class KeyedTable:
         self._finished: set[_Folder] = set()
         self._written: set[_Folder] = set()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """A table that has been written whole, with the columns that it has and the first of them as its key."""
+        live = cls(spark, path, StructType())._live_folders()
+        if not live or live[0].kind != _FULL:
+            raise FileNotFoundError(path)
+        schema = spark.read.parquet(live[0].path).schema
+        return cls(spark, path, schema, (schema.names[0],))
+
     @property
     def version(self) -> int:
         """Number of the last finished write; 0 for a table that was never written."""

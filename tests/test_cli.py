@@ -64,7 +64,8 @@ def test_snapshot_merge_compact_and_stream(spark, tmp_path):
     assert tuples(snapshot) == [(game_id, "game_ids_2024-01-31.csv", 2) for game_id in (1, 2)]
     assert tuples(run("merge", *landing, *warehouse), "game_id", "completed") == [(3, True)]
     assert len(run("compact", *warehouse)) == 4
-    assert tuples(run("reports", *warehouse), "team", "games") == [("Foxes", 1), ("Owls", 1)]
+    assert tuples(run("publish", *warehouse), "team", "games") == [("Foxes", 1), ("Owls", 1)]
+    assert tuples(run("report", "team_dim", *warehouse)) == [("Owls", 0)]
     assert tuples(run("query", "game_summary", "--data", data, "--stored-in", warehouse[1]), "game_id") == [(3,)]
     scores = run("stream", "game-scores", "--data", data, "--state", tmp_path / "state")
     assert tuples(scores, "game_id", "finished") == [(1, True)]

@@ -2,9 +2,9 @@
 
 from datetime import UTC, datetime
 
-import pyarrow.parquet as pq
 import pytest
 
+from courtflow.jobs.reports import read_report
 from courtflow.jobs.warehouse import Warehouse
 from courtflow.plans.catalog import QUERIES
 from tests.support.brute_force import all_plays, greatest, grouped, judge_file, landed_copies
@@ -188,5 +188,5 @@ def test_shared_table_has_each_games_latest_copy_from_any_loader(ran, data_dir,
 @pytest.mark.parametrize("name", ["game_results", "game_summary", "team_dim", "team_efficiency"])
 def test_published_report_is_that_of_the_refreshed_plays(ran, data_dir, stored, name):
     refreshed = to_arrow("plays", all_plays(stored | pulled_on_run_date(data_dir, stored)[1]))
-    published = pq.read_table(f"{ran('daily_reports')[1].root}/reports/{name}")
+    published = read_report(ran("daily_reports")[1], name)
     assert_same_rows(published, defined_rows(data_dir, name, plays=refreshed))
