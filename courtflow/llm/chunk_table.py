@@ -88,7 +88,7 @@ class ChunkedCorpus:
 def _code(split: Callable[[pa.Array], Parts], block_bytes: int, batches: Batches) -> Batches:
     for block in blocks(batches, block_bytes):
         parts, offsets = split(block["text"])
-        chunks, codes = distinct_chunks(parts)
+        chunks, codes = _commonest_first(*distinct_chunks(parts))
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
@@ -100,6 +100,15 @@ def _code(split: Callable[[pa.Array], Parts], block_bytes: int, batches: Batches
         )
 
 
+def _commonest_first(chunks: pa.BinaryArray, codes: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """Give frequent chunks small numbers and sort those of like frequency, so that both compress well."""
+    keys = pa.table({"frequency": np.log2(np.bincount(codes)).astype(np.int8), "chunk": chunks})
+    order = pc.sort_indices(keys, [("frequency", "descending"), ("chunk", "ascending")]).to_numpy()
+    numbers = np.empty(len(order), np.int32)
+    numbers[order] = np.arange(len(order))
+    return chunks.take(order), numbers[codes]
+
+
 def _request(shards: int, batches: Batches) -> Batches:
     for stored in (row for batch in batches for row in batch.to_pylist()):
         chunks = _unpack(stored["chunks"])
@@ -150,7 +159,7 @@ def _unpack_numbered(packed: bytes) -> tuple[pa.BinaryArray, np.ndarray]:
 
 def _compress(*sections: bytes | np.ndarray) -> bytes:
     """One Zstandard frame in which each section has its own entropy tables."""
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(map(len, sections)))
+    stream = zstandard.ZstdCompressor(level=3).compressobj(size=sum(map(len, sections)))
     parts = [stream.compress(section) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for section in sections]
     return b"".join([*parts, stream.flush()])
 

@@ -59,8 +59,9 @@ def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     Only a catalog table can declare buckets. Its entry is dropped again at once; the files stay.
     """
     spark, name = rows.sparkSession, f"courtflow_{uuid.uuid4().hex}"
-    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-    buckets = min(int(spark.conf.get(setting)) for setting in limits)
+    # Each bucket is read by one task, so spare buckets keep large rows from sharing one.
+    wanted = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     path = paths.qualified(spark, new_folder(spark, "buckets"))
     rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, **_WRITE_OPTIONS)
     try:
