@@ -13,7 +13,8 @@ TABLES = {
     "benchmark": "item_id bigint, text string",
     "labels": "doc_id bigint, quality int",
 }
-ROW_KEY = "row_key struct<doc_id: bigint, text_hash: bigint>"
+_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+ROW_KEY = f"row_key {_KEY_TYPE}"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,7 +39,8 @@ def in_fold(folds: int, fold: int) -> Column:
 
 def row_key() -> Column:
     """Tells rows apart even where ids are null or repeated. Rows equal in id and text share it."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # With exactly the type of a stored key, a join needs no cast, which would cost it a shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast(_KEY_TYPE)
 
 
 def keep_once(docs: DataFrame, kept: DataFrame) -> DataFrame:

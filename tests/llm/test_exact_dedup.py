@@ -13,8 +13,10 @@ from pyarrow.parquet import read_table
 from courtflow.llm import exact_dedup, queries
 from courtflow.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from courtflow.llm.kernels.open_addressing import equal_classes
+from courtflow.sources.scratch import materialize
 from tests.llm.texts import documents, lower_ascii, odd_rows, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, run_sql, tuples
+from tests.support.plans import physical_plan, shuffles
 
 
 def brute_force(rows):
@@ -57,10 +59,11 @@ def test_a_bucket_that_a_hot_text_overfills_is_partitioned_again(spark, monkeypa
 
 
 @pytest.mark.usefixtures("side_by_side")
-def test_dropping_leaves_one_whole_row_of_each_group(spark):
+def test_dropping_leaves_one_whole_row_of_each_group_after_one_shuffle(wide_spark):
     rows = [(1, "a", "x"), (2, "A", "y"), (2, "A", "z"), (2, "b"), (None, "c"), (3, None), (4, "")]
-    docs = with_clashing_columns(documents(spark, rows))
+    docs = materialize(with_clashing_columns(documents(wide_spark, rows)))
     kept = drop_exact_duplicates(docs)
+    assert len(shuffles(physical_plan(kept))) == 2, "one of the rows, and one of the kept keys"
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text", "lang") == [(None, "c", None), (2, "A", "z"), (2, "b", None), (4, "", None)]
 
