@@ -3,29 +3,44 @@
 import json
 import string
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from courtflow.llm.kernels.arrays import binary_array, byte_view, offsets_of, spans, text_slices
 from courtflow.llm.kernels.splitting import cut, distinct_chunks, uncrossed_pairs
 
-_CHUNK_BYTES_PER_CALL = 2**15
+_CHUNK_BYTES_PER_CALL = 2**18
 _CHUNKS_PER_PART = 2**17
 # No white space character lies beyond the ideographic space.
 _LAST_WHITE_SPACE = 0x3000
+# A chunk that the byte-level pattern leaves whole: letters of one or two bytes, on which Unicode versions agree.
+_SINGLE_WORD = r"\A ?[^\PL\x{800}-\x{10FFFF}]+\z"
+# Byte-level vocabularies spell these bytes as themselves, and the others as the characters from 256 on.
+_VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 
 
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded."""
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
+
+    Only for a plain byte-level tokenizer are texts cut into chunks; any other is given whole texts.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._between = _safe_cuts(json.loads(definition))
-        self.largest_id = max(self._tokenizer.get_vocab().values())
+        settings, stand_ins = json.loads(definition), count(256)
+        self._is_plain = _is_plain_byte_level(settings)
+        self._between = _safe_cuts([token["content"] for token in settings["added_tokens"]]) & self._is_plain
+        self._spelling = [chr(byte if byte in _VISIBLE_BYTES else next(stand_ins)) for byte in range(256)]
+
+    @property
+    def largest_id(self) -> int:
+        return max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For consecutive parts of the texts, their ids and the offsets at which each text's begin."""
@@ -39,24 +54,43 @@ class Encoder:
             yield data.view(np.uint32), ends[own - own[0]] // 4
 
     def _encode_chunks(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
-        words = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        """Single words need no splitting, so they go straight to the model, which is three times as fast."""
+        is_word = np.asarray(pc.match_substring_regex(chunks.view(pa.string()), _SINGLE_WORD)) & self._is_plain
+        contents = chunks.to_numpy(zero_copy_only=False)
+        both = pa.concat_arrays([self._encode_words(contents[is_word]), self._encode_texts(contents[~is_word])])
+        return both.take(np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word)) - 1)
+
+    def _encode_words(self, words: np.ndarray) -> pa.BinaryArray:
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in words:
+            ids += [token.id for token in tokenize(word.decode("latin-1").translate(self._spelling))]
+            offsets.append(len(ids))
+        return binary_array(np.array(ids, np.uint32), np.array(offsets))
+
+    def _encode_texts(self, texts: np.ndarray) -> pa.BinaryArray:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
         return binary_array(np.array(encoding.ids, np.uint32), offsets_of(lengths))
 
 
-def _safe_cuts(definition: dict) -> np.ndarray:
-    """Pairs of bytes between which the byte-level pre-tokenizer always splits, whatever surrounds them.
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether the byte-level pattern alone splits a text, and no added token is a word or heeds its neighbours."""
+    splitter, added = settings.get("pre_tokenizer") or {}, settings["added_tokens"]
+    return (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not settings.get("normalizer")
+        and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
+        and not any(token["content"].replace(" ", "a").isalpha() for token in added)
+    )
 
-    Any other kind of tokenizer is given whole texts.
-    """
+
+def _safe_cuts(added_tokens: list[str]) -> np.ndarray:
+    """Pairs of bytes between which the byte-level pattern always splits, whatever surrounds them."""
     between = np.zeros((256, 256), bool)
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
-    by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    sees_neighbours = any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
-    if not by_pattern or splitter["add_prefix_space"] or sees_neighbours or definition.get("normalizer"):
-        return between
     between[:, list(b" \n")] = True
     between[[chr(code).encode()[-1] for code in range(_LAST_WHITE_SPACE + 1) if chr(code).isspace()]] = False
     between[np.ix_(list(string.ascii_letters.encode()), list((string.punctuation + string.digits).encode()))] = True
-    return between & uncrossed_pairs(token["content"].encode() for token in added)
+    return between & uncrossed_pairs(token.encode() for token in added_tokens)
