@@ -17,7 +17,8 @@ def jump_hash(key: Column, shards: int) -> Column:
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"shards must be from 1 to {MAX_SHARDS}.")
     start = _state(key.cast("bigint"), F.lit(0).cast("bigint"), F.lit(0).cast("bigint"))
-    return _jump_until_beyond(start, shards, jumps=shards)["shard"].cast("int")
+    # Unless the result is known not to be null, a join on it makes Spark compute it twice.
+    return F.coalesce(_jump_until_beyond(start, shards, jumps=shards)["shard"].cast("int"), F.lit(0))
 
 
 def shard_of(key: Column, shards: int) -> Column:
