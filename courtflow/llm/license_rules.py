@@ -108,7 +108,9 @@ SENTENCES = {
     "unlicense_grant": "free and unencumbered software released into the public domain",
     "as_is": r"provided (?:by .{1,200} )?as is (?:and|without) .{0,80}warrant",
     "no_liability": "in no event (?:shall|will) .{1,200} be (?:held )?liable",
-    "public_domain": r"\bthis (?:\w+ )?is (?:hereby )?(?:released |placed |dedicated )?(?:in|into|to) the public domain",
+    "public_domain": (
+        r"\bthis (?:\w+ )?is (?:hereby )?(?:released |placed |dedicated )?(?:in|into|to) the public domain"
+    ),
     "rights_reserved": r"\ball rights reserved\b",
     **{f"grants_{license}": rf"\b{_GRANT} {name}" for license, _, name in _NAMED},
 }
