@@ -4,8 +4,10 @@ A store is a folder of:
 
 - ``tokens-N.bin``: nothing but little-endian ids, of 16 bits if the vocabulary allows and else 32.
   Taken in order of N, the shards hold all documents by ascending ``doc_id``.
-- ``index-N.npz``: the :class:`KeyIndex` of the keys whose xxHash64 leaves the remainder N.
-- ``documents``: a Parquet listing of the documents, since the index does not hold their keys.
+- ``index-N.npz``: the :class:`KeyIndex` of the keys whose xxHash64 leaves the remainder N. It has a
+  key's first document in each shard, so a key that a third of all rows share takes a few entries.
+- ``documents``: a Parquet listing of all documents and their places, since the index does not hold their
+  keys. Those that repeat the key before them are marked, and are found from here.
 - ``manifest.json``: the id type and the size of each shard. It is written last, and completes the store.
 
 Tasks write each file under a temporary name and then move it, so a repeated task does no harm.
@@ -27,6 +29,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtflow.algorithms.joins import attach_summary
 from courtflow.llm.kernels.arrays import Batches, binary_array, blocks, list_array, offsets_of, with_columns
 from courtflow.llm.kernels.key_index import PLACE, KeyIndex
 from courtflow.llm.kernels.token_ids import Encoder
@@ -35,6 +38,7 @@ from courtflow.sources.feather import INCOMING, locate
 
 _MANIFEST, _LISTING = "manifest.json", "documents"
 _PLACES = "doc_id bigint, shard int, offset bigint, n_tokens bigint"
+_LISTED = f"{_PLACES}, is_repeat boolean"
 _BLOCK_BYTES = 16 * 2**20
 _KEYS_PER_PART = 2**20
 _IDS_PER_READ = 2**21
@@ -78,7 +82,7 @@ class TokenStore:
 
     def keys(self) -> DataFrame:
         """The ``doc_id`` of every stored document."""
-        return self._spark.read.schema(_PLACES).parquet(paths.join(self._path, _LISTING)).select("doc_id")
+        return _listing(self._spark, self._path).select("doc_id")
 
     def get(self, doc_id: int | None) -> np.ndarray | None:
         """The ids of the first document with this key, by one probe and one read; ``None`` if there is none."""
@@ -114,11 +118,13 @@ class TokenStore:
                 }
             )
 
-        wanted = keys.select(F.col("doc_id").cast("bigint")).distinct().withColumn("part", _part(len(part_keys)))
+        wanted = keys.select(F.col("doc_id").cast("bigint")).distinct()
+        indexed = wanted.withColumn("part", _part(len(part_keys))).groupBy("part").applyInArrow(locate_keys, _PLACES)
+        repeats = _listing(self._spark, self._path).where("is_repeat").withColumn("key", _key())
+        wanted_repeats = attach_summary(repeats, wanted.select(_key().alias("key")), "key", "left_semi")
         schema = "doc_id bigint, start bigint, n_tokens bigint, ids " + ("binary" if raw else "array<int>")
         return (
-            wanted.groupBy("part")
-            .applyInArrow(locate_keys, _PLACES)
+            indexed.union(wanted_repeats.select(*indexed.columns))
             .withColumn("stretch", F.floor(F.col("offset") / _IDS_PER_READ))
             # Places are small for the ids that they stand for, so their tasks must not be merged by size.
             .repartition(len(part_keys), "shard", "stretch")
@@ -145,16 +151,16 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     written = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(
-        partial(_write_shard, folder, definition, id_type, end_id), _PLACES
+        partial(_write_shard, folder, definition, id_type, end_id), _LISTED
     )
     written.write.parquet(paths.join(path, _LISTING))
-    listing = spark.read.schema(_PLACES).parquet(paths.join(path, _LISTING))
+    listing = _listing(spark, path)
 
     # One row for each file is collected.
     shards = listing.groupBy("shard").agg(F.sum("n_tokens").alias("ids"), F.count("*").alias("docs")).collect()
     sizes = {shard.shard: shard.ids for shard in shards}
     parts = max(len(shards), sum(shard.docs for shard in shards) // _KEYS_PER_PART + 1)
-    indexed = _write_index(listing, folder, parts)
+    indexed = _write_index(listing.where("NOT is_repeat"), folder, parts)
     manifest = {
         "id_type": id_type.str,
         "end_id": end_id,
@@ -174,8 +180,16 @@ def _index_name(part: int) -> str:
     return f"index-{part:06d}.npz"
 
 
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_LISTED).parquet(paths.join(path, _LISTING))
+
+
+def _key() -> Column:
+    return F.coalesce("doc_id", F.lit(_NULL_KEY))
+
+
 def _part(parts: int) -> Column:
-    return F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(_NULL_KEY))), F.lit(parts))
+    return F.pmod(F.xxhash64(_key()), F.lit(parts))
 
 
 def _index_keys(rows: pa.Table) -> np.ndarray:
@@ -189,7 +203,7 @@ def _places(rows: pa.Table) -> np.ndarray:
 def _write_shard(folder: _Folder, definition: str, id_type: np.dtype, end_id: int, batches: Batches) -> Batches:
     if (first := next(batches, None)) is None:
         return
-    encoder, written = Encoder(definition), 0
+    encoder, written, last_key = Encoder(definition), 0, None
     with folder.create(_shard_name(first["shard"][0].as_py())) as sink:
         for block in blocks(chain([first], batches), _BLOCK_BYTES):
             lengths = []
@@ -197,8 +211,14 @@ def _write_shard(folder: _Folder, definition: str, id_type: np.dtype, end_id: in
                 sink.write(np.insert(ids.astype(id_type), offsets[1:], end_id))
                 lengths.append(np.diff(offsets) + 1)
             offsets = written + offsets_of(np.concatenate(lengths))
-            written = offsets[-1]
-            yield with_columns(block.select(["doc_id", "shard"]), offset=offsets[:-1], n_tokens=np.diff(offsets))
+            keys = _index_keys(block)
+            yield with_columns(
+                block.select(["doc_id", "shard"]),
+                offset=offsets[:-1],
+                n_tokens=np.diff(offsets),
+                is_repeat=np.append(keys[0] == last_key, keys[1:] == keys[:-1]),
+            )
+            written, last_key = offsets[-1], keys[-1]
 
 
 def _write_index(listing: DataFrame, folder: _Folder, parts: int) -> dict[int, int]:

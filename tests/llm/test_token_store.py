@@ -87,6 +87,19 @@ def test_round_trip_of_odd_rows_over_several_shards(wide_spark, tmp_path):
         write_token_store(docs, str(folder), tokenizer_file(BYTE_LEVEL_TOKENIZER), end_id=2)
 
 
+@pytest.mark.usefixtures("side_by_side")
+def test_hot_keys_take_one_index_entry_in_each_shard_and_lose_no_document(wide_spark, tmp_path):
+    rows = [((None, 7, 1000 + number)[number % 3], prose(3, number)) for number in range(900)]
+    folder = tmp_path / "store"
+    store = write_token_store(documents(wide_spark, rows), str(folder), tokenizer_file(BYTE_LEVEL_TOKENIZER), 2)
+    entries = sum(len(KeyIndex.from_bytes(part.read_bytes()).places) for part in folder.glob("index-*.npz"))
+    assert 302 <= entries < 302 + len(list(folder.glob("tokens-*.bin")))
+    for wanted in ((None, 1002), (7,)):
+        found = store.read(documents(wide_spark, [(doc_id,) for doc_id in wanted])).select("doc_id", "ids")
+        expected = [{"doc_id": doc_id, "ids": [*ids_of(text), 2]} for doc_id, text in rows if doc_id in wanted]
+        assert_same_rows(found, expected)
+
+
 @pytest.mark.usefixtures("side_by_side")
 def test_large_ids_take_four_bytes_and_a_cut_shard_is_noticed(spark, tmp_path):
     folder = tmp_path / "store"
