@@ -6,10 +6,12 @@ there. So a write costs only the rows that changed, and a stop at any moment lea
 untouched or wholly replaced. A table takes one writer at a time.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +20,13 @@ from pyspark.sql.types import IntegralType, StructType
 
 from courtflow.sources import paths
 
-# A folder is named by its version, by whether it holds the whole table or a change, and by a token of the attempt.
-_FULL, _CHANGE = "full", "change"
-_FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_CHANGE})-\w+")
+# A folder is named by its version, by what it holds, and by a token of the attempt. It holds the whole table,
+# one change, or the folded changes from the version that follows the word ``fold``.
+_FULL, _CHANGE, _FOLD = "full", "change", "fold"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_CHANGE}|{_FOLD}\d+)-\w+")
+
+# An older folder joins a fold if it is at most this many times as large as the newer ones together.
+_FOLD_RATIO = 2
 
 # A lookup tells the scan at most this many ranges, each within a block of 2^10 ids.
 _LOOKUP_RANGES = 256
@@ -32,6 +38,13 @@ class _Folder(NamedTuple):
     kind: str
     path: str
 
+    @property
+    def first_version(self) -> int:
+        """The folder stands for all writes from this one to its own."""
+        if self.kind == _FULL:
+            return 0
+        return self.version if self.kind == _CHANGE else int(self.kind.removeprefix(_FOLD))
+
 
 class Changes(NamedTuple):
     """Keys that were replaced or removed, and the rows that they have now."""
@@ -66,7 +79,7 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """Number of the last finished write; 0 for a table that was never written."""
-        return max((folder.version for folder in self._folders()), default=0)
+        return next((folder.version for folder in self._history()), 0)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows now, or after the write numbered ``as_of``. Later writes do not alter them."""
@@ -98,10 +111,8 @@ class KeyedTable:
 
     def changes_since(self, version: int) -> Changes | None:
         """What changed after that version; ``None`` if the table was overwritten since, or changes have expired."""
-        later = [folder for folder in self._folders(back_to=version) if folder.version > version]
-        changes = [folder for folder in later if folder.kind == _CHANGE]
-        all_known = {folder.version for folder in later} == {folder.version for folder in changes}
-        return self._resolve(changes) if all_known else None
+        later = list(takewhile(lambda folder: folder.version > version, self._history(prefer_changes=True)))
+        return None if any(folder.kind == _FULL for folder in later) else self._resolve(later, after=version)
 
     def replace(self, rows: DataFrame, clear: DataFrame | None = None, version: int | None = None) -> None:
         """Replace the keys that ``rows`` holds, and remove any further keys that ``clear`` holds.
@@ -121,15 +132,34 @@ class KeyedTable:
             self._write(rows.select(*self.schema.names), version, _FULL)
 
     def compact(self) -> None:
-        """Fold all changes into one folder, clustered by key, so that reads need no join."""
-        if any(folder.kind == _CHANGE for folder in self._live_folders()):
-            clustered = self.read().repartitionByRange(*self.key).sortWithinPartitions(*self.key)
-            self._write(clustered, self.version, _FULL)
+        """Rewrite the whole table as one folder, clustered by key, so that reads need no join."""
+        if any(folder.kind != _FULL for folder in self._live_folders()):
+            self._write(self._clustered(self.read()), self.version, _FULL)
+
+    def fold(self) -> None:
+        """Put the changes since the last fold into one folder, together with older folders of like size.
+
+        Folders then at least double in size with age. So their number, and the number of times that a row
+        is rewritten, grow with the logarithm of the table's size, and a few changes never rewrite all of it.
+        """
+        older, folded, size = self._live_folders(), [], 0
+        while older:
+            own_size = paths.size_of(self.spark, older[-1].path)
+            if older[-1].kind != _CHANGE and own_size > _FOLD_RATIO * size:
+                break
+            folded.append(older.pop())
+            size += own_size
+        if not older:
+            self.compact()
+        elif folded:
+            log = self._log(folded)
+            standing = log.join(self._newest_versions(log), [*self.key, "_version"], "left_semi")
+            self._write(self._clustered(standing), self.version, f"{_FOLD}{folded[-1].first_version}")
 
     def superseded_folders(self) -> list[str]:
         """Folders that :meth:`read` no longer needs."""
-        live = self._live_folders()
-        return [folder.path for folder in self._folders(back_to=0) if folder not in live]
+        others = self._listing().difference(self._live_folders())
+        return [folder.path for folder in sorted(others) if self._is_finished(folder)]
 
     def expire(self) -> None:
         """Remove the superseded folders that this object wrote. Those of other runs are left to the owner."""
@@ -167,34 +197,51 @@ class KeyedTable:
         names = map(_FOLDER_NAME.fullmatch, paths.names_in(self.spark, self.path))
         return {_Folder(int(name[1]), name[2], paths.join(self.path, name[0])) for name in names if name}
 
-    def _folders(self, back_to: int | None = None) -> list[_Folder]:
-        """The finished folders, from the last full one, or the last up to a version. Each is checked only once."""
-        newest_first = []
-        for folder in sorted(self._listing(), reverse=True):
-            if folder in self._finished or paths.exists(self.spark, paths.join(folder.path, paths.SUCCESS_MARKER)):
-                self._finished.add(folder)
-                newest_first.append(folder)
-                if folder.kind == _FULL and (back_to is None or folder.version <= back_to):
-                    break
-        return newest_first[::-1]
+    def _is_finished(self, folder: _Folder) -> bool:
+        if folder not in self._finished and paths.exists(self.spark, paths.join(folder.path, paths.SUCCESS_MARKER)):
+            self._finished.add(folder)
+        return folder in self._finished
+
+    def _history(self, as_of: int | None = None, prefer_changes: bool = False) -> Iterator[_Folder]:
+        """Finished folders that stand for each write once, newest first. Those passed over are not even checked."""
+
+        def newest_and_widest(folder: _Folder) -> tuple:
+            is_last_resort = prefer_changes and folder.kind == _FULL
+            return -folder.version, is_last_resort, folder.first_version, folder.kind == _CHANGE, folder.path
+
+        below = math.inf if as_of is None else as_of + 1
+        for folder in sorted(self._listing(), key=newest_and_widest):
+            if folder.version < below and self._is_finished(folder):
+                yield folder
+                below = folder.first_version
 
     def _live_folders(self, as_of: int | None = None) -> list[_Folder]:
         """The last full folder and the changes after it."""
-        return [folder for folder in self._folders(as_of) if as_of is None or folder.version <= as_of]
+        return list(self._history(as_of))[::-1]
 
-    def _resolve(self, changes: list[_Folder]) -> Changes:
-        """The net effect of some change folders: for each key, what the newest of them says."""
+    def _resolve(self, changes: list[_Folder], after: int = 0) -> Changes:
+        """The net effect of some change folders after a version: for each key, what the newest of them says."""
         if not changes:
             nothing = self.spark.createDataFrame([], self.schema).limit(0)
             return Changes(nothing.select(*self.key), nothing)
-        logged = StructType(list(self.schema)).add("_cleared", "boolean").add("_version", "long")
-        log = self.spark.read.schema(logged).parquet(*(folder.path for folder in changes))
-        newest = log.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        rows = log.where(~F.col("_cleared"))
+        log = self._log(changes)
+        if any(folder.first_version <= after for folder in changes):
+            log = log.where(F.col("_version") > after)
+        newest, rows = self._newest_versions(log), log.where(~F.col("_cleared"))
         if len(changes) > 1:
             rows = rows.join(newest, [*self.key, "_version"], "left_semi")
         return Changes(newest.select(*self.key), rows.select(*self.schema.names))
 
+    def _log(self, changes: list[_Folder]) -> DataFrame:
+        logged = StructType(list(self.schema)).add("_cleared", "boolean").add("_version", "long")
+        return self.spark.read.schema(logged).parquet(*(folder.path for folder in changes))
+
+    def _newest_versions(self, log: DataFrame) -> DataFrame:
+        return log.groupBy(*self.key).agg(F.max("_version").alias("_version"))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+
 
 def _covering_ranges(ids: DataFrame, name: str) -> Column:
     """Ranges that hold all the ids, as a filter that Parquet statistics can answer.

@@ -40,6 +40,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return f",{listed[1:-1]}".split("," + join(entries[0].getParent().toString(), ""))[1:]
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, hadoop_path = resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give something that this run wrote a name that is not taken."""
     file_system, hadoop_path = resolve(spark, source)

@@ -80,7 +80,7 @@ class StreamJob(ABC):
             if number % self.compact_every == 0:
                 for table in self.tables:
                     table.expire()
-                    table.compact()
+                    table.fold()
 
 
 def play_word() -> Column:

@@ -1,5 +1,7 @@
 """Stored tables replace whole keys, atomically and once."""
 
+from pathlib import Path
+
 import pytest
 
 from courtflow.sources.keyed_table import KeyedTable
@@ -67,6 +69,53 @@ def test_compaction_keeps_rows_version_and_changes(table, rows):
     assert tuples(table.changes_since(1).keys) == [(1,), (2,)]
 
 
+@pytest.fixture
+def large_table(spark, tmp_path):
+    stored = KeyedTable(spark, tmp_path / "large", SCHEMA)
+    stored.overwrite(many_games(spark, 0, 5000))
+    return stored
+
+
+def many_games(spark, first, last):
+    return spark.range(first, last, numPartitions=1).selectExpr("id AS game_id", "sha2(string(id), 256) AS note")
+
+
+def folders_of(table):
+    return [folder.name.lstrip("0").rpartition("-")[0] for folder in sorted(Path(table.path).iterdir())]
+
+
+def test_a_fold_leaves_the_bulk_alone_and_keeps_removals_and_changes(large_table, rows):
+    large_table.replace(rows((1, "a"), (2, "b")), clear=rows((0, None)))
+    large_table.replace(rows((2, "c"), (2, "d")))
+    with stopped_while_writing(large_table, version=3):
+        large_table.fold()
+    large_table.fold()
+    assert tuples(large_table.read(as_of=2).where("game_id < 3")) == [(1, "a"), (2, "b")]
+    large_table.expire()
+    # One of the folds is what the stop left behind.
+    assert (large_table.version, folders_of(large_table)) == (3, ["1-full", "3-fold2", "3-fold2"])
+    found = large_table.lookup(rows((0, None), (1, None), (2, None)))
+    scans = [line for line in physical_plan(found).splitlines() if "PushedFilters" in line]
+    assert len(scans) > 1 and all("LessThanOrEqual(game_id,2)" in scan for scan in scans)
+    assert tuples(found) == [(1, "a"), (2, "c"), (2, "d")]
+    assert tuples(large_table.changes_since(1).keys) == [(0,), (1,), (2,)]
+    assert tuples(large_table.changes_since(2).rows) == [(2, "c"), (2, "d")]
+
+
+def test_folds_of_like_size_unite_until_they_rival_the_bulk(spark, large_table):
+    def folders_after(first, last):
+        large_table.replace(many_games(spark, first, last))
+        large_table.fold()
+        large_table.expire()
+        return folders_of(large_table)
+
+    assert folders_after(5000, 5300) == ["1-full", "2-fold2"]
+    assert folders_after(5300, 5600) == ["1-full", "3-fold2"]
+    assert folders_after(5599, 5601) == ["1-full", "3-fold2", "4-fold4"]
+    assert folders_after(4000, 9000) == ["5-full"]
+    assert tuples(large_table.read()) == tuples(many_games(spark, 0, 9000))
+
+
 def test_only_superseded_folders_of_the_same_run_expire(spark, table, rows):
     next_run = KeyedTable(spark, table.path, SCHEMA)
     next_run.replace(rows((1, "d")))

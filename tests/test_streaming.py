@@ -77,13 +77,14 @@ def test_a_missing_source_table_is_an_error_not_an_empty_stream(spark, tmp_path)
         ScoreStream(spark).catch_up(str(tmp_path))
 
 
-def test_file_system_calls_of_a_batch_do_not_grow_with_history(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("kind", ["full", "fold1"])
+def test_file_system_calls_of_a_batch_do_not_grow_with_history(spark, tmp_path, monkeypatch, kind):
     calls, resolve = [], paths.resolve
     monkeypatch.setattr(paths, "resolve", lambda *arguments: calls.append(arguments) or resolve(*arguments))
 
     def calls_after(batches):
         job = ScoreStream(spark, tmp_path / str(batches))
-        names = [*(f"{version:010d}-change-old" for version in range(1, batches + 1)), f"{batches:010d}-full-old"]
+        names = [*(f"{version:010d}-change-old" for version in range(1, batches + 1)), f"{batches:010d}-{kind}-old"]
         for folder in (Path(table.path, name) for table in job.tables for name in names):
             folder.mkdir(parents=True)
             (folder / paths.SUCCESS_MARKER).touch()
