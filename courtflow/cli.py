@@ -168,8 +168,7 @@ def _sql(spark: SparkSession, options: Options) -> DataFrame:
 def _compact(spark: SparkSession, options: Options) -> DataFrame:
     """Compact a warehouse's tables, and list the folders that they no longer need."""
     warehouse = Warehouse(spark, options.warehouse)
-    warehouse.refresh_copies()
-    warehouse.refresh_possessions()
+    warehouse.refresh()
     superseded = []
     for table in warehouse.tables().values():
         table.compact()

@@ -11,6 +11,7 @@ from courtflow.jobs.warehouse import Warehouse
 from courtflow.operators.schedule import missing_games
 from courtflow.schemas import FROM_FEED
 from courtflow.season import ScanRange
+from courtflow.session import run_together
 from courtflow.sources import paths
 from courtflow.sources.id_lists import PULL_LIST, write_id_list
 from courtflow.sources.keyed_table import KeyedTable
@@ -50,9 +51,10 @@ def run_day(scoreboards: DataFrame, feed: DataFrame, warehouse: Warehouse, scan:
 
 def _plan_pulls(scoreboards: DataFrame, warehouse: Warehouse, scan: ScanRange) -> DataFrame:
     """The backlog, with each game's new ``pulled_at``, which must be later than the copy that it replaces."""
-    backlog = missing_games(scoreboards, warehouse.read_states().where("completed"), scan)
+    copies, states = run_together(warehouse.spark, warehouse.read_copies, warehouse.read_states)
+    backlog = missing_games(scoreboards, states.where("completed"), scan)
     just_after_stored = F.col("pulled_at") + F.expr("INTERVAL 1 MICROSECOND")
-    return backlog.join(warehouse.read_copies(), "game_id", "left").select(
+    return backlog.join(copies, "game_id", "left").select(
         "game_id",
         F.zeroifnull("play_count").alias("plays_before"),
         F.greatest(just_after_stored, F.lit(datetime.combine(scan.run_date, time(), UTC))).alias("pulled_at"),

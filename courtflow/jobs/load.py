@@ -3,12 +3,14 @@
 Both read every file once, to validate and decode it, and then choose among the copies by their keys.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.jobs.warehouse import Warehouse
 from courtflow.schemas import FROM_FILE, PLAYS
-from courtflow.session import temporary_setting
+from courtflow.session import run_together, temporary_setting
 from courtflow.sources import paths
 from courtflow.sources.keyed_table import KeyedTable
 from courtflow.sources.landing import inspect_files, plays_of, read_landing
@@ -66,8 +68,9 @@ def merge_files(
     whole, in one atomic write. With ``names_break_ties``, so does a copy of the same time from a file with a
     greater name than the stored one's, which makes it immaterial how files are divided among merges.
     """
-    inspected = check_files(files, warehouse.quarantine, with_plays=True)
-    stored = warehouse.read_copies().withColumnsRenamed({"pulled_at": "stored_at", "file_name": "stored_name"})
+    check = partial(check_files, files, warehouse.quarantine, with_plays=True)
+    inspected, copies = run_together(warehouse.spark, check, warehouse.read_copies)
+    stored = copies.withColumnsRenamed({"pulled_at": "stored_at", "file_name": "stored_name"})
     is_later = F.col("pulled_at") > F.col("stored_at")
     if names_break_ties:
         is_later |= (F.col("pulled_at") == F.col("stored_at")) & (F.col("file_name") > F.col("stored_name"))

@@ -1,23 +1,28 @@
 """Reports that are kept as stored tables. Writing one again replaces it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtflow.jobs.warehouse import Warehouse
 from courtflow.operators import games, teams
 from courtflow.operators.possessions import SIDE_POINTS, game_summary
+from courtflow.session import run_together
 from courtflow.sources import paths
 from courtflow.sources.keyed_table import KeyedTable
 
 
 def store_reports(folder: str, **reports: DataFrame) -> dict[str, DataFrame]:
     """Store each report as the table of its name in the folder, and return them as stored."""
-    stored = {}
-    for name, rows in reports.items():
-        table = KeyedTable(rows.sparkSession, paths.join(folder, name), rows.schema, key=(rows.columns[0],))
+    spark = next(iter(reports.values())).sparkSession
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        table = KeyedTable(spark, paths.join(folder, name), rows.schema, key=(rows.columns[0],))
         table.overwrite(rows)
-        stored[name] = table.read()
-    return stored
+        return table.read()
+
+    return dict(zip(reports, run_together(spark, *(partial(store, *report) for report in reports.items()))))
 
 
 def publish_reports(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -1,6 +1,7 @@
 """The working folder that the jobs keep up to date."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from courtflow.schemas import (
     QUARANTINE,
     STORED_PLAYS,
 )
+from courtflow.session import run_together
 from courtflow.sources import paths
 from courtflow.sources.keyed_table import KeyedTable
 from courtflow.sources.scratch import materialize_measured, new_folder, short_lived_tables
@@ -107,9 +109,14 @@ class Warehouse:
 
     def read_games(self) -> DataFrame:
         """Every stored game with its copy and its state."""
-        games = self.read_copies().join(self.read_states(), "game_id", "left")
+        copies, states = run_together(self.spark, self.read_copies, self.read_states)
+        games = copies.join(states, "game_id", "left")
         return games.fillna({"rows": 0, "points": 0.0, "invalid": False, "completed": False})
 
+    def refresh(self) -> None:
+        """Bring every table that follows from the stored plays up to them."""
+        run_together(self.spark, self.refresh_copies, self.refresh_possessions)
+
     def refresh_copies(self) -> None:
         """Bring the description of each game's copy up to the stored plays."""
         self._follow_plays(describe_copies, {self.copies: lambda copies: copies})
@@ -130,14 +137,17 @@ class Warehouse:
             return
         changes = self.plays.changes_since(built_from)
         rows = self.plays.summarize(per_game) if changes is None else per_game(changes.rows)
+
+        def write(table: KeyedTable) -> None:
+            if changes is None:
+                table.overwrite(views[table](rows), version)
+            else:
+                table.replace(views[table](rows), changes.keys, version)
+
         if len(views) > 1:
             rows.persist()
         try:
-            for table, view in views.items():
-                if changes is None:
-                    table.overwrite(view(rows), version)
-                else:
-                    table.replace(view(rows), changes.keys, version)
+            run_together(self.spark, *(partial(write, table) for table in views))
         finally:
             rows.unpersist()
 

@@ -1,8 +1,11 @@
 """A Spark session with the settings that the jobs are tuned for. Results do not depend on them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -50,3 +53,14 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
     finally:
         if before != value:
             spark.conf.set(name, before)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Submit independent Spark jobs at once, so that a small one does not leave the cluster idle.
+
+    Returns their results in order. All steps have ended before the first failure is raised, and they
+    carry the caller's job group and tags, so cancelling by those reaches them.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

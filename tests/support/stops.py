@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,22 +11,23 @@ from courtflow.sources.keyed_table import KeyedTable
 
 
 @contextmanager
-def stopped_while_writing(table: KeyedTable, version: int) -> Iterator[None]:
-    """Expect the enclosed job to die as it writes that version, leaving a half-written folder behind."""
-    write = table._write
+def stopped_while_writing(*tables: KeyedTable, version: int) -> Iterator[None]:
+    """Expect the enclosed job to die as it writes that version of any table, leaving a half-written folder behind."""
 
-    def failing_write(rows, number, kind):
+    def failing_write(table, rows, number, kind):
         if number != version:
-            return write(rows, number, kind)
+            return KeyedTable._write(table, rows, number, kind)
         debris = Path(table.path) / f"{number:010d}-{kind}-deadbeef"
         debris.mkdir(parents=True, exist_ok=True)
         # Deliberately corrupt, as a file that was being written would be.
         (debris / "part-00000.parquet").write_bytes(b"PAR1")
         raise RuntimeError("stopped on purpose")
 
-    table._write = failing_write
+    for table in tables:
+        table._write = partial(failing_write, table)
     try:
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
     finally:
-        del table._write
+        for table in tables:
+            del table._write

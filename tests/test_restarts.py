@@ -44,6 +44,18 @@ def test_merge_and_refresh_survive_a_stop_in_either_write(spark, tmp_path):
     assert games_in(warehouse.possessions) == [2, 3]
 
 
+def test_tables_that_a_stop_left_behind_the_states_catch_up_with_later_plays(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path).import_plays(frame(spark, finished_game(1)))
+    warehouse.refresh()
+    warehouse.import_plays(frame(spark, finished_game(2)))
+    with stopped_while_writing(warehouse.copies, warehouse.possessions, version=2):
+        warehouse.refresh()
+    followers = warehouse.copies, warehouse.possessions, warehouse.states
+    assert [table.version for table in followers] == [1, 1, 2]
+    warehouse.import_plays(frame(spark, finished_game(3))).refresh()
+    assert [games_in(table) for table in followers] == [[1, 2, 3]] * 3
+
+
 def test_daily_run_resumes_after_stops_and_carries_over_to_the_next_day(spark, tmp_path):
     # Game 2 is cut off, in a pull that is dated after the run.
     log = finished_game(1) + finished_game(2, pulled_at=later(days=400))[:2]
@@ -52,8 +64,10 @@ def test_daily_run_resumes_after_stops_and_carries_over_to_the_next_day(spark, t
     served = invalid_game(1) + finished_game(2) + invalid_game(3) + finished_game(4)[:1]
     feed = frame(spark, served, "feed_plays")
 
-    for table in (warehouse.plays, warehouse.copies, warehouse.possessions, warehouse.states):
-        with stopped_while_writing(table, version=2):
+    # Each attempt gets one table further.
+    tables = warehouse.plays, warehouse.copies, warehouse.possessions, warehouse.states
+    for done in range(len(tables)):
+        with stopped_while_writing(*tables[done:], version=2):
             run_day(scoreboards, feed, warehouse, SEASON_SCAN)
     assert tuples(run_day(scoreboards, feed, warehouse, SEASON_SCAN).drop("error")) == [
         (2, "completed", 2, 3, 2),
