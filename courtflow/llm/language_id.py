@@ -5,6 +5,9 @@ under a language is the sum over all its segmentations, found by the forward alg
 only between bytes that no piece joins, which leaves that sum unchanged and lets a task score each
 distinct chunk of its batch once. A run of over 4096 bytes without such a place, which is no word of any
 language, is scored in parts of that length, since a pass takes a step for each byte of the longest chunk.
+
+The learned languages can compete with "none of them", under which all pieces are equally probable. A text
+in a foreign script then scores near 0, although one of the languages is still the nearest.
 """
 
 import base64
@@ -43,22 +46,25 @@ class LanguageModel:
     log_probs: np.ndarray
     trie: PieceTrie
 
-    def predict(self, text: Column) -> Column:
+    def predict(self, text: Column, foreign_odds: float = 0) -> Column:
         """A struct of the most probable language of the whole text, ``lang_pred``, and its posterior ``score``.
 
+        ``foreign_odds`` are the prior odds that a text is in none of the learned languages.
         A null text, a text without a letter, and any text if no language was learned, is ``und`` with
         score 0. Of equally probable languages the first in alphabetical order is named.
         """
+        languages, rivals = self.languages, self._with_foreign(foreign_odds) if foreign_odds else self
 
         @F.arrow_udf("lang_pred string, score double")
         def identify(texts: pa.Array) -> pa.Array:
-            best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+            best, score = np.full(len(texts), len(languages)), np.zeros(len(texts))
             lettered = np.asarray(pc.match_substring_regex(texts, _LETTER).fill_null(False))
-            if self.languages and lettered.any():
-                joint = self.log_likelihoods(texts)[:, lettered] + self.log_priors[:, None]
-                best[lettered] = joint.argmax(axis=0)
-                score[lettered] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-            names = pa.array([*self.languages, UNDETERMINED]).take(best)
+            if languages and lettered.any():
+                joint = rivals.log_likelihoods(texts)[:, lettered] + rivals.log_priors[:, None]
+                odds = np.exp(joint - joint.max(axis=0))
+                best[lettered] = joint[: len(languages)].argmax(axis=0)
+                score[lettered] = odds[: len(languages)].max(axis=0) / odds.sum(axis=0)
+            names = pa.array([*languages, UNDETERMINED]).take(best)
             return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])
 
         return identify(text)
@@ -74,6 +80,12 @@ class LanguageModel:
             columns.append([stretch_sums(language.take(codes), offsets) for language in by_chunk])
         return np.hstack(columns)
 
+    def _with_foreign(self, odds: float) -> "LanguageModel":
+        """This model with one more language, the last, that stands for all which it has not learned."""
+        uniform = np.full((1, self.trie.size), -np.log(self.trie.size), self.log_probs.dtype)
+        log_priors, log_probs = np.append(self.log_priors, np.log(odds)), np.vstack([self.log_probs, uniform])
+        return LanguageModel((*self.languages, UNDETERMINED), log_priors, log_probs, self.trie)
+
 
 def read_pieces(rank_file: str) -> list[bytes]:
     """The pieces of a vocabulary in tiktoken's format: a base64 piece and its rank on each line."""
@@ -103,9 +115,11 @@ def train_language_model(
     return LanguageModel(tuple(sizes), np.log(priors / priors.sum()), log_probs, trie)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, foreign_odds: float = 0
+) -> DataFrame:
     """The rows whose language the model names with at least this score, unchanged. ``und`` never stays."""
-    predicted = model.predict(F.col("text"))
+    predicted = model.predict(F.col("text"), foreign_odds)
     return docs.where((predicted["lang_pred"] != UNDETERMINED) & (predicted["score"] >= min_score))
 
 

@@ -19,6 +19,8 @@ from courtflow.sources.scratch import new_folder
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_PIECES = "byte_bpe_multi_50k.tiktoken"
+# The prior odds that a document is in none of the labelled languages.
+FOREIGN_ODDS = 0.001
 END_ID = 2
 SHARDS = 16
 
@@ -60,8 +62,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the ``held_out`` fifth."""
     docs, held_out = _documents(spark, data_dir), in_fold(5, 0)
     model = train_language_model(docs.where(~held_out), read_pieces(tokenizer_file(MULTILINGUAL_PIECES)))
-    predicted = docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("predicted"))
-    return predicted.select("doc_id", "held_out", "predicted.*")
+    predicted = docs.select("doc_id", model.predict(F.col("text"), FOREIGN_ODDS).alias("predicted"))
+    return predicted.select("doc_id", held_out.alias("held_out"), "predicted.*")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

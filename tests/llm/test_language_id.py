@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtflow.llm.kernels.lattice import Lattice, PieceTrie
 from courtflow.llm.language_id import LanguageModel, keep_identified, train_language_model
-from courtflow.llm.queries import language_predictions
+from courtflow.llm.queries import FOREIGN_ODDS, language_predictions
 from tests.llm.texts import SYLLABLES, documents, odd_rows, prose, with_clashing_columns
 from tests.support.compare import rows_of, tuples
 from tests.support.tables import read_rows
@@ -70,6 +70,16 @@ def test_unseen_texts_and_odd_rows(spark):
     assert tuples(kept, "text") == tuples([row for row in found if row["predicted"]["score"] >= 0.9], "text")
 
 
+@pytest.mark.usefixtures("side_by_side")
+def test_a_foreign_script_is_rejected_even_if_only_one_language_is_known(spark):
+    model = train_language_model(documents(spark, [(seed, prose(80, seed), "north") for seed in range(20)]), PIECES)
+    docs = documents(spark, [(1, prose(30, 100)), (2, prose(1, 101)), (3, prose(30, 102, "east")), (4, "漢字" * 20)])
+    nearest = model.predict(F.col("text"), FOREIGN_ODDS)["lang_pred"]
+    assert tuples(docs.select(nearest.alias("lang"))) == [("north",)] * 4
+    assert tuples(keep_identified(docs, model, foreign_odds=FOREIGN_ODDS), "doc_id") == [(1,), (2,)]
+    assert keep_identified(docs, model).count() == 4
+
+
 @pytest.mark.usefixtures("side_by_side")
 def test_a_tie_goes_to_the_first_language(spark):
     twins = LanguageModel(("one", "two"), np.zeros(2), np.log(PROBABILITIES[[0, 0]]), TRIE)
