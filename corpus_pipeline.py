@@ -14,7 +14,7 @@ from courtflow.llm.decontamination import drop_contaminated
 from courtflow.llm.exact_dedup import drop_exact_duplicates
 from courtflow.llm.jaccard_join import drop_near_duplicates
 from courtflow.llm.language_id import keep_identified, read_pieces, train_language_model
-from courtflow.llm.queries import MULTILINGUAL_PIECES, PIECE_MODEL
+from courtflow.llm.queries import FOREIGN_ODDS, MULTILINGUAL_PIECES, PIECE_MODEL
 from courtflow.llm.sentence_pieces import encode_pieces
 from courtflow.session import build_session
 from courtflow.sources.scratch import Iteration
@@ -25,7 +25,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null ``lang`` drops no row, unless no row has one: then no language is known, and nothing stays.
     """
-    return keep_identified(docs, train_language_model(docs, read_pieces(tokenizer_file(MULTILINGUAL_PIECES))))
+    model = train_language_model(docs, read_pieces(tokenizer_file(MULTILINGUAL_PIECES)))
+    return keep_identified(docs, model, foreign_odds=FOREIGN_ODDS)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
