@@ -5,6 +5,8 @@ substitutions there. Seeds of the benchmark and of the corpus are joined, and th
 are compared. Tokens are lower-cased runs of letters and digits, so layout and punctuation do not matter.
 """
 
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from courtflow.algorithms.joins import attach_summary
 from courtflow.functions.numeric import flag
 from courtflow.llm.corpus import row_key, without
+from courtflow.llm.workspace import Workspace
 from courtflow.sources.scratch import materialize
 
 # The seed filter has at most 2^22 rows of two numbers, whatever the size of the benchmark.
@@ -61,12 +64,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     ``last_token`` (of the document's overlaps, from 0) and ``row_key``. A null or tokenless text overlaps
     nothing. Repeated rows count once, and ids may be null.
     """
-    item_seeds = _seeds(benchmark.select("item_id", "text"), rule)
-    items = materialize(item_seeds.select("item_id", "seed", "length", _context(rule).alias("context")).distinct())
-    seeds = _seeds(docs.select(row_key().alias("row_key"), "text"), rule)
-    # Only what passes the filter takes its context along, and only that can reach a shuffle.
-    likely = _pass_filter(seeds, items).select("row_key", "seed", "length", "place", _context(rule).alias("context"))
-    hits = likely.join(items.withColumnsRenamed({"length": "item_length", "context": "item_context"}), "seed")
+    items = materialize(_item_seeds(benchmark, rule))
+    hits = _likely_seeds(docs, items, rule).join(items, _is_hit(rule))
     return (
         _verify(hits, rule)
         .groupBy("row_key", "item_id")
@@ -102,8 +101,29 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """The rows that overlap no item of the benchmark, unchanged."""
-    return without(docs, materialize(benchmark_overlaps(docs, benchmark, rule).select("row_key").distinct()))
+    """The rows that overlap no item of the benchmark, unchanged.
+
+    A seed is held against items only until one overlaps, so a prompt that many items and many documents
+    share makes no pairs.
+    """
+    with Workspace(docs.sparkSession, "decontamination") as workspace:
+        items = workspace.stage(_item_seeds(benchmark, rule).drop("item_id").distinct()).rows
+        # Unless they are stored, Spark moves the semi-join before the contexts are cut, and shuffles whole texts.
+        seeds = workspace.stage(_likely_seeds(docs, items, rule)).rows
+        verified = _agreement(lambda bits: reduce(operator.or_, (_is_overlap(w, rule) for w in _windows(bits, rule))))
+        leaking = seeds.join(items, _is_hit(rule) & verified, "left_semi")
+        return without(docs, materialize(leaking.select("row_key").distinct()))
+
+
+def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    seeds = _seeds(benchmark.select("item_id", "text"), rule).select("item_id", "seed", "length", _context(rule))
+    return seeds.toDF("item_id", "item_seed", "item_length", "item_context").distinct()
+
+
+def _likely_seeds(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Only the seeds that pass the filter take their context along, and only they can reach a shuffle."""
+    seeds = _seeds(docs.select(row_key().alias("row_key"), "text"), rule)
+    return _pass_filter(seeds, items).select("row_key", "seed", "length", "place", _context(rule).alias("context"))
 
 
 def _token(offset: int) -> Column:
@@ -141,25 +161,39 @@ def _pass_filter(seeds: DataFrame, items: DataFrame) -> DataFrame:
     word = F.shiftrightunsigned(seed, 64 - _FILTER_ROW_BITS)
     places = (F.shiftright(seed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in places))
-    words = items.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    words = items.withColumnRenamed("item_seed", "seed").groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
     has_all_bits = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
     return seeds.join(F.broadcast(words), has_all_bits, "left_semi")
 
 
-def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
-    """A row for each window around a hit in which enough tokens agree."""
+def _is_hit(rule: OverlapRule) -> Column:
     item_length = F.col("item_length")
+    return (F.col("seed") == F.col("item_seed")) & ((item_length >= rule.min_tokens) | (item_length == F.col("length")))
+
+
+def _agreement(finish: Callable[[Column], Column] | None = None) -> Column:
+    """A bit for each token on which a hit's two contexts agree, or what ``finish`` makes of those bits."""
     # Spelled out position by position, this would join the seed loop's generated code and make it too long to compile.
     agree = F.zip_with("context", "item_context", lambda ours, theirs: flag(ours == theirs))
-    bits = F.aggregate(F.reverse(agree), F.lit(0).cast("bigint"), lambda higher, bit: 2 * higher + bit)
-    compared = hits.where((item_length >= rule.min_tokens) | (item_length == F.col("length"))).select(
-        "row_key", "item_id", "item_length", "place", bits.alias("agreeing")
-    )
-    windows = (F.shiftright("agreeing", start).bitwiseAND(2**rule.window - 1) for start in range(rule.window))
+    return F.aggregate(F.reverse(agree), F.lit(0).cast("bigint"), lambda higher, bit: 2 * higher + bit, finish)
+
+
+def _windows(agreeing: Column, rule: OverlapRule) -> list[Column]:
+    return [F.shiftright(agreeing, start).bitwiseAND(2**rule.window - 1) for start in range(rule.window)]
+
+
+def _is_overlap(window: Column, rule: OverlapRule) -> Column:
+    return F.bit_count(window) >= F.least("item_length", F.lit(rule.window - rule.substitutions))
+
+
+def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+    """A row for each window around a hit in which enough tokens agree."""
+    compared = hits.select("row_key", "item_id", "item_length", "place", _agreement().alias("agreeing"))
+    windows = _windows(F.col("agreeing"), rule)
     window, first = F.col("window"), F.col("place") + 1 - rule.window + F.col("start")
     return (
         compared.select("*", F.posexplode(F.array(*windows)).alias("start", "window"))
-        .where(F.bit_count(window) >= F.least(item_length, F.lit(rule.window - rule.substitutions)))
+        .where(_is_overlap(window, rule))
         .withColumns(
             {
                 "matched_tokens": F.bit_count(window),

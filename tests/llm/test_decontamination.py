@@ -59,6 +59,19 @@ def test_chance_overlaps_in_a_tiny_vocabulary(wide_spark):
     assert tuples(found, "doc_id", "item_id", "matched_tokens") == expected
 
 
+@pytest.mark.usefixtures("side_by_side")
+def test_dropping_agrees_with_sliding_and_copes_with_a_shared_prompt(wide_spark):
+    chance, prompt = random.Random(2), prose(30, 5, "south")
+    texts = [" ".join(chance.choices("ab", k=chance.randint(8, 20))) for _ in range(123)]
+    rows, items = list(enumerate(texts[:120])), texts[120:]
+    clean = [row for row in rows if all(best_window(row[1], item) < min(len(item.split()), 11) for item in items)]
+    rows += [(1000 + number, f"page {number} {prompt}") for number in range(1500)]
+    items += [f"{prompt} question {number}" for number in range(1500)]
+    kept = drop_contaminated(documents(wide_spark, rows), benchmark(wide_spark, *items))
+    assert 10 < len(clean) < 110
+    assert tuples(kept, "doc_id", "text") == clean
+
+
 @pytest.mark.usefixtures("side_by_side")
 def test_layout_short_items_and_odd_rows(spark):
     item, brief = prose(20, 70, "south"), "what is two plus two"
