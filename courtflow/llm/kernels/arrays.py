@@ -30,6 +30,19 @@ def stretch_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def to_gaps(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each integer less the one before it in its stretch, which compresses well if they rise. None may be empty."""
+    gaps = np.diff(values, prepend=0)
+    gaps[offsets[:-1]] = values[offsets[:-1]]
+    return gaps
+
+
+def from_gaps(gaps: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Undo :func:`to_gaps`, for any selection of its stretches. The running sum may wrap around."""
+    running, starts = np.cumsum(gaps), offsets[:-1]
+    return running - np.repeat(running[starts] - gaps[starts], np.diff(offsets))
+
+
 def as_binary(values: pa.Array | pa.ChunkedArray) -> pa.BinaryArray:
     """Strings or bytes as one array of bytes, in which null is empty."""
     if isinstance(values, pa.ChunkedArray):

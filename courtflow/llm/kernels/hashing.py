@@ -49,7 +49,14 @@ def _hash_parts(data: np.ndarray, starts: np.ndarray, bytes_left: np.ndarray) ->
 
 def deal(hashes: np.ndarray, hands: int) -> list[tuple[int, np.ndarray]]:
     """Deal positions out by their hash: each hand that gets any, with its positions in rising order."""
+    numbers, order, offsets = sort_by_hand(hashes, hands)
+    return list(zip(numbers.tolist(), np.split(order, offsets[1:-1])))
+
+
+def sort_by_hand(hashes: np.ndarray, hands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A :func:`deal` as arrays: the hands that get any, all positions hand by hand, and each hand's offsets."""
     hand = (hashes % np.uint64(hands)).astype(np.min_scalar_type(hands))
-    order, counts = np.argsort(hand, kind="stable"), np.bincount(hand)
-    offsets = offsets_of(counts)
-    return [(int(number), order[offsets[number] : offsets[number + 1]]) for number in np.flatnonzero(counts)]
+    order = np.argsort(hand, kind="stable")
+    dealt = hand[order].astype(np.int64)
+    starts = np.flatnonzero(np.diff(dealt, prepend=-1))
+    return dealt[starts], order, np.append(starts, len(order))

@@ -19,8 +19,18 @@ from pyspark.sql import functions as F
 
 from courtflow.algorithms.joins import attach_summary
 from courtflow.llm.corpus import ROW_KEY, row_key
-from courtflow.llm.kernels.arrays import Batches, blocks, byte_view, list_array, offsets_of, with_columns
-from courtflow.llm.kernels.hashing import deal
+from courtflow.llm.kernels.arrays import (
+    Batches,
+    binary_array,
+    blocks,
+    byte_view,
+    from_gaps,
+    list_array,
+    offsets_of,
+    to_gaps,
+    with_columns,
+)
+from courtflow.llm.kernels.hashing import sort_by_hand
 from courtflow.llm.kernels.splitting import distinct, shingle_sets
 from courtflow.llm.workspace import Workspace
 
@@ -81,8 +91,11 @@ def build_token_groups(docs: DataFrame, similarity: Similarity, group_size: int,
     sets = documents.where("row_id = set_id AND size > 0")
 
     cells = workspace.stage(_shared_cells(sets, similarity.width, measured["shingles"])).rows
-    unions = workspace.stage(_unions(cells, sets, similarity)).rows
-    return TokenGroups(documents, unions, workspace.stage(_members(sets, unions, similarity)).rows)
+    # Stored on its own, this narrow table lets Spark leave all other groups' texts and cells out of the shuffles.
+    exposed = workspace.stage(_exposed_groups(cells, sets, similarity)).rows
+    unions = workspace.stage(_unions(cells.join(exposed, "group_id"))).rows
+    members = _members(sets.join(exposed, "group_id", "left_semi"), unions, similarity)
+    return TokenGroups(documents, unions, workspace.stage(members).rows)
 
 
 def _shared_cells(sets: DataFrame, width: int, shingles: int) -> DataFrame:
@@ -90,16 +103,19 @@ def _shared_cells(sets: DataFrame, width: int, shingles: int) -> DataFrame:
     partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stripes = max(shingles // _CELLS_PER_STRIPE, 2 * partitions)
     packed = sets.select("group_id", "text").mapInArrow(
-        partial(_pack_unions, width, stripes), "stripe bigint, tokens binary, groups binary"
+        partial(_pack_unions, width, stripes), "stripe bigint, tokens binary, group_gaps binary"
     )
     return packed.groupBy("stripe").applyInArrow(_keep_shared, "token bigint, group_id bigint")
 
 
-def _unions(cells: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _exposed_groups(cells: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The groups that share enough shingles with others for their ``smallest`` set to link outside."""
     smallest = sets.groupBy("group_id").agg(F.min("size").alias("smallest"))
     shared_enough = 100 * F.col("count") >= similarity.percent * F.col("smallest")
-    exposed = cells.groupBy("group_id").count().join(smallest, "group_id").where(shared_enough)
-    cells = cells.join(exposed.drop("count"), "group_id")
+    return cells.groupBy("group_id").count().join(smallest, "group_id").where(shared_enough).drop("count")
+
+
+def _unions(cells: DataFrame) -> DataFrame:
     spread = cells.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("groups", "token")))["token"]
     return attach_summary(cells, spread, "token").groupBy("group_id", "smallest").agg(rarest_first.alias("shared"))
@@ -195,16 +211,19 @@ def _pack_unions(width: int, stripes: int, batches: Batches) -> Batches:
         own_stripe = xxhash.xxh32_intdigest(groups[:1])
         routes = np.concatenate([np.where(is_repeated, tokens + own_stripe, tokens), repeated])
         tokens, groups = np.concatenate([tokens, repeated]), np.concatenate([groups, np.full(len(repeated), _WITNESS)])
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"stripe": stripe, "tokens": tokens[cells].tobytes(), "groups": groups[cells].tobytes()}
-                for stripe, cells in deal(routes.view(np.uint64), stripes)
-            ]
+        numbers, order, offsets = sort_by_hand(routes.view(np.uint64), stripes)
+        yield pa.record_batch(
+            {
+                "stripe": numbers,
+                "tokens": binary_array(tokens[order], offsets),
+                "group_gaps": binary_array(to_gaps(groups[order], offsets), offsets),
+            }
         )
 
 
 def _keep_shared(stripe: pa.Table) -> pa.Table:
-    tokens, groups = (byte_view(stripe[name])[0].view(np.int64) for name in ("tokens", "groups"))
+    tokens, (gaps, byte_offsets) = byte_view(stripe["tokens"])[0].view(np.int64), byte_view(stripe["group_gaps"])
+    groups = from_gaps(gaps.view(np.int64), byte_offsets // 8)
     shared = _repeats(tokens)[1] & (groups != _WITNESS)
     # A group that straddled two blocks has sent some cells twice.
     cells = pa.table({"token": tokens[shared], "group_id": groups[shared]})

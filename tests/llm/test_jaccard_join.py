@@ -3,12 +3,15 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from courtflow.llm.jaccard_join import similar_pairs, similarity_classes
+from courtflow.llm.kernels.arrays import from_gaps, to_gaps
+from courtflow.llm.kernels.hashing import sort_by_hand
 from courtflow.llm.kernels.splitting import shingle_sets
 from courtflow.llm.queries import jaccard_components
 from courtflow.llm.token_groups import Similarity
@@ -66,6 +69,15 @@ def test_hashed_shingles_overlap_like_the_shingles_themselves(texts, width):
     assert [[len(a & b) for a in hashed] for b in hashed] == [[len(a & b) for a in plain] for b in plain]
 
 
+@given(st.lists(st.integers(-(2**63), 2**63 - 1)), st.sampled_from([1, 3, 256, 10**7]))
+def test_values_dealt_to_stripes_as_gaps_come_back_whole(drawn, stripes):
+    values = np.array(drawn, np.int64)
+    numbers, order, offsets = sort_by_hand(values.view(np.uint64), stripes)
+    restored = from_gaps(to_gaps(values[order], offsets), offsets)
+    found = zip(np.repeat(numbers, np.diff(offsets)).tolist(), restored.tolist(), strict=True)
+    assert sorted(found) == sorted((value % 2**64 % stripes, value) for value in drawn)
+
+
 @pytest.mark.usefixtures("side_by_side")
 def test_odd_rows_and_the_exact_threshold(spark):
     # 80 of 100 shingles link, and 79 of 100 do not.
