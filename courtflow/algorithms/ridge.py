@@ -3,6 +3,9 @@
 There is an unknown or two per team, and teams grow with the data, so no machine holds the solution
 vector. The normal equations are solved by conjugate gradients with a diagonal preconditioner, in
 the form of Chronopoulos and Gear (1989), which needs one join and one aggregation per step.
+
+An unknown that meets most others, like the home advantage, has a column as long as the whole vector. Such
+a column is split into parts, and its unknown's state is sent to each.
 """
 
 from collections.abc import Sequence
@@ -10,10 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtflow.algorithms.joins import attach_summary
 from courtflow.sources.scratch import Iteration
 
 # What the solver keeps per unknown, besides the product of the matrix and the scaled residual.
-_STATE = ("diagonal", "value", "residual", "direction", "direction_image")
+_STATE = ("parts", "diagonal", "value", "residual", "direction", "direction_image")
+_PART = ["unknown", "part"]
 
 
 def solve_ridge(
@@ -24,16 +29,18 @@ def solve_ridge(
     unpenalised: Sequence[str] = (),
     tolerance: float = 1e-7,
     max_steps: int = 1000,
+    part_entries: int = 100_000,
 ) -> DataFrame:
     """The ``value`` of each ``unknown`` that minimises the squared errors plus the penalised squares.
 
     Each term is a string column that names an unknown, and that unknown's weight. An observation's
     error is its target minus the weighted sum of its unknowns. The search ends when no residual
     of the normal equations exceeds ``tolerance * penalty``, which leaves errors of about ``tolerance``.
+    About ``part_entries`` entries of one column of their matrix are kept together.
     """
     equations = _normal_equations(observations, target, terms, penalty, unpenalised)
-    # Every step joins the matrix on its unknown, so it is shuffled and sorted for that once.
-    matrix = equations.repartition("unknown").sortWithinPartitions("unknown").persist()
+    # Every step joins the matrix on the same key, so it is shuffled and sorted for that once.
+    matrix = _split_columns(equations, part_entries).repartition(*_PART).sortWithinPartitions(*_PART).persist()
     try:
         return _conjugate_gradients(matrix, tolerance * penalty, max_steps)
     finally:
@@ -43,6 +50,7 @@ def solve_ridge(
 def _conjugate_gradients(matrix: DataFrame, largest_residual: float, max_steps: int) -> DataFrame:
     state = matrix.where(F.col("row") == F.col("unknown")).select(
         "unknown",
+        "parts",
         F.col("entry").alias("diagonal"),
         F.col("right_side").alias("residual"),
         *(F.lit(0.0).alias(name) for name in ("value", "direction", "direction_image")),
@@ -104,11 +112,19 @@ def _normal_equations(
     )
 
 
+def _split_columns(matrix: DataFrame, part_entries: int) -> DataFrame:
+    """Give each entry the number of ``parts`` of its column, and its own ``part`` of them."""
+    lengths = matrix.groupBy("unknown").agg(F.ceil(F.count("*") / part_entries).alias("parts"))
+    return attach_summary(matrix, lengths, "unknown").withColumn("part", F.pmod(F.xxhash64("row"), "parts"))
+
+
 def _with_image(state: DataFrame, matrix: DataFrame, vector: Column) -> DataFrame:
     """Add ``image``, the matrix times the vector. The state rides along on the diagonal entries."""
     own = F.col("row") == F.col("unknown")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     return (
-        matrix.join(state, "unknown")
+        matrix.drop("parts")
+        .join(state.withColumn("part", every_part), _PART)
         .groupBy("row")
         .agg(
             F.sum(F.col("entry") * vector).alias("image"),

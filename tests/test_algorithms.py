@@ -82,6 +82,16 @@ def test_ridge_with_a_hot_pair_separate_groups_and_a_self_meeting(wide_spark):
     assert dict(tuples(solution)) == pytest.approx(dict(brute_force.ridge(dense, free=("base",))), abs=1e-6)
 
 
+def test_ridge_with_long_columns_split_into_parts(wide_spark):
+    draw = Random(7)
+    rows = [("hub", f"team {number}", draw.gauss(3, 10)) for number in range(40)] + [("team 1", "team 2", -4.0)]
+    terms = [(F.lit("base"), 1), (F.col("one"), 1), (F.col("other"), -1)]
+    observations = wide_spark.createDataFrame(rows, "one string, other string, target double")
+    solution = solve_ridge(observations, F.col("target"), terms, penalty=5.0, unpenalised=["base"], part_entries=3)
+    dense = [(target, [("base", 1), (one, 1), (other, -1)]) for one, other, target in rows]
+    assert dict(tuples(solution)) == pytest.approx(dict(brute_force.ridge(dense, free=("base",))), abs=1e-6)
+
+
 def test_ridge_refuses_to_return_an_unfinished_answer(wide_spark):
     observations = wide_spark.createDataFrame([("a", 1.0)], "team string, target double")
     with pytest.raises(RuntimeError, match="did not converge"):
