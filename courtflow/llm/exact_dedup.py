@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from courtflow.llm.corpus import ROW_KEY, keep_once, row_key
 from courtflow.llm.kernels.arrays import ROW_BYTES, Batches, as_binary, blocks, byte_view, with_columns
+from courtflow.llm.kernels.memory import releases_memory
 from courtflow.llm.kernels.open_addressing import equal_classes
 from courtflow.llm.kernels.splitting import lower_ascii
 from courtflow.llm.workspace import Staged, Workspace
@@ -87,6 +88,7 @@ def _oversized_files(spill: Staged, budget: int) -> list[str]:
     return [name for name, _ in files.where(F.col("size") > budget).collect()]
 
 
+@releases_memory
 def _normalise_and_merge(block_bytes: int, batches: Batches) -> Batches:
     for block in blocks(batches, block_bytes // 2):
         texts = as_binary(lower_ascii(block["text"]))
@@ -94,10 +96,12 @@ def _normalise_and_merge(block_bytes: int, batches: Batches) -> Batches:
         yield _merge(with_columns(block, text=texts, digest=digests))
 
 
+@releases_memory
 def _merge_nearby(block_bytes: int, batches: Batches) -> Batches:
     return map(_merge, blocks(batches, block_bytes))
 
 
+@releases_memory
 def _merge_buckets(files: Batches) -> Batches:
     for content in (content for batch in files for content in batch["content"]):
         bucket = ParquetFile(pa.BufferReader(content.as_buffer())).read(_RECORD_COLUMNS, use_threads=False)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from courtflow.llm.kernels.arrays import Batches, blocks, stretch_sums, text_slices
 from courtflow.llm.kernels.lattice import Lattice, PieceTrie
+from courtflow.llm.kernels.memory import release_memory, releases_memory
 from courtflow.llm.kernels.splitting import Parts, cut, distinct_chunks, lower_ascii
 from courtflow.llm.workspace import Workspace
 
@@ -31,7 +32,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 _LETTER = r"\p{L}"
-_BLOCK_BYTES = 16 * 2**20
+_BLOCK_BYTES = 8 * 2**20
 _LATTICE_BYTES = 2**19
 _LONGEST_CHUNK = 4096
 # The share of each language's probability that is spread evenly over all pieces. It is the same for
@@ -64,6 +65,7 @@ class LanguageModel:
                 odds = np.exp(joint - joint.max(axis=0))
                 best[lettered] = joint[: len(languages)].argmax(axis=0)
                 score[lettered] = odds[: len(languages)].max(axis=0) / odds.sum(axis=0)
+            release_memory()
             names = pa.array([*languages, UNDETERMINED]).take(best)
             return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])
 
@@ -136,6 +138,7 @@ def _chunks(texts: pa.Array, trie: PieceTrie) -> Parts:
 
 
 def _count_chunks(sample: DataFrame, trie: PieceTrie) -> DataFrame:
+    @releases_memory
     def count(batches: Batches) -> Batches:
         for language, rows in _by_language(blocks(batches, _BLOCK_BYTES)):
             chunks, counts = pc.value_counts(_chunks(rows["text"], trie)[0]).flatten()
@@ -148,6 +151,7 @@ def _count_chunks(sample: DataFrame, trie: PieceTrie) -> DataFrame:
 def _improve(chunks: DataFrame, trie: PieceTrie, log_probs: np.ndarray) -> np.ndarray:
     """One step of expectation-maximisation. At most one row for each language and piece is collected."""
 
+    @releases_memory
     def expect(batches: Batches) -> Batches:
         expected = np.zeros(log_probs.shape)
         for language, rows in _by_language(blocks(batches, _LATTICE_BYTES)):

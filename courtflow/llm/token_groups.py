@@ -31,6 +31,7 @@ from courtflow.llm.kernels.arrays import (
     with_columns,
 )
 from courtflow.llm.kernels.hashing import sort_by_hand
+from courtflow.llm.kernels.memory import releases_memory
 from courtflow.llm.kernels.splitting import distinct, shingle_sets
 from courtflow.llm.workspace import Workspace
 
@@ -133,6 +134,7 @@ def _members(sets: DataFrame, unions: DataFrame, similarity: Similarity) -> Data
     return members.where(100 * F.size("shared").cast("bigint") >= similarity.percent * F.col("size"))
 
 
+@releases_memory
 def _sign(width: int, batches: Batches) -> Batches:
     """Two sets agree in their least hash, and in their greatest, as often as their Jaccard index says."""
     for block in blocks(batches, _BLOCK_BYTES):
@@ -146,6 +148,7 @@ def _sign(width: int, batches: Batches) -> Batches:
         )
 
 
+@releases_memory
 def _form_groups(similarity: Similarity, group_size: int, batches: Batches) -> Batches:
     """Collapse neighbours with equal sets, cut each family into groups, and link sets within a group."""
     for block in blocks(batches, _BLOCK_BYTES):
@@ -195,6 +198,7 @@ def _least_reachable(linked: np.ndarray) -> np.ndarray:
     return linked.argmax(axis=1)
 
 
+@releases_memory
 def _pack_unions(width: int, stripes: int, batches: Batches) -> Batches:
     """Deal the cells of each group's union to the stripes of their columns.
 

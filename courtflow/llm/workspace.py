@@ -11,6 +11,8 @@ from courtflow.sources import paths
 from courtflow.sources.scratch import new_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 7 * 2**20
 
 # One file for each task, whatever the session says; and row groups that are measured from the
 # first row on, because a row may be megabytes long.
@@ -28,6 +30,16 @@ class Staged(NamedTuple):
     measured: dict
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have texts go to Python in small batches from now on, unless the session has chosen a size itself.
+
+    A batch is held several times over outside the JVM's heap, in buffers that are rounded up to a power of
+    two. The setting stays, because lazy results read it only when they run. It changes no result.
+    """
+    if spark.conf.get(_ARROW_BATCH, None) is None:
+        spark.conf.set(_ARROW_BATCH, str(_ARROW_BATCH_BYTES))
+
+
 class Workspace(ExitStack):
     """A new folder for one operator's tables, removed when the operator is done.
 
@@ -40,6 +52,7 @@ class Workspace(ExitStack):
         self._spark, self._root = spark, new_folder(spark, purpose)
 
     def __enter__(self) -> "Workspace":
+        bound_arrow_batches(self._spark)
         self.callback(paths.remove_own, self._spark, self._root)
         self.enter_context(temporary_setting(self._spark, _RELEASE_SHUFFLES, "true"))
         return self

@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from courtflow.llm import queries
 from courtflow.llm.corpus import tokenizer_file
-from courtflow.llm.workspace import Workspace
+from courtflow.llm.workspace import Workspace, bound_arrow_batches
 from tests.llm.texts import DOCUMENTS, SYLLABLES, documents, odd_rows, prose, substituted, with_clashing_columns
 from tests.support.compare import in_parallel, rows_of, tuples
 
@@ -100,3 +100,11 @@ def test_workspace_removes_its_tables_even_after_a_failure(spark):
         raise ZeroDivisionError
     assert staged.measured == {"total": 6}
     assert not Path(urlparse(staged.path).path).exists()
+
+
+def test_arrow_batches_are_bounded_unless_the_session_has_its_own_size(spark):
+    setting, plain, tuned = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession(), spark.newSession()
+    tuned.conf.set(setting, "100m")
+    for session in (plain, tuned):
+        bound_arrow_batches(session)
+    assert int(plain.conf.get(setting)) <= 8 * 2**20 and tuned.conf.get(setting) == "100m"
