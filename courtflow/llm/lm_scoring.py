@@ -23,7 +23,9 @@ from courtflow.llm.chunk_table import BLOCK_BYTES, Block, ChunkedCorpus
 from courtflow.llm.kernels.arrays import Batches, binary_array, blocks, byte_view, spans, stretch_sums, with_columns
 from courtflow.llm.kernels.hashing import hash_values
 from courtflow.llm.kernels.maxent import COMMON_WORDS, LEAVES, WIDTH, Softmaxes, leaves_of, tokens_of, with_contexts
+from courtflow.llm.kernels.memory import releases_memory
 from courtflow.llm.kernels.splitting import words_and_ends
+from courtflow.llm.workspace import bound_arrow_batches
 from courtflow.sources.scratch import materialize_measured
 
 _TRAINING_BYTES = 2**20
@@ -70,6 +72,7 @@ def train_maxent(docs: DataFrame, table_bits: int = 17, phases: int = 2, rate: f
     changes are averaged by how often each task used each row (iterative parameter mixing). The result
     is reproducible for the same partitioning. Without any row, all words are unseen.
     """
+    bound_arrow_batches(docs.sparkSession)
     vocabulary, totals = materialize_measured(
         _count_words(docs), tokens=F.zeroifnull(F.sum("count")), words=F.count("*")
     )
@@ -92,6 +95,7 @@ def train_maxent(docs: DataFrame, table_bits: int = 17, phases: int = 2, rate: f
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
+    @releases_memory
     def count(batches: Batches) -> Batches:
         for block in blocks(batches, BLOCK_BYTES):
             yield pa.record_batch(pc.value_counts(words_and_ends(block["text"])[0]).flatten(), ["word", "count"])
@@ -113,6 +117,7 @@ def _leaf_mass(vocabulary: DataFrame, common: pa.BinaryArray) -> np.ndarray:
     return mass
 
 
+@releases_memory
 def _descend(
     common: pa.BinaryArray,
     mass: np.ndarray,
