@@ -18,12 +18,16 @@ class Rule(NamedTuple):
 # From the most to the least restrictive.
 KINDS = ("non_commercial", "no_derivatives", "copyleft", "weak_copyleft", "permissive", "public_domain", "reserved")
 
-# Every known sentence has one of these stems, and a sentence with none is not about licensing.
+# A sentence with one of these stems is about licensing, even if it is not a known one.
 LEGAL_STEMS = (
     "licen", "copyright", "rights", "permission", "redistribut", "warrant", "liab", "endorse", "misrepresent",
     "advertising", "altered", "domain", "commons", "gpl", "cc0", "cc by", "cc-by",
 )
 
+# A grant needs no legal stem ("Released under MIT"), but then it has one of these everyday words of ``_GRANT``.
+# They are looked for before a sentence is normalised, so each must be a single word.
+GRANT_CUES = ("under", "governed", "subject")
+
 # Words that turn a licence's name into a grant, unless a denial goes before them.
 _GRANT = (
     r"(?<!not |never |longer |not be )(?:(?:licensed|released|distributed|published|available|provided|modify it)"

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtflow.llm.license_rules import KINDS, LEGAL_STEMS, RULES, SENTENCES, Rule
+from courtflow.llm.license_rules import GRANT_CUES, KINDS, LEGAL_STEMS, RULES, SENTENCES, Rule
 
 UNKNOWN = "unknown"
 
@@ -25,6 +25,7 @@ def scan_licenses(
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[Rule] = RULES,
     stems: Sequence[str] = LEGAL_STEMS,
+    cues: Sequence[str] = GRANT_CUES,
 ) -> DataFrame:
     """One row for each input row, with the licences found anywhere in its text.
 
@@ -33,12 +34,15 @@ def scan_licenses(
     sentence that is not known is listed as ``unknown``, and no rule matches across it, so a licence
     with an added clause is not taken for the original. A null text, or one without a licence, has
     an empty ``licenses`` and a null ``license``.
+
+    Whatever ``sentences`` match must hold one of the ``stems`` or ``cues``; the empty cue has every sentence
+    read. A stem makes a sentence legal, whereas one with only a cue counts only if it is known.
     """
     by_restriction = sorted({(KINDS.index(rule.kind), rule.license) for rule in rules})
     kinds = F.create_map(*(F.lit(value) for kind, name in by_restriction for value in (name, KINDS[kind])))
     lowered, ids = F.col("lowered"), F.col("sentence_ids")
     nothing = F.array().cast("array<string>")
-    identified = F.when(_is_legal(lowered, stems), _identify(lowered, sentences, stems))
+    identified = F.when(_has_any(lowered, [*stems, *cues]), _identify(lowered, sentences, stems, cues))
     return (
         docs.select("doc_id", F.lower("text").alias("lowered"))
         .withColumn("sentence_ids", identified.otherwise(nothing))
@@ -48,7 +52,7 @@ def scan_licenses(
     )
 
 
-def _is_legal(lowered: Column, stems: Sequence[str]) -> Column:
+def _has_any(lowered: Column, stems: Sequence[str]) -> Column:
     return reduce(operator.or_, (lowered.contains(stem) for stem in stems))
 
 
@@ -58,7 +62,7 @@ def _normalise(sentence: Column) -> Column:
     return F.replace(words, F.lit("licence"), F.lit("license"))
 
 
-def _identify(lowered: Column, sentences: Mapping[str, str], stems: Sequence[str]) -> Column:
+def _identify(lowered: Column, sentences: Mapping[str, str], stems: Sequence[str], cues: Sequence[str]) -> Column:
     """The identifiers of the text's legal sentences. A list of clauses may be one sentence with several."""
 
     def identifiers(sentence: Column) -> Column:
@@ -68,9 +72,12 @@ def _identify(lowered: Column, sentences: Mapping[str, str], stems: Sequence[str
         )
         return F.sort_array(F.filter(F.array(*places), lambda found: found["place"] > 0))["id"]
 
-    legal = F.filter(F.split(lowered, _SENTENCE_END), lambda sentence: _is_legal(sentence, stems))
-    known = F.transform(F.transform(legal, _normalise), identifiers)
-    return F.flatten(F.transform(known, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.lit([UNKNOWN]))))
+    def or_unknown(sentence: Column, ids: Column) -> Column:
+        return F.when((F.size(ids) == 0) & _has_any(sentence, stems), F.lit([UNKNOWN])).otherwise(ids)
+
+    candidates = F.filter(F.split(lowered, _SENTENCE_END), lambda sentence: _has_any(sentence, [*stems, *cues]))
+    known = F.transform(F.transform(candidates, _normalise), identifiers)
+    return F.flatten(F.zip_with(candidates, known, or_unknown))
 
 
 def _apply_rules(ids: Column, rules: Sequence[Rule]) -> Column:

@@ -52,6 +52,18 @@ NOTICES = {
     "I like the MIT License better than the GPL. Ich fahre mit einer licence.": [],
 }
 
+STEMLESS = {
+    "Released under MIT.": ["MIT"],
+    "Distributed under Apache 2.0.": ["Apache-2.0"],
+    "Available under BSD-3-Clause.": ["BSD-3-Clause"],
+    "All rights reserved. Released under MPL 2.0.": ["All-Rights-Reserved", "MPL-2.0"],
+    "Use is GOVERNED\n * BY EPL 2.0": ["EPL-2.0"],
+    "Subject to the\nterms of ISC.": ["ISC"],
+    "Published under CC\nBY-ND 4.0.": ["CC-BY-ND-4.0"],
+    "The owl was released under a tree.": [],
+    BSD_GRANT + BSD_SOURCE + " * Owls sleep under trees.\n" + BSD_BINARY: ["BSD-2-Clause"],
+}
+
 
 def test_rules_use_only_known_sentences_and_kinds():
     assert {name.rstrip("?") for rule in RULES for name in rule.sentences.split()} == set(SENTENCES)
@@ -64,6 +76,21 @@ def test_sentences_must_come_in_the_order_of_a_rule(spark):
     assert {text: licenses for text, (_, licenses) in zip(NOTICES, found)} == NOTICES
 
 
+@pytest.mark.usefixtures("side_by_side")
+def test_grants_need_no_legal_stem(spark):
+    rows = tuples(scan_licenses(documents(spark, list(enumerate(STEMLESS)))))
+    found = {text: row[1:] for text, row in zip(STEMLESS, rows)}
+    assert {text: row[0] for text, row in found.items()} == STEMLESS
+    assert found["All rights reserved. Released under MPL 2.0."][1:3] == ("MPL-2.0", "weak_copyleft")
+    assert found["The owl was released under a tree."] == ([], None, None, [])
+
+
+@pytest.mark.usefixtures("side_by_side")
+def test_skipping_sentences_without_a_cue_changes_nothing(spark):
+    docs = documents(spark, list(enumerate([*NOTICES, *STEMLESS, prose(200, 1)])))
+    assert tuples(scan_licenses(docs)) == tuples(scan_licenses(docs, cues=("",)))
+
+
 @pytest.mark.usefixtures("side_by_side")
 def test_most_restrictive_licence_and_odd_rows(spark):
     mit = "Released under the MIT License."
