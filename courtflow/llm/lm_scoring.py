@@ -5,10 +5,11 @@ Tokens are the words between ASCII white space, A-Z lower-cased, and one end tok
     P(word | context) = P(class | context) * P(leaf | class, context) * P(word | leaf)
 
 The first two factors are softmaxes over hashed n-gram and skip features. The last comes from add-one
-counts of all words, in which each shared leaf keeps one count for unseen words. The weights have a fixed
-size and are sent to the tasks; the counts grow with the corpus and stay a distributed table.
+counts of all words, in which each shared leaf keeps one count for unseen words. The weights grow with the
+root of the corpus and are sent to the tasks; the counts grow with the corpus and stay a distributed table.
 """
 
+import math
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -20,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtflow.llm.chunk_table import BLOCK_BYTES, Block, ChunkedCorpus
-from courtflow.llm.kernels.arrays import Batches, binary_array, blocks, byte_view, spans, stretch_sums, with_columns
+from courtflow.llm.kernels.arrays import Batches, blocks, byte_view, spans, stretch_sums, with_columns
 from courtflow.llm.kernels.hashing import hash_values
 from courtflow.llm.kernels.maxent import COMMON_WORDS, LEAVES, WIDTH, Softmaxes, leaves_of, tokens_of, with_contexts
 from courtflow.llm.kernels.memory import releases_memory
 from courtflow.llm.kernels.splitting import words_and_ends
 from courtflow.llm.workspace import bound_arrow_batches
+from courtflow.session import temporary_setting
 from courtflow.sources.scratch import materialize_measured
 
 _TRAINING_BYTES = 2**20
@@ -34,6 +36,8 @@ _SCORED_TOKENS = 2**17
 _FEWEST_TASK_TOKENS, _MOST_TASK_TOKENS = 2**22, 2**26
 # Changes are added up in this many bands of rows, and from this many tasks at a time.
 _BANDS, _FAN_IN = 256, 256
+# The smallest table of weights, and the training tokens that it is meant for.
+_BASE_TABLE_BITS, _BASE_TABLE_TOKENS = 17, 2**22
 
 _CHANGES = "band bigint, sender bigint, change binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -65,9 +69,12 @@ class MaxEntModel:
         return corpus.join_back(counts, score, _SCORES)
 
 
-def train_maxent(docs: DataFrame, table_bits: int = 17, phases: int = 2, rate: float = 0.5) -> MaxEntModel:
+def train_maxent(docs: DataFrame, table_bits: int | None = None, phases: int = 2, rate: float = 0.5) -> MaxEntModel:
     """Learn from every whole ``text``, once, with 2 to the ``table_bits`` rows of weights.
 
+    By default the rows double whenever the training tokens quadruple. Every task holds all of them, at 128
+    bytes a row, so a larger corpus needs more memory unless ``table_bits`` is given.
+
     The corpus is dealt into ``phases``. In each, every task descends from the same weights, and the
     changes are averaged by how often each task used each row (iterative parameter mixing). The result
     is reproducible for the same partitioning. Without any row, all words are unseen.
@@ -78,6 +85,8 @@ def train_maxent(docs: DataFrame, table_bits: int = 17, phases: int = 2, rate: f
     )
     commonest = vocabulary.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect()
     common = pa.array([bytes(row.word) for row in commonest], pa.binary())
+    if table_bits is None:
+        table_bits = _BASE_TABLE_BITS + round(math.log(max(totals["tokens"] / _BASE_TABLE_TOKENS, 1), 4))
     weights = np.zeros((2**table_bits, WIDTH), np.float32)
     model = MaxEntModel(vocabulary, totals["tokens"], totals["words"], common, _leaf_mass(vocabulary, common), weights)
 
@@ -87,7 +96,9 @@ def train_maxent(docs: DataFrame, table_bits: int = 17, phases: int = 2, rate: f
     for phase in range(phases):
         share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(phases)) == phase).select("text").coalesce(tasks)
         descend = partial(_descend, common, model.leaf_mass, weights, updates, rate, phase)
-        changes = _add_up(share.mapInArrow(descend, _CHANGES), tasks)
+        # Each task shuffles a whole table, which would otherwise stay on disk long after it has been added up.
+        with temporary_setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            changes = _add_up(share.mapInArrow(descend, _CHANGES), tasks)
         if len(changes):
             uses = changes[:, -1]
             weights, updates = weights + changes[:, :-1] / np.maximum(uses, 1)[:, None], updates + uses / tasks
@@ -135,13 +146,14 @@ def _descend(
     for block in blocks(batches, _TRAINING_BYTES):
         softmaxes.learn(tokens_of(*words_and_ends(block["text"]), common), counted, rate, random)
     uses = (counted - updates)[:, None]
-    change = np.hstack([(softmaxes.weights - weights) * uses, uses])
-    bands = binary_array(change.ravel(), np.arange(_BANDS + 1) * change.size // _BANDS)
-    yield pa.record_batch({"band": np.arange(_BANDS), "sender": np.full(_BANDS, task), "change": bands})
+    for band in range(_BANDS):
+        rows = slice(band * len(weights) // _BANDS, (band + 1) * len(weights) // _BANDS)
+        change = np.hstack([(softmaxes.weights[rows] - weights[rows]) * uses[rows], uses[rows]])
+        yield pa.record_batch({"band": [band], "sender": [task], "change": [change.tobytes()]})
 
 
 def _add_up(changes: DataFrame, senders: int) -> np.ndarray:
-    """Sum the tasks' changes in a tree. One table of fixed size is collected."""
+    """Sum the tasks' changes in a tree. One table is collected, however many tasks there are."""
 
     def add(bands: pa.Table) -> pa.Table:
         total = byte_view(bands["change"])[0].view(np.float32).reshape(len(bands), -1).sum(axis=0)
@@ -150,7 +162,9 @@ def _add_up(changes: DataFrame, senders: int) -> np.ndarray:
     while senders > 1:
         changes = changes.withColumn("sender", F.floor(F.col("sender") / _FAN_IN))
         changes, senders = changes.groupBy("band", "sender").applyInArrow(add, _CHANGES), -(-senders // _FAN_IN)
-    return byte_view(changes.toArrow().sort_by("band")["change"])[0].view(np.float32).reshape(-1, WIDTH + 1)
+    summed = changes.toArrow()
+    in_order = b"".join(summed["change"][row].as_buffer() for row in np.argsort(summed["band"].to_numpy()))
+    return np.frombuffer(in_order, np.float32).reshape(-1, WIDTH + 1)
 
 
 def _score_block(

@@ -74,6 +74,13 @@ def test_tasks_together_learn_what_only_a_skip_feature_shows(spark, monkeypatch)
     assert matched[-1] > matched[-2] + 50 and matched[-1] > crossed[-1] + 50
 
 
+def test_weights_grow_with_the_training_tokens(spark):
+    def weight_rows(texts):
+        return len(train_maxent(spark.range(texts).selectExpr("id AS doc_id", "repeat('a ', 999) AS text")).weights)
+
+    assert (weight_rows(0), weight_rows(9000)) == (2**17, 2**18)
+
+
 @pytest.mark.usefixtures("side_by_side")
 def test_query_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, season_dir):
     rows = tuples(read_rows(season_dir, "documents"), "doc_id", "text")
