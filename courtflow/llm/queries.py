@@ -89,13 +89,15 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among 16 shards, and its shard once a 17th is added."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    sizes = _documents(spark, data_dir).select(
+    return assign_shards(_documents(spark, data_dir), SHARDS).select(
         "doc_id",
         (F.octet_length(content).cast("bigint") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"),
     )
-    return assign_shards(sizes, SHARDS).withColumn("grown_shard", shard_of(F.col("doc_id"), SHARDS + 1))
 
 
 def token_store_digests(spark: SparkSession, data_dir: str) -> DataFrame:

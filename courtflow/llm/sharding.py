@@ -45,7 +45,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     size = F.col("count")
     before = F.sum(size).over(Window.partitionBy("shard").orderBy("cell")) - size
     first_slots = placed.groupBy("shard", "cell").count().select("shard", "cell", before.alias("first_slot"))
-    in_cell = Window.partitionBy("shard", "cell").orderBy("hash", content)
+    # Sort keys travel with their rows, so breaking ties by the content itself would shuffle each row twice.
+    in_cell = Window.partitionBy("shard", "cell").orderBy("hash", F.unhex(F.sha2(content, 256)))
     return (
         placed.withColumn("place", F.row_number().over(in_cell) - 1)
         .join(F.broadcast(first_slots), ["shard", "cell"])

@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from courtflow.llm.queries import shard_assignments
+from courtflow.llm.corpus import read_corpus_table
+from courtflow.llm.queries import SHARDS, shard_assignments
 from courtflow.llm.sharding import assign_shards, jump_hash, moved_rows, write_shards
 from tests.llm.texts import documents, odd_rows, with_clashing_columns
 from tests.support.compare import rows_of, tuples
@@ -56,11 +57,19 @@ def test_odd_rows_get_gapless_slots_whatever_the_partitioning(spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "shards")), "doc_id", "shard") == tuples(found, "doc_id", "shard")
 
 
+@pytest.mark.usefixtures("side_by_side")
+def test_query_places_whole_documents(spark, season_dir):
+    whole = assign_shards(read_corpus_table(spark, season_dir, "documents"), SHARDS)
+    places = ("doc_id", "shard", "slot")
+    assert tuples(shard_assignments(spark, season_dir), *places) == tuples(whole, *places)
+
+
 @pytest.mark.usefixtures("side_by_side")
 def test_query_on_a_whole_table(spark, season_dir):
     query = shard_assignments(spark, season_dir)
     plan, found = physical_plan(query), rows_of(query)
-    assert not re.search("Python|Arrow|SinglePartition", plan) and not any("text#" in part for part in shuffles(plan))
+    assert not re.search("Python|Arrow|SinglePartition", plan)
+    assert sum("text#" in part for part in shuffles(plan)) == 1
     texts = [(row["doc_id"], row["text"].encode()) for row in read_rows(season_dir, "documents")]
     expected = sorted((doc_id, len(text) + 1, zlib.crc32(text), "key") for doc_id, text in texts)
     assert tuples(found, "doc_id", "size", "text_crc32", "law") == expected
