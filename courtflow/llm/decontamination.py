@@ -3,6 +3,7 @@
 A seed hashes the tokens under the ``#`` of a mask and ignores those under its ``.``, so it survives
 substitutions there. Seeds of the benchmark and of the corpus are joined, and the tokens around each hit
 are compared. Tokens are lower-cased runs of letters and digits, so layout and punctuation do not matter.
+In scripts that put no spaces between words, each character with its marks is a token.
 """
 
 import operator
@@ -23,6 +24,16 @@ from courtflow.sources.scratch import materialize
 # The seed filter has at most 2^22 rows of two numbers, whatever the size of the benchmark.
 _FILTER_ROW_BITS = 22
 
+_UNSPACED_SCRIPTS = (
+    "Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tai_Le", "New_Tai_Lue",
+    "Tai_Tham", "Tai_Viet", "Javanese", "Balinese", "Buginese",
+)
+# Unicode gives the Japanese signs for closing, repetition, length and voicing no script of their own.
+_JAPANESE_SIGNS = r"\x{3006}\x{3031}-\x{3035}\x{30FC}\x{FF70}\x{FF9E}\x{FF9F}"
+_UNSPACED = "".join(rf"\p{{Is{name}}}" for name in _UNSPACED_SCRIPTS) + _JAPANESE_SIGNS
+# No unspaced letter lies below U+0E00, which spares most characters the search for their script.
+_TOKEN = rf"[\p{{L}}\p{{M}}\p{{N}}&&[\x00-\x{{0DFF}}[^{_UNSPACED}]]]+|[\p{{L}}\p{{M}}\p{{N}}]\p{{M}}*"
+
 
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, sign in enumerate(mask) if sign == "#"]
@@ -40,7 +51,7 @@ class OverlapRule:
     substitutions: int = 2
     min_tokens: int = 8
     masks: tuple[str, ...] = ("#######", "###.#.###", "###.#....###")
-    token_pattern: str = r"[\p{L}\p{M}\p{N}]+"
+    token_pattern: str = _TOKEN
 
     def __post_init__(self):
         if not all(mask.startswith("#") for mask in self.masks) or self.window > 32:

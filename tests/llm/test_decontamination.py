@@ -93,6 +93,26 @@ def test_layout_short_items_and_odd_rows(spark):
     assert tuples(kept, "doc_id", "text") == tuples(documents(spark, clean), "doc_id", "text")
 
 
+@pytest.mark.usefixtures("side_by_side")
+def test_quotes_in_unspaced_scripts_are_found_inside_longer_runs(spark):
+    # The questions and the texts around them are made up for the test.
+    chinese, japanese = "小明有五个苹果，吃了两个，还剩几个苹果", "フクロウはなぜ夜にコーヒーを飲むのか"
+    thai, brief, russian = "นกฮูกกินอะไรเป็นอาหารในตอนกลางคืน", "天空为什么是蓝色", "достопримечательность"
+    items = benchmark(spark, chinese, japanese, thai, brief, russian, "苹果")
+    leaking = [
+        (0, f"老师问{chinese}请回答"),
+        (1, f"quiz{japanese}と聞いた"),
+        (2, f"ครูถาม{thai}ครับ"),
+        (3, f"请问{brief}的呢"),
+        (4, f"老师问{chinese.replace('五', '六').replace('两', '三')}请回答"),
+    ]
+    clean = [(5, "今天市场上的苹果很便宜，小明买了几个"), (6, f"это {russian} города")]
+    docs = documents(spark, [*leaking, *clean])
+    found = tuples(benchmark_overlaps(docs, items), "doc_id", "item_id", "first_token")
+    assert found == [(0, 0, 3), (1, 1, 1), (2, 2, 5), (3, 3, 2), (4, 0, 3)]
+    assert tuples(drop_contaminated(docs, items), "doc_id", "text") == clean
+
+
 @pytest.mark.usefixtures("side_by_side")
 def test_query_flags_every_quoted_item_and_nothing_unverified(spark, season_dir):
     def tokenised(table, key):
