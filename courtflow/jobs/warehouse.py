@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.operators.possessions import all_possessions, game_totals, mark_invalid_games
-from courtflow.operators.pulls import clustered_current_plays, current_plays
+from courtflow.operators.pulls import clustered_current_plays, latest_pull, pull_contents
 from courtflow.operators.scoring import parse_plays
 from courtflow.schemas import (
     FROM_FEED,
@@ -22,7 +22,7 @@ from courtflow.schemas import (
 from courtflow.session import run_together
 from courtflow.sources import paths
 from courtflow.sources.keyed_table import KeyedTable
-from courtflow.sources.scratch import materialize_measured, new_folder, short_lived_tables
+from courtflow.sources.scratch import materialize, materialize_measured, new_folder, short_lived_tables
 
 _LOG_FILES = "path string, length bigint, modificationTime timestamp"
 
@@ -70,19 +70,15 @@ class Warehouse:
         if self.plays.version == 0:
             self.rebuild_from(plays)
             return self
-        pulled_at, stored_at, is_logged = F.col("pulled_at"), F.col("stored_at"), F.col("source") == FROM_LOG
-        wins_tie = (pulled_at == stored_at) & (F.col("source") != FROM_FEED)
-        new_plays = (
-            current_plays(plays)
-            .join(self.read_copies().select("game_id", "source", pulled_at.alias("stored_at")), "game_id", "left")
-            .where(stored_at.isNull() | (pulled_at > stored_at) | wins_tie)
-            .join(self.plays.lookup(plays).where(is_logged), ["game_id", "pulled_at", "play_id"], "left_anti")
-        )
         with short_lived_tables(self.spark):
-            new_plays, counted = materialize_measured(_from_log(new_plays), plays=F.count("*"))
-            if counted["plays"]:
-                stored = self.plays.lookup(new_plays).where(is_logged)
-                self.plays.replace(clustered_current_plays(new_plays.unionByName(stored)))
+            pulls, counted = materialize_measured(
+                self._pulls_to_import(plays), pulls=F.count("*"), continued=F.count_if("continued")
+            )
+            if counted["pulls"]:
+                taken = _from_log(plays.join(pulls, ["game_id", "pulled_at"], "left_semi"))
+                if counted["continued"]:
+                    taken = taken.unionByName(self.plays.lookup(pulls.where("continued")))
+                self.plays.replace(clustered_current_plays(taken))
         return self
 
     def import_log(self, play_log: str) -> "Warehouse":
@@ -128,6 +124,24 @@ class Warehouse:
             {self.possessions: lambda marked: marked.where(~F.col("invalid")), self.states: game_totals},
         )
 
+    def _pulls_to_import(self, plays: DataFrame) -> DataFrame:
+        """The pulls that change their game, found from keys alone. Of a ``continued`` one, a part is stored."""
+        pulled_at, stored_at, is_logged = F.col("pulled_at"), F.col("stored_at"), F.col("source") == FROM_LOG
+        wins_tie = (pulled_at == stored_at) & (F.col("source") != FROM_FEED)
+        offered = materialize(
+            latest_pull(pull_contents(plays))
+            .join(self.read_copies().select("game_id", "source", pulled_at.alias("stored_at")), "game_id", "left")
+            .where(stored_at.isNull() | (pulled_at > stored_at) | wins_tie)
+            .select("game_id", "pulled_at", "word", "plays", ((pulled_at == stored_at) & is_logged).alias("continued"))
+        )
+        stored = self.plays.lookup(offered.where("continued"), per_key=pull_contents)
+        return (
+            offered.join(stored.withColumnRenamed("plays", "stored"), ["game_id", "pulled_at", "word"], "left")
+            .where("stored IS NULL OR (plays & ~stored) != 0")
+            .select("game_id", "pulled_at", "continued")
+            .distinct()
+        )
+
     def _follow_plays(
         self, per_game: Callable[[DataFrame], DataFrame], views: dict[KeyedTable, Callable[[DataFrame], DataFrame]]
     ) -> None:

@@ -8,6 +8,9 @@ is what makes the per-game windows of the other operators safe.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A game with more rows than this, some thirty pulls, is thinned out before it goes to its one task.
+_FLOODED_ROWS = 10_000
+
 
 def with_text(plays: DataFrame) -> DataFrame:
     """Add ``text``, the lower-cased description, so that it is computed once per play."""
@@ -40,8 +43,38 @@ def current_plays(plays: DataFrame, keep: Column | None = None) -> DataFrame:
 
 
 def clustered_current_plays(plays: DataFrame) -> DataFrame:
-    """:func:`current_plays` in sorted ranges of games, at no further shuffle: the form in which to store them."""
-    return latest_pull(_newest_copies(plays, "play_id").repartitionByRange("game_id"))
+    """:func:`current_plays` for wide rows, in sorted ranges of games: the form in which to store them.
+
+    A game's rows are shuffled once and side by side, so the names that they repeat compress well. Only
+    games that flood the log, of which there can be few, are first spread by play. The input is read repeatedly.
+    """
+    flooded = F.broadcast(plays.groupBy("game_id").count().where(F.col("count") > _FLOODED_ROWS).select("game_id"))
+    thinned = _newest_copies(plays.join(flooded, "game_id", "left_semi"), "play_id")
+    newest_first = Window.partitionBy("game_id").orderBy(F.desc("pulled_at"), "play_id")
+    latest = F.first("pulled_at").over(newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    repeats = (F.row_number().over(newest_first) > 1) & F.lag("play_id").over(newest_first).eqNullSafe(F.col("play_id"))
+    return (
+        plays.join(flooded, "game_id", "left_anti")
+        .unionByName(thinned)
+        .repartitionByRange("game_id")
+        .withColumn("_stands", latest.eqNullSafe(F.col("pulled_at")) & ~repeats)
+        .where("_stands")
+        .select(*plays.columns)
+    )
+
+
+def play_word() -> Column:
+    """To know a repeated play when it comes again, a job can keep one bit for it, in this word of 64."""
+    return F.shiftright("play_id", 6)
+
+
+def play_bit() -> Column:
+    return F.expr("shiftleft(1L, play_id & 63)")
+
+
+def pull_contents(plays: DataFrame) -> DataFrame:
+    """Which plays each pull has: one row per pull and ``word``, with the bits of its ``plays``."""
+    return plays.groupBy("game_id", "pulled_at", play_word().alias("word")).agg(F.bit_or(play_bit()).alias("plays"))
 
 
 def _newest_copies(plays: DataFrame, slot: str) -> DataFrame:

@@ -100,9 +100,14 @@ class KeyedTable:
         changed = self._resolve(live[1:])
         return base.join(changed.keys, self.key, "left_anti").unionByName(per_key(changed.rows))
 
-    def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The stored rows of the given keys. Where rows are clustered by id, the scan skips those far from them."""
-        rows, leading = self.read(as_of), self.key[0]
+    def lookup(
+        self, keys: DataFrame, as_of: int | None = None, per_key: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The stored rows of the given keys, or with ``per_key`` what :meth:`summarize` makes of them.
+
+        Where rows are clustered by id, the scan skips those far from them.
+        """
+        rows, leading = self.summarize(per_key, as_of) if per_key else self.read(as_of), self.key[0]
         if not self._live_folders(as_of):
             return rows
         if isinstance(self.schema[leading].dataType, IntegralType):

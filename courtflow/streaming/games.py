@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtflow.operators.possessions import all_possessions, game_states, valid_possessions
-from courtflow.operators.pulls import latest_pull
+from courtflow.operators.pulls import latest_pull, play_bit, play_word
 from courtflow.operators.schedule import listings
 from courtflow.operators.scoring import PLAY_FACTS, parse_plays
 from courtflow.operators.teams import efficiency_rates, efficiency_sums
 from courtflow.schemas import PLAYS, POSSESSIONS
 from courtflow.season import SEASON_SCAN, ScanRange
-from courtflow.streaming.job import StreamJob, absorb_plays, adjust_totals, play_bit, play_word
+from courtflow.streaming.job import StreamJob, absorb_plays, adjust_totals
 
 _PARSED_PLAYS = StructType([PLAYS[name] for name in PLAY_FACTS]).add("phrases", "integer").add("has_text", "boolean")
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from courtflow.functions.numeric import flag, floor_time
 from courtflow.jobs.load import merge_files
 from courtflow.jobs.warehouse import Warehouse
-from courtflow.streaming.job import StreamJob, adjust_totals, play_bit, play_word
+from courtflow.operators.pulls import play_bit, play_word
+from courtflow.streaming.job import StreamJob, adjust_totals
 
 # Pulls of one game that are less than this apart belong to one burst.
 BURST_GAP_SECONDS = 30 * 60
