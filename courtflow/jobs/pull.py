@@ -35,8 +35,8 @@ def pull_games(feed: DataFrame, lists: str, landing_folder: str, list_name: str
 def listed_plays(feed: DataFrame, listed: DataFrame) -> DataFrame:
     """The feed's plays of the listed games, repeats once.
 
-    If the list is too long to broadcast, the feed is shuffled once, by game, which serves every later step.
+    Whether or not the list is broadcast, the plays are shuffled once, by game, which serves every later step.
     """
     copy_no = F.row_number().over(Window.partitionBy("game_id", "play_id").orderBy("play_id"))
-    served = feed.join(listed, "game_id", "left_semi")
+    served = feed.join(listed, "game_id", "left_semi").repartition("game_id")
     return served.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
