@@ -19,7 +19,7 @@ from courtflow.schemas import (
     QUARANTINE,
     STORED_PLAYS,
 )
-from courtflow.session import run_together
+from courtflow.session import run_together, size_tasks_for_plays
 from courtflow.sources import paths
 from courtflow.sources.keyed_table import KeyedTable
 from courtflow.sources.scratch import materialize, materialize_measured, new_folder, short_lived_tables
@@ -87,6 +87,7 @@ class Warehouse:
         files = self.spark.read.format("binaryFile").load(play_log).select(*columns)
         new_files = files.join(self.log_files.read(), columns, "left_anti").toArrow()
         if new_paths := new_files["path"].to_pylist():
+            size_tasks_for_plays(self.spark, sum(new_files["length"].to_pylist()))
             # The files of a partitioned folder get their partition columns only from its root.
             root = {} if new_paths == [paths.qualified(self.spark, play_log)] else {"basePath": play_log}
             self.import_plays(self.spark.read.schema(PLAYS).options(**root).parquet(*new_paths))
@@ -149,6 +150,7 @@ class Warehouse:
         version, built_from = self.plays.version, min(table.version for table in views)
         if built_from >= version:
             return
+        size_tasks_for_plays(self.spark, self.plays.bytes_since(built_from))
         changes = self.plays.changes_since(built_from)
         rows = self.plays.summarize(per_game) if changes is None else per_game(changes.rows)
 

@@ -6,6 +6,7 @@ from courtflow.jobs.warehouse import Warehouse
 from courtflow.operators.possessions import all_possessions, build_possessions, game_states
 from courtflow.operators.scoring import parse_log
 from courtflow.schemas import PLAYS
+from courtflow.session import size_tasks_for_plays
 from courtflow.sources.tables import read_play_log
 
 
@@ -23,6 +24,7 @@ class WarehousedData(str):
 def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays among which each game's latest pull is its standing copy."""
     if isinstance(data_dir, WarehousedData):
+        size_tasks_for_plays(spark, data_dir.warehouse.plays.bytes_since())
         return data_dir.warehouse.plays.read().select(*PLAYS.names)
     return read_play_log(spark, data_dir)
 

@@ -22,6 +22,15 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A stored play takes about 13 bytes and a sorted one up to 450, so Spark's usual 128 MiB of files or
+# 64 MiB of a shuffle would put gigabytes into one task's sorts.
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 * 2**20,
+}
+_STORED_BYTES_PER_PARTITION = 4 * 2**20
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def local_settings(cores: int) -> dict[str, str]:
     """Settings for one machine, where tables are small and should still use every core."""
@@ -43,6 +52,21 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     return SparkSession.builder.appName("courtflow").config(map=SETTINGS | local | (settings or {})).getOrCreate()
 
 
+def size_tasks_for_plays(spark: SparkSession, stored_bytes: int) -> None:
+    """Have a play table of that size take more tasks instead of larger ones. Finer settings are left as they are.
+
+    The settings stay, because lazy results read them only when they run. A ``repartition`` in their place would
+    keep Spark from collapsing copies before the shuffle.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for name, most in _TASK_BYTES.items():
+        if as_bytes(spark.conf.get(name)) > most:
+            spark.conf.set(name, str(most))
+    needed = stored_bytes // _STORED_BYTES_PER_PARTITION + 1
+    if needed > int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_INITIAL_PARTITIONS, str(needed))
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Tune the session for the jobs that the enclosed code runs."""

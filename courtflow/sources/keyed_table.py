@@ -119,6 +119,10 @@ class KeyedTable:
         later = list(takewhile(lambda folder: folder.version > version, self._history(prefer_changes=True)))
         return None if any(folder.kind == _FULL for folder in later) else self._resolve(later, after=version)
 
+    def bytes_since(self, version: int = 0) -> int:
+        """The size of the folders that hold what was written after that version."""
+        return sum(paths.size_of(self.spark, live.path) for live in self._live_folders() if live.version > version)
+
     def replace(self, rows: DataFrame, clear: DataFrame | None = None, version: int | None = None) -> None:
         """Replace the keys that ``rows`` holds, and remove any further keys that ``clear`` holds.
 

@@ -41,9 +41,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def size_of(spark: SparkSession, folder: str) -> int:
-    """The bytes of all files in a folder."""
+    """The bytes of all files in a folder, or in all that a pattern matches."""
     file_system, hadoop_path = resolve(spark, folder)
-    return file_system.getContentSummary(hadoop_path).getLength()
+    found = [hadoop_path] if file_system.exists(hadoop_path) else []
+    found = found or [match.getPath() for match in file_system.globStatus(hadoop_path) or ()]
+    return sum(file_system.getContentSummary(path).getLength() for path in found)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

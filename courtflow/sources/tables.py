@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from courtflow.schemas import SOURCE_TABLES
+from courtflow.session import size_tasks_for_plays
 from courtflow.sources import paths
 
 BYTES_PER_BATCH = 64 * 2**30
 
+_PLAY_TABLES = ("plays", "feed_plays")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return paths.join(data_dir, f"{name}.parquet")
@@ -19,6 +22,7 @@ def is_table_path(path: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a source table with its fixed schema; nothing is inferred from the files."""
+    _size_tasks(spark, data_dir, name)
     return spark.read.schema(SOURCE_TABLES[name]).parquet(table_path(data_dir, name))
 
 
@@ -38,6 +42,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """Read a source table as a stream of its files, present and future."""
     if not paths.exists(spark, table_path(data_dir, name)):
         raise FileNotFoundError(table_path(data_dir, name))
+    _size_tasks(spark, data_dir, name)
     reader = paced_reader(spark, files_per_batch).schema(SOURCE_TABLES[name])
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
+
+
+def _size_tasks(spark: SparkSession, data_dir: str, name: str) -> None:
+    if name in _PLAY_TABLES:
+        size_tasks_for_plays(spark, paths.size_of(spark, table_path(data_dir, name)))
