@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtflow.functions.numeric import flag
 from courtflow.functions.sides import acting_team
 from courtflow.functions.text import PAINT_PHRASES, contains_any, play_type, rebounder
-from courtflow.operators.pulls import current_plays, with_text
+from courtflow.operators.pulls import clustered_current_plays, current_plays, with_text
 from courtflow.schemas import GAME_HEADER
 
 # What a person needs to check a play by eye.
@@ -25,7 +25,7 @@ READABLE_COLUMNS = (
 def listing(plays: DataFrame) -> DataFrame:
     """The current plays with team names in place of sides, sorted by date, game and clock."""
     return (
-        current_plays(plays)
+        clustered_current_plays(plays)
         .select(
             "game_id",
             "play_id",
