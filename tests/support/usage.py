@@ -25,6 +25,7 @@ def stages_of(spark: SparkSession, work: Callable[[], object]) -> list[Stage]:
     engine.listenerBus().waitUntilEmpty()
     jobs = engine.statusTracker().getJobIdsForTag(tag)
     ids = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
-    attempts = map(engine.statusStore().lastStageAttempt, ids)
+    # A long session forgets stages, first those that it skipped.
+    attempts = map(engine.statusStore().lastStageAttempt, filter(context.statusTracker().getStageInfo, ids))
     stages = (Stage(one.shuffleWriteBytes(), one.shuffleReadRecords(), one.numCompleteTasks()) for one in attempts)
     return [stage for stage in stages if stage.tasks]
