@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from courtflow.llm.kernels.arrays import Batches, as_binary, binary_array, blocks, byte_view, offsets_of, with_columns
 from courtflow.llm.kernels.hashing import deal, hash_values
-from courtflow.llm.kernels.splitting import Parts, distinct_chunks
+from courtflow.llm.kernels.memory import release_memory, releases_memory
+from courtflow.llm.kernels.splitting import Parts, distinct_chunks, split_in_slices
 from courtflow.llm.workspace import materialize_bucketed
 
 BLOCK_BYTES = 16 * 2**20
@@ -75,7 +76,9 @@ class ChunkedCorpus:
         """The rows that ``finish`` makes of each block, once its chunks have their values."""
 
         def join(stored: pa.Table, answers: pa.Table) -> pa.Table:
-            return finish(_assemble(stored, answers))
+            finished = finish(_assemble(stored, answers))
+            release_memory()
+            return finished
 
         return self._blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(join, schema)
 
@@ -85,19 +88,25 @@ class ChunkedCorpus:
         return requests.repartition(self._shards, "shard").groupBy("shard")
 
 
+@releases_memory
 def _code(split: Callable[[pa.Array], Parts], block_bytes: int, batches: Batches) -> Batches:
     for block in blocks(batches, block_bytes):
-        parts, offsets = split(block["text"])
-        chunks, codes = _commonest_first(*distinct_chunks(parts))
-        yield pa.record_batch(
-            {
-                "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
-                "lengths": [_compress(_to_planes(np.diff(offsets)))],
-                "codes": [_compress(_to_planes(codes))],
-                "chunks": [_pack(chunks)],
-                "chunk_bytes": [chunks.nbytes],
-            }
-        )
+        yield _code_block(split, block)
+        release_memory()
+
+
+def _code_block(split: Callable[[pa.Array], Parts], block: pa.RecordBatch) -> pa.RecordBatch:
+    parts, lengths = split_in_slices(split, block["text"])
+    chunks, codes = _commonest_first(*distinct_chunks(parts))
+    return pa.record_batch(
+        {
+            "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
+            "lengths": [_compress(_to_planes(lengths))],
+            "codes": [_compress(_to_planes(codes))],
+            "chunks": [_pack(chunks)],
+            "chunk_bytes": [chunks.nbytes],
+        }
+    )
 
 
 def _commonest_first(chunks: pa.BinaryArray, codes: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -109,6 +118,7 @@ def _commonest_first(chunks: pa.BinaryArray, codes: np.ndarray) -> tuple[pa.Bina
     return chunks.take(order), numbers[codes]
 
 
+@releases_memory
 def _request(shards: int, batches: Batches) -> Batches:
     for stored in (row for batch in batches for row in batch.to_pylist()):
         chunks = _unpack(stored["chunks"])
@@ -124,6 +134,7 @@ def _request(shards: int, batches: Batches) -> Batches:
 def _answer(requests: pa.Table, value_of: Callable[[pa.BinaryArray], pa.BinaryArray]) -> pa.Table:
     if not len(requests):
         return requests
+    release_memory()
     wanted, numbers = zip(*map(_unpack_numbered, requests["packed"].to_pylist()))
     chunks, codes = distinct_chunks(pa.concat_arrays(wanted))
     values, by_request = value_of(chunks), np.split(codes, offsets_of([len(part) for part in wanted])[1:-1])

@@ -1,6 +1,6 @@
 """Split whole texts into words, chunks or shingles. A null text counts as empty."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,12 @@ def words_and_ends(texts: pa.Array) -> Parts:
     return words.values.view(pa.binary()), words.offsets.to_numpy().astype(np.int64)
 
 
+def split_in_slices(split: Callable[[pa.Array], Parts], texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The parts of one or more texts, and how many each has. The copies that ``split`` makes stay small."""
+    parts, offsets = zip(*(split(some.view(pa.string())) for some in text_slices(texts, CACHED_BYTES)))
+    return pa.chunked_array(parts), np.concatenate([np.diff(own) for own in offsets])
+
+
 def uncrossed_pairs(pieces: Iterable[bytes]) -> np.ndarray:
     """For each two bytes, whether no piece holds them side by side: a table for :func:`cut`."""
     table = np.ones((256, 256), bool)
@@ -52,9 +58,11 @@ def cut(texts: pa.Array, between: np.ndarray, longest: int | None = None) -> Par
     return binary_array(data, starts), np.searchsorted(starts, offsets)
 
 
-def distinct_chunks(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def distinct_chunks(chunks: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct chunks, and for each position the number of its chunk among them."""
     coded = chunks.dictionary_encode()
+    if isinstance(coded, pa.ChunkedArray):
+        coded = coded.combine_chunks()
     return coded.dictionary, coded.indices.to_numpy()
 
 

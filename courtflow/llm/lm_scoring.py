@@ -10,13 +10,13 @@ root of the corpus and are sent to the tasks; the counts grow with the corpus an
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +24,8 @@ from courtflow.llm.chunk_table import BLOCK_BYTES, Block, ChunkedCorpus
 from courtflow.llm.kernels.arrays import Batches, blocks, byte_view, spans, stretch_sums, with_columns
 from courtflow.llm.kernels.hashing import hash_values
 from courtflow.llm.kernels.maxent import COMMON_WORDS, LEAVES, WIDTH, Softmaxes, leaves_of, tokens_of, with_contexts
-from courtflow.llm.kernels.memory import releases_memory
-from courtflow.llm.kernels.splitting import words_and_ends
+from courtflow.llm.kernels.memory import release_memory, releases_memory
+from courtflow.llm.kernels.splitting import split_in_slices, words_and_ends
 from courtflow.llm.workspace import bound_arrow_batches
 from courtflow.session import temporary_setting
 from courtflow.sources.scratch import materialize_measured
@@ -65,15 +65,18 @@ class MaxEntModel:
         table = self.vocabulary.select(F.col("word").alias("chunk"), big_endian.alias("value"))
         counts = corpus.look_up(table, default=bytes(8))
         base_mass = self.train_tokens + self.distinct_tokens + 1
-        score = partial(_score_block, self.common_words, self.leaf_mass, self.weights, base_mass)
+        # Inside the function itself, the weights would be held twice by each worker: pickled and unpickled.
+        weights = docs.sparkSession.sparkContext.broadcast(self.weights)
+        score = partial(_score_block, self.common_words, self.leaf_mass, weights, base_mass)
         return corpus.join_back(counts, score, _SCORES)
 
 
 def train_maxent(docs: DataFrame, table_bits: int | None = None, phases: int = 2, rate: float = 0.5) -> MaxEntModel:
     """Learn from every whole ``text``, once, with 2 to the ``table_bits`` rows of weights.
 
-    By default the rows double whenever the training tokens quadruple. Every task holds all of them, at 128
-    bytes a row, so a larger corpus needs more memory unless ``table_bits`` is given.
+    By default the rows double whenever the training tokens quadruple. At 128 bytes a row, they are held twice
+    by a task that trains and once by one that scores, so a larger corpus needs more memory unless
+    ``table_bits`` is given.
 
     The corpus is dealt into ``phases``. In each, every task descends from the same weights, and the
     changes are averaged by how often each task used each row (iterative parameter mixing). The result
@@ -90,26 +93,30 @@ def train_maxent(docs: DataFrame, table_bits: int | None = None, phases: int = 2
     weights = np.zeros((2**table_bits, WIDTH), np.float32)
     model = MaxEntModel(vocabulary, totals["tokens"], totals["words"], common, _leaf_mass(vocabulary, common), weights)
 
-    phase_tokens, cores = totals["tokens"] // phases, docs.sparkSession.sparkContext.defaultParallelism
+    spark = docs.sparkSession
+    phase_tokens, cores = totals["tokens"] // phases, spark.sparkContext.defaultParallelism
     tasks = max(min(phase_tokens // _FEWEST_TASK_TOKENS + 1, cores), phase_tokens // _MOST_TASK_TOKENS)
     updates = np.zeros(len(weights), np.float32)
     for phase in range(phases):
         share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(phases)) == phase).select("text").coalesce(tasks)
-        descend = partial(_descend, common, model.leaf_mass, weights, updates, rate, phase)
-        # Each task shuffles a whole table, which would otherwise stay on disk long after it has been added up.
-        with temporary_setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-            changes = _add_up(share.mapInArrow(descend, _CHANGES), tasks)
-        if len(changes):
-            uses = changes[:, -1]
-            weights, updates = weights + changes[:, :-1] / np.maximum(uses, 1)[:, None], updates + uses / tasks
-    return replace(model, weights=weights)
+        start = spark.sparkContext.broadcast((weights, updates))
+        descend = partial(_descend, common, model.leaf_mass, start, rate, phase)
+        try:
+            # Each task shuffles a whole table, which would otherwise stay on disk long after it has been added up.
+            with temporary_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+                _mix_in(_add_up(share.mapInArrow(descend, _CHANGES), tasks), tasks, weights, updates)
+        finally:
+            start.destroy()
+        release_memory()
+    return model
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
     @releases_memory
     def count(batches: Batches) -> Batches:
         for block in blocks(batches, BLOCK_BYTES):
-            yield pa.record_batch(pc.value_counts(words_and_ends(block["text"])[0]).flatten(), ["word", "count"])
+            counted = pc.value_counts(split_in_slices(words_and_ends, block["text"])[0])
+            yield pa.record_batch(counted.flatten(), ["word", "count"])
 
     counts = docs.select("text").mapInArrow(count, "word binary, count bigint")
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
@@ -130,16 +137,10 @@ def _leaf_mass(vocabulary: DataFrame, common: pa.BinaryArray) -> np.ndarray:
 
 @releases_memory
 def _descend(
-    common: pa.BinaryArray,
-    mass: np.ndarray,
-    weights: np.ndarray,
-    updates: np.ndarray,
-    rate: float,
-    phase: int,
-    batches: Batches,
+    common: pa.BinaryArray, mass: np.ndarray, start: Broadcast, rate: float, phase: int, batches: Batches
 ) -> Batches:
     """Learn from a task's texts. Send each row's change times its uses, and its uses."""
-    task = TaskContext.get().partitionId()
+    task, (weights, updates) = TaskContext.get().partitionId(), start.value
     # A plain copy would keep the unpickled dtype object, with which ``np.add.at`` is several times slower.
     softmaxes, counted = Softmaxes(mass, weights.astype(np.float32)), updates.astype(np.float32)
     random = np.random.default_rng([phase, task])
@@ -147,12 +148,16 @@ def _descend(
         softmaxes.learn(tokens_of(*words_and_ends(block["text"]), common), counted, rate, random)
     uses = (counted - updates)[:, None]
     for band in range(_BANDS):
-        rows = slice(band * len(weights) // _BANDS, (band + 1) * len(weights) // _BANDS)
+        rows = _rows_of(band, len(weights))
         change = np.hstack([(softmaxes.weights[rows] - weights[rows]) * uses[rows], uses[rows]])
         yield pa.record_batch({"band": [band], "sender": [task], "change": [change.tobytes()]})
 
 
-def _add_up(changes: DataFrame, senders: int) -> np.ndarray:
+def _rows_of(band: int, table_rows: int) -> slice:
+    return slice(band * table_rows // _BANDS, (band + 1) * table_rows // _BANDS)
+
+
+def _add_up(changes: DataFrame, senders: int) -> pa.Table:
     """Sum the tasks' changes in a tree. One table is collected, however many tasks there are."""
 
     def add(bands: pa.Table) -> pa.Table:
@@ -162,16 +167,24 @@ def _add_up(changes: DataFrame, senders: int) -> np.ndarray:
     while senders > 1:
         changes = changes.withColumn("sender", F.floor(F.col("sender") / _FAN_IN))
         changes, senders = changes.groupBy("band", "sender").applyInArrow(add, _CHANGES), -(-senders // _FAN_IN)
-    summed = changes.toArrow()
-    in_order = b"".join(summed["change"][row].as_buffer() for row in np.argsort(summed["band"].to_numpy()))
-    return np.frombuffer(in_order, np.float32).reshape(-1, WIDTH + 1)
+    return changes.toArrow()
+
+
+def _mix_in(summed: pa.Table, senders: int, weights: np.ndarray, updates: np.ndarray) -> None:
+    """Apply the average of the tasks' changes in place, band by band, so that no further table is made."""
+    for band, packed in zip(summed["band"].to_pylist(), summed["change"]):
+        change = np.frombuffer(packed.as_buffer(), np.float32).reshape(-1, WIDTH + 1)
+        rows, uses = _rows_of(band, len(weights)), change[:, -1]
+        weights[rows] += change[:, :-1] / np.maximum(uses, 1)[:, None]
+        updates[rows] += uses / senders
 
 
 def _score_block(
-    common: pa.BinaryArray, mass: np.ndarray, weights: np.ndarray, base_mass: int, block: Block
+    common: pa.BinaryArray, mass: np.ndarray, weights: Broadcast, base_mass: int, block: Block
 ) -> pa.Table:
     counts = byte_view(block.values)[0].view(">i8")
-    hashes, leaves, softmaxes = hash_values(block.chunks), leaves_of(block.chunks, common), Softmaxes(mass, weights)
+    hashes, leaves = hash_values(block.chunks), leaves_of(block.chunks, common)
+    softmaxes = Softmaxes(mass, weights.value)
     by_word = {
         "n_known": (counts > 0).astype(np.int64),
         "base_score": np.log10((counts + 1) / base_mass),

@@ -2,12 +2,14 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from courtflow.llm import lm_scoring
 from courtflow.llm.kernels.maxent import LEAVES, WIDTH, Softmaxes, Tokens, tokens_of
@@ -81,6 +83,40 @@ def test_weights_grow_with_the_training_tokens(spark):
     assert (weight_rows(0), weight_rows(9000)) == (2**17, 2**18)
 
 
+def test_weights_are_neither_pickled_into_functions_nor_copied_for_mixing(spark, monkeypatch):
+    pickled_bytes, dumps = [], CloudPickleSerializer.dumps
+
+    def measured_dumps(serializer, function):
+        pickled = dumps(serializer, function)
+        pickled_bytes.append(len(pickled))
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", measured_dumps)
+    docs = documents(spark, [(doc_id, prose(50, doc_id)) for doc_id in range(20)])
+    tracemalloc.start()
+    try:
+        model = train_maxent(docs, table_bits=18)
+        assert len(model.score(docs).collect()) == 20
+        peak_bytes = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert max(pickled_bytes) < model.weights.nbytes / 100
+    assert peak_bytes < 3 * model.weights.nbytes
+
+
+def test_large_blocks_are_split_in_slices_and_counted_exactly(spark, monkeypatch):
+    def split_a_slice(texts):
+        if texts.nbytes > 2 * 2**20:
+            raise MemoryError(f"{texts.nbytes} bytes were split at once.")
+        return words_and_ends(texts)
+
+    rows = [(doc_id, f"word{doc_id} Word{doc_id % 7} " * 1000 if doc_id % 50 else None) for doc_id in range(300)]
+    docs = documents(spark, rows, partitions=1)
+    monkeypatch.setattr(lm_scoring, "words_and_ends", split_a_slice)
+    scores = train_maxent(docs, table_bits=10, phases=1).score(docs)
+    assert_same_rows(scores.select(*COUNTED), list(unigram_scores(rows, rows)))
+
+
 @pytest.mark.usefixtures("side_by_side")
 def test_query_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, season_dir):
     rows = tuples(read_rows(season_dir, "documents"), "doc_id", "text")
